@@ -1,0 +1,38 @@
+"""Runs of several stages. Every stage keeps its own progress, so a stopped run is just repeated."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from tellerlake.plans.loading.loader import LoadReport, OnFault, load
+from tellerlake.plans.loading.warehouse import Warehouse
+from tellerlake.plans.marts.publish import publish
+from tellerlake.sources.landing import LandingZone, StreamLanding
+from tellerlake.sources.store import Store
+from tellerlake.streaming.landing import await_all, start_landing
+
+
+def load_and_publish(
+    landing: LandingZone,
+    warehouse: Warehouse,
+    marts: Store,
+    on_fault: OnFault = OnFault.SET_FILE_ASIDE,
+) -> LoadReport:
+    """Load the waiting files, then rebuild the marts unless a strict load failed."""
+    report = load(landing, warehouse, on_fault)
+    if report.failure is None:
+        publish(warehouse.bank(), marts)
+    return report
+
+
+def run_all(spark: SparkSession, source: str, root: str) -> Store:
+    """Take new change messages through to the marts, and return the store that holds them.
+
+    Everything is kept under ``root``, in ``landing``, ``progress``, ``warehouse`` and ``marts``.
+    Which rows share a landing file depends on batch boundaries, so bad rows are set aside alone.
+    """
+    landing = f"{root}/landing"
+    await_all(start_landing(spark, source, landing, f"{root}/progress"))
+    warehouse, marts = Warehouse(spark, f"{root}/warehouse"), Store(spark, f"{root}/marts")
+    load_and_publish(StreamLanding(spark, landing), warehouse, marts, OnFault.SET_ROWS_ASIDE)
+    return marts

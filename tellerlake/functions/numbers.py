@@ -1,0 +1,108 @@
+"""Exact reading of ids and money from text and from base64 bytes. Nothing passes a double."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tellerlake.functions.basics import let
+from tellerlake.schemas import MONEY, MONEY_TOTAL
+
+# Numbers are held with three true decimals and a fourth that is non-zero if any later digit
+# is. That is enough to truncate or round to cents exactly as the full number would.
+_EXACT = "decimal(38,4)"
+
+_SHORT_NUMBER = r"\A-?\d{1,19}(?:\.\d{1,4})?\z"
+_NUMBER = r"\A *([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))? *\z"
+_BASE64 = r"\A[A-Za-z0-9+/]+={0,2}\z"
+
+
+def is_number(text: Column) -> Column:
+    """Whether text is a finite decimal number; sign, exponent and outer spaces are allowed."""
+    return text.rlike(_NUMBER)
+
+
+def parse_number(text: Column) -> Column:
+    """Decimal text of any length, ready for ``to_id`` or ``to_money``.
+
+    Null if the text is not a number or has more than 34 whole digits.
+    """
+    return F.when(text.rlike(_SHORT_NUMBER), text.try_cast(_EXACT)).when(
+        is_number(text),
+        let(F.split(F.regexp_replace(text, _NUMBER, "$1,$2,$3,$4"), ","), _from_parts),
+    )
+
+
+def to_id(number: Column) -> Column:
+    """Truncate toward zero; null outside the range of bigint."""
+    return number.try_cast("bigint")
+
+
+def to_money(number: Column) -> Column:
+    """Round half-even to cents; null at a magnitude of 1e16 or more."""
+    return F.bround(number, 2).try_cast(MONEY)
+
+
+def to_cents(money: Column) -> Column:
+    return (money * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    return (cents.cast("decimal(35,0)") * F.expr("0.01")).cast(MONEY_TOTAL)
+
+
+def base64_bytes(text: Column) -> Column:
+    """The bytes of standard padded base64 without white space; null for any other text."""
+    return F.when((F.length(text) % 4 == 0) & text.rlike(_BASE64), F.unbase64(text))
+
+
+def binary_decimal(raw: Column, scale: Column) -> Column:
+    """A signed big-endian integer of up to 38 digits, divided by 10 to the power of scale."""
+
+    def scaled(integer: Column) -> Column:
+        digits = F.ltrim(integer, F.lit("-"))
+        sign = F.when(integer.startswith("-"), "-").otherwise("")
+        return _place_point(sign, digits, F.length(digits) - scale.cast("double"))
+
+    return let(let(F.hex(raw), _signed_integer), scaled)
+
+
+def _signed_integer(hex_digits: Column) -> Column:
+    """Decimal text of a two's-complement number given in hexadecimal."""
+    negative = hex_digits >= "8"
+    padded = F.lpad(hex_digits, 16, F.when(negative, "F").otherwise("0"))
+    wide = F.aggregate(
+        F.regexp_extract_all(hex_digits, F.lit("(.)")),
+        F.when(negative, -1).otherwise(0).cast("decimal(38,0)"),
+        lambda value, digit: F.try_add(
+            F.try_multiply(value, F.lit(16)), F.conv(digit, 16, 10).cast("int")
+        ),
+    )
+    return F.when(F.length(hex_digits) <= 16, F.conv(padded, 16, -10)).otherwise(
+        wide.cast("string")
+    )
+
+
+def _from_parts(parts: Column) -> Column:
+    sign, whole, fraction, exponent = (parts[index] for index in range(4))
+    point = F.length(whole) + F.coalesce(F.nullif(exponent, F.lit("")).cast("double"), F.lit(0))
+    return _place_point(sign, F.concat(whole, fraction), point)
+
+
+def _place_point(sign: Column, digits: Column, point: Column) -> Column:
+    """The number whose decimal point stands after ``point`` of its digits.
+
+    The point may lie outside the digits. It is moved no further out than can change the result,
+    so that an absurd exponent costs nothing.
+    """
+
+    def written_out(at: Column) -> Column:
+        whole = F.rpad(digits, F.greatest(at, F.lit(0)), "0")
+        rest = F.substr(digits, F.greatest(at, F.lit(0)) + 1)
+        fraction = F.concat(F.repeat(F.lit("0"), -at), rest)
+        shortened = F.left(F.regexp_replace(fraction, r"\A(\d{3})0*+\d", "$11"), F.lit(4))
+        return F.concat(sign, F.lit("0"), whole, F.lit("."), shortened).try_cast(_EXACT)
+
+    furthest = F.length(digits) + 40
+    nearby = F.when(point < -4, -4).when(point > furthest, furthest).otherwise(point)
+    return let(nearby.cast("int"), written_out)

@@ -1,0 +1,115 @@
+"""A stored table with one row per key, for upserts that are small beside the table.
+
+An upsert rewrites nothing. It appends each winning row with ``sign`` 1 and the row that it
+displaces with ``sign`` -1, and readers leave the displaced rows out. The same signed rows tell
+downstream totals what to add and what to withdraw.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tellerlake.operators.frames import earliest, latest, record
+from tellerlake.runtime import cached
+from tellerlake.sources.store import Commit, Layout, Snapshot
+
+SIGN = "sign"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Keeps, for each non-null key, the row that is highest (or lowest) in the ``rank`` column.
+
+    The outcome is the same however the rows are batched, ordered or repeated.
+    """
+
+    name: str
+    key: tuple[str, ...]
+    rank: str
+    lowest_wins: bool = False
+    max_folders: int = 24
+
+    def read(self, tables: Snapshot) -> DataFrame:
+        rows = tables.read(self.name)
+        version = [*self.key, self.rank]
+        displaced = rows.where(F.col(SIGN) < 0).select(*version)
+        kept = rows.where(F.col(SIGN) > 0).join(displaced, version, "anti")
+        return kept.select(*(name for name in rows.columns if name != SIGN))
+
+    def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        """Offer rows to the table, and return the signed rows that this added to it."""
+        offered = (earliest if self.lowest_wins else latest)(rows, self.key, self.rank)
+        if not commit.folders(self.name):
+            return commit.append(self.name, offered.withColumn(SIGN, F.lit(1)), self._layout)
+        key, row = list(self.key), F.struct(*offered.columns)
+        new_rank, old_rank = F.col("new")[self.rank], F.col("old")[self.rank]
+        outranks = new_rank < old_rank if self.lowest_wins else new_rank > old_rank
+        with cached(offered):
+            # The cached batch has a known size. If it is small, Spark broadcasts its keys and
+            # the stored rows are filtered as they are scanned.
+            held = (
+                self.read(commit)
+                .where(within_range_of(offered, key[0]))
+                .join(offered.select(*key), key, "semi")
+            )
+            pairs = offered.select(*key, row.alias("new")).join(
+                held.select(*key, row.alias("old")), key, "left"
+            )
+            return self._swap(commit, pairs.where(F.col("old").isNull() | outranks))
+
+    def update(self, commit: Commit, matches: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Set columns of the stored rows that join with ``matches``, which has a row per key.
+
+        The values may use the columns of both sides, and must give the row a winning rank.
+        """
+        stored = self.read(commit)
+        new = record(**{name: values.get(name, F.col(name)) for name in stored.columns})
+        pairs = stored.join(matches, list(self.key)).select(
+            new.alias("new"), F.struct(*stored.columns).alias("old")
+        )
+        return self._swap(commit, pairs)
+
+    @property
+    def _layout(self) -> Layout:
+        return Layout(sort_by=(SIGN, *self.key))
+
+    def _swap(self, commit: Commit, pairs: DataFrame) -> DataFrame:
+        """Append each pair's ``new`` row, and its ``old`` row as displaced unless that is null."""
+        signed = F.array(
+            F.col("new").withField(SIGN, F.lit(1)), F.col("old").withField(SIGN, F.lit(-1))
+        )
+        changes = pairs.select(F.inline(signed)).where(F.col(SIGN).isNotNull())
+        written = commit.append(self.name, changes, self._layout)
+        if len(commit.folders(self.name)) > self.max_folders:
+            self._merge_recent_folders(commit)
+        return written
+
+    def _merge_recent_folders(self, commit: Commit) -> None:
+        """Merge folders, dropping the rows that came and went within them.
+
+        A folder is rewritten only once the later ones are together as large, so a large table
+        is not copied again and again for the sake of small batches.
+        """
+        folders = commit.folders(self.name)
+        sizes = [commit.folder.size(f"{self.name}/{folder}") for folder in folders]
+        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2)
+        recent = commit.read(self.name, folders[start:])
+        remaining = (
+            recent.groupBy(*(name for name in recent.columns if name != SIGN))
+            .agg(F.sum(SIGN).cast("int").alias(SIGN))
+            .where(F.col(SIGN) != 0)
+        )
+        commit.replace(self.name, remaining, self._layout, folders[start:])
+
+
+def within_range_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the range that a batch spans in an integer column.
+
+    Its bounds are constants, so Parquet statistics can skip the files outside the range.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    return F.lit(False) if low is None else F.col(column).between(low, high)
