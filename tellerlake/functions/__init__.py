@@ -1 +1 @@
-"""Column expressions. All run in the JVM and none depends on the session's time zone."""
+"""Expressions over columns. All run in the JVM and none depends on the session's time zone."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,14 @@ def money_or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0)).cast(MONEY_TOTAL)
 
 
+def to_cents(money: Column | str) -> Column:
+    return (as_column(money) * 100).cast("bigint")
+
+
+def from_cents(cents: Column | str) -> Column:
+    return (as_column(cents).cast("decimal(35,0)") * F.expr("0.01")).cast(MONEY_TOTAL)
+
+
 def count_or_zero(count: Column | str) -> Column:
     return F.coalesce(count, F.lit(0)).cast("bigint")
 
@@ -42,8 +50,3 @@ def count_or_zero(count: Column | str) -> Column:
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array with the name of every condition that is true for the row."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``body(value)``, computing the value once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]

@@ -1,49 +1,47 @@
-"""Strict access to JSON held as VARIANT: a value of the wrong kind is null, never coerced."""
+"""Strict access to JSON held as VARIANT: a value of the wrong kind is null, never coerced.
 
-from __future__ import annotations
-
-import re
+Like those in ``parsing``, these functions take and return Spark SQL text.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-from tellerlake.functions.basics import let
+from tellerlake.functions.parsing import Sql, let
 
 _END_MARK = "end of the tellerlake document"
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(text: Sql) -> Sql:
     """Text that is exactly one JSON value in valid UTF-8, as element 0 of a variant array.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text inside
     an array with a closing mark shows whether anything did follow.
     """
-    wrapped = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',"{_END_MARK}"]'))
     return let(
-        F.try_parse_json(wrapped),
-        lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "string") == _END_MARK, parsed),
+        parsed=f"""try_parse_json(concat('[', try_validate_utf8({text}), ',"{_END_MARK}"]'))""",
+        result=f"IF(try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}', parsed, NULL)",
     )
 
 
-def quote_number(text: Column, member: str) -> Column:
+def quote_number(text: Sql, member: str) -> Sql:
     """Rewrite JSON text so that a member's numeric value becomes a string with the same digits."""
-    return F.regexp_replace(text, rf'("{re.escape(member)}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
+    return rf"""regexp_replace({text}, r'("{member}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')"""
 
 
-def json_integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+def json_integer(value: Sql) -> Sql:
+    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
 
 
-def json_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def json_string(value: Sql) -> Sql:
+    return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"
 
 
-def json_kind(value: Column) -> Column:
+def json_kind(value: Sql) -> Sql:
     """One of string, number, boolean, null, object and array."""
-    type_name = F.lower(F.regexp_extract(F.schema_of_variant(value), r"\A[A-Z]+", 0))
     return let(
-        type_name,
-        lambda name: F.when(name.isin("bigint", "decimal", "double"), "number")
-        .when(name == "void", "null")
-        .otherwise(name),
+        type_name=f"substring_index(schema_of_variant({value}), '<', 1)",
+        result="""CASE
+            WHEN type_name IN ('STRING', 'BOOLEAN', 'OBJECT', 'ARRAY') THEN lower(type_name)
+            WHEN type_name = 'VOID' THEN 'null'
+            ELSE 'number'
+        END""",
     )

@@ -6,8 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUANTILE_SIZE = 4_096
-_DISTINCT_LOG_SIZE = 15
-_FREQUENT_ITEMS_TRACKED = 10_000
+_DISTINCT_LOG_SIZE = 14
+_FREQUENT_ITEMS_TRACKED = 4_000
+_MERGE_GROUPS = 256
+
+
+def merge_group() -> Column:
+    """An extra grouping key, so that no one task has to merge the sketches of all others."""
+    return F.spark_partition_id() % _MERGE_GROUPS
 
 
 def quantile_sketch(integers: Column | str) -> Column:
@@ -16,18 +22,27 @@ def quantile_sketch(integers: Column | str) -> Column:
     Unlike ``percentile_approx`` it keeps 64-bit integers exactly, so every estimate is a value
     that really occurred.
     """
-    return F.when(F.count(integers) > 0, F.kll_sketch_agg_bigint(integers, _QUANTILE_SIZE))
+    return F.kll_sketch_agg_bigint(integers, _QUANTILE_SIZE)
 
 
-def quantile(sketch: Column, share: float) -> Column:
-    return F.kll_sketch_get_quantile_bigint(sketch, F.lit(share))
+def merged_quantile(sketches: str, share: float) -> Column:
+    """A quantile of all that a group's sketches have seen; null if they have seen nothing."""
+    merged = F.kll_merge_agg_bigint(sketches, _QUANTILE_SIZE)
+    estimate = F.kll_sketch_get_quantile_bigint(merged, F.lit(share))
+    return F.when(F.kll_sketch_get_n_bigint(merged) > 0, estimate)
 
 
 def distinct_sketch(values: Column | str) -> Column:
-    """A HyperLogLog sketch with a standard error of about 0.6%."""
+    """A HyperLogLog sketch with a standard error of about 0.8%."""
     return F.hll_sketch_agg(values, _DISTINCT_LOG_SIZE)
 
 
-def most_frequent(values: Column, k: int) -> Column:
-    """Up to k ``(item, count)`` pairs, with counts within 0.05% of the number of rows."""
-    return F.call_function("approx_top_k", values, F.lit(k), F.lit(_FREQUENT_ITEMS_TRACKED))
+def frequency_sketch(values: str) -> Column:
+    """A frequent-items sketch whose counts are off by under 0.1% of the number of rows."""
+    return F.expr(f"approx_top_k_accumulate({values}, {_FREQUENT_ITEMS_TRACKED})")
+
+
+def most_frequent(sketches: str, k: int) -> Column:
+    """Up to k ``(item, count)`` pairs from a group's frequency sketches."""
+    merged = f"approx_top_k_combine({sketches}, {_FREQUENT_ITEMS_TRACKED})"
+    return F.expr(f"approx_top_k_estimate({merged}, {k})")

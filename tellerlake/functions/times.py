@@ -1,21 +1,13 @@
-"""UTC calendar arithmetic and strict timestamp parsing."""
+"""Calendar arithmetic in UTC."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tellerlake.functions.basics import let
-
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 MICROS_PER_SECOND = 1_000_000
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
-_COMPLETE_INSTANT = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})\z"
-_ISO_8601 = rf"\A *({_DATE})(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?({_OFFSET})?)? *\z"
-_DIGITS = r"\A *\d+ *\z"
-
 
 def floor_to(instant: Column | str, seconds: int = 1) -> Column:
     """Cut an instant down to a whole multiple of some seconds since the epoch."""
@@ -56,30 +48,3 @@ def iso_text(instant: Column | str) -> Column:
     micros = padded(F.pmod(F.unix_micros(instant), MICROS_PER_SECOND), 6)
     date = utc_date(instant).cast("string")
     return F.concat(date, F.lit("T"), clock, F.lit("."), micros, F.lit("Z"))
-
-
-def parse_iso(text: Column) -> Column:
-    """An ISO-8601 date or date-time, UTC unless it has an offset, cut to microseconds.
-
-    Spark's own cast also accepts bare years, times of day and zone names, so the form is checked
-    first. Anything else, or an impossible date, gives null.
-    """
-
-    def completed(parts: Column) -> Column:
-        def part(index: int, default: str) -> Column:
-            return F.when(parts[index] == "", default).otherwise(parts[index])
-
-        return F.concat(parts[0], F.lit("T"), part(1, "00:00"), part(2, ":00"), part(3, "Z"))
-
-    parts = F.split(F.regexp_replace(text, _ISO_8601, "$1,$2,$3,$4"), ",")
-    return (
-        F.when(text.rlike(_COMPLETE_INSTANT), text)
-        .when(text.rlike(_ISO_8601), let(parts, completed))
-        .try_cast("timestamp")
-    )
-
-
-def parse_instant(text: Column) -> Column:
-    """Like ``parse_iso``, but text of digits alone counts nanoseconds since the epoch."""
-    micros = F.call_function("div", text.try_cast("bigint"), F.lit(1000))
-    return F.when(text.rlike(_DIGITS), F.timestamp_micros(micros)).otherwise(parse_iso(text))

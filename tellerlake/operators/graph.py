@@ -6,13 +6,20 @@ one step at most. Hubs are handled by partial aggregation and salted joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tellerlake.operators import graph_task
-from tellerlake.operators.frames import record
-from tellerlake.operators.skew import find_hot_keys, salted_join
-from tellerlake.runtime import materialize, rows_per_task, ship_with_tasks
+from tellerlake.operators.frames import empty_frame, record
+from tellerlake.operators.skew import SALT, copies, find_hot_keys, salted_join, spread
+from tellerlake.runtime import (
+    cached,
+    checkpoint,
+    materialize,
+    rows_per_task,
+    ship_with_tasks,
+    shuffle_partitions,
+)
 
 ship_with_tasks(graph_task)
 
@@ -53,28 +60,37 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight")),
         "weights",
     )
+    nodes = weights.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    size = nodes.count()
+    if size == 0:
+        return empty_frame(edges.sparkSession, "node bigint, score double")
+
     hot = find_hot_keys(weights, "source")
     sent = weights.groupBy("source").agg(F.sum("weight").alias("sent"))
     shares = salted_join(weights, sent, "source", hot=hot).select(
         "source", "target", (damping * F.col("weight") / F.col("sent")).alias("share")
     )
-    shares = materialize(shares, "shares")
-    nodes = shares.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    size = max(nodes.count(), 1)
-
+    # The edges are shuffled and sorted once. After that only the scores move.
+    on = ["source", SALT]
+    shares = (
+        spread(shares, "source", hot)
+        .repartition(shuffle_partitions(edges.sparkSession), *on)
+        .sortWithinPartitions(*on)
+    )
     base = 1 / size
-    inflows = nodes.withColumn("inflow", F.lit(0.0)).limit(0)
+    inflows = empty_frame(edges.sparkSession, "source bigint, inflow double")
     inflow = F.coalesce("inflow", F.lit(0.0))
-    for _ in range(iterations):
-        flowed = Observation()
-        inflows = (
-            salted_join(shares, inflows, "source", "left", hot)
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.sum((base + inflow) * F.col("share")).alias("inflow"))
-            .observe(flowed, F.sum("inflow").alias("total"))
-        )
-        inflows = materialize(inflows, "inflows")
-        base = (1 - (flowed.get.get("total") or 0)) / size
+    with cached(shares):
+        for _ in range(iterations):
+            flowed = Observation()
+            inflows = checkpoint(
+                shares.join(copies(inflows, "source", hot), on, "left")
+                .groupBy("target")
+                .agg(F.sum((base + inflow) * F.col("share")))
+                .toDF("source", "inflow")
+                .observe(flowed, F.expr("sum(inflow) AS total"))
+            )
+            base = (1 - flowed.get["total"]) / size
     return nodes.join(inflows, "source", "left").select(
         F.col("source").alias("node"), (base + inflow).alias("score")
     )
@@ -89,7 +105,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     better = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))

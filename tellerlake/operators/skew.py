@@ -23,39 +23,46 @@ from tellerlake.runtime import rows_per_task
 # Each hot key, possibly None, with the number of pieces that its rows are split into.
 HotKeys = dict[object, int]
 
+SALT = "_salt"
 MAX_HOT_KEYS = 1_000
 MAX_PIECES = 20_000
 SAMPLE_SEED = 7
-_SAMPLES_PER_PIECE = 100
+_SAMPLES_AT_LIMIT = 100
+_PIECES_PER_TASK = 16
 _STORED_BYTES_PER_KEY = 8
 
 
-def is_small(keys: DataFrame, piece_rows: int) -> bool:
-    """Whether a one-column frame is about one piece in all, going by its size in storage."""
+def is_small(keys: DataFrame, limit: int | None = None) -> bool:
+    """Whether a one-column frame is about one task's work in all, going by its size in storage."""
+    limit = limit or rows_per_task(keys.sparkSession)
     size = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= piece_rows * _STORED_BYTES_PER_KEY
+    return int(str(size)) <= limit * _STORED_BYTES_PER_KEY
 
 
 def find_hot_keys(rows: DataFrame, key: Column | str, piece_rows: int | None = None) -> HotKeys:
-    """The keys with more than ``piece_rows`` rows, from one sampled pass over the key column.
+    """The keys that are too large for one task, from one sampled pass over the key column.
+
+    Pieces are hashed to tasks, so by default they are much smaller than a task and even out.
+    With ``piece_rows``, keys above that size are hot and pieces have that size.
 
     At most ``MAX_HOT_KEYS`` are returned, so a key that is left out holds less than a
     thousandth of the rows. Pieces grow as needed to keep their number near ``MAX_PIECES``.
     """
-    piece_rows = piece_rows or rows_per_task(rows.sparkSession)
+    limit = piece_rows or rows_per_task(rows.sparkSession)
     keys = rows.select(as_column(key).alias("key"))
-    if is_small(keys, piece_rows):
+    if is_small(keys, limit):
         return {}
-    fraction = min(1.0, _SAMPLES_PER_PIECE / piece_rows)
+    fraction = min(1.0, _SAMPLES_AT_LIMIT / limit)
     largest = (
         keys.sample(fraction, seed=SAMPLE_SEED)
         .groupBy("key")
         .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > piece_rows)
+        .where(F.col("size") > limit)
         .orderBy(F.desc("size"))
         .take(MAX_HOT_KEYS)
     )
-    piece_size = max(piece_rows, sum(row.size for row in largest) / MAX_PIECES)
+    hot_rows = sum(row.size for row in largest)
+    piece_size = max(piece_rows or limit / _PIECES_PER_TASK, hot_rows / MAX_PIECES)
     return {row.key: math.ceil(row.size / piece_size) for row in largest if row.size > piece_size}
 
 
@@ -67,6 +74,16 @@ def salt(rows: DataFrame, key: str, hot: HotKeys) -> Column:
     return F.pmod(F.hash(*rows.columns), _pieces(key, hot))
 
 
+def spread(facts: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Facts with their piece in the column ``SALT``."""
+    return facts.withColumn(SALT, salt(facts, key, hot))
+
+
+def copies(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Lookup rows, once for each piece of their key."""
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), _pieces(key, hot) - 1)))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -77,25 +94,27 @@ def salted_join(
     """``facts.join(lookup, on, how)`` for facts that may be skewed on the first join column.
 
     The facts of a hot key are spread over its pieces and its lookup rows are copied to each.
-    ``how`` is inner, left, right, semi or anti. Pass ``hot`` if a cheaper frame than ``facts``
-    shows the same skew, such as the stored table that they are derived from.
+    ``how`` is inner, left, semi or anti, or right for a single column. Pass ``hot`` if a cheaper
+    frame than ``facts`` shows the same skew, such as the stored table that they are derived from.
     """
-    if how not in ("inner", "left", "right", "semi", "anti"):
-        raise ValueError(f"Unsupported join type: {how}")
     on = as_list(on)
+    if how not in ("inner", "left", "semi", "anti") and (how != "right" or len(on) > 1):
+        raise ValueError(f"Cannot salt a {how} join on {on}")
     key = on[0]
     if hot is None:
         hot = find_hot_keys(facts, key)
+    if hot and how == "right":
+        # A copy of a lookup row cannot tell whether its other copies found a match. So only keys
+        # that are known to match are salted, and their unmatched copies are dropped.
+        matching = facts.select(key).where(F.col(key).isin(list(hot))).distinct().collect()
+        hot = {value: hot[value] for (value,) in matching}
     if not hot:
         return facts.join(lookup, on, how)
+    pieces = spread(facts, key, hot).withColumn("_is_fact", F.lit(True))
+    joined = pieces.join(copies(lookup, key, hot), [*on, SALT], how)
     if how == "right":
-        # A copy of a lookup row cannot tell whether its other copies found a match.
-        unmatched = lookup.join(facts.select(*on).distinct(), on, "anti")
-        matched = salted_join(facts, lookup, on, "inner", hot)
-        return matched.unionByName(unmatched, allowMissingColumns=True)
-    spread = facts.withColumn("_salt", salt(facts, key, hot))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), _pieces(key, hot) - 1)))
-    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+        joined = joined.where(F.col("_is_fact") | (_pieces(key, hot) == 1))
+    return joined.drop(SALT, "_is_fact")
 
 
 def _pieces(key: str, hot: HotKeys) -> Column:

@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.basics import let
 from tellerlake.functions.json_values import json_integer, json_string, parse_document, quote_number
-from tellerlake.functions.numbers import base64_bytes, binary_decimal, parse_number, to_money
-from tellerlake.functions.times import parse_iso
-from tellerlake.schemas import ENTITY_NAMES, Entity, Field, Kind
+from tellerlake.functions.parsing import (
+    Sql,
+    base64_bytes,
+    binary_decimal_text,
+    let,
+    parse_iso,
+    parse_money,
+)
+from tellerlake.schemas import ENTITY_NAMES, Entity, Kind
 
 # Operation codes of the change feed.
 INSERT, UPDATE, DELETE, SNAPSHOT = "c", "u", "d", "r"
@@ -26,10 +31,7 @@ _ENVELOPE = (
     "struct<op: variant, before: struct<id: variant>, after: map<string, variant>, "
     "source: struct<lsn: variant, txId: variant, ts_ms: variant>>"
 )
-_SCHEMA_SECTIONS = (
-    "array<struct<field: string, fields: array<struct<"
-    "field: string, type: string, name: string, parameters: struct<scale: string>>>>>"
-)
+_DECLARATION = "struct<field: string, type: string, name: string, parameters: struct<scale: string>>"
 
 
 def topic_table() -> Column:
@@ -38,69 +40,61 @@ def topic_table() -> Column:
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
-    """Add ``table_name``, ``op``, ``before``, ``after``, ``source`` and ``well_formed``.
+    """Add each message's ``table_name`` and its envelope's members. No row is dropped.
 
-    Every message keeps its row. ``after`` maps member names to variants, and ``document`` holds
-    the whole parsed value for ``after_value``.
+    ``well_formed`` tells whether the value is one JSON object. ``after`` maps member names to
+    variants. ``op``, ``before_id``, ``lsn``, ``tx_id`` and ``committed_ms`` are typed.
     """
-
-    def opened(document: Column) -> Column:
-        envelope = F.coalesce(
-            F.try_variant_get(document, "$[0].payload", _ENVELOPE),
-            F.try_variant_get(document, "$[0]", _ENVELOPE),
-        )
-        return F.struct(document.alias("document"), envelope.alias("envelope"))
-
+    opened = let(
+        document=parse_document("string(msg_value)"),
+        result=f"""named_struct('document', document, 'envelope', coalesce(
+            try_variant_get(document, '$[0].payload', '{_ENVELOPE}'),
+            try_variant_get(document, '$[0]', '{_ENVELOPE}')
+        ))""",
+    )
     # Filters are not pushed through a generator, so each message is parsed exactly once.
-    document = parse_document(F.col("msg_value").cast("string"))
-    return messages.select("*", F.inline(F.transform(F.array(document), opened))).select(
-        *messages.columns,
-        topic_table().alias("table_name"),
-        "document",
-        F.col("envelope").isNotNull().alias("well_formed"),
-        json_string(F.col("envelope.op")).alias("op"),
-        "envelope.before",
+    parsed = messages.select("*", topic_table().alias("table_name"), F.expr(f"inline(array({opened}))"))
+    return parsed.selectExpr(
+        "* EXCEPT (envelope)",
+        "envelope IS NOT NULL AS well_formed",
         "envelope.after",
-        "envelope.source",
+        f"{json_string('envelope.op')} AS op",
+        f"{json_integer('envelope.before.id')} AS before_id",
+        f"{json_integer('envelope.source.lsn')} AS lsn",
+        f"{json_integer('envelope.source.txId')} AS tx_id",
+        f"{json_integer('envelope.source.ts_ms')} AS committed_ms",
     )
 
 
-def has_after_image() -> Column:
-    return F.coalesce(F.size("after") > 0, F.lit(False))
-
-
 def lands() -> Column:
     """Whether an opened message gives a landing row: a captured table and an after-image."""
-    return F.col("table_name").isin(ENTITY_NAMES) & has_after_image()
-
+    return F.col("table_name").isin(ENTITY_NAMES) & F.expr("(size(after) > 0) IS TRUE")
 
-def source_integer(member: str) -> Column:
-    return json_integer(F.col("source")[member])
 
+def decode(messages: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's messages, opened, with its columns typed from the after-image.
 
-def after_value(field: Field) -> Column:
-    """A column of an opened message's after-image; null if it is absent or unreadable."""
-    value = F.col("after")[field.name]
-    if field.kind is Kind.ID:
-        return json_integer(value)
-    if field.kind is Kind.MONEY:
-        return _money(field.name)
-    text = json_string(value)
-    return let(text, parse_iso) if field.kind is Kind.TIME else text
+    A value that is absent, of the wrong kind or too large is null.
+    """
+    raw, parsed = {}, {}
+    for field in entity.fields:
+        name, value = field.name, f"after['{field.name}']"
+        raw[name] = json_integer(value) if field.kind is Kind.ID else json_string(value)
+        if field.kind is Kind.TIME:
+            parsed[name] = parse_iso(name)
+        elif field.kind is Kind.MONEY:
+            raw[name], parsed[name] = _money_text(entity, name), parse_money(name)
+    return (
+        open_envelopes(messages.where(topic_table() == entity.name))
+        .withColumns({name: F.expr(text) for name, text in raw.items()})
+        .withColumns({name: F.expr(text) for name, text in parsed.items()})
+    )
 
 
 def after_images(messages: DataFrame, entity: Entity) -> DataFrame:
     """The entity's deliveries that have an after-image, with ``op``, ``lsn`` and its columns."""
-    return (
-        open_envelopes(messages.where(topic_table() == entity.name))
-        .where(has_after_image())
-        .select(
-            *messages.columns,
-            "op",
-            source_integer("lsn").alias("lsn"),
-            *(after_value(field).alias(field.name) for field in entity.fields),
-        )
-    )
+    images = decode(messages, entity).where(lands())
+    return images.select(*messages.columns, "op", "lsn", *entity.columns)
 
 
 def row_changes(messages: DataFrame, entity: Entity) -> DataFrame:
@@ -109,60 +103,64 @@ def row_changes(messages: DataFrame, entity: Entity) -> DataFrame:
     Gives the entity's columns, ``lsn``, ``deleted``, and ``position``, which orders the changes
     of a row even when one was sent again under a new offset.
     """
-    deleted = F.col("op").eqNullSafe(DELETE)
-    values = {field.name: after_value(field) for field in entity.fields}
-    values["id"] = F.when(deleted, json_integer(F.col("before.id"))).otherwise(values["id"])
-    lsn = source_integer("lsn").alias("lsn")
     return (
-        open_envelopes(messages.where(topic_table() == entity.name))
-        .select(
-            *(value.alias(name) for name, value in values.items()),
-            lsn,
-            deleted.alias("deleted"),
-            F.struct(lsn, "msg_offset", "partition_no", "topic").alias("position"),
+        decode(messages, entity)
+        .selectExpr(
+            f"IF(op = '{DELETE}', before_id, id) AS id",
+            *(name for name in entity.columns if name != "id"),
+            "lsn",
+            f"op <=> '{DELETE}' AS deleted",
+            "struct(lsn, msg_offset, partition_no, topic) AS position",
         )
-        .where(F.col("id").isNotNull() & F.col("lsn").isNotNull())
+        .where("id IS NOT NULL AND lsn IS NOT NULL")
     )
 
 
-def _money(name: str) -> Column:
-    """Money in whichever encoding the message's own schema declares."""
-    value = F.col("after")[name]
-
-    def decoded(declared: Column) -> Column:
-        is_binary = (declared["type"] == "bytes") & (declared["name"] == BINARY_DECIMAL)
-        scale = F.coalesce(declared["parameters"]["scale"], F.lit("0")).try_cast("int")
-        raw = let(json_string(value), base64_bytes)
-        return F.when(is_binary, binary_decimal(raw, scale)).otherwise(
-            let(_number_text(name), parse_number)
-        )
+def _money_text(entity: Entity, name: str) -> Sql:
+    """Money as decimal text, from whichever encoding the message's own schema declares."""
+    scale = "try_cast(coalesce(declared.parameters.scale, '0') AS int)"
+    return let(
+        money=f"after['{name}']",
+        kind="schema_of_variant(money)",
+        declared=_declaration(name, usual_place=entity.columns.index(name)),
+        result=f"""CASE
+            WHEN declared.type = 'bytes' AND declared.name = '{BINARY_DECIMAL}' THEN
+                IF(kind = 'STRING', {binary_decimal_text(base64_bytes("string(money)"), scale)}, NULL)
+            WHEN kind = 'BIGINT' OR kind LIKE 'DECIMAL%' THEN string(money)
+            WHEN kind = 'DOUBLE' THEN {_digits_as_sent(name)}
+        END""",
+    )
 
-    sections = F.try_variant_get("document", "$[0].schema.fields", _SCHEMA_SECTIONS)
-    return to_money(let(_entry(_entry(sections, "after")["fields"], name), decoded))
 
+def _declaration(name: str, usual_place: int) -> Sql:
+    """What the message's schema says about a column of ``after``.
 
-def _entry(entries: Column, field: str) -> Column:
-    return F.get(F.filter(entries, lambda entry: entry["field"] == field), 0)
+    Searching the schema costs as much as parsing the message, so its usual place is tried first.
+    """
+    sections = f"array<struct<field: string, fields: array<{_DECLARATION}>>>"
+    searched = let(
+        sections=f"try_variant_get(document, '$[0].schema.fields', '{sections}')",
+        entries="get(filter(sections, section -> section.field = 'after'), 0).fields",
+        result=f"get(filter(entries, entry -> entry.field = '{name}'), 0)",
+    )
+    second = "$[0].schema.fields[1]"
+    second_is_after = f"try_variant_get(document, '{second}.field', 'string') = 'after'"
+    return let(
+        usual=f"try_variant_get(document, '{second}.fields[{usual_place}]', '{_DECLARATION}')",
+        result=f"IF(usual.field = '{name}' AND {second_is_after}, usual, {searched})",
+    )
 
 
-def _number_text(name: str) -> Column:
-    """The digits of a JSON number in the after-image, exactly as they were sent.
+def _digits_as_sent(name: str) -> Sql:
+    """The text of a number in the after-image.
 
     A variant keeps plain numbers exactly, but turns one with an exponent into a double. Those few
     messages are parsed a second time with the number put in quotes.
     """
-    value = F.col("after")[name]
-    quoted = quote_number(F.col("msg_value").cast("string"), name)
-    as_sent = let(
-        F.try_parse_json(quoted),
-        lambda document: F.coalesce(
-            F.try_variant_get(document, f"$.payload.after.{name}", "string"),
-            F.try_variant_get(document, f"$.after.{name}", "string"),
-        ),
-    )
     return let(
-        F.schema_of_variant(value),
-        lambda kind: F.when(kind == "DOUBLE", as_sent).when(
-            (kind == "BIGINT") | kind.startswith("DECIMAL"), value.cast("string")
-        ),
+        quoted=f"try_parse_json({quote_number('string(msg_value)', name)})",
+        result=f"""coalesce(
+            try_variant_get(quoted, '$.payload.after.{name}', 'string'),
+            try_variant_get(quoted, '$.after.{name}', 'string')
+        )""",
     )

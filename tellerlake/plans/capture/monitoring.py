@@ -6,15 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.json_values import json_kind
-from tellerlake.functions.sketches import quantile, quantile_sketch
+from tellerlake.functions.sketches import merge_group, merged_quantile, quantile_sketch
 from tellerlake.functions.times import utc_date
 from tellerlake.operators.frames import record
-from tellerlake.plans.capture.envelopes import (
-    DELETE,
-    lands,
-    open_envelopes,
-    source_integer,
-)
+from tellerlake.plans.capture.envelopes import DELETE, lands, open_envelopes
 from tellerlake.schemas import ENTITIES, ENTITY_NAMES, MESSAGE_ID
 
 
@@ -58,10 +53,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     Messages are counted per shape first. There are few shapes, so little is left to explode.
     """
-    present = F.transform(
-        F.map_entries("after"),
-        lambda member: record(field_name=member["key"], json_kind=json_kind(member["value"])),
-    )
+    field = f"named_struct('field_name', member.key, 'json_kind', {json_kind('member.value')})"
+    present = F.expr(f"transform(map_entries(after), member -> {field})")
     shapes = (
         open_envelopes(messages)
         .where(lands())
@@ -92,7 +85,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 def capture_lag(messages: DataFrame) -> DataFrame:
     """Milliseconds from source commit to broker per topic and day, with estimated quantiles."""
-    committed = source_integer("ts_ms")
+    committed = F.col("committed_ms")
     lags = (
         open_envelopes(messages)
         .where(committed.isNotNull())
@@ -103,12 +96,16 @@ def capture_lag(messages: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    sketch = quantile_sketch("lag")
-    return lags.groupBy("topic", "received_date").agg(
-        F.count("*").alias("messages"),
-        F.max("lag").alias("max_lag_ms"),
-        quantile(sketch, 0.5).alias("p50_lag_ms"),
-        quantile(sketch, 0.99).alias("p99_lag_ms"),
+    return (
+        lags.groupBy("topic", "received_date", merge_group())
+        .agg(F.count("*").alias("n"), F.max("lag").alias("top"), quantile_sketch("lag").alias("lags"))
+        .groupBy("topic", "received_date")
+        .agg(
+            F.sum("n").alias("messages"),
+            F.max("top").alias("max_lag_ms"),
+            merged_quantile("lags", 0.5).alias("p50_lag_ms"),
+            merged_quantile("lags", 0.99).alias("p99_lag_ms"),
+        )
     )
 
 

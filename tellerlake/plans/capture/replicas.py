@@ -11,7 +11,7 @@ from tellerlake.plans.bank import current_rows
 from tellerlake.plans.capture.envelopes import row_changes
 from tellerlake.runtime import cached
 from tellerlake.schemas import TRANSACTIONS, Entity
-from tellerlake.sources.keyed import SIGN, KeyedTable, within_range_of
+from tellerlake.sources.keyed import KeyedTable, within_range_of
 from tellerlake.sources.store import Commit, Layout, Store
 
 POSITION_TYPE = "struct<lsn: bigint, msg_offset: bigint, partition_no: int, topic: string>"
@@ -34,8 +34,8 @@ class Replica:
         self.entity = entity
         self._rows = KeyedTable(entity.name, ("id",), rank="position")
         with self.store.commit() as commit:
-            tracking = f"lsn bigint, deleted boolean, position {POSITION_TYPE}, {SIGN} int"
-            commit.create(entity.name, f"{entity.typed_schema}, {tracking}")
+            tracking = f"lsn bigint, deleted boolean, position {POSITION_TYPE}"
+            self._rows.create(commit, f"{entity.typed_schema}, {tracking}")
 
     def read(self) -> DataFrame:
         return _live(self._rows.read(self.store), self.entity)

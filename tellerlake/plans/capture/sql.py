@@ -43,7 +43,7 @@ def _entry(entries: str, field: str) -> str:
 def _exact_money(name: str) -> str:
     """Columns that end in ``exact_money``. Numbers are cut from the text to keep all digits."""
     section = _entry("json_extract(document, '$.schema.fields[*]')", "after")
-    digits = rf"""regexp_extract(body, '"after" *: *{{[^}}]*"{name}" *: *([-+.\deE]+)', 1)"""
+    digits = rf"""regexp_extract(body, '"after" *: *{{.*?"{name}" *: *([-+.\deE]+)', 1)"""
     return f"""
         {_entry(f"json_extract({section}, '$.fields[*]')", name)} AS declared,
         hex(TRY(from_base64({_json_string(f"after.{name}")}))) AS hex_digits,

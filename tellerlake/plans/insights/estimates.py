@@ -5,23 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions.numbers import from_cents, to_cents
-from tellerlake.functions.sketches import distinct_sketch, most_frequent, quantile, quantile_sketch
+from tellerlake.functions import sketches
+from tellerlake.functions.basics import from_cents, to_cents
 from tellerlake.functions.times import utc_month
-from tellerlake.operators.frames import union_all
 from tellerlake.plans.bank import Bank
 from tellerlake.schemas import MONEY
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_SIDES = {"origin": "account_id", "receiver": "related_account_id"}
+_SIDES = {"account_id": "origin", "related_account_id": "receiver"}
 
 
 def active_accounts(transactions: DataFrame) -> DataFrame:
     """Distinct accounts and transactions per month, and distinct accounts up to that month."""
-    months = transactions.groupBy(utc_month("created_at").alias("txn_month")).agg(
-        F.count("*").alias("row_count"),
-        distinct_sketch("account_id").alias("accounts"),
-        distinct_sketch("id").alias("ids"),
+    months = (
+        transactions.groupBy(utc_month("created_at").alias("txn_month"), sketches.merge_group())
+        .agg(
+            F.count("*").alias("row_count"),
+            sketches.distinct_sketch("account_id").alias("accounts"),
+            sketches.distinct_sketch("id").alias("ids"),
+        )
+        .groupBy("txn_month")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.hll_union_agg("accounts").alias("accounts"),
+            F.hll_union_agg("ids").alias("ids"),
+        )
     )
     # The window holds one sketch per calendar month, whatever the size of the table.
     to_date = F.hll_union_agg("accounts").over(Window.orderBy("txn_month"))
@@ -36,13 +44,15 @@ def active_accounts(transactions: DataFrame) -> DataFrame:
 
 def amount_quantiles(bank: Bank) -> DataFrame:
     """The median, 90th and 99th percentile of current amounts, per type and status."""
-    sketch = quantile_sketch(to_cents(F.col("amount")))
-    return bank.current_transactions.groupBy("txn_type", "status").agg(
-        F.count("*").alias("transactions"),
-        *(
-            from_cents(quantile(sketch, share)).cast(MONEY).alias(name)
-            for name, share in _QUANTILES.items()
-        ),
+    estimates = (
+        from_cents(sketches.merged_quantile("cents", share)).cast(MONEY).alias(name)
+        for name, share in _QUANTILES.items()
+    )
+    return (
+        bank.current_transactions.groupBy("txn_type", "status", sketches.merge_group())
+        .agg(F.count("*").alias("n"), sketches.quantile_sketch(to_cents("amount")).alias("cents"))
+        .groupBy("txn_type", "status")
+        .agg(F.sum("n").alias("transactions"), *estimates)
     )
 
 
@@ -52,17 +62,15 @@ def busy_accounts(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     The cut is made at three quarters of that share, so that the sketch's error cannot hide one.
     """
     cut = 0.75 * share
-
-    def of_side(side: str, column: str) -> DataFrame:
-        return (
-            transactions.where(F.col(column).isNotNull())
-            .agg(
-                most_frequent(F.col(column), int(2 / cut)).alias("busiest"),
-                F.count("*").alias("side_rows"),
-            )
-            .select(F.lit(side), F.inline("busiest"), "side_rows")
-            .toDF("side", "account_id", "estimated_rows", "side_rows")
-            .where(F.col("estimated_rows") >= cut * F.col("side_rows"))
-        )
-
-    return union_all(of_side(side, column) for side, column in _SIDES.items())
+    busiest = sketches.most_frequent("accounts", int(2 / cut))
+    return (
+        transactions.withColumnsRenamed(_SIDES)
+        .unpivot([], list(_SIDES.values()), "side", "account_id")
+        .dropna()
+        .groupBy("side", sketches.merge_group())
+        .agg(F.count("*").alias("n"), sketches.frequency_sketch("account_id").alias("accounts"))
+        .groupBy("side")
+        .agg(busiest.alias("busiest"), F.sum("n").alias("side_rows"))
+        .select("side", F.inline("busiest").alias("account_id", "estimated_rows"), "side_rows")
+        .where(F.col("estimated_rows") >= cut * F.col("side_rows"))
+    )

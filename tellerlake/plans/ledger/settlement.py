@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.basics import label, money_or_zero, total
-from tellerlake.functions.numbers import from_cents, to_cents
+from tellerlake.functions.basics import from_cents, label, money_or_zero, to_cents, total
 from tellerlake.operators.frames import union_all
 from tellerlake.operators.graph import connected_components
 from tellerlake.operators.skew import find_hot_keys, is_small, salted_join
@@ -47,7 +46,7 @@ def settle(accounts: DataFrame, requests: DataFrame, decided: DataFrame | None =
     """
     wave_rows = rows_per_task(requests.sparkSession) * _TASKS_PER_WAVE
     screened = _screen(accounts, requests, decided)
-    if is_small(requests.select("id"), rows_per_task(requests.sparkSession)):
+    if is_small(requests.select("id")):
         return _decide(screened)
     screened = materialize(screened, "screened-requests")
     crowded_lanes = list(find_hot_keys(screened, "lane", wave_rows))
@@ -103,7 +102,7 @@ def _screen(accounts: DataFrame, requests: DataFrame, decided: DataFrame | None)
 
 
 def _decide(screened: DataFrame) -> DataFrame:
-    kind, cents = label("txn_type"), to_cents(F.col("amount"))
+    kind, cents = label("txn_type"), to_cents("amount")
     change = (
         F.when(F.col("rejection").isNotNull(), 0)
         .when(kind == DEPOSIT, cents)
@@ -128,7 +127,7 @@ def _decide(screened: DataFrame) -> DataFrame:
         *REQUEST_COLUMNS,
         status.alias("status"),
         "rejection",
-        (F.col("opening") + from_cents(F.col("moved"))).alias("balance_after"),
+        (F.col("opening") + from_cents("moved")).alias("balance_after"),
     )
 
 

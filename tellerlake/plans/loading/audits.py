@@ -53,7 +53,7 @@ def verify_loaded(landed: Mapping[str, DataFrame], ledger: DataFrame, bank: Bank
 
     def checked(name: str) -> DataFrame:
         rows = landed[name].select(
-            "object_key", "row_no", parse_value(F.col("id"), Kind.ID).alias("id")
+            "object_key", "row_no", parse_value("id", Kind.ID).alias("id")
         )
         stored = bank.tables[name].select("id", F.lit(True).alias("stored")).distinct()
         return salted_join(rows, stored, "id", "left").withColumn("table_name", F.lit(name))

@@ -7,20 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.basics import let
-from tellerlake.functions.numbers import (
-    base64_bytes,
-    binary_decimal,
-    is_number,
-    parse_number,
-    to_money,
-)
+from tellerlake.functions.parsing import base64_bytes, binary_decimal_text, is_number
 from tellerlake.functions.times import iso_text
 from tellerlake.operators.frames import record
 from tellerlake.operators.skew import salted_join
 from tellerlake.plans.loading.rules import parse_value
-from tellerlake.schemas import Entity, Field, Kind
-from tellerlake.sources.landing import FolderLanding
+from tellerlake.schemas import ENTITIES, Entity, Field, Kind
+from tellerlake.sources.landing import CatalogedLanding, FolderLanding
 
 UNREADABLE = "unreadable"
 _AMOUNT_SCALE = 2
@@ -64,28 +57,30 @@ def repair_amounts(rows: DataFrame, column: str = "amount") -> DataFrame:
     Text such as 1234 is both a number and base64. It is read as a number and marked ambiguous.
     Unreadable text stays as it is.
     """
-    text = F.col(column)
-    raw = base64_bytes(text)
-    numeric = F.coalesce(is_number(text), F.lit(False))
-    encoded = F.coalesce(F.length(raw) <= _AMOUNT_MAX_BYTES, F.lit(False))
-    number = F.when(numeric, parse_number(text)).when(
-        encoded, binary_decimal(raw, F.lit(_AMOUNT_SCALE))
-    )
-    money = F.col("_money")
+    raw = base64_bytes(column)
+    numeric, encoded, money = F.col("_numeric"), F.col("_encoded"), F.col("_money")
+    decoded = F.expr(binary_decimal_text(raw, str(_AMOUNT_SCALE)))
     method = F.when(money.isNull(), UNREADABLE).when(numeric, "number").otherwise("base64")
     return (
-        rows.withColumn("_money", to_money(number))
-        .withColumns(
-            {
-                column: F.coalesce(money.cast("string"), text),
-                "method": method,
-                "ambiguous": numeric & encoded,
-            }
-        )
-        .drop("_money")
+        rows.withColumn("_numeric", F.expr(f"{is_number(column)} IS TRUE"))
+        .withColumn("_encoded", F.expr(f"(length({raw}) <= {_AMOUNT_MAX_BYTES}) IS TRUE"))
+        .withColumn("_money", F.when(numeric, F.col(column)).when(encoded, decoded))
+        .withColumn("_money", parse_value("_money", Kind.MONEY))
+        .withColumn(column, F.coalesce(money.cast("string"), column))
+        .select(*rows.columns, method.alias("method"), (numeric & encoded).alias("ambiguous"))
     )
 
 
+def with_repaired_money(landing: CatalogedLanding) -> CatalogedLanding:
+    """The same files as the loader should see them, with balances and amounts decoded."""
+    tables = dict(landing.tables)
+    for entity in ENTITIES:
+        if entity.money_column:
+            rows = tables[entity.name]
+            tables[entity.name] = repair_amounts(rows, entity.money_column).select(*rows.columns)
+    return CatalogedLanding(landing.listing, tables)
+
+
 def read_typed(folder: FolderLanding, fields: Sequence[Field]) -> DataFrame:
     """All Parquet files under a folder as one typed table, whatever types each file stores.
 
@@ -98,9 +93,5 @@ def read_typed(folder: FolderLanding, fields: Sequence[Field]) -> DataFrame:
     )
     ids = [field.name for field in fields if field.kind is Kind.ID]
     rows = folder.text_values(footers, [field.name for field in fields], ids).select("values.*")
-
-    def typed(field: Field) -> Column:
-        value = parse_value(F.col(field.name), field.kind)
-        return let(value, lambda id_: F.when(id_ >= 0, id_)) if field.kind is Kind.ID else value
-
-    return rows.select(*(typed(field).alias(field.name) for field in fields))
+    typed = rows.withColumns({field.name: parse_value(field.name, field.kind) for field in fields})
+    return typed.withColumns({name: F.when(F.col(name) >= 0, F.col(name)) for name in ids})

@@ -106,6 +106,17 @@ def repair_transaction_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select(*ROW_ORIGIN, amount.alias("amount"), "method", "ambiguous")
 
 
+def repair_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, decode base64 money, and load again: which refused files the repair lets in."""
+    landing, warehouse = CatalogedLanding.read(spark, data_dir), _warehouse(spark, data_dir)
+    first = load(landing, warehouse).files.where(F.col("outcome") == "bad_rows")
+    second = load(mending.with_repaired_money(landing), warehouse).files
+    before = first.select("object_key", F.col("bad_rows").alias("bad_rows_before"))
+    return before.join(second, "object_key").select(
+        "object_key", "table_name", "bad_rows_before", "bad_rows", "outcome", "rows_loaded"
+    )
+
+
 def fill_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows with the declared defaults for the columns that their file omits."""
     landing = CatalogedLanding.read(spark, data_dir)

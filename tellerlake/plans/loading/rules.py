@@ -5,33 +5,21 @@ A broken value has one of three reasons: ``null``, ``unreadable`` or ``range``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.numbers import is_number, parse_number, to_id, to_money
-from tellerlake.functions.times import parse_instant
-from tellerlake.operators.frames import record
+from tellerlake.functions.parsing import Sql, is_number, parse_id, parse_instant, parse_money
 from tellerlake.schemas import CURRENCY_LENGTH, ROW_ORIGIN, Entity, Field, Kind
 
-_PARSERS: dict[Kind, Callable[[Column], Column]] = {
-    Kind.ID: lambda text: to_id(parse_number(text)),
-    Kind.MONEY: lambda text: to_money(parse_number(text)),
-    Kind.TIME: parse_instant,
-    Kind.TEXT: lambda text: text,
-}
+_PARSERS = {Kind.ID: parse_id, Kind.MONEY: parse_money, Kind.TIME: parse_instant, Kind.TEXT: str}
 
-# Limits on single columns, judged after parsing and rounding.
-_LIMITS: dict[str, Callable[[Column], Column]] = {
-    "amount": lambda amount: amount > 0,
-    "currency": lambda currency: F.length(currency) == CURRENCY_LENGTH,
-}
+# Limits on single columns, judged after parsing and rounding. No id may be negative either.
+_LIMITS = {"amount": "amount > 0", "currency": f"length(currency) = {CURRENCY_LENGTH}"}
 
 
-def parse_value(text: Column, kind: Kind) -> Column:
-    """Landed text as a value of its warehouse type; null if it cannot be one."""
-    return _PARSERS[kind](text)
+def parse_value(column: str, kind: Kind) -> Column:
+    """A column of landed text as values of its warehouse type; null where it cannot be one."""
+    return F.expr(_PARSERS[kind](column))
 
 
 def conform(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -40,46 +28,42 @@ def conform(rows: DataFrame, entity: Entity) -> DataFrame:
     Columns may be text or typed already. ``faults`` lists a ``(column_name, reason)`` for each
     broken value, and ``landed`` keeps the values as they came.
     """
-    stored_as = dict(rows.dtypes)
-    is_text = {name: stored_as[name] == "string" for name in entity.columns}
-    parsed = {f.name: parse_value(F.col(f.name), f.kind) for f in entity.fields if is_text[f.name]}
-    faults = F.array(*(_fault(field, is_text[field.name]) for field in entity.fields))
+    text = {name for name, stored_as in rows.dtypes if stored_as == "string"}
+    parsed = {f.name: parse_value(f.name, f.kind) for f in entity.fields if f.name in text}
+    faults = ", ".join(_fault(field, field.name in text) for field in entity.fields)
     return (
         rows.withColumn("landed", F.struct(*entity.columns))
         .withColumns(parsed)
-        .withColumn("faults", F.array_compact(faults))
+        .withColumn("faults", F.expr(f"array_compact(array({faults}))"))
     )
 
 
 def is_faulty() -> Column:
-    return F.size("faults") > 0
+    return F.expr("size(faults) > 0")
 
 
 def quarantine_rows(conformed: DataFrame, entity: Entity) -> DataFrame:
     """The faulty rows with their landed values, in a form that all three tables share."""
-    values = F.array(*(F.col("landed")[name].cast("string") for name in entity.columns))
-    return conformed.where(is_faulty()).select(
-        F.lit(entity.name).alias("table_name"),
-        *ROW_ORIGIN,
-        F.map_from_arrays(F.lit(entity.columns), values).alias("landed_values"),
-        "faults",
+    values = ", ".join(f"'{name}', string(landed.{name})" for name in entity.columns)
+    return conformed.where(is_faulty()).selectExpr(
+        f"'{entity.name}' AS table_name", *ROW_ORIGIN, f"map({values}) AS landed_values", "faults"
     )
 
 
-def _fault(field: Field, is_text: bool) -> Column:
+def _fault(field: Field, is_text: bool) -> Sql:
     """The column's ``(column_name, reason)``, or null if its value is sound."""
-    value, landed = F.col(field.name), F.col("landed")[field.name]
-    missing, readable = landed.isNull(), value.isNotNull()
+    name, landed = field.name, f"landed.{field.name}"
+    missing, readable = f"{landed} IS NULL", f"{name} IS NOT NULL"
+    sound = f"{name} >= 0" if field.kind is Kind.ID else _LIMITS.get(name, readable)
     if is_text and field.kind in (Kind.ID, Kind.MONEY):
-        missing, readable = missing | (F.trim(landed) == "NaN"), is_number(landed)
-    sound = value >= 0 if field.kind is Kind.ID else _LIMITS.get(field.name, F.isnotnull)(value)
+        missing, readable = f"{missing} OR trim({landed}) = 'NaN'", is_number(landed)
 
-    def because(reason: str) -> Column:
-        return record(column_name=field.name, reason=reason)
+    def because(reason: str) -> Sql:
+        return f"named_struct('column_name', '{name}', 'reason', '{reason}')"
 
-    return (
-        F.when(sound, None)
-        .when(missing, None if field.nullable else because("null"))
-        .when(readable, because("range"))
-        .otherwise(because("unreadable"))
-    )
+    return f"""CASE
+        WHEN {sound} THEN NULL
+        WHEN {missing} THEN {"NULL" if field.nullable else because("null")}
+        WHEN {readable} THEN {because("range")}
+        ELSE {because("unreadable")}
+    END"""

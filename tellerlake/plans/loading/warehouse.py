@@ -62,6 +62,18 @@ class Warehouse:
     def bank(self) -> Bank:
         return Bank(*(self.table(name) for name in ENTITY_NAMES))
 
+    def compact(self) -> dict[str, int]:
+        """Merge the folders that single loads left, keeping every row; count them per table."""
+        with self.store.commit() as commit:
+            return {name: commit.merge_folders(name, layout) for name, layout in LAYOUTS.items()}
+
+
+def open_bank(spark: SparkSession, location: str) -> Bank:
+    """The bank in a warehouse, or else in the ``bank_*`` tables of a data folder."""
+    if LEDGER in Store(spark, location).tables:
+        return Warehouse(spark, location).bank()
+    return Bank.read(spark, location)
+
 
 def append_rows(commit: Commit, entity: Entity, rows: DataFrame) -> DataFrame:
     """Append typed rows to the entity's table, in that table's layout."""

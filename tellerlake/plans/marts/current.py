@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import count_or_zero, full_name, money_or_zero, total
-from tellerlake.operators.frames import record, top_per_group
+from tellerlake.operators.frames import record, top_per_group, union_all
 from tellerlake.plans.bank import Bank, is_completed
 from tellerlake.plans.marts.all_versions import AllVersionMarts
 from tellerlake.plans.marts.measures import (
@@ -37,17 +37,14 @@ def wide_view(bank: Bank) -> DataFrame:
         F.col("balance").alias("account_balance"),
         F.col("currency").alias("account_currency"),
     )
-    held = bank.join_on_owner(accounts, bank.current_customers.select(*CUSTOMER_COLUMNS), "right")
     transactions = bank.current_transactions.select(
         *TRANSACTION_COLUMNS, F.col("account_id").alias("transaction_account_id")
     )
-    # Customers without accounts skip the second join, where their null keys would share a task.
-    has_account = F.col("account_id").isNotNull()
-    return (
-        bank.join_on_origin(transactions, held.where(has_account), "right")
-        .unionByName(held.where(~has_account), allowMissingColumns=True)
-        .select(*WIDE_COLUMNS)
-    )
+    customers = bank.current_customers.select(*CUSTOMER_COLUMNS)
+    with_accounts = bank.join_on_origin(transactions, bank.join_on_owner(accounts, customers), "right")
+    # The others skip the join with transactions, where their null keys would share one task.
+    without = customers.join(accounts.select("customer_id").distinct(), "customer_id", "anti")
+    return union_all([with_accounts, without]).select(*WIDE_COLUMNS)
 
 
 def customer_summary(bank: Bank) -> DataFrame:

@@ -52,15 +52,12 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     """
     if not checks:
         raise ValueError("No checks are declared")
-    runnable: dict[str, list[Check]] = {}
-    broken = []
-    for check in checks:
-        table = tables.get(check.table_name)
-        if table is not None and check.column_name in table.columns:
-            runnable.setdefault(check.table_name, []).append(check)
-        else:
-            broken.append(record(**asdict(check), failures=F.lit(None).cast("bigint")))
-
+    runnable = _runnable(tables, checks)
+    broken = [
+        record(**asdict(check), failures=F.lit(None).cast("bigint"))
+        for check in checks
+        if check not in runnable.get(check.table_name, [])
+    ]
     results = [_count_failures(tables[name], its_checks) for name, its_checks in runnable.items()]
     if broken:
         results.append(constant_rows(next(iter(tables.values())).sparkSession, broken))
@@ -79,24 +76,59 @@ def check_layers(bank: Bank, checks: Sequence[Check] = tuple(SOURCE_CHECKS)) ->
     )
 
 
+def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """What makes checks fail: each null or repeated ``value``, as text, with its ``row_count``."""
+
+    def of_table(name: str, its_checks: list[Check]) -> DataFrame:
+        failed = (F.when(_fails(check), record(**asdict(check))) for check in its_checks)
+        value = F.coalesce(*(F.col(check.column_name).cast("string") for check in its_checks))
+        return (
+            _count_values(tables[name], its_checks)
+            .withColumn("_check", F.coalesce(*failed))
+            .dropna(subset=["_check"])
+            .select("_check.*", value.alias("value"), F.col("_rows").alias("row_count"))
+        )
+
+    runnable = _runnable(tables, checks)
+    if not runnable:
+        raise ValueError("No check names a column that exists")
+    return union_all(of_table(*item) for item in runnable.items())
+
+
 def all_passed(results: Iterable[Mapping]) -> bool:
     """Whether collected results hold no failure and no error."""
     return all(result["status"] == PASS for result in results)
 
 
-def _count_failures(table: DataFrame, checks: list[Check]) -> DataFrame:
-    """All of a table's checks from one scan, which counts the values of each tested column."""
+def _runnable(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> dict[str, list[Check]]:
+    """The checks whose table and column exist, by table."""
+    by_table: dict[str, list[Check]] = {}
+    for check in checks:
+        if check.table_name in tables and check.column_name in tables[check.table_name].columns:
+            by_table.setdefault(check.table_name, []).append(check)
+    return by_table
+
+
+def _count_values(table: DataFrame, checks: list[Check]) -> DataFrame:
+    """The number of ``_rows`` with each value of each tested ``_column``, from one scan."""
     columns = list(dict.fromkeys(check.column_name for check in checks))
     counted_column = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
-    values = table.groupingSets([[name] for name in columns], *columns).agg(
+    return table.groupingSets([[name] for name in columns], *columns).agg(
         counted_column.alias("_column"), F.count("*").alias("_rows")
     )
 
+
+def _fails(check: Check) -> Column:
+    """Whether a counted value breaks the check."""
+    is_null = F.col(check.column_name).isNull()
+    breaks = is_null if check.test == NOT_NULL else ~is_null & (F.col("_rows") > 1)
+    return (F.col("_column") == check.column_name) & breaks
+
+
+def _count_failures(table: DataFrame, checks: list[Check]) -> DataFrame:
     def failures(check: Check) -> Column:
-        own, is_null = F.col("_column") == check.column_name, F.col(check.column_name).isNull()
-        if check.test == NOT_NULL:
-            return count_or_zero(F.sum(F.when(own & is_null, F.col("_rows"))))
-        return F.count_if(own & ~is_null & (F.col("_rows") > 1))
+        weight = F.col("_rows") if check.test == NOT_NULL else F.lit(1)
+        return count_or_zero(F.sum(F.when(_fails(check), weight)))
 
     results = F.array(*(record(**asdict(check), failures=failures(check)) for check in checks))
-    return values.agg(results.alias("results")).select(F.inline("results"))
+    return _count_values(table, checks).agg(results.alias("results")).select(F.inline("results"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.plans.bank import Bank
+from tellerlake.plans.marts.staging import staged_tables
 from tellerlake.plans.quality import constraints
-from tellerlake.plans.quality.checks import check_layers
+from tellerlake.plans.quality.checks import SOURCE_CHECKS, check_layers, failing_values
 from tellerlake.plans.quality.removal import remove_customers
 from tellerlake.runtime import scratch_folder
 from tellerlake.sources.store import Store
@@ -18,6 +19,11 @@ def run_source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_layers(Bank.read(spark, data_dir))
 
 
+def source_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null and repeated values that make the declared tests fail on the staging views."""
+    return failing_values(staged_tables(Bank.read(spark, data_dir)), SOURCE_CHECKS)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse ids that occur more than once, with replays told from real updates."""
     return constraints.repeated_keys(Bank.read(spark, data_dir))

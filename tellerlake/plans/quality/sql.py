@@ -36,6 +36,14 @@ SELECT layer, table_name, column_name, test,
     failures
 FROM ({_TEST_FAILURES})"""
 
+SOURCE_TEST_FAILURES = union(
+    f"""SELECT '{check.table_name}' AS table_name, '{check.column_name}' AS column_name,
+        '{check.test}' AS test, CAST({check.column_name} AS VARCHAR) AS value, count(*) AS row_count
+    FROM ({_STAGED[check.table_name]}) GROUP BY ALL
+    HAVING {"value IS NULL" if check.test == "not_null" else "value NOTNULL AND row_count > 1"}"""
+    for check in SOURCE_CHECKS
+)
+
 DUPLICATE_KEYS = union(
     f"""SELECT '{name}' AS table_name, id, count(*) AS row_count, count(DISTINCT lsn) AS versions,
         row_count - versions AS replays, min(lsn) AS first_lsn, max(lsn) AS last_lsn

@@ -56,9 +56,9 @@ def iso_instant(text: str) -> str:
     date, time = r"\d{4}-\d\d-\d\d", r"[T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?"
     return rf"""CASE
         WHEN regexp_full_match({text}, ' *{date}{time}(Z|[+-]\d\d(:?\d\d)?) *')
-            THEN TRY_CAST({text} AS TIMESTAMPTZ)
+            THEN TRY_CAST(trim({text}) AS TIMESTAMPTZ)
         WHEN regexp_full_match({text}, ' *{date}({time})? *')
-            THEN timezone('UTC', TRY_CAST({text} AS TIMESTAMP))
+            THEN timezone('UTC', TRY_CAST(trim({text}) AS TIMESTAMP))
     END"""
 
 

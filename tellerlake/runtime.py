@@ -44,27 +44,37 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new location under the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that the cluster names.
 
     Only a local session may fall back on the machine's temporary folder: on a cluster the
     executors could not see each other's files there.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
+    configured = spark.conf.get(CHECKPOINT_DIR, None)
+    if context.getCheckpointDir() is None:
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tellerlake-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/tellerlake/{purpose}-{uuid.uuid4().hex}"
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tellerlake-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new location under the shared checkpoint folder."""
+    return f"{shared_folder(spark)}/tellerlake/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut a frame's lineage with a reliable checkpoint, which survives the loss of executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
-    The result has no lineage, survives the loss of executors, and has a known size, from
-    which Spark decides whether it is safe to broadcast.
+    Unlike a checkpoint, the result can be read in part and has a known size, from which Spark
+    decides whether it is safe to broadcast.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)

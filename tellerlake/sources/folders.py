@@ -30,11 +30,11 @@ class Folder:
         """The bytes in a file, or in everything under a folder."""
         return self._files.getContentSummary(self._resolve(name)).getLength()
 
-    def children(self, name: str) -> list[str]:
-        if not self.exists(name):
-            return []
-        listed = self._files.listStatus(self._resolve(name))
-        return sorted(status.getPath().getName() for status in listed)
+    def matching(self, pattern: str) -> list[str]:
+        """The names that match a pattern such as ``accounts/*/part-*``."""
+        found = self._files.globStatus(self._resolve(pattern)) or []
+        paths = (status.getPath().toString().split("/") for status in found)
+        return sorted("/".join(parts[-1 - pattern.count("/") :]) for parts in paths)
 
     def make(self, name: str) -> None:
         self._files.mkdirs(self._resolve(name))

@@ -31,35 +31,36 @@ class KeyedTable:
     key: tuple[str, ...]
     rank: str
     lowest_wins: bool = False
-    max_folders: int = 24
+    max_folders: int = 32
+
+    def create(self, commit: Commit, schema: str) -> None:
+        """Declare the table, so that it can be read before its first rows come."""
+        commit.create(self.name, f"{schema}, {SIGN} int", self._layout)
 
     def read(self, tables: Snapshot) -> DataFrame:
-        rows = tables.read(self.name)
         version = [*self.key, self.rank]
-        displaced = rows.where(F.col(SIGN) < 0).select(*version)
-        kept = rows.where(F.col(SIGN) > 0).join(displaced, version, "anti")
-        return kept.select(*(name for name in rows.columns if name != SIGN))
+        added, displaced = self._with_sign(tables, 1), self._with_sign(tables, -1)
+        return added.join(displaced, version, "anti").select(*added.columns)
 
     def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Offer rows to the table, and return the signed rows that this added to it."""
-        offered = (earliest if self.lowest_wins else latest)(rows, self.key, self.rank)
+        offered = self._best(rows)
         if not commit.folders(self.name):
             return commit.append(self.name, offered.withColumn(SIGN, F.lit(1)), self._layout)
         key, row = list(self.key), F.struct(*offered.columns)
-        new_rank, old_rank = F.col("new")[self.rank], F.col("old")[self.rank]
-        outranks = new_rank < old_rank if self.lowest_wins else new_rank > old_rank
+        outranks = f"new.{self.rank} {'<' if self.lowest_wins else '>'} old.{self.rank}"
         with cached(offered):
             # The cached batch has a known size. If it is small, Spark broadcasts its keys and
-            # the stored rows are filtered as they are scanned.
-            held = (
-                self.read(commit)
+            # the stored rows are filtered as they are scanned, without a shuffle.
+            held = self._best(
+                self._with_sign(commit, 1)
                 .where(within_range_of(offered, key[0]))
-                .join(offered.select(*key), key, "semi")
+                .join(offered, key, "semi")
             )
             pairs = offered.select(*key, row.alias("new")).join(
                 held.select(*key, row.alias("old")), key, "left"
             )
-            return self._swap(commit, pairs.where(F.col("old").isNull() | outranks))
+            return self._swap(commit, pairs.where(f"old IS NULL OR {outranks}"))
 
     def update(self, commit: Commit, matches: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Set columns of the stored rows that join with ``matches``, which has a row per key.
@@ -75,7 +76,14 @@ class KeyedTable:
 
     @property
     def _layout(self) -> Layout:
-        return Layout(sort_by=(SIGN, *self.key))
+        """Displaced rows lie apart, so that Spark knows their size and can broadcast them."""
+        return Layout(SIGN, sort_by=self.key, rebalance=False)
+
+    def _with_sign(self, tables: Snapshot, sign: int) -> DataFrame:
+        return tables.read(self.name, tables.folders(self.name, [sign])).drop(SIGN)
+
+    def _best(self, rows: DataFrame) -> DataFrame:
+        return (earliest if self.lowest_wins else latest)(rows, self.key, self.rank)
 
     def _swap(self, commit: Commit, pairs: DataFrame) -> DataFrame:
         """Append each pair's ``new`` row, and its ``old`` row as displaced unless that is null."""
@@ -83,7 +91,7 @@ class KeyedTable:
             F.col("new").withField(SIGN, F.lit(1)), F.col("old").withField(SIGN, F.lit(-1))
         )
         changes = pairs.select(F.inline(signed)).where(F.col(SIGN).isNotNull())
-        written = commit.append(self.name, changes, self._layout)
+        written = commit.append(self.name, changes.hint("rebalance"), self._layout)
         if len(commit.folders(self.name)) > self.max_folders:
             self._merge_recent_folders(commit)
         return written

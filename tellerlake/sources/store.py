@@ -15,6 +15,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -114,6 +115,21 @@ class Store(Snapshot):
             self._state = json.loads(self.folder.read_text(_commit_file(newest)))
             self.version = newest
 
+    def unused_folders(self) -> list[str]:
+        """The folders that were replaced, or left by runs that stopped before their commit.
+
+        They are for the operator to expire, once no reader of an older version is running.
+        """
+        unused = []
+        for table in self.tables:
+            partitions = "*=*/" if self._state["tables"][table]["partition_by"] else ""
+            used = {f"{table}/{folder}" for folder in self.folders(table)}
+            for folder in self.folder.matching(f"{table}/{partitions}{_WRITE}=*"):
+                written_for = int(folder.rpartition("=")[2].partition("-")[0])
+                if folder not in used and written_for <= self.version:
+                    unused.append(self.folder.path(folder))
+        return unused
+
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect writes, and make them visible together if the block ends without an error."""
@@ -167,6 +183,16 @@ class Commit(Snapshot):
             entry["folders"] = [folder for folder in entry["folders"] if folder not in replaced]
         return self.append(table, rows, layout)
 
+    def merge_folders(self, table: str, layout: Layout) -> int:
+        """Rewrite each partition that has several folders as one; return how many were merged."""
+        by_partition = defaultdict(list)
+        for folder in self.folders(table):
+            by_partition[folder.rpartition("/")[0]].append(folder)
+        merged = [folder for group in by_partition.values() if len(group) > 1 for folder in group]
+        if merged:
+            self.replace(table, self.read(table, merged), layout, merged)
+        return len(merged)
+
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> list[str]:
         write_id = f"{self.version:08d}-{uuid.uuid4().hex[:12]}"
         leaf = f"{_WRITE}={write_id}"
@@ -188,8 +214,8 @@ class Commit(Snapshot):
             .partitionBy(column, _WRITE)
             .parquet(self.folder.path(table))
         )
-        leaves = (f"{partition}/{leaf}" for partition in self.folder.children(table))
-        return [folder for folder in leaves if self.folder.exists(f"{table}/{folder}")]
+        written = self.folder.matching(f"{table}/{column}=*/{leaf}")
+        return [folder.removeprefix(f"{table}/") for folder in written]
 
 
 def save_table(rows: DataFrame, location: str, table: str, layout: Layout = AS_GIVEN) -> DataFrame:
