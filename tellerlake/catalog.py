@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.flows import queries as flows
 from tellerlake.plans.capture import queries as capture
 from tellerlake.plans.insights import queries as insights
 from tellerlake.plans.ledger import queries as ledger
@@ -19,7 +20,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (capture, loading, marts, quality, ledger, insights, streaming)
+    for module in (marts, capture, loading, quality, ledger, insights, streaming, flows)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

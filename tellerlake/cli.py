@@ -11,8 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake import flows
 from tellerlake.catalog import QUERIES
+from tellerlake.flows import runs
 from tellerlake.plans.capture.snapshots import DEFAULT_TOPIC_PREFIX, snapshot_messages
 from tellerlake.plans.ledger.books import Books
 from tellerlake.plans.loading import loader
@@ -40,6 +40,11 @@ def land(spark: SparkSession, args: Namespace) -> None:
     await_all(start_landing(spark, *locations, args.every, args.rows_per_file, dict(args.option)))
 
 
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Start a warehouse on top of a data folder's tables and ledger, without copying them."""
+    Warehouse(spark, args.warehouse).adopt_data_folder(args.data_dir)
+
+
 def load(spark: SparkSession, args: Namespace) -> int:
     """Validate the new landing files and append them to the warehouse."""
     landing, warehouse = open_landing(spark, args.landing), Warehouse(spark, args.warehouse)
@@ -47,20 +52,21 @@ def load(spark: SparkSession, args: Namespace) -> int:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the nine marts from the warehouse."""
-    publishing.publish(open_bank(spark, args.warehouse), Store(spark, args.marts))
+    """Rebuild the nine standard marts, or the current ones, from the warehouse."""
+    rebuild = publishing.publish_current if args.current else publishing.publish
+    rebuild(open_bank(spark, args.warehouse), Store(spark, args.marts))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> int:
     """Load the new landing files, then rebuild the marts."""
     landing, warehouse = open_landing(spark, args.landing), Warehouse(spark, args.warehouse)
     marts = Store(spark, args.marts)
-    return _report(flows.load_and_publish(landing, warehouse, marts, OnFault(args.on_fault)))
+    return _report(runs.load_and_publish(landing, warehouse, marts, OnFault(args.on_fault)))
 
 
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Land, load and publish in one run, keeping everything under one root."""
-    flows.run_all(spark, args.source, args.root)
+    runs.run_all(spark, args.source, args.root)
 
 
 def test(spark: SparkSession, args: Namespace) -> int:
@@ -149,11 +155,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--option", nargs=2, action="append", default=[], help="a setting of the source"
         )
-    for command in (add(load, "landing", "warehouse"), add(refresh, "landing", "warehouse", "marts")):
+    loads = add(load, "landing", "warehouse"), add(refresh, "landing", "warehouse", "marts")
+    for command in loads:
         command.add_argument(
             "--on-fault", choices=[p.value for p in OnFault], default=OnFault.SET_FILE_ASIDE.value
         )
-    add(publish, "warehouse", "marts")
+    add(publish, "warehouse", "marts").add_argument("--current", action="store_true")
+    add(adopt, "data_dir", "warehouse")
     add(run_all, "source", "root")
 
     testing = add(test, "warehouse")

@@ -1,4 +1,4 @@
-"""Runs of several stages. Every stage keeps its own progress, so a stopped run is just repeated."""
+"""Runs of several stages. Each keeps its own progress, so a stopped run is simply repeated."""
 
 from __future__ import annotations
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 Columns = str | Sequence[str]
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def as_list(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
@@ -38,6 +40,23 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The values of a column that is known to have few, such as a month."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which for stored tables costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fill_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Spread rows that are costly to process, if their files are too small to occupy all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    fills_them = estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES // 2
+    return rows if fills_them else rows.repartition(cores, *by)
+
+
 def top_per_group(rows: DataFrame, group: Columns, order: Sequence[Column], k: int) -> DataFrame:
     """The first k rows of each group, numbered from 1 in ``place``.
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tellerlake.operators import graph_task
-from tellerlake.operators.frames import empty_frame, record
-from tellerlake.operators.skew import SALT, copies, find_hot_keys, salted_join, spread
+from tellerlake.operators.frames import record
+from tellerlake.operators.skew import SALT, HotKeys, copies, find_hot_keys, salted_join, spread
 from tellerlake.runtime import (
     cached,
     checkpoint,
@@ -56,43 +56,52 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     all nodes. So every node gets the same ``base`` in an iteration: its share of whatever did not
     flow along edges. Only the inflows are stored, and only that one number is collected.
     """
+    spark = edges.sparkSession
     weights = materialize(
         edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight")),
         "weights",
     )
-    nodes = weights.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    nodes = weights.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     size = nodes.count()
+    scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
     if size == 0:
-        return empty_frame(edges.sparkSession, "node bigint, score double")
+        return scores
 
-    hot = find_hot_keys(weights, "source")
-    sent = weights.groupBy("source").agg(F.sum("weight").alias("sent"))
-    shares = salted_join(weights, sent, "source", hot=hot).select(
-        "source", "target", (damping * F.col("weight") / F.col("sent")).alias("share")
-    )
     # The edges are shuffled and sorted once. After that only the scores move.
-    on = ["source", SALT]
+    hot = find_hot_keys(weights, "source")
+    on = ["node", SALT] if hot else ["node"]
     shares = (
-        spread(shares, "source", hot)
-        .repartition(shuffle_partitions(edges.sparkSession), *on)
+        spread(_shares(weights, hot), "node", hot)
+        .repartition(shuffle_partitions(spark), *on)
         .sortWithinPartitions(*on)
     )
-    base = 1 / size
-    inflows = empty_frame(edges.sparkSession, "source bigint, inflow double")
-    inflow = F.coalesce("inflow", F.lit(0.0))
+    inflow = (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow")
     with cached(shares):
         for _ in range(iterations):
             flowed = Observation()
             inflows = checkpoint(
-                shares.join(copies(inflows, "source", hot), on, "left")
+                shares.hint("merge")
+                .join(copies(scores, "node", hot) if hot else scores, on)
                 .groupBy("target")
-                .agg(F.sum((base + inflow) * F.col("share")))
-                .toDF("source", "inflow")
+                .agg(inflow)
                 .observe(flowed, F.expr("sum(inflow) AS total"))
             )
             base = (1 - flowed.get["total"]) / size
-    return nodes.join(inflows, "source", "left").select(
-        F.col("source").alias("node"), (base + inflow).alias("score")
+            scores = inflows.select("target", F.col("inflow") + base).toDF("node", "score")
+    return scores
+
+
+def _shares(weights: DataFrame, hot: HotKeys) -> DataFrame:
+    """The ``share`` of each ``node``'s score that goes to each ``target``.
+
+    A node that is nobody's target gets an empty edge to itself, so that it stays in the scores.
+    """
+    sent = weights.groupBy("source").agg(F.sum("weight").alias("sent"))
+    unreached = sent.join(weights.select("target").distinct().toDF("source"), "source", "anti")
+    return (
+        salted_join(weights, sent, "source", hot=hot)
+        .selectExpr("source AS node", "target", "weight / sent AS share")
+        .union(unreached.selectExpr("source", "source", "0D"))
     )
 
 

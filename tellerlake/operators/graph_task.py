@@ -12,7 +12,7 @@ import pyarrow as pa
 
 
 def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map edges ``(a, b)`` to ``(node, component)``, a component being named by one of its nodes."""
+    """Map edges ``(a, b)`` to ``(node, component)``, naming a component by one of its nodes."""
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return

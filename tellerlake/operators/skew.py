@@ -11,13 +11,14 @@ spread; results never depend on it.
 from __future__ import annotations
 
 import math
+import re
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import as_column
-from tellerlake.operators.frames import Columns, as_list
+from tellerlake.operators.frames import Columns, as_list, distinct_values, estimated_bytes
 from tellerlake.runtime import rows_per_task
 
 # Each hot key, possibly None, with the number of pieces that its rows are split into.
@@ -30,13 +31,13 @@ SAMPLE_SEED = 7
 _SAMPLES_AT_LIMIT = 100
 _PIECES_PER_TASK = 16
 _STORED_BYTES_PER_KEY = 8
+_UNSTABLE_TYPES = r"\b(double|float|map|variant)\b"
 
 
 def is_small(keys: DataFrame, limit: int | None = None) -> bool:
     """Whether a one-column frame is about one task's work in all, going by its size in storage."""
     limit = limit or rows_per_task(keys.sparkSession)
-    size = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit * _STORED_BYTES_PER_KEY
+    return estimated_bytes(keys) <= limit * _STORED_BYTES_PER_KEY
 
 
 def find_hot_keys(rows: DataFrame, key: Column | str, piece_rows: int | None = None) -> HotKeys:
@@ -49,13 +50,12 @@ def find_hot_keys(rows: DataFrame, key: Column | str, piece_rows: int | None = N
     thousandth of the rows. Pieces grow as needed to keep their number near ``MAX_PIECES``.
     """
     limit = piece_rows or rows_per_task(rows.sparkSession)
-    keys = rows.select(as_column(key).alias("key"))
-    if is_small(keys, limit):
+    if is_small(rows.select(key), limit):
         return {}
     fraction = min(1.0, _SAMPLES_AT_LIMIT / limit)
     largest = (
-        keys.sample(fraction, seed=SAMPLE_SEED)
-        .groupBy("key")
+        rows.sample(fraction, seed=SAMPLE_SEED)
+        .groupBy(as_column(key).alias("key"))
         .agg((F.count("*") / fraction).alias("size"))
         .where(F.col("size") > limit)
         .orderBy(F.desc("size"))
@@ -70,8 +70,10 @@ def salt(rows: DataFrame, key: str, hot: HotKeys) -> Column:
     """The piece that a row belongs to: 0 unless its key is hot.
 
     It is a hash of the row, so a task that is run again sends each row to the same place.
+    Floating-point columns are left out: a sum of them may come out differently the second time.
     """
-    return F.pmod(F.hash(*rows.columns), _pieces(key, hot))
+    stable = [name for name, kind in rows.dtypes if not re.search(_UNSTABLE_TYPES, kind)]
+    return F.pmod(F.hash(*stable), _pieces(key, hot))
 
 
 def spread(facts: DataFrame, key: str, hot: HotKeys) -> DataFrame:
@@ -106,8 +108,8 @@ def salted_join(
     if hot and how == "right":
         # A copy of a lookup row cannot tell whether its other copies found a match. So only keys
         # that are known to match are salted, and their unmatched copies are dropped.
-        matching = facts.select(key).where(F.col(key).isin(list(hot))).distinct().collect()
-        hot = {value: hot[value] for (value,) in matching}
+        matching = distinct_values(facts.where(F.col(key).isin(list(hot))), key)
+        hot = {value: hot[value] for value in matching}
     if not hot:
         return facts.join(lookup, on, how)
     pieces = spread(facts, key, hot).withColumn("_is_fact", F.lit(True))

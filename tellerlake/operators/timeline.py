@@ -75,7 +75,7 @@ def last_known(value: Column | str) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The order of rows by a non-null integer ``position`` within an integer ``key``.
+    """The order of rows by ``position`` within each ``key``. Both are non-null integers.
 
     ``cuts`` holds, for each hot key, the ascending positions at which its pieces end. Any cuts
     give the same results; good ones give pieces of equal size.
@@ -112,17 +112,24 @@ class Timeline:
         """The number, from 0, of the piece that a row lies in."""
         return self._cuts_passed(lambda cut: cut < F.col(self.position))
 
+    def drop_hot_copies(self, rows: DataFrame) -> DataFrame:
+        """Remove exact repeats from the hot keys, since no cut can part them.
+
+        For scans that repeats do not disturb, this spares the other rows a shuffle.
+        """
+        if not self.cuts:
+            return rows
+        return rows.where(~self._is_hot()).union(rows.where(self._is_hot()).distinct())
+
     def annotate(self, rows: DataFrame, then_by: Sequence[str] = (), **scans: Scan) -> DataFrame:
         """Add one column per scan. ``then_by`` orders rows that share a position."""
         return self._annotate(rows, self.piece(), then_by, scans)
 
     def as_of(self, events: DataFrame, versions: DataFrame, value: str) -> DataFrame:
         """Give each event the ``value`` of its key's last version at or before its position."""
+        versions = self.drop_hot_copies(versions.select(self.key, self.position, value))
         tagged = union_all(
-            [
-                events.withColumn("_is_event", F.lit(True)),
-                versions.select(self.key, self.position, value, F.lit(False).alias("_is_event")),
-            ]
+            rows.withColumn("_is_event", F.lit(rows is events)) for rows in (events, versions)
         )
         # A position shared by very many events is cut several times. All the pieces between
         # those cuts see the same last version, so the events can be spread over them.
@@ -145,7 +152,7 @@ class Timeline:
         across = Window.partitionBy(self.key).orderBy("_piece")
         # One row per piece of a hot key: no larger than the cuts, so it can be broadcast.
         carried = (
-            pieces.where(F.col(self.key).isin(list(self.cuts)))
+            pieces.where(self._is_hot())
             .groupBy(self.key, "_piece")
             .agg(*(scan.summarize(F.struct(*order)).alias(n) for n, scan in scans.items()))
             .select(
@@ -165,6 +172,9 @@ class Timeline:
             )
         )
 
+    def _is_hot(self) -> Column:
+        return F.col(self.key).isin(list(self.cuts))
+
     def _cuts_passed(self, passed: Callable[[Column], Column]) -> Column:
         """How many of its key's cuts a row has passed, found by binary search."""
         if not self.cuts:
@@ -182,4 +192,4 @@ class Timeline:
                 passed(F.get(own_cuts, known + step - 1)), known + step
             ).otherwise(known),
         )
-        return F.when(F.col(self.key).isin(list(self.cuts)), count).otherwise(0)
+        return F.when(self._is_hot(), count).otherwise(0)

@@ -31,7 +31,9 @@ _ENVELOPE = (
     "struct<op: variant, before: struct<id: variant>, after: map<string, variant>, "
     "source: struct<lsn: variant, txId: variant, ts_ms: variant>>"
 )
-_DECLARATION = "struct<field: string, type: string, name: string, parameters: struct<scale: string>>"
+_DECLARATION = (
+    "struct<field: string, type: string, name: string, parameters: struct<scale: string>>"
+)
 
 
 def topic_table() -> Column:
@@ -53,8 +55,8 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
         ))""",
     )
     # Filters are not pushed through a generator, so each message is parsed exactly once.
-    parsed = messages.select("*", topic_table().alias("table_name"), F.expr(f"inline(array({opened}))"))
-    return parsed.selectExpr(
+    parsed = messages.selectExpr("*", f"inline(array({opened}))")
+    return parsed.withColumn("table_name", topic_table()).selectExpr(
         "* EXCEPT (envelope)",
         "envelope IS NOT NULL AS well_formed",
         "envelope.after",
@@ -84,8 +86,10 @@ def decode(messages: DataFrame, entity: Entity) -> DataFrame:
             parsed[name] = parse_iso(name)
         elif field.kind is Kind.MONEY:
             raw[name], parsed[name] = _money_text(entity, name), parse_money(name)
+    # The first test is implied by the second, but Parquet can use it to skip other topics.
+    is_own = F.col("topic").endswith(entity.name) & (topic_table() == entity.name)
     return (
-        open_envelopes(messages.where(topic_table() == entity.name))
+        open_envelopes(messages.where(is_own))
         .withColumns({name: F.expr(text) for name, text in raw.items()})
         .withColumns({name: F.expr(text) for name, text in parsed.items()})
     )
@@ -119,13 +123,14 @@ def row_changes(messages: DataFrame, entity: Entity) -> DataFrame:
 def _money_text(entity: Entity, name: str) -> Sql:
     """Money as decimal text, from whichever encoding the message's own schema declares."""
     scale = "try_cast(coalesce(declared.parameters.scale, '0') AS int)"
+    from_bytes = binary_decimal_text(base64_bytes("string(money)"), scale)
     return let(
         money=f"after['{name}']",
         kind="schema_of_variant(money)",
         declared=_declaration(name, usual_place=entity.columns.index(name)),
         result=f"""CASE
             WHEN declared.type = 'bytes' AND declared.name = '{BINARY_DECIMAL}' THEN
-                IF(kind = 'STRING', {binary_decimal_text(base64_bytes("string(money)"), scale)}, NULL)
+                IF(kind = 'STRING', {from_bytes}, NULL)
             WHEN kind = 'BIGINT' OR kind LIKE 'DECIMAL%' THEN string(money)
             WHEN kind = 'DOUBLE' THEN {_digits_as_sent(name)}
         END""",

@@ -98,7 +98,9 @@ def capture_lag(messages: DataFrame) -> DataFrame:
     )
     return (
         lags.groupBy("topic", "received_date", merge_group())
-        .agg(F.count("*").alias("n"), F.max("lag").alias("top"), quantile_sketch("lag").alias("lags"))
+        .agg(
+            F.count("*").alias("n"), F.max("lag").alias("top"), quantile_sketch("lag").alias("lags")
+        )
         .groupBy("topic", "received_date")
         .agg(
             F.sum("n").alias("messages"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.operators.frames import fill_cores
 from tellerlake.plans.capture import monitoring
 from tellerlake.plans.capture.envelopes import after_images
 from tellerlake.plans.capture.replicas import MonthlyTransactions, Replica, rebuild
@@ -16,7 +17,7 @@ from tellerlake.sources.tables import read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "change_messages")
+    return fill_cores(read_table(spark, data_dir, "change_messages"), *MESSAGE_ID)
 
 
 def _distinct_images(messages: DataFrame, entity: Entity) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.times import utc_month
-from tellerlake.operators.frames import latest, record, union_all
+from tellerlake.operators.frames import distinct_values, latest, record, union_all
 from tellerlake.plans.bank import current_rows
 from tellerlake.plans.capture.envelopes import row_changes
 from tellerlake.runtime import cached
@@ -119,7 +119,7 @@ class MonthlyTransactions:
     def _months_affected(applied: DataFrame) -> list[int | None]:
         left = applied.where(F.col("old").isNotNull()).select("old.txn_month")
         entered = applied.where(~F.col("deleted")).select("txn_month")
-        return [row.txn_month for row in left.union(entered).distinct().collect()]
+        return distinct_values(left.union(entered), "txn_month")
 
 
 def _positioned(versions: DataFrame, entity: Entity) -> DataFrame:

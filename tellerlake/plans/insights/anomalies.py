@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.times import utc_hour_of_day
+from tellerlake.operators.frames import record
 from tellerlake.operators.skew import salted_join
 from tellerlake.plans.bank import Bank
 from tellerlake.runtime import materialize
@@ -22,6 +23,7 @@ _PERIODS = 6
 _PEER_WEIGHT = 4.0
 _MIN_VARIANCE = 0.05
 _MIN_PROBABILITY = 1e-6
+_HABIT_KEY = ["account_id", "txn_type"]
 _PEERS = ["account_type", "currency", "txn_type"]
 _PERIOD_NAMES = [f"period_{number}" for number in range(_PERIODS)]
 
@@ -29,32 +31,31 @@ _PERIOD_NAMES = [f"period_{number}" for number in range(_PERIODS)]
 def score_transactions(bank: Bank, review_score: float = REVIEW_SCORE) -> DataFrame:
     """Every current transaction with its three scores, their sum, and whether to ``review`` it."""
     rows = materialize(_observations(bank), "observations")
+    profiled = salted_join(rows, _habits(bank, rows), _HABIT_KEY, hot=bank.hot_origins)
+
+    def usual(name: str, trait: Column) -> Column:
+        from_others = F.col(f"own.{name}") - trait
+        from_peers = _PEER_WEIGHT * F.col(f"peer.{name}")
+        return (from_others + from_peers) / (F.col("own.seen") - 1 + _PEER_WEIGHT)
+
+    usuals = {name: usual(name, trait) for name, trait in _traits().items()}
+    return _with_scores(profiled.withColumns(usuals), review_score)
+
+
+def _habits(bank: Bank, rows: DataFrame) -> DataFrame:
+    """Per account and type, the sums of its traits in ``own`` and its peers' means in ``peer``."""
     traits = _traits()
-    sums = [F.sum(trait).alias(name) for name, trait in traits.items()]
-    habits = rows.groupBy("account_id", "txn_type").agg(F.count("*").alias("seen"), *sums)
+    own = record(seen=F.count("*"), **{name: F.sum(trait) for name, trait in traits.items()})
     accounts = bank.current_accounts.select("account_id", "account_type", "currency")
-    habits = habits.join(accounts, "account_id", "left").select(
-        "account_id",
-        "txn_type",
-        F.to_json(F.struct(*_PEERS)).alias("peers"),
-        F.struct("seen", *traits).alias("own"),
+    habits = (
+        rows.groupBy(*_HABIT_KEY)
+        .agg(own.alias("own"))
+        .join(accounts, "account_id", "left")
+        .fillna("", _PEERS)
     )
     habits = materialize(habits, "habits")
-    means = (F.sum(f"own.{name}") / F.sum("own.seen") for name in traits)
-    peers = habits.groupBy("peers").agg(
-        F.struct(*(mean.alias(name) for name, mean in zip(traits, means))).alias("peer")
-    )
-    profiled = bank.join_on_origin(
-        rows, salted_join(habits, peers, "peers").withColumnRenamed("txn_type", "habit_type")
-    ).where(F.col("txn_type") == F.col("habit_type"))
-
-    def usual(name: str) -> Column:
-        others = F.col("own")[name] - traits[name]
-        return (others + _PEER_WEIGHT * F.col("peer")[name]) / (
-            F.col("own.seen") - 1 + _PEER_WEIGHT
-        )
-
-    return _with_scores(profiled.withColumns({name: usual(name) for name in traits}), review_score)
+    peer = record(**{name: F.sum(f"own.{name}") / F.sum("own.seen") for name in traits})
+    return salted_join(habits, habits.groupBy(*_PEERS).agg(peer.alias("peer")), _PEERS)
 
 
 def _observations(bank: Bank) -> DataFrame:

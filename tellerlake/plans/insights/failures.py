@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.operators.skew import salted_join
 from tellerlake.plans.bank import Bank, is_failed
-from tellerlake.runtime import cached
+from tellerlake.runtime import materialize
 from tellerlake.schemas import COMPLETED, FAILED, TRANSFER, WITHDRAWAL
 from tellerlake.sources.store import Store
 
@@ -30,10 +30,11 @@ _MAX_LOG_ODDS = 7.0
 
 def decided_debits(bank: Bank) -> DataFrame:
     """Current withdrawals and transfers that completed or ``failed``."""
-    return bank.current_transactions.where(
-        F.col("txn_type").isin(WITHDRAWAL, TRANSFER) & F.col("status").isin(COMPLETED, FAILED)
-    ).select(
-        "transaction_id", "account_id", "txn_type", "amount", "created_at", is_failed().alias("failed")
+    return (
+        bank.current_transactions.where(F.col("txn_type").isin(WITHDRAWAL, TRANSFER))
+        .where(F.col("status").isin(COMPLETED, FAILED))
+        .withColumn("failed", is_failed())
+        .select("transaction_id", "account_id", "txn_type", "amount", "created_at", "failed")
     )
 
 
@@ -81,13 +82,13 @@ def _fit_regression(history: DataFrame) -> tuple[float, list[float]]:
         "txn_type",
         F.col("failed").cast("double").alias("label"),
     ).count()
-    with cached(cells):
-        counts = dict(cells.groupBy("label").sum("count").collect())
-        if len(counts) < 2:
-            return math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)), []
-        features = array_to_vector(F.array(*_features(F.col("size"))))
-        regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-5)
-        fitted = regression.fit(cells.withColumn("features", features).coalesce(1))
+    cells = materialize(cells, "debit-cells")
+    counts = dict(cells.groupBy("label").sum("count").collect())
+    if len(counts) < 2:
+        return math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)), []
+    features = array_to_vector(F.array(*_features(F.col("size"))))
+    regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-5)
+    fitted = regression.fit(cells.withColumn("features", features))
     return float(fitted.intercept), fitted.coefficients.toArray().tolist()
 
 

@@ -1,10 +1,10 @@
-"""Forecast daily transaction counts from the recent level and the weekly pattern."""
+"""Forecast daily transaction counts from the recent level, the growth and the weekly pattern."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tellerlake.functions.times import utc_date
@@ -13,7 +13,8 @@ from tellerlake.plans.bank import Bank
 from tellerlake.schemas import TXN_TYPES
 
 _LEVEL_WEEKS = 4
-_PATTERN_WEEKS = 12
+_GROWTH_WEEKS = 8
+_HISTORY_WEEKS = 26
 
 
 def daily_counts(bank: Bank) -> DataFrame:
@@ -28,26 +29,34 @@ def daily_counts(bank: Bank) -> DataFrame:
 def forecast(counts: DataFrame, start: date, days: int = 28) -> DataFrame:
     """The ``forecast`` and ``actual`` count per type for each day from ``start``.
 
-    The weekly level is that of the four weeks before ``start``. It is shared among the weekdays
-    as it was over twelve weeks, since the pattern changes slowly and four samples of it are noisy.
-    Counts from ``start`` on play no part.
+    The daily level is that of the last four weeks. It grows by the median change over eight
+    weeks, which an outage or a one-time jump hardly moves. Weekdays get the shares that they had
+    over half a year, as four samples of them are noisy. Counts from ``start`` on play no part.
     """
-    calendar = counts.sparkSession.range(-7 * _PATTERN_WEEKS, days, numPartitions=1).select(
+    first_day = -7 * _HISTORY_WEEKS
+    calendar = counts.sparkSession.range(first_day, days, numPartitions=1).select(
         F.explode(F.lit(list(TXN_TYPES))).alias("txn_type"),
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("txn_date"),
         F.lit(0).alias("actual"),
     )
-    day = F.datediff("txn_date", F.lit(start))
+    day, actual = F.datediff("txn_date", F.lit(start)), F.col("actual")
+    of_type = Window.partitionBy("txn_type")
+    earlier = F.lag(actual, 7 * _GROWTH_WEEKS).over(of_type.orderBy("txn_date"))
     every_day = (
-        union_all([counts.where(day.between(-7 * _PATTERN_WEEKS, days - 1)), calendar])
+        union_all([counts.where(day.between(first_day, days - 1)), calendar])
         .groupBy("txn_type", "txn_date")
-        .agg(F.sum("actual").alias("actual"))
+        .agg(F.sum(actual).alias("actual"))
+        .withColumn("change", F.when(day < 0, actual - earlier))
     )
 
-    def past(weeks: int, *within: Column) -> Column:
-        counted = F.when(day.between(-7 * weeks, -1), F.col("actual"))
-        return F.sum(counted).over(Window.partitionBy("txn_type", *within))
-
-    level = past(_LEVEL_WEEKS) / _LEVEL_WEEKS
-    share = F.try_divide(past(_PATTERN_WEEKS, F.weekday("txn_date")), past(_PATTERN_WEEKS))
-    return every_day.withColumn("forecast", F.coalesce(level * share, F.lit(0.0))).where(day >= 0)
+    def past_mean(weeks: int, window: WindowSpec = of_type) -> Column:
+        return F.avg(F.when(day.between(-7 * weeks, -1), actual)).over(window)
+
+    growth = F.median("change").over(of_type) / (7 * _GROWTH_WEEKS)
+    days_since_level = day + (7 * _LEVEL_WEEKS + 1) / 2
+    level = past_mean(_LEVEL_WEEKS) + growth * days_since_level
+    of_weekday = Window.partitionBy("txn_type", F.weekday("txn_date"))
+    pattern = F.try_divide(past_mean(_HISTORY_WEEKS, of_weekday), past_mean(_HISTORY_WEEKS))
+    return every_day.select(
+        "txn_type", "txn_date", "actual", F.greatest(level * pattern, F.lit(0.0)).alias("forecast")
+    ).where(day >= 0)

@@ -19,7 +19,9 @@ from tellerlake.schemas import DEPOSIT, TRANSFER
 def customer_flows(bank: Bank) -> DataFrame:
     """What each customer sent, received and moved between their own accounts."""
     pairs = (
-        _transfers(bank).groupBy("account_id", "related_account_id").agg(total("amount").alias("amount"))
+        _transfers(bank)
+        .groupBy("account_id", "related_account_id")
+        .agg(total("amount").alias("amount"))
     )
     owners = bank.current_accounts.select("account_id", "customer_id")
     pairs = bank.join_on_origin(pairs, owners.toDF("account_id", "sender"))
@@ -48,7 +50,7 @@ def customer_flows(bank: Bank) -> DataFrame:
 
 
 def closed_groups(bank: Bank) -> DataFrame:
-    """Each linked account's component, named by its lowest account id, and that component's size."""
+    """Each linked account's component, named by its lowest account id, with its size."""
     labels = connected_components(_transfers(bank).select("account_id", "related_account_id"))
     groups = labels.groupBy("component").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")

@@ -13,9 +13,7 @@ from tellerlake.plans.marts.measures import account_activity
 from tellerlake.runtime import materialize
 
 MEASURES = ["balance", "transactions", "completed_value"]
-_SEED = 11
-_MAX_ITERATIONS = 50
-_TOLERANCE = 0.01
+_K_MEANS_SETTINGS = {"seed": 11, "initSteps": 4, "maxIter": 50, "tol": 0.01}
 
 
 def customer_measures(bank: Bank) -> DataFrame:
@@ -51,7 +49,5 @@ def segment(measures: DataFrame, segments: int = 5) -> DataFrame:
     if not axes:
         return measures.withColumn("segment", F.lit(0))
     points = measures.withColumn("features", array_to_vector(F.array(*axes)))
-    k_means = KMeans(
-        k=segments, predictionCol="segment", seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    )
+    k_means = KMeans(k=segments, predictionCol="segment", **_K_MEANS_SETTINGS)
     return k_means.fit(points).transform(points).drop("features")

@@ -19,7 +19,7 @@ def account_periods(accounts: DataFrame) -> DataFrame:
     timeline = Timeline.fit(versions, "account_id", "lsn")
     state = F.struct(*_ACCOUNT_STATE)
     starts = (
-        timeline.annotate(versions.distinct(), before=previous(state))
+        timeline.annotate(timeline.drop_hot_copies(versions), before=previous(state))
         .where(~state.eqNullSafe(F.col("before")))
         .drop("before")
     )
@@ -44,8 +44,9 @@ def customer_edits(customers: DataFrame) -> DataFrame:
         record(field_name=name, old_value=F.col("before")[name], new_value=F.col(name))
         for name in _AUDITED_FIELDS
     )
+    before = previous(F.struct(*_AUDITED_FIELDS))
     return (
-        timeline.annotate(versions.distinct(), before=previous(F.struct(*_AUDITED_FIELDS)))
+        timeline.annotate(timeline.drop_hot_copies(versions), before=before)
         .select("customer_id", "lsn", F.inline(F.array(*compared)))
         .where(F.col("old_value") != F.col("new_value"))
     )
@@ -63,12 +64,7 @@ def transactions_as_of(bank: Bank) -> DataFrame:
         account_type=F.col("account_type"),
         account_balance=F.col("balance"),
     )
-    versions = (
-        clean_accounts(bank.accounts)
-        .select("account_id", "lsn", "customer_id", "account_type", "balance")
-        .distinct()
-        .withColumn("version", version)
-    )
+    versions = clean_accounts(bank.accounts).withColumn("version", version)
     events = bank.current_transactions.select("transaction_id", "account_id", "amount", "lsn")
     return timeline.as_of(events, versions, "version").select(
         "transaction_id", "account_id", "amount", "version.*"

@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import from_cents, label, money_or_zero, to_cents, total
-from tellerlake.operators.frames import union_all
+from tellerlake.operators.frames import empty_frame
 from tellerlake.operators.graph import connected_components
 from tellerlake.operators.skew import find_hot_keys, is_small, salted_join
 from tellerlake.operators.timeline import Timeline
 from tellerlake.plans.bank import clean_transactions
 from tellerlake.plans.ledger import settlement_task
 from tellerlake.plans.ledger.postings import credit_and_debit_totals, legs
-from tellerlake.runtime import materialize, rows_per_task, ship_with_tasks
+from tellerlake.runtime import materialize, rows_per_task, scratch_folder, ship_with_tasks
 from tellerlake.schemas import DEPOSIT, MONEY_TOTAL, TRANSFER, WITHDRAWAL
+from tellerlake.sources.store import Store
 
 ship_with_tasks(settlement_task)
 
@@ -146,18 +147,19 @@ def _decide_in_waves(screened: DataFrame, wave_rows: int) -> DataFrame:
     if not timeline.cuts:
         return _decide(screened)
     waves = materialize(screened.withColumn("wave", timeline.piece()), "waves", partition_by="wave")
-    decided: list[DataFrame] = []
-    carried: list[DataFrame] = []
-    for wave in range(max(map(len, timeline.cuts.values())) + 1):
-        requests = waves.where(F.col("wave") == wave).drop("wave")
-        if decided:
-            moved = movements(decided[-1]).withColumn("net", F.col("credits") - F.col("debits"))
-            net = union_all([*carried, moved]).groupBy("account_id").agg(total("net").alias("net"))
-            carried = [materialize(net, "carried-balances")]
+    spark = screened.sparkSession
+    carried = empty_frame(spark, f"account_id bigint, net {MONEY_TOTAL}")
+    with Store(spark, scratch_folder(spark, "decided-waves")).commit() as results:
+        for wave in range(max(map(len, timeline.cuts.values())) + 1):
             requests = (
-                requests.join(carried[0], "account_id", "left")
+                waves.where(F.col("wave") == wave)
+                .join(carried, "account_id", "left")
                 .withColumn("opening", F.col("opening") + money_or_zero("net"))
-                .drop("net")
+                .drop("wave", "net")
             )
-        decided.append(materialize(_decide(requests), "wave"))
-    return union_all(decided)
+            moved = movements(results.append("decisions", _decide(requests)))
+            nets = carried.union(moved.selectExpr("account_id", "credits - debits"))
+            carried = results.replace(
+                "carried", nets.groupBy("account_id").agg(total("net").alias("net"))
+            )
+        return results.read("decisions")

@@ -14,7 +14,8 @@ from tellerlake.plans.sql import (
 )
 
 _CREDITS_AND_DEBITS = f"""
-    {total("amount", "side = 'credit'")} AS credits, {total("amount", "side = 'debit'")} AS debits"""
+    {total("amount", "side = 'credit'")} AS credits,
+    {total("amount", "side = 'debit'")} AS debits"""
 
 _POSTINGS = f"""{CURRENT_ROWS},
 openings AS (

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tellerlake.functions.basics import total
 from tellerlake.operators.frames import union_all
 from tellerlake.operators.skew import find_hot_keys, salt
 from tellerlake.plans.loading.warehouse import LAYOUTS, with_partition
-from tellerlake.runtime import in_parallel, shuffle_partitions
+from tellerlake.runtime import shuffle_partitions
 from tellerlake.schemas import ROW_ORIGIN, TRANSACTIONS
 from tellerlake.sources.store import Layout, Store
 
@@ -38,12 +37,9 @@ def compact_landing(
         file_number = salt(dated, "date", find_hot_keys(dated, "date", rows_per_file))
         return dated.repartition(shuffle_partitions(target.spark), "date", file_number)
 
+    tables = {name: arranged(rows) for name, rows in landed.items()}
     with target.commit() as commit:
-        writes = (
-            partial(commit.replace, name, arranged(rows), _LANDING_LAYOUT)
-            for name, rows in landed.items()
-        )
-        written = dict(zip(landed, in_parallel(target.spark, writes)))
+        written = commit.replace_all(tables, _LANDING_LAYOUT)
 
     origins = union_all(
         rows.select(

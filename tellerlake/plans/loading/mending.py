@@ -15,7 +15,6 @@ from tellerlake.plans.loading.rules import parse_value
 from tellerlake.schemas import ENTITIES, Entity, Field, Kind
 from tellerlake.sources.landing import CatalogedLanding, FolderLanding
 
-UNREADABLE = "unreadable"
 _AMOUNT_SCALE = 2
 _AMOUNT_MAX_BYTES = 8
 
@@ -60,7 +59,7 @@ def repair_amounts(rows: DataFrame, column: str = "amount") -> DataFrame:
     raw = base64_bytes(column)
     numeric, encoded, money = F.col("_numeric"), F.col("_encoded"), F.col("_money")
     decoded = F.expr(binary_decimal_text(raw, str(_AMOUNT_SCALE)))
-    method = F.when(money.isNull(), UNREADABLE).when(numeric, "number").otherwise("base64")
+    method = F.when(money.isNull(), "unreadable").when(numeric, "number").otherwise("base64")
     return (
         rows.withColumn("_numeric", F.expr(f"{is_number(column)} IS TRUE"))
         .withColumn("_encoded", F.expr(f"(length({raw}) <= {_AMOUNT_MAX_BYTES}) IS TRUE"))

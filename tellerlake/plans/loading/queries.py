@@ -5,24 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake import flows
 from tellerlake.operators.frames import union_all
 from tellerlake.plans.bank import Bank
 from tellerlake.plans.loading import audits, compaction, files, mending
 from tellerlake.plans.loading.loader import FAILED, IGNORED, QUARANTINED_ROWS, OnFault, load
-from tellerlake.plans.loading.rules import conform, quarantine_rows
+from tellerlake.plans.loading.rules import conform, parse_value, quarantine_rows
 from tellerlake.plans.loading.warehouse import LEDGER, Warehouse
 from tellerlake.runtime import scratch_folder
-from tellerlake.schemas import (
-    ACCOUNTS,
-    CUSTOMERS,
-    ENTITIES,
-    ENTITY_NAMES,
-    MONEY,
-    ROW_ORIGIN,
-    TRANSACTIONS,
-    Entity,
-)
+from tellerlake.schemas import ACCOUNTS, CUSTOMERS, ENTITIES, ROW_ORIGIN, TRANSACTIONS, Entity, Kind
 from tellerlake.sources.landing import CatalogedLanding
 from tellerlake.sources.store import Layout, Store, save_table
 from tellerlake.sources.tables import read_table, table_path
@@ -75,21 +65,6 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_table(spark, data_dir, TRANSACTIONS, "txn_month")
 
 
-def load_and_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load waiting files on top of the existing warehouse; return the rebuilt overview mart."""
-    warehouse = _warehouse(spark, data_dir)
-    warehouse.adopt(**{name: table_path(data_dir, f"bank_{name}") for name in ENTITY_NAMES})
-    marts = Store(spark, scratch_folder(spark, "marts"))
-    flows.load_and_publish(CatalogedLanding.read(spark, data_dir), warehouse, marts)
-    return marts.read("total_txn_value")
-
-
-def changes_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land, load and publish the change stream from scratch; return the overview mart."""
-    source = table_path(data_dir, "change_messages")
-    return flows.run_all(spark, source, scratch_folder(spark, "lake")).read("total_txn_value")
-
-
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every landed row that breaks a rule, and list each broken value's reason."""
     landed = CatalogedLanding.read(spark, data_dir).tables
@@ -102,7 +77,7 @@ def repair_transaction_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write landed transactions anew with base64 amounts decoded, and say how each was read."""
     repaired = mending.repair_amounts(read_table(spark, data_dir, "landed_transactions"))
     saved = save_table(repaired, scratch_folder(spark, "repaired"), TRANSACTIONS.name)
-    amount = F.when(F.col("method") != mending.UNREADABLE, F.col("amount").cast(MONEY))
+    amount = parse_value("amount", Kind.MONEY)
     return saved.select(*ROW_ORIGIN, amount.alias("amount"), "method", "ambiguous")
 
 

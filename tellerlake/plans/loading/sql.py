@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from tellerlake.plans.capture.sql import OPENED, decoded
-from tellerlake.plans.marts.sql import TOTAL_TXN_VALUE
 from tellerlake.plans.sql import (
     cents,
     count,
@@ -37,7 +35,7 @@ def _typed(field: Field) -> str:
     return forms.get(field.kind, name)
 
 
-def _in_range(field: Field, value: str) -> str:
+def in_range(field: Field, value: str) -> str:
     limits = {"amount": f"{value} > 0", "currency": f"length({value}) = 3"}
     usual = f"{value} >= 0" if field.kind is Kind.ID else f"{value} IS NOT NULL"
     return f"coalesce({limits.get(field.name, usual)}, false)"
@@ -49,7 +47,7 @@ def _reason(field: Field) -> str:
     readable = is_number(name) if numeric else f"{_typed(field)} IS NOT NULL"
     return f"""CASE WHEN {missing} THEN {"NULL" if field.nullable else "'null'"}
         WHEN NOT ({readable}) THEN 'unreadable'
-        WHEN NOT {_in_range(field, _typed(field))} THEN 'range' END"""
+        WHEN NOT {in_range(field, _typed(field))} THEN 'range' END"""
 
 
 REJECTED_ROWS = union(
@@ -111,7 +109,7 @@ SELECT object_key,
 FROM outcomes"""
 
 
-def _loaded_rows(entity: Entity) -> str:
+def loaded_rows(entity: Entity) -> str:
     values = ", ".join(f"{_typed(field)} AS {field.name}" for field in entity.fields)
     return f"""SELECT object_key, row_no, {values} FROM landed_{entity.name}
 WHERE object_key IN (
@@ -120,29 +118,12 @@ WHERE object_key IN (
 )"""
 
 
-LOAD_CUSTOMERS = _loaded_rows(CUSTOMERS)
-LOAD_ACCOUNTS = _loaded_rows(ACCOUNTS)
+LOAD_CUSTOMERS = loaded_rows(CUSTOMERS)
+LOAD_ACCOUNTS = loaded_rows(ACCOUNTS)
 LOAD_TRANSACTIONS = (
-    f"SELECT *, {utc_month('created_at')} AS txn_month FROM ({_loaded_rows(TRANSACTIONS)})"
+    f"SELECT *, {utc_month('created_at')} AS txn_month FROM ({loaded_rows(TRANSACTIONS)})"
 )
 
-
-def _grown(entity: Entity) -> str:
-    return f"""bank_{entity.name} AS MATERIALIZED (
-    FROM bank_{entity.name} UNION ALL BY NAME ({_loaded_rows(entity)})
-)"""
-
-
-def _streamed(entity: Entity) -> str:
-    sound = " AND ".join(
-        f"({_in_range(f, f.name)} OR {f.nullable} AND {f.name} IS NULL)" for f in entity.fields
-    )
-    return f"bank_{entity.name} AS MATERIALIZED (FROM {decoded(entity)} WHERE lands AND {sound})"
-
-
-LOAD_AND_REFRESH_MARTS = f"WITH {', '.join(map(_grown, ENTITIES))} FROM ({TOTAL_TXN_VALUE})"
-CHANGES_TO_MARTS = f"WITH {OPENED}, {', '.join(map(_streamed, ENTITIES))} FROM ({TOTAL_TXN_VALUE})"
-
 REPAIR_TRANSACTION_AMOUNTS = f"""
 WITH forms AS (
     SELECT object_key, row_no, coalesce({is_number("amount")}, false) AS numeric,

@@ -16,6 +16,7 @@ from tellerlake.schemas import (
     Entity,
 )
 from tellerlake.sources.store import Commit, Layout, Store
+from tellerlake.sources.tables import table_path
 
 LEDGER = "loaded_objects"
 
@@ -51,6 +52,11 @@ class Warehouse:
         with self.store.commit() as commit:
             commit.set_note("adopted", {**commit.note("adopted", {}), **paths})
 
+    def adopt_data_folder(self, data_dir: str) -> None:
+        """Go on from the ``bank_*`` tables and the ledger of a data folder."""
+        tables = {name: table_path(data_dir, f"bank_{name}") for name in ENTITY_NAMES}
+        self.adopt(**tables, loaded_objects=table_path(data_dir, LEDGER))
+
     def table(self, name: str) -> DataFrame:
         loaded = self.store.read(name)
         path = self.store.note("adopted", {}).get(name)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import count_or_zero, full_name, total
@@ -31,7 +31,6 @@ from tellerlake.plans.marts.measures import (
     status_totals,
 )
 from tellerlake.plans.marts.staging import ACCOUNT_COLUMNS, CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
-from tellerlake.schemas import MONEY
 
 
 class AllVersionMarts:
@@ -49,39 +48,19 @@ class AllVersionMarts:
         return clean_transactions(self.bank.transactions).select(*TRANSACTION_COLUMNS).distinct()
 
     @cached_property
-    def holdings(self) -> DataFrame:
-        """Distinct account versions, and a filler account 0 for each customer without any."""
-        versions = clean_accounts(self.bank.accounts).select(*ACCOUNT_COLUMNS).distinct()
-        owners = self.bank.accounts.select("customer_id").distinct()
-        fillers = self.bank.customer_ids.join(owners, "customer_id", "anti").withColumns(
-            {
-                "account_id": F.lit(0),
-                "account_customer_id": F.lit(0),
-                "account_type": F.lit(""),
-                "balance": F.lit(0).cast(MONEY),
-                "currency": F.lit(""),
-            }
-        )
-        return versions.withColumn("account_customer_id", F.col("customer_id")).unionByName(fillers)
-
-    @cached_property
-    def links(self) -> DataFrame:
-        """Holdings that differ only in balance, merged: how many, and their balances' sum."""
-        return self.holdings.groupBy("customer_id", "account_id", "account_type", "currency").agg(
-            F.count("*").alias("versions"), F.sum("balance").alias("balances")
-        )
+    def accounts(self) -> DataFrame:
+        return clean_accounts(self.bank.accounts).select(*ACCOUNT_COLUMNS).distinct()
 
     @cached_property
-    def owned_links(self) -> DataFrame:
-        """Links to known customers, with the number of that customer's versions."""
+    def holdings(self) -> DataFrame:
+        """Each customer id with its account versions, and its number of ``owner_versions``."""
         owners = self.customers.groupBy("customer_id").agg(F.count("*").alias("owner_versions"))
-        return self.bank.join_on_owner(self.links, owners)
+        return self._with_accounts(owners)
 
     @cached_property
     def fan_out(self) -> DataFrame:
         """For each account in the wide view, how often each of its transactions appears there."""
-        copies = F.sum(F.col("versions") * F.col("owner_versions"))
-        return self.owned_links.groupBy("account_id").agg(copies.alias("copies"))
+        return self.holdings.groupBy("account_id").agg(F.sum("owner_versions").alias("copies"))
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -91,7 +70,9 @@ class AllVersionMarts:
     def holder_totals(self) -> DataFrame:
         """The wide view's completed totals per person and account type."""
         per_customer = (
-            self.links.join(self.activity, "account_id", "left")
+            self.holdings.groupBy("customer_id", "account_type", "account_id")
+            .agg(F.count("*").alias("versions"))
+            .join(self.activity, "account_id", "left")
             .groupBy("customer_id", "account_type")
             .agg(*(total(F.col(name) * F.col("versions")).alias(name) for name in COMPLETED_TOTALS))
         )
@@ -104,20 +85,12 @@ class AllVersionMarts:
 
     def int_layer(self) -> DataFrame:
         """The wide view itself. Accounts without a customer and their transactions vanish."""
-        accounts = self.bank.join_on_owner(self.holdings, self.customers).withColumnsRenamed(
-            {"balance": "account_balance", "currency": "account_currency"}
-        )
         transactions = self.transactions.withColumn("transaction_account_id", F.col("account_id"))
-        fillers = {
-            "transaction_id": F.lit(0),
-            "transaction_account_id": F.lit(0),
-            "txn_type": F.lit(""),
-            "amount": F.lit(0).cast(MONEY),
-            "status": F.lit(""),
-        }
         return (
-            self.bank.join_on_origin(transactions, accounts, "right")
-            .withColumns({name: F.coalesce(name, filler) for name, filler in fillers.items()})
+            self.bank.join_on_origin(transactions, self._with_accounts(self.customers), "right")
+            .withColumns(_filled(0, "transaction_id", "transaction_account_id", "amount"))
+            .withColumns(_filled("", "txn_type", "status"))
+            .withColumnsRenamed({"balance": "account_balance", "currency": "account_currency"})
             .select(*WIDE_COLUMNS)
         )
 
@@ -165,11 +138,12 @@ class AllVersionMarts:
 
     def total_acct_balance(self) -> DataFrame:
         """Each balance version, once per completed transaction of its account, unconverted."""
-        weighted = F.col("balances") * F.col("owner_versions") * F.col("completed")
         return (
-            self.owned_links.join(self.activity, "account_id", "left")
+            self.holdings.groupBy("account_id", "account_type", "currency")
+            .agg(F.sum(F.col("balance") * F.col("owner_versions")).alias("balances"))
+            .join(self.activity, "account_id", "left")
             .groupBy("account_type", F.col("currency").alias("account_currency"))
-            .agg(total(weighted).alias("total_balance_usd"))
+            .agg(total(F.col("balances") * F.col("completed")).alias("total_balance_usd"))
         )
 
     def total_txn_value(self) -> DataFrame:
@@ -192,6 +166,15 @@ class AllVersionMarts:
             F.col("failed_txn_count").alias("failed_txn"),
         )
 
+    def _with_accounts(self, customers: DataFrame) -> DataFrame:
+        """Join account versions. A customer without any gets the filler account 0."""
+        accounts = self.accounts.withColumn("account_customer_id", F.col("customer_id"))
+        return (
+            self.bank.join_on_owner(accounts, customers, "right")
+            .withColumns(_filled(0, "account_id", "account_customer_id", "balance"))
+            .withColumns(_filled("", "account_type", "currency"))
+        )
+
     def _largest(self, measure: str, shown_as: str) -> DataFrame:
         return (
             self.holder_totals.orderBy(F.desc(measure), *HOLDER)
@@ -203,3 +186,7 @@ class AllVersionMarts:
                 F.col(measure).alias(shown_as),
             )
         )
+
+
+def _filled(filler: int | str, *columns: str) -> dict[str, Column]:
+    return {name: F.coalesce(name, F.lit(filler)) for name in columns}

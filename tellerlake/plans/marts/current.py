@@ -41,7 +41,8 @@ def wide_view(bank: Bank) -> DataFrame:
         *TRANSACTION_COLUMNS, F.col("account_id").alias("transaction_account_id")
     )
     customers = bank.current_customers.select(*CUSTOMER_COLUMNS)
-    with_accounts = bank.join_on_origin(transactions, bank.join_on_owner(accounts, customers), "right")
+    held = bank.join_on_owner(accounts, customers)
+    with_accounts = bank.join_on_origin(transactions, held, "right")
     # The others skip the join with transactions, where their null keys would share one task.
     without = customers.join(accounts.select("customer_id").distinct(), "customer_id", "anti")
     return union_all([with_accounts, without]).select(*WIDE_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import count_or_zero, total
@@ -73,7 +73,7 @@ class DailyTotals:
 
     def catch_up(self, transactions: DataFrame, up_to: int | None = None) -> None:
         """Apply the warehouse rows that were logged since the last load, up to a position."""
-        wanted: Column = F.col("lsn").isNotNull()
+        wanted = F.col("lsn").isNotNull()
         if self.last_lsn is not None:
             wanted &= F.col("lsn") > self.last_lsn
         if up_to is not None:

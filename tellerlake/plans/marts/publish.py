@@ -1,8 +1,8 @@
-"""The model run: expose the views and replace all nine marts in one commit."""
+"""The model run: expose the views and replace all marts in one commit."""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tellerlake.functions.basics import total
 from tellerlake.operators.frames import union_all
 from tellerlake.plans.bank import Bank
+from tellerlake.plans.marts import current, dashboard
 from tellerlake.plans.marts.all_versions import AllVersionMarts
 from tellerlake.plans.marts.staging import staged_tables
-from tellerlake.runtime import cached, in_parallel
+from tellerlake.runtime import cached
 from tellerlake.schemas import MONEY_TOTAL
 from tellerlake.sources.store import Store
 
@@ -34,39 +35,55 @@ MARTS = {
     "total_txn_value": "completed_txn_value",
     "txn_status": "completed_txn",
 }
+CURRENT_MARTS = {
+    "customer_summary_current": current.customer_summary,
+    "largest_totals_current": current.largest_totals,
+    "largest_single_transactions": current.largest_single_transactions,
+    "total_acct_balance_current": current.balance_totals,
+    "total_txn_value_current": current.transaction_totals,
+    "dashboard_totals_current": current.headline_counts,
+    "dashboard_cube": dashboard.transaction_cube,
+}
 
 
-def publish(bank: Bank, store: Store) -> None:
-    """Register the four views in the session and write the nine marts to the store.
+def publish(bank: Bank, store: Store) -> dict[str, DataFrame]:
+    """Register the four views in the session and write the nine standard marts to the store.
 
-    Readers see all nine new marts or all nine old ones. The steps that several marts share are
-    computed once.
+    Returns all thirteen models as published.
     """
     marts = AllVersionMarts(bank)
-    for name, view in staged_tables(bank).items():
-        view.createOrReplaceTempView(f"stg_{name}")
-    marts.int_layer().createOrReplaceTempView("int_layer")
+    views = {f"stg_{name}": view for name, view in staged_tables(bank).items()}
+    views["int_layer"] = marts.int_layer()
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
 
     tables = {name: getattr(marts, name)() for name in MARTS}
-    shared = (
-        marts.transactions,
-        marts.holdings,
-        marts.activity,
-        marts.owned_links,
-        marts.holder_totals,
-        tables["total_txn_value"],
-    )
-    with cached(*shared), store.commit() as commit:
-        in_parallel(store.spark, (partial(commit.replace, *mart) for mart in tables.items()))
+    shared = [marts.transactions, marts.holdings, marts.activity, marts.holder_totals]
+    return {**views, **_replace_all(store, tables, [*shared, tables["total_txn_value"]])}
+
 
+def publish_current(bank: Bank, store: Store) -> dict[str, DataFrame]:
+    """Write the marts that count every row once. They can share a store with the standard ones."""
+    tables = {name: build(bank) for name, build in CURRENT_MARTS.items()}
+    shared = [bank.current_customers, bank.current_accounts, bank.current_transactions]
+    return _replace_all(store, tables, shared)
 
-def control_totals(store: Store) -> DataFrame:
-    """The row count and control total of each model, measured on what ``publish`` left."""
-    views = (_measure(store.spark.table(n), n, "view", column) for n, column in VIEWS.items())
-    tables = (_measure(store.read(n), n, "table", column) for n, column in MARTS.items())
+
+def control_totals(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The row count and control total of each model that ``publish`` returned."""
+    views = (_measure(models[name], name, "view", column) for name, column in VIEWS.items())
+    tables = (_measure(models[name], name, "table", column) for name, column in MARTS.items())
     return union_all([*views, *tables])
 
 
+def _replace_all(
+    store: Store, tables: Mapping[str, DataFrame], shared: Sequence[DataFrame]
+) -> dict[str, DataFrame]:
+    """Readers see all the new tables or all the old. Their shared steps are computed once."""
+    with cached(*shared), store.commit() as commit:
+        return commit.replace_all(tables)
+
+
 def _measure(model: DataFrame, name: str, kind: str, column: str | None) -> DataFrame:
     control = F.lit(None).cast(MONEY_TOTAL) if column is None else total(column)
     return model.agg(

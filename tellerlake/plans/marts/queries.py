@@ -88,8 +88,7 @@ def txn_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four views and nine marts, and report each one's rows and control total."""
     store = Store(spark, scratch_folder(spark, "marts"))
-    publish(Bank.read(spark, data_dir), store)
-    return control_totals(store)
+    return control_totals(publish(Bank.read(spark, data_dir), store))
 
 
 def filter_customer_summary(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tellerlake.functions.basics import count_or_zero
 from tellerlake.operators.frames import union_all
 from tellerlake.operators.skew import salted_join
 from tellerlake.plans.bank import Bank
-from tellerlake.runtime import cached, in_parallel, materialize
+from tellerlake.runtime import cached, materialize
 from tellerlake.sources.store import Store
 
 UNKNOWN, BLOCKED, DELETED = "unknown", "blocked", "deleted"
@@ -52,7 +50,7 @@ def remove_customers(bank: Bank, requests: DataFrame, target: Store) -> DataFram
     tables = {n: salted_join(rows, ids_in(n), "id", "anti") for n, rows in bank.tables.items()}
     tables[BLOCKED_CUSTOMERS] = outcomes.where(F.col("outcome") == BLOCKED).select("customer_id")
     with target.commit() as commit:
-        in_parallel(target.spark, (partial(commit.replace, *table) for table in tables.items()))
+        commit.replace_all(tables)
 
     removed = union_all(
         rows.groupBy("id").count().join(ids_in(name), "id") for name, rows in bank.tables.items()
@@ -81,7 +79,8 @@ def _judge(bank: Bank, asked: DataFrame, accounts: DataFrame, traffic: DataFrame
     outcome = (
         F.when(F.col("known").isNull(), UNKNOWN).when(F.col("blocked"), BLOCKED).otherwise(DELETED)
     )
-    return asked.join(blocked, "customer_id", "left").select("customer_id", outcome.alias("outcome"))
+    judged = asked.join(blocked, "customer_id", "left")
+    return judged.select("customer_id", outcome.alias("outcome"))
 
 
 def _doomed_ids(outcomes: DataFrame, accounts: DataFrame, traffic: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ DUPLICATE_KEYS = union(
 )
 
 AUDIT_CONSTRAINTS = union(
-    f"SELECT '{name}' AS table_name, id, '{rule}' AS rule FROM {one_per_id(f'bank_{name}')} {broken}"
+    f"""SELECT '{name}' AS table_name, id, '{rule}' AS rule
+    FROM {one_per_id(f"bank_{name}")} {broken}"""
     for name, rule, broken in [
         ("customers", "first_name_length", "WHERE length(first_name) > 100"),
         ("customers", "last_name_length", "WHERE length(last_name) > 100"),

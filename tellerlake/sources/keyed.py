@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.frames import earliest, latest, record
+from tellerlake.operators.skew import is_small
 from tellerlake.runtime import cached
 from tellerlake.sources.store import Commit, Layout, Snapshot
 
@@ -47,20 +48,15 @@ class KeyedTable:
         offered = self._best(rows)
         if not commit.folders(self.name):
             return commit.append(self.name, offered.withColumn(SIGN, F.lit(1)), self._layout)
-        key, row = list(self.key), F.struct(*offered.columns)
-        outranks = f"new.{self.rank} {'<' if self.lowest_wins else '>'} old.{self.rank}"
+        stored = self._with_sign(commit, 1)
+        if is_small(stored.select(self.key[0])):
+            return self._swap(commit, self._improvements(offered, stored))
         with cached(offered):
             # The cached batch has a known size. If it is small, Spark broadcasts its keys and
             # the stored rows are filtered as they are scanned, without a shuffle.
-            held = self._best(
-                self._with_sign(commit, 1)
-                .where(within_range_of(offered, key[0]))
-                .join(offered, key, "semi")
-            )
-            pairs = offered.select(*key, row.alias("new")).join(
-                held.select(*key, row.alias("old")), key, "left"
-            )
-            return self._swap(commit, pairs.where(f"old IS NULL OR {outranks}"))
+            nearby = stored.where(within_range_of(offered, self.key[0]))
+            rivals = nearby.join(offered, list(self.key), "semi")
+            return self._swap(commit, self._improvements(offered, rivals))
 
     def update(self, commit: Commit, matches: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Set columns of the stored rows that join with ``matches``, which has a row per key.
@@ -85,6 +81,16 @@ class KeyedTable:
     def _best(self, rows: DataFrame) -> DataFrame:
         return (earliest if self.lowest_wins else latest)(rows, self.key, self.rank)
 
+    def _improvements(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
+        """Each offered row that wins as ``new``, with the stored row that it beats as ``old``."""
+        key, row = list(self.key), F.struct(*offered.columns)
+        outranks = f"new.{self.rank} {'<' if self.lowest_wins else '>'} old.{self.rank}"
+        return (
+            offered.select(*key, row.alias("new"))
+            .join(self._best(stored).select(*key, row.alias("old")), key, "left")
+            .where(f"old IS NULL OR {outranks}")
+        )
+
     def _swap(self, commit: Commit, pairs: DataFrame) -> DataFrame:
         """Append each pair's ``new`` row, and its ``old`` row as displaced unless that is null."""
         signed = F.array(

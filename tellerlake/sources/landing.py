@@ -1,4 +1,4 @@
-"""Landing zones: files of after-images, in folders named after their table, waiting to be loaded."""
+"""Landing zones: files of after-images that wait to be loaded, in one folder per table."""
 
 from __future__ import annotations
 

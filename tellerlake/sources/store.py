@@ -16,9 +16,10 @@ import copy
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerlake.operators.frames import empty_frame
+from tellerlake.runtime import in_parallel
 from tellerlake.sources.folders import Folder
 
 _WRITE = "write"
@@ -183,6 +185,13 @@ class Commit(Snapshot):
             entry["folders"] = [folder for folder in entry["folders"] if folder not in replaced]
         return self.append(table, rows, layout)
 
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], layout: Layout = AS_GIVEN
+    ) -> dict[str, DataFrame]:
+        """Replace several whole tables, writing them at the same time."""
+        writes = (partial(self.replace, name, rows, layout) for name, rows in tables.items())
+        return dict(zip(tables, in_parallel(self.spark, writes)))
+
     def merge_folders(self, table: str, layout: Layout) -> int:
         """Rewrite each partition that has several folders as one; return how many were merged."""
         by_partition = defaultdict(list)

@@ -6,11 +6,12 @@ the data and is kept in tables, not in the executors' state stores.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import total
 from tellerlake.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_to, utc_month
+from tellerlake.operators.frames import distinct_values
 from tellerlake.plans.bank import clean_transactions, is_failed
 from tellerlake.runtime import cached
 from tellerlake.schemas import MONEY, MONEY_TOTAL
@@ -113,7 +114,7 @@ class FailureAlerts(StreamTarget):
         with cached(fresh):
             earlier = self.store.read(self._ALERTS).join(accounts, "account_id", "semi")
             unpaired = earlier.unionByName(fresh).groupBy(*fresh.columns).count().where("count = 1")
-            months = [row.first_month for row in unpaired.select("first_month").distinct().collect()]
+            months = distinct_values(unpaired, "first_month")
             if months:
                 folders = self.store.folders(self._ALERTS, months)
                 others = self.store.read(self._ALERTS, folders).join(accounts, "account_id", "anti")
@@ -138,7 +139,7 @@ def failure_slots(failures: DataFrame) -> DataFrame:
 def bursts(slots: DataFrame) -> DataFrame:
     """Chain slots whose failures are at most ten minutes apart, and keep the large chains."""
     in_order = Window.partitionBy("account_id").orderBy("first_at")
-    pause: Column = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
+    pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
     return (
         slots.withColumn("after_pause", pause > BURST_GAP_SECONDS * MICROS_PER_SECOND)
         .withColumn("burst", F.count_if("after_pause").over(in_order))

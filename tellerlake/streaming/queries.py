@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.operators.frames import union_all
+from tellerlake.operators.frames import fill_cores, union_all
 from tellerlake.plans.bank import Bank
 from tellerlake.plans.ledger.settlement import DECISION_SUMMARY
 from tellerlake.runtime import scratch_folder
-from tellerlake.schemas import ACCOUNTS, ENTITIES, MESSAGE_ID, MONEY
+from tellerlake.schemas import ACCOUNTS, ENTITIES, MESSAGE_ID, MONEY, Entity
 from tellerlake.sources.landing import StreamLanding
 from tellerlake.sources.streams import message_stream, replay
 from tellerlake.sources.tables import read_table, table_path
@@ -34,7 +34,7 @@ def _backfill(target: StreamTarget, rows: DataFrame, position: Column | str) ->
 
 def _backfill_messages(target: StreamTarget, data_dir: str) -> DataFrame:
     messages = read_table(target.store.spark, data_dir, "change_messages")
-    return _backfill(target, messages, F.unix_seconds("received_at"))
+    return _backfill(target, fill_cores(messages, *MESSAGE_ID), F.unix_seconds("received_at"))
 
 
 def land_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +43,18 @@ def land_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "change_messages")
     await_all(start_landing(spark, source, f"{work}/landing", f"{work}/progress"))
     landing = StreamLanding(spark, f"{work}/landing")
-    return union_all(
-        landing.read(entity).select(
+
+    def landed(entity: Entity) -> DataFrame:
+        money = F.col(entity.money_column) if entity.money_column else F.lit(None).cast(MONEY)
+        return landing.read(entity).select(
             *MESSAGE_ID,
             F.lit(entity.name).alias("table_name"),
             F.col("date").alias("landing_date"),
             "id",
-            F.lit(entity.money_column and F.col(entity.money_column)).cast(MONEY).alias("money"),
+            money.alias("money"),
         )
-        for entity in ENTITIES
-    )
+
+    return union_all(map(landed, ENTITIES))
 
 
 def stream_current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ expected AS (
 updates AS (
     SELECT {json_integer("source.txId")} AS tx_id, id FROM {decoded(ACCOUNTS)} WHERE op = 'u'
 )
-SELECT DISTINCT *, EXISTS (FROM updates u WHERE u.tx_id = e.tx_id AND u.id = e.account_id) AS matched
+SELECT DISTINCT *,
+    EXISTS (FROM updates u WHERE u.tx_id = e.tx_id AND u.id = e.account_id) AS matched
 FROM expected e WHERE tx_id IS NOT NULL AND transaction_id IS NOT NULL AND account_id IS NOT NULL"""
 
 STREAM_HOURLY_VOLUME = f"""

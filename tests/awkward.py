@@ -72,7 +72,8 @@ def _instant(rng: Random) -> datetime:
     if rng.random() < 0.05:
         return datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC)
     minutes = rng.choice([-10, 0, 5, 10, 20, 30, 60])
-    return at(days=rng.choice([0, 31, 260]), minutes=minutes, microseconds=rng.choice([0, 0, 1, -1]))
+    days, microseconds = rng.choice([0, 31, 260]), rng.choice([0, 0, 1, -1])
+    return at(days=days, minutes=minutes, microseconds=microseconds)
 
 
 def _lsns(rng: Random, versions: int) -> list[int]:
@@ -191,7 +192,8 @@ def _landing(rng: Random) -> dict[str, list[tuple]]:
         key = (keys[0] if plain else rng.choice(keys)).format(folder, rng.randint(1, 3), number)
         etag = '"e"' if plain else rng.choice(['"e"'] * 10 + ["e", '""', "", None])
         columns = [(name, rng.choice(["int64", "double", "string"])) for name in entity.columns]
-        odd_columns = [None, [], columns[1:], [*columns, ("Z", None), ("Z", "x"), (None, "x"), None]]
+        extras = [("Z", None), ("Z", "x"), (None, "x"), None]
+        odd_columns = [None, [], columns[1:], columns + extras]
         columns = columns if plain else rng.choice([columns] * 12 + odd_columns)
         if plain or rng.random() < 0.95:
             size = 9 if plain else rng.choice([0, *range(1, 20)])

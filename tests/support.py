@@ -73,7 +73,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def in_utc(table: pa.Table) -> pa.Table:
-    types = (_ARROW_TYPES["timestamp"] if pa.types.is_timestamp(t) else t for t in table.schema.types)
+    instant = _ARROW_TYPES["timestamp"]
+    types = (instant if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 
@@ -156,4 +157,5 @@ def account_row(id: int, **changed: object) -> dict:
 
 def transaction_row(id: int, **changed: object) -> dict:
     usual = {"account_id": 1, "txn_type": "DEPOSIT", "amount": 5, "related_account_id": None}
-    return {"id": id, **usual, "status": "COMPLETED", "created_at": "2024-01-01T00:00:00Z", **changed}
+    usual |= {"status": "COMPLETED", "created_at": "2024-01-01T00:00:00Z"}
+    return {"id": id, **usual, **changed}

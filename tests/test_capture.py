@@ -78,7 +78,7 @@ def test_values_of_the_wrong_kind_are_null_and_keep_the_row(spark):
 
 def test_dead_letters_keep_their_bytes_and_reason(spark):
     good = to_json(envelope("c", 1, customer_row(1))).encode()
-    malformed = [good + b"{}", good + b",1", good + b"]", good[:-1], b"", b"null", b"[" + good + b"]"]
+    malformed = [good + b"{}", good + b",1", good + b"]", good[:-1], b"", b"null", b"[%s]" % good]
     malformed += [good.replace(b"Ana", b"\xff"), good.replace(b'"', b"'")]
     expected = [(value, "malformed") for value in malformed]
     expected += [(None, "null_value"), (b"{}", "empty_after"), (b'{"op":"d"}', "delete")]

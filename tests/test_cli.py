@@ -10,9 +10,11 @@ from tellerlake.cli import main
 from tellerlake.plans.capture.replicas import Replica
 from tellerlake.plans.ledger.books import Books
 from tellerlake.plans.loading.warehouse import Warehouse
+from tellerlake.plans.marts import sql as marts_sql
 from tellerlake.schemas import ACCOUNTS
+from tellerlake.sources.store import Store
 from tellerlake.sources.tables import read_table, table_path
-from tests.support import tuples
+from tests.support import assert_matches_sql, tuples
 
 
 @pytest.fixture
@@ -25,7 +27,7 @@ def run(spark, capsys):
 
 
 def test_from_a_snapshot_to_the_marts(run, spark, sample_dir, tmp_path):
-    messages, landing, warehouse = (tmp_path / name for name in ("messages", "landing", "warehouse"))
+    messages, landing, warehouse = tmp_path / "feed", tmp_path / "landing", tmp_path / "warehouse"
     source = tuples(read_table(spark, sample_dir, "source_accounts").select(*ACCOUNTS.columns))
     run("snapshot", "accounts", table_path(sample_dir, "source_accounts"), messages)
     run("land", messages, landing, tmp_path / "progress", "--rows-per-file", 20)
@@ -46,6 +48,15 @@ def test_from_a_snapshot_to_the_marts(run, spark, sample_dir, tmp_path):
     assert tuples(Replica(spark, tmp_path / "replica", ACCOUNTS).read().drop("lsn")) == source
 
 
+def test_current_marts_over_an_adopted_warehouse(run, spark, sample_dir, tmp_path):
+    run("adopt", sample_dir, tmp_path / "warehouse")
+    run("publish", tmp_path / "warehouse", tmp_path / "marts", "--current")
+    marts = Store(spark, tmp_path / "marts")
+    assert len(marts.tables) == 7
+    for name in marts.tables:
+        assert_matches_sql(marts.read(name), getattr(marts_sql, name.upper()), sample_dir)
+
+
 def test_a_strict_load_fails_and_names_the_file(run, awkward_dir, tmp_path):
     summary = json.loads(run("load", awkward_dir, tmp_path, "--on-fault", "stop", expect=1))
     assert summary["failure"]["object_key"].lower().endswith(".parquet")

@@ -39,7 +39,8 @@ def assert_near_quantile(estimate, values: list, share: float) -> None:
 
 
 def test_active_accounts_are_within_five_percent(spark, data_dir):
-    rows = exact(data_dir, f"SELECT {utc_month('created_at')}, account_id, id FROM bank_transactions")
+    sql = f"SELECT {utc_month('created_at')}, account_id, id FROM bank_transactions"
+    rows = exact(data_dir, sql)
     result = tuples(queries.approx_active_accounts(spark, data_dir))
     assert [row[0] for row in result] == sorted({row[0] for row in rows})
     for month, row_count, *estimates in result:
@@ -51,7 +52,8 @@ def test_active_accounts_are_within_five_percent(spark, data_dir):
 
 
 def test_amount_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
-    sql = f"WITH {CURRENT_ROWS} SELECT txn_type, status, list(amount) FROM transactions GROUP BY ALL"
+    sql = f"""WITH {CURRENT_ROWS}
+        SELECT txn_type, status, list(amount) FROM transactions GROUP BY ALL"""
     result = tuples(queries.approx_amount_quantiles(spark, data_dir))
     for row, (*key, amounts) in zip(result, exact(data_dir, sql), strict=True):
         assert row[:3] == (*key, len(amounts))
@@ -203,7 +205,8 @@ def test_planted_departures_get_the_highest_scores(spark, tmp_path):
 
 
 def test_every_awkward_transaction_gets_one_finite_score(spark, awkward_dir, small_tasks):
-    scored = tuples(queries.unusual_transactions(spark, awkward_dir).select("transaction_id", "score"))
+    result = queries.unusual_transactions(spark, awkward_dir)
+    scored = tuples(result.select("transaction_id", "score"))
     ids = exact(awkward_dir, "SELECT DISTINCT id FROM bank_transactions")
     assert [row[:1] for row in scored] == ids
     assert all(0 <= score < math.inf for _, score in scored)

@@ -42,7 +42,9 @@ def test_repair_lets_in_the_files_whose_only_fault_was_base64(spark, tmp_path):
         tmp_path,
         landing_objects=[(key, "tag", 9, at(), columns) for key in keys.values()],
         landed_transactions=[
-            landed_transaction(keys[name], *row) for name in keys for row in enumerate(amounts[name])
+            landed_transaction(keys[name], row_no, amount)
+            for name in keys
+            for row_no, amount in enumerate(amounts[name])
         ],
     )
     assert tuples(queries.repair_and_reload(spark, data_dir)) == [
@@ -99,7 +101,8 @@ def test_a_large_date_is_split_into_several_files(spark, tmp_path):
 
 
 def test_compacting_transactions_again_removes_nothing(spark, awkward_dir, tmp_path):
-    transactions, store = read_table(spark, awkward_dir, "bank_transactions"), Store(spark, tmp_path)
+    transactions = read_table(spark, awkward_dir, "bank_transactions")
+    store = Store(spark, tmp_path)
     compaction.compact_transactions(transactions, store)
     again = compaction.compact_transactions(store.read("transactions"), store)
     assert again.where("rows_before <> rows_after").isEmpty()

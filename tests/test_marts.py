@@ -66,7 +66,8 @@ def test_all_version_marts_count_a_transaction_once_per_balance(spark, marts):
         ("checking", "USD", 700),
         ("savings", "USD", 0),
     ]
-    assert marts.read("largest_transfer").first() == ("Ana Diaz", "ana@example.com", "checking", 180)
+    top_sender = marts.read("largest_transfer").first()
+    assert top_sender == ("Ana Diaz", "ana@example.com", "checking", 180)
     assert tuples(marts.read("total_accounts")) == [(5,)]
 
 

@@ -78,7 +78,8 @@ def test_ids_are_truncated_toward_zero(spark):
 
 
 def test_other_text_is_not_a_number(spark):
-    texts = ["", " ", ".", "-", "e5", "1e", "1,5", "1 2", "\t1", "1\n", "NaN", "inf", "0x1", "٣", "1d"]
+    texts = ["", " ", ".", "-", "e5", "1e", "1d", "1,5", "1 2", "\t1", "1\n"]
+    texts += ["NaN", "inf", "0x1", "٣"]
     assert not any(evaluate(spark, parsing.is_number("text"), texts).values())
     assert set(evaluate(spark, parsing.parse_money("text"), texts).values()) == {None}
 

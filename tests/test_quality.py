@@ -14,7 +14,7 @@ from tests.support import at, frame, stopping_before_commit, tuples
 def test_checks_count_nulls_and_repeats_and_survive_errors(spark):
     rows = [(1, "a"), (2, "a"), (3, "a"), (None, "b"), (None, None)]
     tables = {"t": spark.createDataFrame(rows, "id int, name string")}
-    checks = [Check("t", column, test) for column in ("id", "name") for test in ("not_null", "unique")]
+    checks = [Check("t", name, test) for name in ("id", "name") for test in ("not_null", "unique")]
     checks += [Check("t", "absent", "unique"), Check("absent", "id", "unique")]
     results = run_checks(tables, checks)
     assert tuples(results) == [

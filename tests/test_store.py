@@ -50,7 +50,7 @@ def test_some_partitions_can_be_replaced_or_emptied(spark, tmp_path):
     assert tuples(store.read("t")) == [(1, 1), (4, 1), (8, None)]
 
     unused = [Path(folder) for folder in store.unused_folders()]
-    assert [folder.parent.name for folder in unused] == ["part=0", "part=__HIVE_DEFAULT_PARTITION__"]
+    assert [path.parent.name for path in unused] == ["part=0", "part=__HIVE_DEFAULT_PARTITION__"]
     assert all(folder.exists() for folder in unused)
 
 

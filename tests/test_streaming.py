@@ -1,12 +1,13 @@
 """Streaming results do not depend on arrival order, batch boundaries or stops."""
 
 from decimal import Decimal
+from functools import partial
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tellerlake import flows
+from tellerlake.flows.runs import run_all
 from tellerlake.plans.bank import Bank
 from tellerlake.plans.ledger.settlement import DECISION_SUMMARY
 from tellerlake.plans.loading.loader import QUARANTINED_ROWS
@@ -69,7 +70,7 @@ def feed_with_stops(open_target, inbox, table: str, rows) -> StreamTarget:
 @pytest.mark.parametrize(
     ("make", "table", "expected"),
     [
-        (lambda *args: LiveReplica(*args, ACCOUNTS), "change_messages", sql.STREAM_CURRENT_ACCOUNTS),
+        (partial(LiveReplica, entity=ACCOUNTS), "change_messages", sql.STREAM_CURRENT_ACCOUNTS),
         (LiveTotals, "change_messages", sql.STREAM_TXN_TOTALS),
         (PostingMatches, "change_messages", sql.STREAM_MATCH_POSTINGS),
         (HourlyVolume, "bank_transactions", sql.STREAM_HOURLY_VOLUME),
@@ -111,7 +112,8 @@ def test_late_failures_join_and_split_bursts(spark, tmp_path):
 
     alerts = FailureAlerts(spark, tmp_path / "out")
     apart = [(at(minutes=-12), 3), (at(minutes=10), 3)]
-    assert alerts_after([failure(*each) for each in enumerate([-12, -11, -10, 10, 10, 20])]) == apart
+    on_time = [failure(id, minutes) for id, minutes in enumerate([-12, -11, -10, 10, 10, 20])]
+    assert alerts_after(on_time) == apart
     assert alerts_after([failure(9, 0)]) == [(at(minutes=-12), 7)]
     assert alerts_after([failure(9, 500, lsn=1)]) == apart
 
@@ -120,7 +122,8 @@ def test_landing_resumes_and_writes_nothing_for_an_empty_batch(spark, tmp_path):
     def land(*rows):
         source = add_file(tmp_path / "in", "change_messages", rows)
         await_all(start_landing(spark, source, f"{tmp_path}/out", f"{tmp_path}/progress"))
-        return sorted(str(p.parent.relative_to(tmp_path)) for p in tmp_path.glob("out/*/*/*.parquet"))
+        files = tmp_path.glob("out/*/*/*.parquet")
+        return sorted(str(file.parent.relative_to(tmp_path)) for file in files)
 
     first = message("accounts", 0, envelope("c", 1, account_row(1)), at(hours=23.9))
     second = message("accounts", 2, envelope("u", 3, account_row(2)), at(hours=24))
@@ -148,11 +151,11 @@ def test_the_whole_flow_resumes_after_a_stop_at_any_stage(spark, tmp_path):
     )
     for stage in ("warehouse", "marts"):
         with stopping_before_commit(f"{root}/{stage}"):
-            flows.run_all(spark, source, root)
+            run_all(spark, source, root)
     (tmp_path / "lake/landing/accounts/date=2024-01-01/left-by-a-lost-task.parquet").write_text("x")
     deliver((5, "transactions", transaction_row(3, amount=2)))
 
-    marts = flows.run_all(spark, source, root)
+    marts = run_all(spark, source, root)
     assert tuples(marts.read("total_txn_value")) == [("deposit", 2, 0, 7, 0)]
     warehouse = Warehouse(spark, f"{root}/warehouse")
     assert tuples(warehouse.table("transactions").select("id", "lsn")) == [(1, 3), (3, 5)]
@@ -172,7 +175,8 @@ def test_replay_releases_ascending_ranges(spark, tmp_path):
 
 def test_kafka_records_take_the_message_columns(spark):
     records = spark.createDataFrame(
-        [], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+        [],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
     )
     assert from_kafka_records(records).dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes
     assert kafka_options("kafka://a:9092,b:9092", ["accounts"]) == {
