@@ -30,14 +30,13 @@ MAX_PIECES = 20_000
 SAMPLE_SEED = 7
 _SAMPLES_AT_LIMIT = 100
 _PIECES_PER_TASK = 16
-_STORED_BYTES_PER_KEY = 8
+_STORED_BYTES_PER_KEY = 4
 _UNSTABLE_TYPES = r"\b(double|float|map|variant)\b"
 
 
-def is_small(keys: DataFrame, limit: int | None = None) -> bool:
+def is_small(keys: DataFrame) -> bool:
     """Whether a one-column frame is about one task's work in all, going by its size in storage."""
-    limit = limit or rows_per_task(keys.sparkSession)
-    return estimated_bytes(keys) <= limit * _STORED_BYTES_PER_KEY
+    return estimated_bytes(keys) <= rows_per_task(keys.sparkSession) * _STORED_BYTES_PER_KEY
 
 
 def find_hot_keys(rows: DataFrame, key: Column | str, piece_rows: int | None = None) -> HotKeys:
@@ -49,8 +48,9 @@ def find_hot_keys(rows: DataFrame, key: Column | str, piece_rows: int | None = N
     At most ``MAX_HOT_KEYS`` are returned, so a key that is left out holds less than a
     thousandth of the rows. Pieces grow as needed to keep their number near ``MAX_PIECES``.
     """
-    limit = piece_rows or rows_per_task(rows.sparkSession)
-    if is_small(rows.select(key), limit):
+    task_rows = rows_per_task(rows.sparkSession)
+    limit = piece_rows or task_rows
+    if limit >= task_rows and is_small(rows.select(key)):
         return {}
     fraction = min(1.0, _SAMPLES_AT_LIMIT / limit)
     largest = (

@@ -17,6 +17,7 @@ from tellerlake.functions.basics import as_column
 from tellerlake.operators.frames import union_all
 from tellerlake.operators.skew import SAMPLE_SEED, find_hot_keys
 
+PIECE = "_piece"
 _SAMPLES_PER_PIECE = 20
 
 
@@ -112,7 +113,7 @@ class Timeline:
         """The number, from 0, of the piece that a row lies in."""
         return self._cuts_passed(lambda cut: cut < F.col(self.position))
 
-    def drop_hot_copies(self, rows: DataFrame) -> DataFrame:
+    def without_hot_copies(self, rows: DataFrame) -> DataFrame:
         """Remove exact repeats from the hot keys, since no cut can part them.
 
         For scans that repeats do not disturb, this spares the other rows a shuffle.
@@ -122,12 +123,17 @@ class Timeline:
         return rows.where(~self._is_hot()).union(rows.where(self._is_hot()).distinct())
 
     def annotate(self, rows: DataFrame, then_by: Sequence[str] = (), **scans: Scan) -> DataFrame:
-        """Add one column per scan. ``then_by`` orders rows that share a position."""
-        return self._annotate(rows, self.piece(), then_by, scans)
+        """Add one column per scan. ``then_by`` orders rows that share a position.
+
+        Rows that have their ``piece()`` in the column ``PIECE`` keep it, which lets several calls
+        in a row share one shuffle.
+        """
+        piece = F.col(PIECE) if PIECE in rows.columns else self.piece()
+        return self._annotate(rows, piece, then_by, scans)
 
     def as_of(self, events: DataFrame, versions: DataFrame, value: str) -> DataFrame:
         """Give each event the ``value`` of its key's last version at or before its position."""
-        versions = self.drop_hot_copies(versions.select(self.key, self.position, value))
+        versions = self.without_hot_copies(versions.select(self.key, self.position, value))
         tagged = union_all(
             rows.withColumn("_is_event", F.lit(rows is events)) for rows in (events, versions)
         )
@@ -147,17 +153,17 @@ class Timeline:
             whole = Window.partitionBy(self.key).orderBy(*order)
             return rows.withColumns({n: scan.within_piece(whole) for n, scan in scans.items()})
 
-        pieces = rows.withColumn("_piece", piece)
-        within = Window.partitionBy(self.key, "_piece").orderBy(*order)
-        across = Window.partitionBy(self.key).orderBy("_piece")
+        pieces = rows.withColumn(PIECE, piece)
+        within = Window.partitionBy(self.key, PIECE).orderBy(*order)
+        across = Window.partitionBy(self.key).orderBy(PIECE)
         # One row per piece of a hot key: no larger than the cuts, so it can be broadcast.
         carried = (
             pieces.where(self._is_hot())
-            .groupBy(self.key, "_piece")
+            .groupBy(self.key, PIECE)
             .agg(*(scan.summarize(F.struct(*order)).alias(n) for n, scan in scans.items()))
             .select(
                 self.key,
-                "_piece",
+                PIECE,
                 F.struct(
                     *(scan.across_pieces(F.col(n), across).alias(n) for n, scan in scans.items())
                 ).alias("_carried"),
@@ -165,7 +171,7 @@ class Timeline:
         )
         return (
             pieces.withColumns({n: scan.within_piece(within) for n, scan in scans.items()})
-            .join(F.broadcast(carried), [self.key, "_piece"], "left")
+            .join(F.broadcast(carried), [self.key, PIECE], "left")
             .select(
                 *rows.columns,
                 *(s.combine(F.col(n), F.col("_carried")[n]).alias(n) for n, s in scans.items()),

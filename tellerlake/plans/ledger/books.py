@@ -2,34 +2,29 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.operators.frames import union_all
-from tellerlake.plans.ledger.settlement import REJECTED, movements, settle
-from tellerlake.runtime import cached, in_parallel
+from tellerlake.plans.bank import clean_transactions
+from tellerlake.plans.ledger.postings import credit_and_debit_totals, legs
+from tellerlake.plans.ledger.settlement import REJECTED, settle
 from tellerlake.schemas import ACCOUNTS, MONEY_TOTAL, TRANSACTIONS
 from tellerlake.sources.keyed import KeyedTable, within_range_of
-from tellerlake.sources.store import Commit, Store
+from tellerlake.sources.store import Commit, Layout, Store
 
-SETTLED, SET_ASIDE = "transactions", "rejected_requests"
+_DECISIONS = "decisions"
+_DECISIONS_LAYOUT = Layout("kept_in", rebalance=False)
+_SETTLED, _SET_ASIDE = "transactions", "rejected_requests"
 
 
 def record_decisions(commit: Commit, decisions: DataFrame) -> DataFrame:
-    """Append completed and failed requests as transactions and set the rejected ones aside.
+    """Append decisions, and return them as written.
 
-    Returns the decisions as they were written.
+    One pass writes the completed and failed ones to the ``transactions`` partition and sets the
+    rejected ones aside in another.
     """
-    rejected = F.col("status") == REJECTED
-    parts = {
-        SETTLED: decisions.where(~rejected).drop("rejection"),
-        SET_ASIDE: decisions.where(rejected),
-    }
-    with cached(decisions):
-        writes = (partial(commit.append, *part) for part in parts.items())
-        return union_all(in_parallel(commit.spark, writes))
+    kept_in = F.when(F.col("status") == REJECTED, _SET_ASIDE).otherwise(_SETTLED)
+    return commit.append(_DECISIONS, decisions.withColumn("kept_in", kept_in), _DECISIONS_LAYOUT)
 
 
 class Books:
@@ -40,15 +35,21 @@ class Books:
     def __init__(self, spark: SparkSession, location: str):
         self.store = Store(spark, location)
         with self.store.commit() as commit:
-            decided = f"{TRANSACTIONS.typed_schema}, balance_after {MONEY_TOTAL}"
-            commit.create(SETTLED, decided)
-            commit.create(SET_ASIDE, f"{decided}, rejection string")
+            verdict = f"balance_after {MONEY_TOTAL}, rejection string, kept_in string"
+            commit.create(_DECISIONS, f"{TRANSACTIONS.typed_schema}, {verdict}", _DECISIONS_LAYOUT)
 
     def accounts(self) -> DataFrame:
         return self._ACCOUNTS.read(self.store).drop("revision")
 
     def decisions(self) -> DataFrame:
-        return union_all([self.store.read(SETTLED), self.store.read(SET_ASIDE)])
+        return self.store.read(_DECISIONS)
+
+    def transactions(self) -> DataFrame:
+        """The completed and failed requests, in the columns of the transactions table."""
+        return self.decisions().where(F.col("kept_in") == _SETTLED).select(*TRANSACTIONS.columns)
+
+    def rejected_requests(self) -> DataFrame:
+        return self.decisions().where(F.col("kept_in") == _SET_ASIDE).drop("kept_in")
 
     def open_accounts(self, accounts: DataFrame) -> None:
         """Add accounts with their ``group_id``. Those that are open already keep their balance."""
@@ -72,17 +73,17 @@ class Books:
     def post_into(self, commit: Commit, requests: DataFrame) -> None:
         """Settle the requests that have no decision yet, and move the balances accordingly."""
         decided = None
-        if commit.folders(SETTLED):
+        if commit.folders(_DECISIONS):
             decided = self.decisions().where(within_range_of(requests, "id")).select("id")
         written = record_decisions(commit, settle(self.accounts(), requests, decided))
-        moved = movements(written).toDF("id", "credited", "debited")
+        moved = legs(clean_transactions(written)).groupBy("account_id")
         self._ACCOUNTS.update(
             commit,
-            moved,
+            moved.agg(*credit_and_debit_totals()).toDF("id", "credited", "debited"),
             {
-                "credits": F.col("credits") + F.col("credited"),
-                "debits": F.col("debits") + F.col("debited"),
-                "balance": F.col("balance") + F.col("credited") - F.col("debited"),
-                "revision": F.col("revision") + 1,
+                "credits": F.expr("credits + credited"),
+                "debits": F.expr("debits + debited"),
+                "balance": F.expr("balance + credited - debited"),
+                "revision": F.expr("revision + 1"),
             },
         )

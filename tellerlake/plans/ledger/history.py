@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.frames import record
-from tellerlake.operators.timeline import Timeline, following, previous, running_sum
+from tellerlake.operators.timeline import PIECE, Timeline, following, previous, running_sum
 from tellerlake.plans.bank import Bank, clean_accounts, clean_customers
 
 _ACCOUNT_STATE = ["customer_id", "account_type", "balance", "currency"]
@@ -18,8 +18,9 @@ def account_periods(accounts: DataFrame) -> DataFrame:
     versions = clean_accounts(accounts).select("account_id", "lsn", *_ACCOUNT_STATE)
     timeline = Timeline.fit(versions, "account_id", "lsn")
     state = F.struct(*_ACCOUNT_STATE)
+    versions = timeline.without_hot_copies(versions).withColumn(PIECE, timeline.piece())
     starts = (
-        timeline.annotate(timeline.drop_hot_copies(versions), before=previous(state))
+        timeline.annotate(versions, before=previous(state))
         .where(~state.eqNullSafe(F.col("before")))
         .drop("before")
     )
@@ -46,7 +47,7 @@ def customer_edits(customers: DataFrame) -> DataFrame:
     )
     before = previous(F.struct(*_AUDITED_FIELDS))
     return (
-        timeline.annotate(timeline.drop_hot_copies(versions), before=before)
+        timeline.annotate(timeline.without_hot_copies(versions), before=before)
         .select("customer_id", "lsn", F.inline(F.array(*compared)))
         .where(F.col("old_value") != F.col("new_value"))
     )

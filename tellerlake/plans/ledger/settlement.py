@@ -15,14 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.basics import from_cents, label, money_or_zero, to_cents, total
+from tellerlake.functions.basics import from_cents, label, to_cents
 from tellerlake.operators.frames import empty_frame
 from tellerlake.operators.graph import connected_components
 from tellerlake.operators.skew import find_hot_keys, is_small, salted_join
 from tellerlake.operators.timeline import Timeline
-from tellerlake.plans.bank import clean_transactions
 from tellerlake.plans.ledger import settlement_task
-from tellerlake.plans.ledger.postings import credit_and_debit_totals, legs
 from tellerlake.runtime import materialize, rows_per_task, scratch_folder, ship_with_tasks
 from tellerlake.schemas import DEPOSIT, MONEY_TOTAL, TRANSFER, WITHDRAWAL
 from tellerlake.sources.store import Store
@@ -35,8 +33,10 @@ COMPLETED, FAILED, REJECTED = "COMPLETED", "FAILED", "REJECTED"
 REQUEST_COLUMNS = ["id", "account_id", "txn_type", "amount", "related_account_id", "created_at"]
 DECISION_SUMMARY = ["id", "account_id", "amount", "status", "balance_after"]
 
-# A wave costs a few Spark jobs, so it is made larger than a piece of other work.
-_TASKS_PER_WAVE = 10
+_CENTS = "decimal(38,0)"
+
+# A wave costs a few Spark jobs, so it is made larger than other tasks' work.
+_TASKS_PER_WAVE = 5
 
 
 def settle(accounts: DataFrame, requests: DataFrame, decided: DataFrame | None = None) -> DataFrame:
@@ -46,21 +46,20 @@ def settle(accounts: DataFrame, requests: DataFrame, decided: DataFrame | None =
     ``id`` is in ``decided`` are left out.
     """
     wave_rows = rows_per_task(requests.sparkSession) * _TASKS_PER_WAVE
-    screened = _screen(accounts, requests, decided)
-    if is_small(requests.select("id")):
-        return _decide(screened)
-    screened = materialize(screened, "screened-requests")
-    crowded_lanes = list(find_hot_keys(screened, "lane", wave_rows))
+    steps = _as_steps(_screen(accounts, requests, decided))
+    crowded_lanes = []
+    if not is_small(requests.select("id")):
+        steps = materialize(steps, "settlement-steps")
+        crowded_lanes = list(find_hot_keys(steps, "lane", wave_rows))
     if not crowded_lanes:
-        return _decide(screened)
-    crowded = F.col("lane").isin(crowded_lanes)
-    in_waves = _decide_in_waves(_split_lanes(screened.where(crowded)), wave_rows)
-    return _decide(screened.where(~crowded)).unionByName(in_waves)
-
+        return _decisions(_walk(steps))
 
-def movements(decisions: DataFrame) -> DataFrame:
-    """The ``credits`` and ``debits`` of each account that the decisions moved money on."""
-    return legs(clean_transactions(decisions)).groupBy("account_id").agg(*credit_and_debit_totals())
+    is_crowded = F.col("lane").isin(crowded_lanes)
+    crowded = steps.where(is_crowded)
+    # Only bare numbers take the sequential path. The other columns rejoin them in parallel.
+    bare = _split_lanes(crowded.select("id", *settlement_task.STEP_COLUMNS))
+    walked = crowded.join(_walk_in_waves(bare, wave_rows).select("id", "completed", "moved"), "id")
+    return _decisions(_walk(steps.where(~is_crowded))).unionByName(_decisions(walked))
 
 
 def _receiver() -> Column:
@@ -68,98 +67,101 @@ def _receiver() -> Column:
 
 
 def _screen(accounts: DataFrame, requests: DataFrame, decided: DataFrame | None) -> DataFrame:
-    """Add each request's ``opening`` balance, its ``lane``, and why it is rejected, if it is."""
+    """Add each request's ``opening`` balance and ``group_id``, and its ``rejection`` if any."""
     origins = accounts.select(
         F.col("id").alias("account_id"),
         F.col("balance").cast(MONEY_TOTAL).alias("opening"),
         "group_id",
     )
     receivers = accounts.select(F.col("id").alias("receiver"), F.col("group_id").alias("to_group"))
-    distinct = requests.select(*REQUEST_COLUMNS).distinct().withColumn("receiver", _receiver())
+    rows = requests.select(*REQUEST_COLUMNS).distinct().withColumn("receiver", _receiver())
     if decided is not None:
-        distinct = distinct.join(decided, "id", "anti")
-    joined = salted_join(
-        salted_join(distinct, origins, "account_id", "left", find_hot_keys(requests, "account_id")),
-        receivers,
-        "receiver",
-        "left",
-        find_hot_keys(requests, _receiver()),
-    )
-    is_transfer = label("txn_type") == TRANSFER
+        rows = rows.join(decided, "id", "anti")
+    rows = salted_join(rows, origins, "account_id", "left", find_hot_keys(requests, "account_id"))
+    rows = salted_join(rows, receivers, "receiver", "left", find_hot_keys(requests, _receiver()))
     rejection = (
         F.when(F.col("group_id").isNull(), "unknown_account")
         .when(F.col("amount") <= 0, "amount_not_positive")
-        .when(is_transfer & F.col("to_group").isNull(), "unknown_receiver")
+        .when((label("txn_type") == TRANSFER) & F.col("to_group").isNull(), "unknown_receiver")
         .when(F.col("to_group") != F.col("group_id"), "receiver_in_other_group")
     )
-    return joined.select(
+    return rows.withColumn("rejection", rejection)
+
+
+def _as_steps(screened: DataFrame) -> DataFrame:
+    """Restate requests in the terms of ``settlement_task.apply_in_order``."""
+    kind, cents, accepted = label("txn_type"), to_cents("amount"), F.col("rejection").isNull()
+    change = (
+        F.when(accepted & (kind == DEPOSIT), cents)
+        .when(accepted & kind.isin(WITHDRAWAL, TRANSFER), -cents)
+        .otherwise(0)
+    )
+    return screened.select(
         *REQUEST_COLUMNS,
         "opening",
-        rejection.alias("rejection"),
-        F.when(rejection.isNull(), F.col("receiver")).alias("receiver"),
+        "rejection",
         # Requests of unknown accounts move nothing, so they can be scattered over any lanes.
         F.coalesce("group_id", "id").alias("lane"),
+        change.alias("change"),
+        ((F.col("amount") - F.col("opening")) * 100).cast(_CENTS).alias("needed"),
+        F.when(accepted, F.col("receiver")).alias("receiver"),
     )
 
 
-def _decide(screened: DataFrame) -> DataFrame:
-    kind, cents = label("txn_type"), to_cents("amount")
-    change = (
-        F.when(F.col("rejection").isNotNull(), 0)
-        .when(kind == DEPOSIT, cents)
-        .when(kind.isin(WITHDRAWAL, TRANSFER), -cents)
-        .otherwise(0)
+def _walk(steps: DataFrame) -> DataFrame:
+    """Add whether each step ``completed``, and how many cents its account has ``moved`` by then."""
+    result = steps.drop(*settlement_task.USED_UP).selectExpr(
+        "*", "true AS completed", f"CAST(0 AS {_CENTS}) AS moved"
     )
-    needed = ((F.col("amount") - F.col("opening")) * 100).cast("decimal(38,0)")
-    steps = (
-        screened.repartition("lane")
+    return (
+        steps.repartition("lane")
         .sortWithinPartitions("lane", "id")
-        .withColumns({"change": change, "needed": needed})
-    )
-    result = steps.drop(*settlement_task.STEP_COLUMNS).withColumns(
-        {"completed": F.lit(True), "moved": needed}
+        .mapInArrow(settlement_task.apply_in_order, result.schema.toNullable())
     )
+
+
+def _decisions(walked: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("rejection").isNotNull(), REJECTED)
         .when(F.col("completed"), COMPLETED)
         .otherwise(FAILED)
     )
-    return steps.mapInArrow(settlement_task.apply_in_order, result.schema.toNullable()).select(
-        *REQUEST_COLUMNS,
-        status.alias("status"),
-        "rejection",
-        (F.col("opening") + from_cents("moved")).alias("balance_after"),
+    balance = F.col("opening") + from_cents("moved")
+    return walked.select(
+        *REQUEST_COLUMNS, status.alias("status"), "rejection", balance.alias("balance_after")
     )
 
 
-def _split_lanes(screened: DataFrame) -> DataFrame:
+def _split_lanes(steps: DataFrame) -> DataFrame:
     """Give each set of accounts that is linked by accepted transfers a lane of its own."""
-    links = screened.select("account_id", "receiver").dropna()
-    linked = connected_components(links).toDF("account_id", "component")
-    laned = salted_join(screened, linked, "account_id", "left").withColumn(
-        "lane", F.coalesce("component", "account_id")
-    )
-    return materialize(laned.drop("component"), "split-lanes")
+    linked = connected_components(steps.select("account_id", "receiver").dropna())
+    laned = salted_join(steps.drop("lane"), linked.toDF("account_id", "lane"), "account_id", "left")
+    return materialize(laned.withColumn("lane", F.coalesce("lane", "account_id")), "split-lanes")
 
 
-def _decide_in_waves(screened: DataFrame, wave_rows: int) -> DataFrame:
-    timeline = Timeline.fit(screened, "lane", "id", wave_rows)
+def _walk_in_waves(steps: DataFrame, wave_rows: int) -> DataFrame:
+    timeline = Timeline.fit(steps, "lane", "id", wave_rows)
     if not timeline.cuts:
-        return _decide(screened)
-    waves = materialize(screened.withColumn("wave", timeline.piece()), "waves", partition_by="wave")
-    spark = screened.sparkSession
-    carried = empty_frame(spark, f"account_id bigint, net {MONEY_TOTAL}")
-    with Store(spark, scratch_folder(spark, "decided-waves")).commit() as results:
+        return _walk(steps)
+    spark = steps.sparkSession
+    waves = materialize(steps.withColumn("wave", timeline.piece()), "waves", partition_by="wave")
+    carried = empty_frame(spark, f"account_id bigint, earlier {_CENTS}")
+    earlier = F.coalesce("earlier", F.lit(0))
+    with Store(spark, scratch_folder(spark, "walked-waves")).commit() as results:
         for wave in range(max(map(len, timeline.cuts.values())) + 1):
-            requests = (
-                waves.where(F.col("wave") == wave)
-                .join(carried, "account_id", "left")
-                .withColumn("opening", F.col("opening") + money_or_zero("net"))
-                .drop("wave", "net")
-            )
-            moved = movements(results.append("decisions", _decide(requests)))
-            nets = carried.union(moved.selectExpr("account_id", "credits - debits"))
-            carried = results.replace(
-                "carried", nets.groupBy("account_id").agg(total("net").alias("net"))
-            )
-        return results.read("decisions")
+            own = waves.where(F.col("wave") == wave).join(carried, "account_id", "left")
+            walked = _walk(own.drop("wave").withColumn("needed", F.col("needed") - earlier))
+            walked = walked.withColumn("moved", F.col("moved") + earlier).drop("earlier")
+            carried = results.replace("carried", _carry(carried, results.append("walked", walked)))
+        return results.read("walked")
+
+
+def _carry(carried: DataFrame, walked: DataFrame) -> DataFrame:
+    """The cents that each account has moved by in all waves so far."""
+    completed = walked.where("completed")
+    return (
+        carried.union(completed.select("account_id", "change"))
+        .union(completed.select("receiver", -F.col("change")).dropna())
+        .groupBy("account_id")
+        .agg(F.sum("earlier").alias("earlier"))
+    )

@@ -10,7 +10,8 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 
 CENTS = pa.decimal128(38, 0)
-STEP_COLUMNS = ["lane", "change", "needed", "receiver"]
+STEP_COLUMNS = ["account_id", "lane", "change", "needed", "receiver"]
+USED_UP = ["lane", "needed"]
 
 
 def apply_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -18,13 +19,13 @@ def apply_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     Amounts are in cents. A request would move its account by ``change``, and 0 means that it
     cannot complete. A debit completes if the account has moved by at least ``needed`` so far, and
-    then credits ``receiver``, if there is one. These columns are replaced by ``completed`` and
-    ``moved``, the account's net movement after the request. Only one lane's movements are held.
+    then credits ``receiver``, if there is one. Each request gets ``completed`` and ``moved``, its
+    account's net movement after it. Only one lane's movements are held.
     """
     current_lane, movements = None, {}
     for batch in batches:
         completed, moved = [], []
-        columns = (_integers(batch[name]) for name in ("account_id", *STEP_COLUMNS))
+        columns = (_integers(batch[name]) for name in STEP_COLUMNS)
         for account, lane, change, needed, receiver in zip(*columns):
             if lane != current_lane:
                 current_lane, movements = lane, {}
@@ -38,7 +39,7 @@ def apply_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             completed.append(completes)
             moved.append(so_far)
         yield (
-            batch.drop_columns(STEP_COLUMNS)
+            batch.drop_columns(USED_UP)
             .append_column("completed", pa.array(completed, pa.bool_()))
             .append_column("moved", _cents(moved))
         )

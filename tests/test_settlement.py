@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tellerlake.plans.ledger import settlement
-from tellerlake.plans.ledger.books import SET_ASIDE, SETTLED, Books
+from tellerlake.plans.ledger.books import Books
 from tellerlake.plans.ledger.settlement import DECISION_SUMMARY, settle
 from tests.awkward import MOST_MONEY
 from tests.support import frame, stopping_before_commit, tuples
@@ -81,11 +81,11 @@ def test_a_crowded_group_is_split_and_settled_in_bounded_waves(spark, small_task
         kind = rng.choice(["DEPOSIT", "WITHDRAWAL", "TRANSFER"])
         requests.append(request(id, origin, kind, rng.randrange(60), receiver))
 
-    with mock.patch.object(settlement, "_decide", wraps=settlement._decide) as decide:
+    with mock.patch.object(settlement, "_walk", wraps=settlement._walk) as walk:
         assert_settled_like_the_loop(spark, accounts, requests)
-    lanes = [tuples(call.args[0].groupBy("lane").count()) for call in decide.call_args_list]
+    lanes = [tuples(call.args[0].groupBy("lane").count()) for call in walk.call_args_list]
     assert max(len(wave) for wave in lanes) >= 12
-    assert max(size for wave in lanes for _, size in wave) < 400
+    assert max(size for wave in lanes for _, size in wave) < 200
 
 
 def test_books_post_each_request_once(spark, tmp_path):
@@ -107,10 +107,10 @@ def test_books_post_each_request_once(spark, tmp_path):
         (2, 6, 6, 0),
         (3, 0, 0, 7),
     ]
-    assert tuples(books.store.read(SETTLED).select("id", "status")) == [
+    assert tuples(books.transactions().select("id", "status")) == [
         (1, "COMPLETED"),
         (3, "FAILED"),
         (4, "COMPLETED"),
     ]
-    set_aside = books.store.read(SET_ASIDE).select("id", "rejection")
+    set_aside = books.rejected_requests().select("id", "rejection")
     assert tuples(set_aside) == [(2, "receiver_in_other_group")]
