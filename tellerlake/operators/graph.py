@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tellerlake.operators import graph_task
-from tellerlake.operators.frames import record
+from tellerlake.operators.frames import estimated_bytes, record
 from tellerlake.operators.skew import SALT, HotKeys, copies, find_hot_keys, salted_join, spread
 from tellerlake.runtime import (
     cached,
@@ -23,6 +23,8 @@ from tellerlake.runtime import (
 
 ship_with_tasks(graph_task)
 
+_MIN_TASK_BYTES = 2**17
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node linked to another by the frame's two columns.
@@ -69,12 +71,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     # The edges are shuffled and sorted once. After that only the scores move.
     hot = find_hot_keys(weights, "source")
-    on = ["node", SALT] if hot else ["node"]
-    shares = (
-        spread(_shares(weights, hot), "node", hot)
-        .repartition(shuffle_partitions(spark), *on)
-        .sortWithinPartitions(*on)
-    )
+    shares, on = _shares(weights, hot), ["node"]
+    if hot:
+        shares, on = spread(shares, "node", hot), ["node", SALT]
+    partitions = min(shuffle_partitions(spark), 1 + estimated_bytes(weights) // _MIN_TASK_BYTES)
+    shares = shares.repartition(partitions, *on).sortWithinPartitions(*on)
     inflow = (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow")
     with cached(shares):
         for _ in range(iterations):

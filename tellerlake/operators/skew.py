@@ -69,11 +69,12 @@ def find_hot_keys(rows: DataFrame, key: Column | str, piece_rows: int | None = N
 def salt(rows: DataFrame, key: str, hot: HotKeys) -> Column:
     """The piece that a row belongs to: 0 unless its key is hot.
 
-    It is a hash of the row, so a task that is run again sends each row to the same place.
-    Floating-point columns are left out: a sum of them may come out differently the second time.
+    It is a hash of the row and of its partition's number, which parts even exact copies. A task
+    that is run again sends each row to the same place. For that, floating-point columns are left
+    out: a sum of them may come out differently the second time.
     """
     stable = [name for name, kind in rows.dtypes if not re.search(_UNSTABLE_TYPES, kind)]
-    return F.pmod(F.hash(*stable), _pieces(key, hot))
+    return F.pmod(F.hash(*stable, F.spark_partition_id()), _pieces(key, hot))
 
 
 def spread(facts: DataFrame, key: str, hot: HotKeys) -> DataFrame:

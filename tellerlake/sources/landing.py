@@ -159,7 +159,8 @@ class FolderLanding(LandingZone):
         )
         read = partial(file_tasks.read_row_groups, self._root, columns, id_columns)
         values = ", ".join(f"{name}: string" for name in columns)
-        return self._spread(parts).mapInArrow(read, f"{ROW_ORIGIN_SCHEMA}, values struct<{values}>")
+        tasks = parts.repartition(shuffle_partitions(self._spark), "object_key", "row_group")
+        return tasks.mapInArrow(read, f"{ROW_ORIGIN_SCHEMA}, values struct<{values}>")
 
     def _list(self, entries: DataFrame, recursive: bool) -> DataFrame:
         expand = partial(file_tasks.list_folders, self._root, recursive)
@@ -167,7 +168,7 @@ class FolderLanding(LandingZone):
 
     def _spread(self, names: DataFrame) -> DataFrame:
         """Names are small but stand for much work, so adaptive execution must not merge them."""
-        return names.repartition(shuffle_partitions(self._spark), *names.columns[:2])
+        return names.repartition(self._spark.sparkContext.defaultParallelism, "object_key")
 
 
 def open_landing(spark: SparkSession, location: str) -> LandingZone:

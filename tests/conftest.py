@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tellerlake.runtime import CHECKPOINT_DIR, ROWS_PER_TASK
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import SMALL_TASK_ROWS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,7 +53,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_tasks(spark) -> Iterator[None]:
-    """Make tasks so small that a few dozen rows are a hot key."""
-    spark.conf.set(ROWS_PER_TASK, "24")
+    spark.conf.set(ROWS_PER_TASK, SMALL_TASK_ROWS)
     yield
     spark.conf.unset(ROWS_PER_TASK)

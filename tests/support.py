@@ -24,6 +24,9 @@ from tellerlake.sources.folders import Folder
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
+# With tasks this small, a few dozen rows make a hot key.
+SMALL_TASK_ROWS = 24
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

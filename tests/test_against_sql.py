@@ -1,11 +1,14 @@
 """Every query that SQL can state gives the same rows and types as that SQL does in DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tellerlake.catalog import QUERIES
-from tests.support import assert_matches_sql
+from tellerlake.runtime import ROWS_PER_TASK
+from tests.support import SMALL_TASK_ROWS, assert_matches_sql
 
 
 def sql_for(name: str) -> str | None:
@@ -13,19 +16,24 @@ def sql_for(name: str) -> str | None:
     return getattr(import_module(f"{package}.sql"), name.upper(), None)
 
 
-each_query = pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[str, Future]]:
+    """The selected comparisons, run a few at a time because small jobs leave most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
+    def compare(name: str, tables: str) -> None:
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(ROWS_PER_TASK, SMALL_TASK_ROWS)
+        assert_matches_sql(QUERIES[name](session, folders[tables]), sql_for(name), folders[tables])
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql_for(name), sample_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, small_tasks, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_for(name), awkward_dir)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), sql_for(name), empty_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_matches_its_sql(comparisons, request, tables, name):
+    comparisons[request.node.name].result()

@@ -33,6 +33,12 @@ def test_hot_keys_are_found_and_spread(facts, small_tasks):
     assert sizes.agg(F.max("count")).first()[0] <= 24
 
 
+def test_exact_copies_are_spread_the_same_way_every_time(spark):
+    salted = spread(spark.range(800, numPartitions=8).selectExpr("1 AS key"), "key", {1: 100})
+    assert tuples(salted) == tuples(salted)
+    assert len(set(tuples(salted))) > 4
+
+
 def test_the_number_of_hot_keys_and_pieces_is_bounded(facts, small_tasks, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     monkeypatch.setattr(skew, "MAX_PIECES", 5)
