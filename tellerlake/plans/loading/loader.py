@@ -131,8 +131,9 @@ def _judge(listed: DataFrame, rows: Mapping[Entity, DataFrame], on_fault: OnFaul
         )
     )
     all_or_nothing = F.lit(on_fault is not OnFault.SET_ROWS_ASIDE)
+    cut_short = F.col("stored_rows") != count_or_zero("row_count")
     verdict = (
-        F.when(F.col("unreadable"), "unreadable")
+        F.when(F.col("unreadable") | cut_short, "unreadable")
         .when((F.col("size_bytes") == 0) | F.col("row_count").isNull(), "empty")
         .when(F.size(missing_columns()) > 0, "missing_columns")
         .when(all_or_nothing & (F.col("bad_rows") > 0), "bad_rows")

@@ -88,9 +88,9 @@ def read_typed(folder: FolderLanding, fields: Sequence[Field]) -> DataFrame:
     files = folder.objects().where(F.lower("object_key").endswith(".parquet"))
     not_parquet = F.concat(F.lit("Not a Parquet file: "), "object_key")
     footers = folder.footers(files.where(F.col("size_bytes") > 0)).where(
-        F.assert_true(F.col("unreadable").isNull(), not_parquet).isNull()
+        F.assert_true(~F.col("unreadable"), not_parquet).isNull()
     )
+    rows = folder.text_values(footers, fields, strict=True).select("values.*")
     ids = [field.name for field in fields if field.kind is Kind.ID]
-    rows = folder.text_values(footers, [field.name for field in fields], ids).select("values.*")
     typed = rows.withColumns({field.name: parse_value(field.name, field.kind) for field in fields})
     return typed.withColumns({name: F.when(F.col(name) >= 0, F.col(name)) for name in ids})

@@ -6,9 +6,10 @@ nothing from this package, so that it can be shipped with the tasks.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -16,6 +17,9 @@ from pyarrow import fs
 
 Batches = Iterable[pa.RecordBatch]
 
+_READ_ERRORS = (pa.ArrowInvalid, OSError)
+_UNFINISHED_WRITES = "_temporary"
+
 ENTRY = pa.schema(
     {
         "object_key": pa.string(),
@@ -32,6 +36,7 @@ FOOTER = pa.schema(
             pa.struct({"column_name": pa.string(), "column_type": pa.string()})
         ),
         "group_starts": pa.list_(pa.int64()),
+        "stored_rows": pa.int64(),
     }
 )
 
@@ -43,7 +48,8 @@ def list_folders(root: str, recursive: bool, batches: Batches) -> Iterator[pa.Re
         yield batch.filter(pc.invert(batch["is_folder"])).cast(ENTRY)
         for folder in batch.filter(batch["is_folder"])["object_key"].to_pylist():
             path = f"{base}/{folder}".rstrip("/")
-            found = files.get_file_info(fs.FileSelector(path, True, recursive))
+            selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+            found = files.get_file_info(selector)
             entries = [
                 {
                     "object_key": info.path[len(base) + 1 :],
@@ -52,13 +58,13 @@ def list_folders(root: str, recursive: bool, batches: Batches) -> Iterator[pa.Re
                     "modified_ms": (info.mtime_ns or 0) // 1_000_000,
                 }
                 for info in found
-                if info.base_name != "_temporary" and "/_temporary/" not in info.path[len(base) :]
+                if _UNFINISHED_WRITES not in info.path[len(base) :].split("/")
             ]
             yield pa.RecordBatch.from_pylist(entries, ENTRY)
 
 
 def read_footers(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Each file's own columns, and the number of the first row in each of its row groups."""
+    """Each file's own columns, its number of rows, and the first row of each of its row groups."""
     files, base = _open(root)
 
     def footer(key: str) -> dict:
@@ -67,10 +73,10 @@ def read_footers(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
                 groups = range(file.num_row_groups)
                 sizes = [file.metadata.row_group(group).num_rows for group in groups]
                 columns = [(field.name, str(field.type)) for field in file.schema_arrow]
-        except pa.ArrowInvalid:
+        except _READ_ERRORS:
             return {"object_key": key, "unreadable": True}
-        starts = list(accumulate(sizes, initial=0))[:-1]
-        return {"object_key": key, "file_columns": columns, "group_starts": starts}
+        *starts, rows = accumulate(sizes, initial=0)
+        return dict(zip(FOOTER.names, (key, False, columns, starts, rows)))
 
     for batch in batches:
         keys = batch["object_key"].to_pylist()
@@ -78,29 +84,39 @@ def read_footers(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def read_row_groups(
-    root: str, columns: Sequence[str], id_columns: Collection[str], batches: Batches
+    root: str, columns: Mapping[str, bool], strict: bool, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of each named row group, with every value as text and absent columns null."""
+    """The rows of each named row group, with every value as text and absent columns null.
+
+    ``columns`` maps each name to whether it holds ids. Unless ``strict``, a damaged row group
+    just ends early, and the caller must compare what it got with the footer's number of rows.
+    """
     files, base = _open(root)
-    for part in (part for batch in batches for part in batch.to_pylist()):
-        key, row_no = part["object_key"], part["group_start"]
-        path = f"{base}/{key}"
+
+    def read(object_key: str, row_group: int, row_no: int) -> Iterator[pa.RecordBatch]:
+        path = f"{base}/{object_key}"
         with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as file:
             present = [name for name in columns if name in file.schema_arrow.names]
-            for rows in file.iter_batches(row_groups=[part["row_group"]], columns=present):
-                count = rows.num_rows
+            for rows in file.iter_batches(row_groups=[row_group], columns=present):
                 values = [
-                    _as_text(rows[name] if name in present else pa.nulls(count), name in id_columns)
-                    for name in columns
+                    _as_text(rows[name] if name in present else pa.nulls(len(rows)), is_id)
+                    for name, is_id in columns.items()
                 ]
                 yield pa.record_batch(
                     {
-                        "object_key": pa.repeat(key, count),
-                        "row_no": pa.array(range(row_no, row_no + count), pa.int64()),
+                        "object_key": pa.repeat(object_key, len(rows)),
+                        "row_no": np.arange(row_no, row_no + len(rows), dtype=np.int64),
                         "values": pa.StructArray.from_arrays(values, list(columns)),
                     }
                 )
-                row_no += count
+                row_no += len(rows)
+
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        try:
+            yield from read(**part)
+        except _READ_ERRORS as error:
+            if strict:
+                raise OSError(f"Cannot read {part['object_key']}") from error
 
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:

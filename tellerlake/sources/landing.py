@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,16 +11,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tellerlake.operators.frames import constant_rows, record, union_all
+from tellerlake.operators.frames import constant_rows, distinct_values, record, union_all
 from tellerlake.operators.skew import salted_join
 from tellerlake.runtime import materialize, ship_with_tasks, shuffle_partitions
-from tellerlake.schemas import ENTITIES, ENTITY_NAMES, ROW_ORIGIN, ROW_ORIGIN_SCHEMA, Entity, Kind
+from tellerlake.schemas import (
+    ENTITIES,
+    ENTITY_NAMES,
+    ROW_ORIGIN,
+    ROW_ORIGIN_SCHEMA,
+    Entity,
+    Field,
+    Kind,
+)
 from tellerlake.sources import file_tasks
 from tellerlake.sources.folders import Folder
 from tellerlake.sources.tables import read_table
 
 ship_with_tasks(file_tasks)
 
+_SLOT_SECONDS = 600
+
 
 class LandingZone(ABC):
     """What the loader needs to know about landed files."""
@@ -30,8 +40,8 @@ class LandingZone(ABC):
         """Every object's ``object_key``, ``etag``, ``size_bytes`` and ``modified_at``."""
 
     def inspect(self, objects: DataFrame, wanted: Column) -> DataFrame:
-        """Give at least the wanted objects their ``file_columns`` and an ``unreadable`` flag."""
-        return objects.withColumn("unreadable", F.lit(False))
+        """Give wanted objects ``file_columns``, ``unreadable`` and, if known, ``stored_rows``."""
+        return objects.selectExpr("*", "false AS unreadable", "bigint(NULL) AS stored_rows")
 
     @abstractmethod
     def rows(self, entity: Entity, files: DataFrame) -> DataFrame:
@@ -75,38 +85,37 @@ class StreamLanding(LandingZone):
         return union_all(self._objects_of(entity) for entity in ENTITIES)
 
     def rows(self, entity: Entity, files: DataFrame) -> DataFrame:
-        # Spark tests this against the listing, so files older than all wanted ones stay closed.
-        oldest = files.agg(F.min(F.unix_micros("modified_at"))).first()[0]
-        recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(
-            F.lit(oldest).cast("bigint")
-        )
+        # Spark tests this against its listing, so it opens only the files that were written at
+        # about the same times as the wanted ones.
+        slots = distinct_values(files.select(self._slot("modified_at").alias("slot")), "slot")
         rows = (
             self.read(entity)
-            .where(recent)
-            .select(
-                self._key("_metadata.file_path"),
-                F.col("_metadata.row_index").alias("row_no"),
-                *entity.columns,
-                "lsn",
-            )
+            .where(self._slot("_metadata.file_modification_time").isin(slots))
+            .withColumn("row_no", F.col("_metadata.row_index"))
+            .select(self._key(), "row_no", *entity.columns, "lsn")
         )
         return rows.join(files, "object_key", "semi")
 
     def _objects_of(self, entity: Entity) -> DataFrame:
+        """The logged files, without those that have since been expired from the bucket."""
         columns = (record(column_name=f.name, column_type=f.kind.value) for f in entity.fields)
-        listed = self._spark.read.format("binaryFile").load(f"{self._root}/{entity.name}")
-        return listed.select(
-            self._key("path"),
-            _content_tag("length", F.unix_millis("modificationTime")),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
+        reader = self._spark.read.format("binaryFile").option("ignoreMissingFiles", True)
+        return reader.load(f"{self._root}/{entity.name}").select(
+            self._key(),
+            _content_tag("_metadata.file_size", F.unix_millis("_metadata.file_modification_time")),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
             F.array(*columns).alias("file_columns"),
         )
 
     @staticmethod
-    def _key(path: str) -> Column:
-        """The ``<table>/date=<date>/<file>`` end of a path."""
-        return F.substring_index(path, "/", -3).alias("object_key")
+    def _slot(modified_at: str) -> Column:
+        return F.floor(F.unix_seconds(modified_at) / _SLOT_SECONDS)
+
+    @staticmethod
+    def _key() -> Column:
+        """The ``<table>/date=<date>/<file>`` end of the path that a row was read from."""
+        return F.substring_index("_metadata.file_path", "/", -3).alias("object_key")
 
 
 class FolderLanding(LandingZone):
@@ -141,8 +150,9 @@ class FolderLanding(LandingZone):
         return objects.join(footers, "object_key", "left")
 
     def rows(self, entity: Entity, files: DataFrame) -> DataFrame:
-        ids = [field.name for field in entity.fields if field.kind is Kind.ID]
-        return self.text_values(files, entity.columns, ids).select(*ROW_ORIGIN, "values.*")
+        rows = self.text_values(files, entity.fields, strict=False).select(*ROW_ORIGIN, "values.*")
+        # What is validated must be what is loaded, even if a file is rewritten in between.
+        return materialize(rows, "landed-rows")
 
     def footers(self, objects: DataFrame) -> DataFrame:
         """What each file says about itself: its columns and its row groups."""
@@ -150,14 +160,13 @@ class FolderLanding(LandingZone):
         keys = self._spread(objects.select("object_key"))
         return keys.mapInArrow(read, from_arrow_schema(file_tasks.FOOTER))
 
-    def text_values(
-        self, footers: DataFrame, columns: Sequence[str], id_columns: Collection[str] = ()
-    ) -> DataFrame:
+    def text_values(self, footers: DataFrame, fields: Sequence[Field], strict: bool) -> DataFrame:
         """Each row's origin, and the struct ``values`` with the given columns as text."""
         parts = footers.select(
-            "object_key", F.posexplode("group_starts").alias("row_group", "group_start")
+            "object_key", F.posexplode("group_starts").alias("row_group", "row_no")
         )
-        read = partial(file_tasks.read_row_groups, self._root, columns, id_columns)
+        columns = {field.name: field.kind is Kind.ID for field in fields}
+        read = partial(file_tasks.read_row_groups, self._root, columns, strict)
         values = ", ".join(f"{name}: string" for name in columns)
         tasks = parts.repartition(shuffle_partitions(self._spark), "object_key", "row_group")
         return tasks.mapInArrow(read, f"{ROW_ORIGIN_SCHEMA}, values struct<{values}>")

@@ -75,6 +75,17 @@ def test_each_kind_of_file_gets_its_outcome(site):
     assert {outcomes[key] for (key,) in site.rows(LEDGER, "object_key")} == {"loaded"}
 
 
+def test_a_file_that_is_damaged_halfway_loads_nothing_and_blocks_no_other(site):
+    site.put("customers/sound.parquet", [customer_row(1)])
+    site.put("customers/damaged.parquet", [customer_row(2), customer_row(3)], row_group_size=1)
+    path = next(site.folder.rglob("damaged.parquet"))
+    with path.open("r+b") as file:
+        file.seek(pq.read_metadata(path).row_group(1).column(0).data_page_offset)
+        file.write(b"\xff" * 20)
+    assert site.load(OnFault.SET_ROWS_ASIDE).states == {"loaded": 1, "unreadable": 1}
+    assert site.rows("customers", "id") == [(1,)]
+
+
 def test_files_may_store_the_same_column_in_different_types(site):
     forms = [
         {"related_account_id": math.nan, "amount": 2.675},

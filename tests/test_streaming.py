@@ -1,5 +1,6 @@
 """Streaming results do not depend on arrival order, batch boundaries or stops."""
 
+import time
 from decimal import Decimal
 from functools import partial
 from unittest import mock
@@ -137,6 +138,21 @@ def test_landing_resumes_and_writes_nothing_for_an_empty_batch(spark, tmp_path):
     ]
 
 
+def test_older_landed_files_are_not_opened_and_may_expire(spark, tmp_path, monkeypatch):
+    def land(id):
+        rows = [message("accounts", id, envelope("c", id, account_row(id)), at(days=id))]
+        source = add_file(tmp_path / "in", "change_messages", rows)
+        await_all(start_landing(spark, source, f"{tmp_path}/out", f"{tmp_path}/progress"))
+
+    monkeypatch.setattr("tellerlake.sources.landing._SLOT_SECONDS", 1)
+    land(0)
+    time.sleep(1)
+    land(1)
+    next(tmp_path.glob("out/accounts/date=2024-01-01/*.parquet")).unlink()
+    landing = StreamLanding(spark, f"{tmp_path}/out")
+    assert tuples(landing.rows(ACCOUNTS, landing.objects()).select("id")) == [(1,)]
+
+
 def test_the_whole_flow_resumes_after_a_stop_at_any_stage(spark, tmp_path):
     def deliver(*changes):
         rows = [message(table, lsn, envelope("c", lsn, row)) for lsn, table, row in changes]
