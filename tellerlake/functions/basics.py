@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 
 from tellerlake.schemas import MONEY_TOTAL
 
+# A Spark SQL expression as text.
+Sql = str
+
+
+def let(*, result: Sql, **values: Sql) -> Sql:
+    """Name some values, each computed once, for use in the later ones and in ``result``."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -5,7 +5,7 @@ Like those in ``parsing``, these functions take and return Spark SQL text.
 
 from __future__ import annotations
 
-from tellerlake.functions.parsing import Sql, let
+from tellerlake.functions.basics import Sql, let
 
 _END_MARK = "end of the tellerlake document"
 

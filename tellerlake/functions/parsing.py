@@ -7,10 +7,9 @@ hundreds. Text that cannot be read gives null, never an error.
 
 from __future__ import annotations
 
+from tellerlake.functions.basics import Sql, let
 from tellerlake.schemas import MONEY
 
-Sql = str
-
 # Numbers are held with three true decimals and a fourth that is non-zero if any later digit
 # is. That is enough to truncate or round to cents exactly as the full number would.
 _EXACT = "decimal(38,4)"
@@ -25,13 +24,6 @@ _COMPLETE_INSTANT = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})\z"
 _ISO_8601 = rf"\A *({_DATE})(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?({_OFFSET})?)? *\z"
 
 
-def let(*, result: Sql, **values: Sql) -> Sql:
-    """Name some values, each computed once, for use in the later ones and in ``result``."""
-    for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
-    return result
-
-
 def is_number(text: Sql) -> Sql:
     """Whether text is a finite decimal number; sign, exponent and outer spaces are allowed."""
     return _matches(text, _NUMBER)
@@ -39,7 +31,8 @@ def is_number(text: Sql) -> Sql:
 
 def parse_id(text: Sql) -> Sql:
     """A number truncated toward zero; null outside the range of bigint."""
-    return f"try_cast({_parse_number(text)} AS bigint)"
+    truncated = f"try_cast({_parse_number(text)} AS bigint)"
+    return f"IF({_matches(text, _DIGITS)}, try_cast({text} AS bigint), {truncated})"
 
 
 def parse_money(text: Sql) -> Sql:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tellerlake.functions.basics import as_column
-from tellerlake.operators.frames import union_all
+from tellerlake.functions.basics import Sql, as_column, let
+from tellerlake.operators.frames import record, union_all
 from tellerlake.operators.skew import SAMPLE_SEED, find_hot_keys
 
 PIECE = "_piece"
@@ -111,7 +111,7 @@ class Timeline:
 
     def piece(self) -> Column:
         """The number, from 0, of the piece that a row lies in."""
-        return self._cuts_passed(lambda cut: cut < F.col(self.position))
+        return self._for_hot_keys(self._cuts_where("<"))
 
     def without_hot_copies(self, rows: DataFrame) -> DataFrame:
         """Remove exact repeats from the hot keys, since no cut can part them.
@@ -128,74 +128,81 @@ class Timeline:
         Rows that have their ``piece()`` in the column ``PIECE`` keep it, which lets several calls
         in a row share one shuffle.
         """
-        piece = F.col(PIECE) if PIECE in rows.columns else self.piece()
-        return self._annotate(rows, piece, then_by, scans)
+        pieces = rows if PIECE in rows.columns else rows.withColumn(PIECE, self.piece())
+        return self._scan(pieces, pieces, then_by, scans).select(*rows.columns, *scans)
 
     def as_of(self, events: DataFrame, versions: DataFrame, value: str) -> DataFrame:
         """Give each event the ``value`` of its key's last version at or before its position."""
-        versions = self.without_hot_copies(versions.select(self.key, self.position, value))
-        tagged = union_all(
-            rows.withColumn("_is_event", F.lit(rows is events)) for rows in (events, versions)
-        )
         # A position shared by very many events is cut several times. All the pieces between
         # those cuts see the same last version, so the events can be spread over them.
-        first = self.piece()
-        choices = self._cuts_passed(lambda cut: cut <= F.col(self.position)) - first + 1
-        offset = F.when(F.col("_is_event"), F.pmod(F.hash(*events.columns), choices)).otherwise(0)
-        found = self._annotate(tagged, first + offset, ["_is_event"], {"_found": last_known(value)})
+        tied_pieces = f"{self._cuts_where('<=')} - first_piece + 1"
+        any_fitting_piece = let(
+            first_piece=self._cuts_where("<"),
+            result=f"""first_piece + IF(
+                get(own_cuts, first_piece) = {self.position},
+                pmod(hash({", ".join(events.columns)}), {tied_pieces}),
+                0
+            )""",
+        )
+        asking = events.withColumns(
+            {PIECE: self._for_hot_keys(any_fitting_piece), "_is_event": F.lit(True)}
+        )
+        known = self.without_hot_copies(versions.select(self.key, self.position, value))
+        known = known.withColumns({PIECE: self.piece(), "_is_event": F.lit(False)})
+        summarized = union_all([known, self._all_pieces(events.sparkSession)])
+        found = self._scan(
+            union_all([asking, known]), summarized, ["_is_event"], {"_found": last_known(value)}
+        )
         return found.where("_is_event").select(*events.columns, F.col("_found").alias(value))
 
-    def _annotate(
-        self, rows: DataFrame, piece: Column, then_by: Sequence[str], scans: dict[str, Scan]
+    def _scan(
+        self, rows: DataFrame, summarized: DataFrame, then_by: Sequence[str], scans: dict[str, Scan]
     ) -> DataFrame:
+        """Run scans within the pieces of ``rows``, and across them on ``summarized``."""
         order = [self.position, *then_by]
+        group = [self.key, PIECE] if self.cuts else [self.key]
+        within = Window.partitionBy(*group).orderBy(*order)
+        rows = rows.withColumns({name: scan.within_piece(within) for name, scan in scans.items()})
         if not self.cuts:
-            whole = Window.partitionBy(self.key).orderBy(*order)
-            return rows.withColumns({n: scan.within_piece(whole) for n, scan in scans.items()})
+            return rows
 
-        pieces = rows.withColumn(PIECE, piece)
-        within = Window.partitionBy(self.key, PIECE).orderBy(*order)
         across = Window.partitionBy(self.key).orderBy(PIECE)
+        carry = {name: scan.across_pieces(F.col(name), across) for name, scan in scans.items()}
         # One row per piece of a hot key: no larger than the cuts, so it can be broadcast.
         carried = (
-            pieces.where(self._is_hot())
-            .groupBy(self.key, PIECE)
-            .agg(*(scan.summarize(F.struct(*order)).alias(n) for n, scan in scans.items()))
-            .select(
-                self.key,
-                PIECE,
-                F.struct(
-                    *(scan.across_pieces(F.col(n), across).alias(n) for n, scan in scans.items())
-                ).alias("_carried"),
-            )
+            summarized.where(self._is_hot())
+            .groupBy(*group)
+            .agg(*(scan.summarize(F.struct(*order)).alias(name) for name, scan in scans.items()))
+            .select(*group, record(**carry).alias("_carried"))
         )
-        return (
-            pieces.withColumns({n: scan.within_piece(within) for n, scan in scans.items()})
-            .join(F.broadcast(carried), [self.key, PIECE], "left")
-            .select(
-                *rows.columns,
-                *(s.combine(F.col(n), F.col("_carried")[n]).alias(n) for n, s in scans.items()),
-            )
+        return rows.join(F.broadcast(carried), group, "left").withColumns(
+            {n: scan.combine(F.col(n), F.col("_carried")[n]) for n, scan in scans.items()}
         )
 
+    def _all_pieces(self, spark: SparkSession) -> DataFrame:
+        one_row = spark.range(1, numPartitions=1)
+        hot = one_row.selectExpr(f"explode({self._cuts_by_key()}) AS ({self.key}, cuts)")
+        return hot.selectExpr(self.key, f"explode(sequence(0, size(cuts))) AS {PIECE}")
+
+    def _cuts_by_key(self) -> Sql:
+        """The cuts as a constant map. As JSON they are two nodes of the plan, not thousands."""
+        keys = f"from_json('{list(self.cuts)}', 'array<bigint>')"
+        cuts = f"from_json('{list(self.cuts.values())}', 'array<array<bigint>>')"
+        return f"map_from_arrays({keys}, {cuts})"
+
     def _is_hot(self) -> Column:
         return F.col(self.key).isin(list(self.cuts))
 
-    def _cuts_passed(self, passed: Callable[[Column], Column]) -> Column:
-        """How many of its key's cuts a row has passed, found by binary search."""
+    def _for_hot_keys(self, number: Sql) -> Column:
+        """A number that is computed from the key's ``own_cuts``; 0 for keys without any."""
         if not self.cuts:
             return F.lit(0)
-        entries = (
-            f"{key}L, array({', '.join(f'{cut}L' for cut in cuts)})"
-            for key, cuts in self.cuts.items()
-        )
-        own_cuts = F.try_element_at(F.expr(f"map({', '.join(entries)})"), F.col(self.key))
-        depth = max(map(len, self.cuts.values())).bit_length()
-        count = F.aggregate(
-            F.lit([2**power for power in reversed(range(depth))]),
-            F.lit(0),
-            lambda known, step: F.when(
-                passed(F.get(own_cuts, known + step - 1)), known + step
-            ).otherwise(known),
-        )
-        return F.when(self._is_hot(), count).otherwise(0)
+        own_cuts = f"try_element_at({self._cuts_by_key()}, {self.key})"
+        return F.when(self._is_hot(), F.expr(let(own_cuts=own_cuts, result=number))).otherwise(0)
+
+    def _cuts_where(self, comparison: str) -> Sql:
+        """How many of ``own_cuts`` compare so with the row's position, found by binary search."""
+        depth = max(map(len, self.cuts.values()), default=0).bit_length()
+        steps = ", ".join(str(2**power) for power in reversed(range(depth)))
+        passed = f"get(own_cuts, known + step - 1) {comparison} {self.position}"
+        return f"aggregate(array({steps}), 0, (known, step) -> IF({passed}, known + step, known))"

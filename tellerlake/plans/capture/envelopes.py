@@ -10,15 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.functions.basics import Sql, let
 from tellerlake.functions.json_values import json_integer, json_string, parse_document, quote_number
-from tellerlake.functions.parsing import (
-    Sql,
-    base64_bytes,
-    binary_decimal_text,
-    let,
-    parse_iso,
-    parse_money,
-)
+from tellerlake.functions.parsing import base64_bytes, binary_decimal_text, parse_iso, parse_money
 from tellerlake.schemas import ENTITY_NAMES, Entity, Kind
 
 # Operation codes of the change feed.

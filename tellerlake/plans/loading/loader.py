@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import count_or_zero
 from tellerlake.operators.frames import union_all
-from tellerlake.operators.skew import salted_join
+from tellerlake.operators.skew import find_hot_keys, salted_join
 from tellerlake.plans.loading.files import identify, lacks_etag, missing_columns, with_load_time
 from tellerlake.plans.loading.rules import conform, is_faulty, quarantine_rows
 from tellerlake.plans.loading.warehouse import LEDGER, Warehouse, append_rows, record_files
@@ -90,17 +90,35 @@ def load(
         listed = _screen(identify(landing.objects(), entities), warehouse.table(LEDGER))
         listed = landing.inspect(listed, F.col("outcome").isNull())
         with cached(listed):
-            rows = {entity: _new_rows(landing, listed, entity, on_fault) for entity in entities}
-            with cached(*rows.values()):
-                judged = materialize(_judge(listed, rows, on_fault), "load-outcomes")
-                failure = _first_failure(judged) if on_fault is OnFault.STOP else None
-                files = _with_state(judged, failure)
-                report = LoadReport(files, _write(commit, files, rows), failure)
+            pending = listed.where(F.col("outcome").isNull())
+            tables = [_LandedTable(landing, entity, pending) for entity in entities]
+            rows = [table.conformed(pending) for table in tables]
+            judged = materialize(_judge(listed, rows, on_fault), "load-outcomes")
+        failure = _first_failure(judged) if on_fault is OnFault.STOP else None
+        files = _with_state(judged, failure)
+        report = LoadReport(files, _write(commit, files, tables), failure)
         commit.set_note("last_load", report.summary())
     log.log(logging.ERROR if failure else logging.INFO, "Load ended: %s", report.summary())
     return report
 
 
+class _LandedTable:
+    """One table's landed rows. They are read once to judge the files and once to load them."""
+
+    def __init__(self, landing: LandingZone, entity: Entity, files: DataFrame):
+        self.entity = entity
+        self._rows = landing.rows(entity, self._own(files))
+        self._large_files = find_hot_keys(self._rows, "object_key")
+
+    def conformed(self, files: DataFrame) -> DataFrame:
+        keys = self._own(files).select("object_key")
+        rows = salted_join(self._rows, keys, "object_key", "semi", self._large_files)
+        return conform(rows, self.entity)
+
+    def _own(self, files: DataFrame) -> DataFrame:
+        return files.where(F.col("table_name") == self.entity.name)
+
+
 def _screen(objects: DataFrame, ledger: DataFrame) -> DataFrame:
     """Settle the ``outcome`` of every object that need not be opened; leave it null otherwise."""
     outcome = (
@@ -111,18 +129,10 @@ def _screen(objects: DataFrame, ledger: DataFrame) -> DataFrame:
     return with_load_time(objects, ledger).withColumn("outcome", outcome)
 
 
-def _new_rows(
-    landing: LandingZone, listed: DataFrame, entity: Entity, on_fault: OnFault
-) -> DataFrame:
-    files = listed.where(F.col("outcome").isNull() & (F.col("table_name") == entity.name))
-    rows = conform(landing.rows(entity, files), entity)
-    return rows if on_fault is OnFault.SET_ROWS_ASIDE else rows.drop("landed")
-
-
-def _judge(listed: DataFrame, rows: Mapping[Entity, DataFrame], on_fault: OnFault) -> DataFrame:
+def _judge(listed: DataFrame, rows: Sequence[DataFrame], on_fault: OnFault) -> DataFrame:
     """Give the opened files their ``outcome``, from their columns and their rows' faults."""
     per_file = (
-        union_all(frame.select("object_key", "row_no", "faults") for frame in rows.values())
+        union_all(frame.select("object_key", "row_no", "faults") for frame in rows)
         .groupBy("object_key")
         .agg(
             F.count("*").alias("row_count"),
@@ -168,29 +178,27 @@ def _with_state(judged: DataFrame, failure: Failure | None) -> DataFrame:
     return judged.withColumns({"state": state, "rows_loaded": good_rows})
 
 
-def _write(commit: Commit, files: DataFrame, rows: Mapping[Entity, DataFrame]) -> Counter[str]:
+def _write(commit: Commit, files: DataFrame, tables: Sequence[_LandedTable]) -> Counter[str]:
     """Write rows, then the ledger, and return the number of files in each state."""
     groups = files.groupBy("state", "table_name").agg(F.count("*"), F.sum("bad_rows")).collect()
+    bad_rows = {table: bad for state, table, _, bad in groups if state == LOADED}
     states: Counter[str] = Counter()
-    bad_rows_by_loaded_table = {}
-    for state, table, count, bad_rows in groups:
+    for state, _, count, _ in groups:
         states[state] += count
-        if state == LOADED:
-            bad_rows_by_loaded_table[table] = bad_rows
 
     loaded = files.where(F.col("state") == LOADED)
-    taken = {
-        entity: salted_join(frame, loaded.select("object_key"), "object_key", "semi")
-        for entity, frame in rows.items()
-        if entity.name in bad_rows_by_loaded_table
-    }
-    writes = [partial(_list_refusals, commit, files, [entity.name for entity in rows])]
-    writes += [partial(append_rows, commit, e, taken[e].where(~is_faulty())) for e in taken]
-    faulty = [quarantine_rows(taken[e], e) for e in taken if bad_rows_by_loaded_table[e.name]]
-    if faulty:
-        writes.append(partial(commit.append, QUARANTINED_ROWS, union_all(faulty), Layout()))
+    writes = [partial(_list_refusals, commit, files, [table.entity.name for table in tables])]
+    set_aside = []
+    for table in (table for table in tables if table.entity.name in bad_rows):
+        rows = table.conformed(loaded)
+        if bad_rows[table.entity.name]:
+            set_aside.append(quarantine_rows(rows, table.entity))
+            rows = rows.where(~is_faulty())
+        writes.append(partial(append_rows, commit, table.entity, rows))
+    if set_aside:
+        writes.append(partial(commit.append, QUARANTINED_ROWS, union_all(set_aside), Layout()))
     in_parallel(commit.spark, writes)
-    if taken:
+    if states[LOADED]:
         record_files(commit, loaded)
     return states
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.parsing import Sql, is_number, parse_id, parse_instant, parse_money
+from tellerlake.functions.basics import Sql
+from tellerlake.functions.parsing import is_number, parse_id, parse_instant, parse_money
 from tellerlake.schemas import CURRENCY_LENGTH, ROW_ORIGIN, Entity, Field, Kind
 
 _PARSERS = {Kind.ID: parse_id, Kind.MONEY: parse_money, Kind.TIME: parse_instant, Kind.TEXT: str}
@@ -30,11 +31,12 @@ def conform(rows: DataFrame, entity: Entity) -> DataFrame:
     """
     text = {name for name, stored_as in rows.dtypes if stored_as == "string"}
     parsed = {f.name: parse_value(f.name, f.kind) for f in entity.fields if f.name in text}
+    all_sound = " AND ".join(map(_is_sound, entity.fields))
     faults = ", ".join(_fault(field, field.name in text) for field in entity.fields)
     return (
         rows.withColumn("landed", F.struct(*entity.columns))
         .withColumns(parsed)
-        .withColumn("faults", F.expr(f"array_compact(array({faults}))"))
+        .withColumn("faults", F.expr(f"IF({all_sound}, array(), array_compact(array({faults})))"))
     )
 
 
@@ -50,11 +52,16 @@ def quarantine_rows(conformed: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def _is_sound(field: Field) -> Sql:
+    name = field.name
+    within = f"{name} >= 0" if field.kind is Kind.ID else _LIMITS.get(name, f"{name} IS NOT NULL")
+    return f"(landed.{name} IS NULL OR {within})" if field.nullable else within
+
+
 def _fault(field: Field, is_text: bool) -> Sql:
     """The column's ``(column_name, reason)``, or null if its value is sound."""
     name, landed = field.name, f"landed.{field.name}"
     missing, readable = f"{landed} IS NULL", f"{name} IS NOT NULL"
-    sound = f"{name} >= 0" if field.kind is Kind.ID else _LIMITS.get(name, readable)
     if is_text and field.kind in (Kind.ID, Kind.MONEY):
         missing, readable = f"{missing} OR trim({landed}) = 'NaN'", is_number(landed)
 
@@ -62,7 +69,7 @@ def _fault(field: Field, is_text: bool) -> Sql:
         return f"named_struct('column_name', '{name}', 'reason', '{reason}')"
 
     return f"""CASE
-        WHEN {sound} THEN NULL
+        WHEN {_is_sound(field)} THEN NULL
         WHEN {missing} THEN {"NULL" if field.nullable else because("null")}
         WHEN {readable} THEN {because("range")}
         ELSE {because("unreadable")}

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tellerlake.operators.frames import constant_rows, distinct_values, record, union_all
-from tellerlake.operators.skew import salted_join
 from tellerlake.runtime import materialize, ship_with_tasks, shuffle_partitions
 from tellerlake.schemas import (
     ENTITIES,
@@ -45,7 +44,10 @@ class LandingZone(ABC):
 
     @abstractmethod
     def rows(self, entity: Entity, files: DataFrame) -> DataFrame:
-        """The rows of inspected files: ``object_key``, ``row_no`` and the entity's columns."""
+        """``object_key``, ``row_no`` and the entity's columns for the rows of inspected files.
+
+        Rows of other files may be among them. The frame gives the same rows each time it is run.
+        """
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,7 @@ class CatalogedLanding(LandingZone):
         return self.listing
 
     def rows(self, entity: Entity, files: DataFrame) -> DataFrame:
-        keys = files.select("object_key")
-        return salted_join(self.tables[entity.name], keys, "object_key", "semi")
+        return self.tables[entity.name]
 
 
 class StreamLanding(LandingZone):
@@ -88,13 +89,12 @@ class StreamLanding(LandingZone):
         # Spark tests this against its listing, so it opens only the files that were written at
         # about the same times as the wanted ones.
         slots = distinct_values(files.select(self._slot("modified_at").alias("slot")), "slot")
-        rows = (
+        return (
             self.read(entity)
             .where(self._slot("_metadata.file_modification_time").isin(slots))
             .withColumn("row_no", F.col("_metadata.row_index"))
             .select(self._key(), "row_no", *entity.columns, "lsn")
         )
-        return rows.join(files, "object_key", "semi")
 
     def _objects_of(self, entity: Entity) -> DataFrame:
         """The logged files, without those that have since been expired from the bucket."""
