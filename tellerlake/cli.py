@@ -19,20 +19,32 @@ from tellerlake.plans.loading import loader
 from tellerlake.plans.loading.loader import LoadReport, OnFault
 from tellerlake.plans.loading.warehouse import Warehouse, open_bank
 from tellerlake.plans.marts import publish as publishing
+from tellerlake.plans.marts.incremental import DailyTotals
 from tellerlake.plans.quality.checks import SOURCE_CHECKS, Check, all_passed, check_layers
-from tellerlake.plans.quality.removal import remove_customers
+from tellerlake.plans.quality.removal import Removal
 from tellerlake.runtime import build_session
-from tellerlake.schemas import ENTITIES
+from tellerlake.schemas import ENTITIES, TABLE_SCHEMAS
 from tellerlake.sources.landing import open_landing
 from tellerlake.sources.store import Store
-from tellerlake.sources.streams import message_stream
-from tellerlake.streaming.changes import LiveReplica
+from tellerlake.sources.streams import message_stream, parquet_stream
+from tellerlake.streaming.activity import FailureAlerts, HourlyVolume
+from tellerlake.streaming.changes import LiveReplica, LiveTotals, PostingMatches
 from tellerlake.streaming.landing import ROWS_PER_FILE, await_all, start_landing
+from tellerlake.streaming.payments import LiveBooks
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 
+# Each live table, with the input table whose columns its stream has.
+_LIVE_TABLES = {
+    "totals": (LiveTotals, "change_messages"),
+    "posting-matches": (PostingMatches, "change_messages"),
+    "hourly-volume": (HourlyVolume, "bank_transactions"),
+    "failure-bursts": (FailureAlerts, "bank_transactions"),
+    "books": (LiveBooks, "payment_requests"),
+}
+
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Land change messages as Parquet under <table>/date=<day>, resuming from the progress."""
@@ -100,6 +112,23 @@ def replicate(spark: SparkSession, args: Namespace) -> None:
     replica.follow(stream, args.every).awaitTermination()
 
 
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table from a stream of change messages, transactions or payment requests."""
+    target, table = _LIVE_TABLES[args.name]
+    if table == "change_messages":
+        stream = message_stream(spark, args.source, options=dict(args.option))
+    else:
+        stream = parquet_stream(spark, args.source, TABLE_SCHEMAS[table], dict(args.option))
+    live = target(spark, args.store)
+    live.follow(stream, args.every).awaitTermination()
+    _deliver(live.read(), args)
+
+
+def refresh_daily(spark: SparkSession, args: Namespace) -> None:
+    """Bring the daily totals up to the warehouse's latest log position."""
+    DailyTotals(spark, args.store).catch_up(open_bank(spark, args.warehouse).transactions)
+
+
 def settle(spark: SparkSession, args: Namespace) -> None:
     """Open any new accounts in the books, and post the requests that are not decided yet."""
     books = Books(spark, args.books)
@@ -108,10 +137,11 @@ def settle(spark: SparkSession, args: Namespace) -> None:
 
 
 def remove(spark: SparkSession, args: Namespace) -> None:
-    """Write a copy of the warehouse without the requested customers."""
-    bank, requests = open_bank(spark, args.warehouse), spark.read.parquet(args.requests)
-    outcomes = remove_customers(bank, requests, Store(spark, args.target))
-    print(json.dumps(dict(outcomes.groupBy("outcome").count().collect())))
+    """Remove the requested customers, their accounts and transactions from the warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    removal = Removal.decide(warehouse.bank(), spark.read.parquet(args.requests))
+    removal.apply_to(warehouse)
+    print(json.dumps(dict(removal.outcomes.groupBy("outcome").count().collect())))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -143,14 +173,16 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(run=run)
         for name, allowed in choices.items():
-            command.add_argument(name, choices=allowed, metavar=name)
+            command.add_argument(name, choices=allowed, metavar=name, help=", ".join(allowed))
         for name in locations:
             command.add_argument(name)
         return command
 
     landing = add(land, "source", "landing", "progress")
     landing.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
-    for command in (landing, add(replicate, "source", "replica", table=list(_ENTITIES))):
+    copying = add(replicate, "source", "replica", table=list(_ENTITIES))
+    following = add(follow, "source", "store", name=list(_LIVE_TABLES))
+    for command in (landing, copying, following):
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
         command.add_argument(
             "--option", nargs=2, action="append", default=[], help="a setting of the source"
@@ -163,6 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(publish, "warehouse", "marts").add_argument("--current", action="store_true")
     add(adopt, "data_dir", "warehouse")
     add(run_all, "source", "root")
+    add(refresh_daily, "warehouse", "store")
 
     testing = add(test, "warehouse")
     testing.add_argument("--checks", type=Path, help="JSON list of table_name, column_name, test")
@@ -171,13 +204,13 @@ def build_parser() -> argparse.ArgumentParser:
     snapshots.add_argument("--topic-prefix", default=DEFAULT_TOPIC_PREFIX)
     snapshots.add_argument("--lsn", type=int, default=0, help="log position of the snapshot")
     add(settle, "accounts", "requests", "books")
-    add(remove, "warehouse", "requests", "target")
+    add(remove, "warehouse", "requests")
     add(compact, "warehouse")
     add(unused, "store")
 
     named = add(query, "data_dir", name=list(QUERIES))
     named.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items())
-    for command in (named, add(show, "store", "name")):
+    for command in (named, following, add(show, "store", "name")):
         command.add_argument("--output", help="write all rows as Parquet to this new location")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser

@@ -56,7 +56,7 @@ class Failure(NamedTuple):
 class LoadReport:
     """What one run did.
 
-    ``files`` has a row per listed object, with its ``outcome`` when judged alone, its ``state`` in
+    ``files`` has a row per listed object, with its ``outcome`` taken alone, its ``state`` in
     this run, and ``rows_loaded``. The two differ only from the failure of a strict load onward.
     """
 
@@ -93,9 +93,9 @@ def load(
             pending = listed.where(F.col("outcome").isNull())
             tables = [_LandedTable(landing, entity, pending) for entity in entities]
             rows = [table.conformed(pending) for table in tables]
-            judged = materialize(_judge(listed, rows, on_fault), "load-outcomes")
-        failure = _first_failure(judged) if on_fault is OnFault.STOP else None
-        files = _with_state(judged, failure)
+            assessed = materialize(_assess(listed, rows, on_fault), "load-outcomes")
+        failure = _first_failure(assessed) if on_fault is OnFault.STOP else None
+        files = _with_state(assessed, failure)
         report = LoadReport(files, _write(commit, files, tables), failure)
         commit.set_note("last_load", report.summary())
     log.log(logging.ERROR if failure else logging.INFO, "Load ended: %s", report.summary())
@@ -103,7 +103,7 @@ def load(
 
 
 class _LandedTable:
-    """One table's landed rows. They are read once to judge the files and once to load them."""
+    """One table's landed rows. They are read once to assess the files and once to load them."""
 
     def __init__(self, landing: LandingZone, entity: Entity, files: DataFrame):
         self.entity = entity
@@ -129,7 +129,7 @@ def _screen(objects: DataFrame, ledger: DataFrame) -> DataFrame:
     return with_load_time(objects, ledger).withColumn("outcome", outcome)
 
 
-def _judge(listed: DataFrame, rows: Sequence[DataFrame], on_fault: OnFault) -> DataFrame:
+def _assess(listed: DataFrame, rows: Sequence[DataFrame], on_fault: OnFault) -> DataFrame:
     """Give the opened files their ``outcome``, from their columns and their rows' faults."""
     per_file = (
         union_all(frame.select("object_key", "row_no", "faults") for frame in rows)
@@ -161,12 +161,12 @@ def _judge(listed: DataFrame, rows: Sequence[DataFrame], on_fault: OnFault) -> D
     )
 
 
-def _first_failure(judged: DataFrame) -> Failure | None:
-    first = judged.where(F.col("outcome").isin(REFUSALS)).orderBy("object_key").first()
+def _first_failure(assessed: DataFrame) -> Failure | None:
+    first = assessed.where(F.col("outcome").isin(REFUSALS)).orderBy("object_key").first()
     return None if first is None else Failure(first.object_key, first.outcome)
 
 
-def _with_state(judged: DataFrame, failure: Failure | None) -> DataFrame:
+def _with_state(assessed: DataFrame, failure: Failure | None) -> DataFrame:
     state = F.col("outcome")
     if failure is not None:
         state = (
@@ -175,7 +175,7 @@ def _with_state(judged: DataFrame, failure: Failure | None) -> DataFrame:
             .otherwise(BLOCKED)
         )
     good_rows = F.when(state == LOADED, F.col("row_count") - F.col("bad_rows")).otherwise(0)
-    return judged.withColumns({"state": state, "rows_loaded": good_rows})
+    return assessed.withColumns({"state": state, "rows_loaded": good_rows})
 
 
 def _write(commit: Commit, files: DataFrame, tables: Sequence[_LandedTable]) -> Counter[str]:

@@ -14,7 +14,7 @@ from tellerlake.schemas import CURRENCY_LENGTH, ROW_ORIGIN, Entity, Field, Kind
 
 _PARSERS = {Kind.ID: parse_id, Kind.MONEY: parse_money, Kind.TIME: parse_instant, Kind.TEXT: str}
 
-# Limits on single columns, judged after parsing and rounding. No id may be negative either.
+# Limits on single columns, checked after parsing and rounding. No id may be negative either.
 _LIMITS = {"amount": "amount > 0", "currency": f"length(currency) = {CURRENCY_LENGTH}"}
 
 

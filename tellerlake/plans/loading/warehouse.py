@@ -88,6 +88,13 @@ def append_rows(commit: Commit, entity: Entity, rows: DataFrame) -> DataFrame:
     return commit.append(entity.name, stored, LAYOUTS[entity.name])
 
 
+def rewrite_table(commit: Commit, name: str, rows: DataFrame) -> None:
+    """Put rows in the place of all that ``Warehouse.table`` gave, adopted rows included."""
+    commit.replace(name, rows, LAYOUTS[name])
+    adopted = commit.note("adopted", {})
+    commit.set_note("adopted", {table: path for table, path in adopted.items() if table != name})
+
+
 def record_files(commit: Commit, files: DataFrame) -> None:
     entries = files.select("object_key", "etag", F.current_timestamp().alias("loaded_at"))
     commit.append(LEDGER, entries, LAYOUTS[LEDGER])

@@ -72,7 +72,10 @@ class DailyTotals:
         return mart.select("txn_date", "txn_type", *STATUS_COUNTS, *STATUS_VALUES)
 
     def catch_up(self, transactions: DataFrame, up_to: int | None = None) -> None:
-        """Apply the warehouse rows that were logged since the last load, up to a position."""
+        """Apply the warehouse rows that were logged since the last load, up to a position.
+
+        Rows that reach the warehouse out of log order are not seen here; give those to ``apply``.
+        """
         wanted = F.col("lsn").isNotNull()
         if self.last_lsn is not None:
             wanted &= F.col("lsn") > self.last_lsn

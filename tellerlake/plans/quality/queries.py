@@ -8,7 +8,7 @@ from tellerlake.plans.bank import Bank
 from tellerlake.plans.marts.staging import staged_tables
 from tellerlake.plans.quality import constraints
 from tellerlake.plans.quality.checks import SOURCE_CHECKS, check_layers, failing_values
-from tellerlake.plans.quality.removal import remove_customers
+from tellerlake.plans.quality.removal import Removal
 from tellerlake.runtime import scratch_folder
 from tellerlake.sources.store import Store
 from tellerlake.sources.tables import read_table
@@ -47,5 +47,6 @@ def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bank without the customers who asked to go, and report on each request."""
     requests = read_table(spark, data_dir, "deletion_requests")
-    target = Store(spark, scratch_folder(spark, "after-removal"))
-    return remove_customers(Bank.read(spark, data_dir), requests, target)
+    removal = Removal.decide(Bank.read(spark, data_dir), requests)
+    removal.write_to(Store(spark, scratch_folder(spark, "after-removal")))
+    return removal.report()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tellerlake.functions.basics import count_or_zero
 from tellerlake.operators.frames import union_all
 from tellerlake.operators.skew import salted_join
 from tellerlake.plans.bank import Bank
+from tellerlake.plans.loading.warehouse import Warehouse, rewrite_table
 from tellerlake.runtime import cached, materialize
 from tellerlake.sources.store import Store
 
@@ -22,56 +25,85 @@ _ROW_COUNTS = {
 }
 
 
-def remove_customers(bank: Bank, requests: DataFrame, target: Store) -> DataFrame:
-    """Write the bank without the requested customers, their accounts and those accounts' traffic.
-
-    A customer is blocked if someone else's transaction names one of their accounts as receiver.
-    All requests are judged on the data as it was. The three tables and the list of blocked
-    customers are committed to ``target`` together; the input is not touched.
+@dataclass(frozen=True)
+class Removal:
+    """A decided batch of removal requests. Nothing changes until it is written or applied.
 
-    Returns each request's ``outcome`` and the number of stored rows removed from each table.
+    ``outcomes`` has a row per customer asked for. ``doomed`` has the ``table_name`` and ``id`` of
+    everything that goes, with the customer that it goes for.
     """
-    known = bank.customer_ids.withColumn("known", F.lit(True))
-    asked = requests.select("customer_id").distinct().join(known, "customer_id", "left")
-    holdings = bank.current_accounts.select("account_id", "customer_id")
-    accounts = bank.join_on_owner(holdings, asked.select("customer_id"), "semi")
-    traffic = bank.current_transactions.select("transaction_id", "account_id", "related_account_id")
-    # Here ``customer_id`` is the originator's if they asked to be removed, and null otherwise.
-    traffic = bank.join_on_origin(traffic, accounts, "left").where(
-        F.col("customer_id").isNotNull() | F.col("related_account_id").isNotNull()
-    )
-    with cached(accounts, traffic):
-        outcomes = materialize(_judge(bank, asked, accounts, traffic), "removal-outcomes")
-        doomed = materialize(_doomed_ids(outcomes, accounts, traffic), "removed-ids")
-
-    def ids_in(table: str) -> DataFrame:
-        return doomed.where(F.col("table_name") == table)
-
-    tables = {n: salted_join(rows, ids_in(n), "id", "anti") for n, rows in bank.tables.items()}
-    tables[BLOCKED_CUSTOMERS] = outcomes.where(F.col("outcome") == BLOCKED).select("customer_id")
-    with target.commit() as commit:
-        commit.replace_all(tables)
 
-    removed = union_all(
-        rows.groupBy("id").count().join(ids_in(name), "id") for name, rows in bank.tables.items()
-    )
-    counts = removed.groupBy("customer_id").pivot("table_name", list(_ROW_COUNTS)).sum("count")
-    return outcomes.join(counts, "customer_id", "left").select(
-        "customer_id",
-        "outcome",
-        *(count_or_zero(table).alias(column) for table, column in _ROW_COUNTS.items()),
-    )
-
-
-def _judge(bank: Bank, asked: DataFrame, accounts: DataFrame, traffic: DataFrame) -> DataFrame:
+    bank: Bank
+    outcomes: DataFrame
+    doomed: DataFrame
+
+    @classmethod
+    def decide(cls, bank: Bank, requests: DataFrame) -> Removal:
+        """A customer goes with their accounts and the transactions that those originate.
+
+        They are blocked if someone else's transaction names one of their accounts as receiver.
+        All requests are decided on the data as it is before any removal.
+        """
+        known = bank.customer_ids.withColumn("known", F.lit(True))
+        asked = requests.select("customer_id").distinct().join(known, "customer_id", "left")
+        holdings = bank.current_accounts.select("account_id", "customer_id")
+        accounts = bank.join_on_owner(holdings, asked.select("customer_id"), "semi")
+        ends = ["transaction_id", "account_id", "related_account_id"]
+        # Here ``customer_id`` is the originator's if they asked to go, and null otherwise.
+        traffic = bank.join_on_origin(bank.current_transactions.select(*ends), accounts, "left")
+        traffic = traffic.dropna(how="all", subset=["customer_id", "related_account_id"])
+        with cached(accounts, traffic):
+            outcomes = materialize(_outcomes(bank, asked, accounts, traffic), "removal-outcomes")
+            doomed = materialize(_doomed_ids(outcomes, accounts, traffic), "removed-ids")
+        return cls(bank, outcomes, doomed)
+
+    def remaining(self) -> dict[str, DataFrame]:
+        """The three tables without any version of what goes."""
+        return {
+            name: salted_join(rows, self._doomed_in(name), "id", "anti")
+            for name, rows in self.bank.tables.items()
+        }
+
+    def blocked(self) -> DataFrame:
+        return self.outcomes.where(F.col("outcome") == BLOCKED).select("customer_id")
+
+    def write_to(self, target: Store) -> None:
+        """Commit the remaining tables and the blocked customers to a store of their own."""
+        with target.commit() as commit:
+            commit.replace_all({**self.remaining(), BLOCKED_CUSTOMERS: self.blocked()})
+
+    def apply_to(self, warehouse: Warehouse) -> None:
+        """Carry the removal out, in one commit, in the warehouse that it was decided on."""
+        with warehouse.store.commit() as commit:
+            for name, rows in self.remaining().items():
+                rewrite_table(commit, name, rows)
+            commit.replace(BLOCKED_CUSTOMERS, self.blocked())
+
+    def report(self) -> DataFrame:
+        """Each request's ``outcome``, and the stored rows that go from each table."""
+        removed = union_all(
+            rows.groupBy("id").count().join(self._doomed_in(name), "id")
+            for name, rows in self.bank.tables.items()
+        )
+        counts = removed.groupBy("customer_id").pivot("table_name", list(_ROW_COUNTS)).sum("count")
+        return self.outcomes.join(counts, "customer_id", "left").select(
+            "customer_id",
+            "outcome",
+            *(count_or_zero(table).alias(column) for table, column in _ROW_COUNTS.items()),
+        )
+
+    def _doomed_in(self, table: str) -> DataFrame:
+        return self.doomed.where(F.col("table_name") == table)
+
+
+def _outcomes(bank: Bank, asked: DataFrame, accounts: DataFrame, traffic: DataFrame) -> DataFrame:
     receivers = accounts.withColumnsRenamed(
         {"account_id": "related_account_id", "customer_id": "receiver"}
     )
-    transfers = traffic.select("related_account_id", "customer_id").dropna(
-        subset=["related_account_id"]
-    )
+    transfers = traffic.where(F.col("related_account_id").isNotNull())
+    payers = transfers.select("related_account_id", "customer_id").distinct()
     blocked = (
-        bank.join_on_receiver(transfers.distinct(), receivers)
+        bank.join_on_receiver(payers, receivers)
         .where(~F.col("customer_id").eqNullSafe(F.col("receiver")))
         .select(F.col("receiver").alias("customer_id"), F.lit(True).alias("blocked"))
         .distinct()
@@ -79,12 +111,11 @@ def _judge(bank: Bank, asked: DataFrame, accounts: DataFrame, traffic: DataFrame
     outcome = (
         F.when(F.col("known").isNull(), UNKNOWN).when(F.col("blocked"), BLOCKED).otherwise(DELETED)
     )
-    judged = asked.join(blocked, "customer_id", "left")
-    return judged.select("customer_id", outcome.alias("outcome"))
+    decided = asked.join(blocked, "customer_id", "left")
+    return decided.select("customer_id", outcome.alias("outcome"))
 
 
 def _doomed_ids(outcomes: DataFrame, accounts: DataFrame, traffic: DataFrame) -> DataFrame:
-    """The ``table_name`` and ``id`` of everything that goes, with the customer it goes for."""
     leaving = outcomes.where(F.col("outcome") == DELETED).select("customer_id")
     candidates = union_all(
         rows.select("customer_id", F.lit(table).alias("table_name"), F.col(key).alias("id"))

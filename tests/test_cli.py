@@ -8,13 +8,16 @@ import pytest
 from tellerlake.catalog import QUERIES
 from tellerlake.cli import main
 from tellerlake.plans.capture.replicas import Replica
-from tellerlake.plans.ledger.books import Books
+from tellerlake.plans.ledger.settlement import DECISION_SUMMARY
+from tellerlake.plans.ledger.sql import SETTLE_REQUESTS
 from tellerlake.plans.loading.warehouse import Warehouse
 from tellerlake.plans.marts import sql as marts_sql
+from tellerlake.plans.marts.incremental import DailyTotals
+from tellerlake.plans.quality.sql import DELETE_CUSTOMERS
 from tellerlake.schemas import ACCOUNTS
 from tellerlake.sources.store import Store
 from tellerlake.sources.tables import read_table, table_path
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, connect, tuples
 
 
 @pytest.fixture
@@ -70,16 +73,36 @@ def test_the_exit_code_tells_whether_data_tests_passed(run, sample_dir, tmp_path
     run("test", sample_dir, "--checks", checks, "--layer", "raw")
 
 
-def test_settle_and_remove(run, spark, awkward_dir, tmp_path):
-    accounts, requests, leaving = (
-        table_path(awkward_dir, name)
-        for name in ("source_accounts", "payment_requests", "deletion_requests")
-    )
-    run("settle", accounts, requests, tmp_path / "books")
-    decided = Books(spark, tmp_path / "books").decisions().count()
-    assert decided == len(pq.read_table(requests)["id"].unique())
-    outcomes = json.loads(run("remove", awkward_dir, leaving, tmp_path / "remaining"))
+def test_a_stream_goes_on_from_books_that_a_batch_began(run, awkward_dir, tmp_path):
+    accounts = table_path(awkward_dir, "source_accounts")
+    requests = table_path(awkward_dir, "payment_requests")
+    pq.write_table(pq.read_table(requests, filters=[("id", "<", 300)]), tmp_path / "early")
+    run("settle", accounts, tmp_path / "early", tmp_path / "books")
+    run("follow", "books", requests, tmp_path / "books", "--output", tmp_path / "out")
+    expected = connect(awkward_dir).sql(SETTLE_REQUESTS).to_arrow_table()
+    assert tuples(pq.read_table(tmp_path / "out", columns=DECISION_SUMMARY)) == tuples(expected)
+
+
+def test_a_warehouse_can_be_loaded_further_after_a_removal(run, spark, awkward_dir, tmp_path):
+    def customers():
+        return Warehouse(spark, tmp_path).table("customers")
+
+    run("adopt", awkward_dir, tmp_path)
+    before = customers().count()
+    outcomes = json.loads(run("remove", tmp_path, table_path(awkward_dir, "deletion_requests")))
     assert set(outcomes) == {"deleted", "blocked", "unknown"}
+    removed = sum(row[2] for row in connect(awkward_dir).sql(DELETE_CUSTOMERS).fetchall())
+    assert customers().count() == before - removed
+
+    run("load", awkward_dir, tmp_path)
+    assert customers().count() > before
+    assert customers().where("id = 900").isEmpty()
+
+
+def test_daily_totals_catch_up_with_the_warehouse(run, spark, sample_dir, tmp_path):
+    run("refresh-daily", sample_dir, tmp_path)
+    mart = DailyTotals(spark, tmp_path).read()
+    assert_matches_sql(mart, marts_sql.REFRESH_DAILY_TOTALS, sample_dir)
 
 
 def test_a_named_query_can_be_exported(run, sample_dir, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from tellerlake.plans.bank import Bank
 from tellerlake.plans.quality.checks import Check, all_passed, failing_values, run_checks
-from tellerlake.plans.quality.removal import BLOCKED_CUSTOMERS, remove_customers
+from tellerlake.plans.quality.removal import BLOCKED_CUSTOMERS, Removal
 from tellerlake.sources.store import Store
 from tests.support import at, frame, stopping_before_commit, tuples
 
@@ -59,10 +59,12 @@ def test_removal_cascades_and_leaves_all_other_rows_alone(spark, tmp_path):
     bank = Bank(*(frame(spark, f"bank_{name}", going[name] + staying[name]) for name in going))
     requests = frame(spark, "deletion_requests", [(id, None) for id in (1, 1, 2, 3)])
 
+    removal = Removal.decide(bank, requests)
     with stopping_before_commit():
-        remove_customers(bank, requests, Store(spark, tmp_path))
+        removal.write_to(Store(spark, tmp_path))
     target = Store(spark, tmp_path)
-    assert tuples(remove_customers(bank, requests, target)) == [
+    removal.write_to(target)
+    assert tuples(removal.report()) == [
         (1, "deleted", 3, 3, 2),
         (2, "blocked", 0, 0, 0),
         (3, "unknown", 0, 0, 0),
