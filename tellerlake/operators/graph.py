@@ -6,12 +6,12 @@ one step at most. Hubs are handled by partial aggregation and salted joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators import graph_task
-from tellerlake.operators.frames import estimated_bytes, record
-from tellerlake.operators.skew import SALT, HotKeys, copies, find_hot_keys, salted_join, spread
+from tellerlake.operators.frames import estimated_bytes, record, union_all
+from tellerlake.operators.skew import SALT, copies, find_hot_keys, salted_join, spread
 from tellerlake.runtime import (
     cached,
     checkpoint,
@@ -54,56 +54,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(node, score)`` for edges ``(source, target, weight)`` with positive weights.
 
-    Scores start equal and sum to 1. The score of a node without outgoing edges is shared among
-    all nodes. So every node gets the same ``base`` in an iteration: its share of whatever did not
-    flow along edges. Only the inflows are stored, and only that one number is collected.
+    Scores start equal and sum to 1, and the score of a node without outgoing edges is shared
+    among all nodes. So each iteration gives every node the same base amount, which from then on
+    only travels along edges. The final scores are therefore a weighted sum of what a score of 1
+    on every node becomes after 0, 1, 2, ... hops. The weights follow from those hops' totals, so
+    nothing has to be collected between iterations.
     """
-    spark = edges.sparkSession
     weights = materialize(
         edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight")),
         "weights",
     )
     nodes = weights.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    size = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
-    if size == 0:
-        return scores
+    amounts = _travel(nodes.withColumn("amount", F.lit(1.0)), weights, iterations, damping)
+    travelled = union_all(rows.withColumn("hops", F.lit(hops)) for hops, rows in enumerate(amounts))
+    totals = dict(travelled.groupBy("hops").sum("amount").collect())
 
-    # The edges are shuffled and sorted once. After that only the scores move.
+    # Element k is the base that was given k iterations ago.
+    bases: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = sum(base * totals.get(hops, 0) for hops, base in enumerate(bases, 1))
+        bases.insert(0, (1 - under_way) / totals.get(0, 1))
+    score = F.sum(F.get(F.lit(bases), "hops") * F.col("amount"))
+    return travelled.groupBy("node").agg(score.alias("score"))
+
+
+def _travel(start: DataFrame, weights: DataFrame, hops: int, damping: float) -> list[DataFrame]:
+    """Where the amounts in ``start`` are after 0, 1, ... ``hops``, damped at each."""
     hot = find_hot_keys(weights, "source")
-    shares, on = _shares(weights, hot), ["node"]
-    if hot:
-        shares, on = spread(shares, "node", hot), ["node", SALT]
-    partitions = min(shuffle_partitions(spark), 1 + estimated_bytes(weights) // _MIN_TASK_BYTES)
-    shares = shares.repartition(partitions, *on).sortWithinPartitions(*on)
-    inflow = (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow")
-    with cached(shares):
-        for _ in range(iterations):
-            flowed = Observation()
-            inflows = checkpoint(
-                shares.hint("merge")
-                .join(copies(scores, "node", hot) if hot else scores, on)
-                .groupBy("target")
-                .agg(inflow)
-                .observe(flowed, F.expr("sum(inflow) AS total"))
-            )
-            base = (1 - flowed.get["total"]) / size
-            scores = inflows.select("target", F.col("inflow") + base).toDF("node", "score")
-    return scores
-
-
-def _shares(weights: DataFrame, hot: HotKeys) -> DataFrame:
-    """The ``share`` of each ``node``'s score that goes to each ``target``.
-
-    A node that is nobody's target gets an empty edge to itself, so that it stays in the scores.
-    """
     sent = weights.groupBy("source").agg(F.sum("weight").alias("sent"))
-    unreached = sent.join(weights.select("target").distinct().toDF("source"), "source", "anti")
-    return (
-        salted_join(weights, sent, "source", hot=hot)
-        .selectExpr("source AS node", "target", "weight / sent AS share")
-        .union(unreached.selectExpr("source", "source", "0D"))
+    shares = salted_join(weights, sent, "source", hot=hot).selectExpr(
+        "source AS node", "target", f"{damping} * weight / sent AS share"
+    )
+    on = ["node", SALT] if hot else ["node"]
+    tasks = 1 + estimated_bytes(weights) // _MIN_TASK_BYTES
+    # The edges are shuffled and sorted once. After that only the amounts move.
+    shares = (
+        (spread(shares, "node", hot) if hot else shares)
+        .repartition(min(tasks, shuffle_partitions(weights.sparkSession)), *on)
+        .sortWithinPartitions(*on)
     )
+    amounts = [start]
+    with cached(shares):
+        for _ in range(hops):
+            leaving = copies(amounts[-1], "node", hot) if hot else amounts[-1]
+            moving = shares.hint("merge").join(leaving, on)
+            arrived = moving.groupBy("target").agg(F.expr("sum(amount * share)"))
+            amounts.append(checkpoint(arrived.toDF("node", "amount")))
+    return amounts
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
