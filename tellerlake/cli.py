@@ -125,8 +125,8 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh_daily(spark: SparkSession, args: Namespace) -> None:
-    """Bring the daily totals up to the warehouse's latest log position."""
-    DailyTotals(spark, args.store).catch_up(open_bank(spark, args.warehouse).transactions)
+    """Correct the daily totals for what was loaded into the warehouse since the last run."""
+    DailyTotals(spark, args.store).catch_up_with(Warehouse(spark, args.warehouse))
 
 
 def settle(spark: SparkSession, args: Namespace) -> None:

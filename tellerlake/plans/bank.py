@@ -35,13 +35,17 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(cleaned).withColumnRenamed("id", "transaction_id")
 
 
-def current_rows(versions: DataFrame) -> DataFrame:
-    """Each id's version with the highest log position.
+def version_order(versions: DataFrame) -> list[str]:
+    """The columns that order an id's versions: the log position first.
 
     Landing files need not carry log positions. Their rows rank below all that have one, and
     among themselves by file name and position in the file.
     """
-    return latest(versions, by=[name for name in ("lsn", *ROW_ORIGIN) if name in versions.columns])
+    return [name for name in ("lsn", *ROW_ORIGIN) if name in versions.columns]
+
+
+def current_rows(versions: DataFrame) -> DataFrame:
+    return latest(versions, by=version_order(versions))
 
 
 def is_completed(txn_type: str | None = None) -> Column:

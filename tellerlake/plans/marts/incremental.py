@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import count_or_zero, total
 from tellerlake.functions.times import month_number, utc_date
-from tellerlake.plans.bank import clean_transactions, is_completed, is_failed
+from tellerlake.operators.skew import salted_join
+from tellerlake.plans.bank import clean_transactions, is_completed, is_failed, version_order
+from tellerlake.plans.loading.warehouse import LEDGER, Warehouse
 from tellerlake.plans.marts.measures import STATUS_COUNTS, STATUS_VALUES
 from tellerlake.schemas import MONEY_TOTAL
 from tellerlake.sources.keyed import SIGN, KeyedTable
@@ -54,7 +56,7 @@ class DailyTotals:
     MART = "daily_totals"
     _KEYS = ["txn_month", "txn_date", "txn_type"]
     _LAYOUT = Layout("txn_month", ("txn_date",))
-    _COUNTED = KeyedTable("counted_transactions", ("transaction_id",), rank="lsn")
+    _COUNTED = KeyedTable("counted_transactions", ("transaction_id",), rank="version")
 
     def __init__(self, spark: SparkSession, location: str):
         self.store = Store(spark, location)
@@ -72,10 +74,7 @@ class DailyTotals:
         return mart.select("txn_date", "txn_type", *STATUS_COUNTS, *STATUS_VALUES)
 
     def catch_up(self, transactions: DataFrame, up_to: int | None = None) -> None:
-        """Apply the warehouse rows that were logged since the last load, up to a position.
-
-        Rows that reach the warehouse out of log order are not seen here; give those to ``apply``.
-        """
+        """Apply what a table that grows in log order has gained, up to a position."""
         wanted = F.col("lsn").isNotNull()
         if self.last_lsn is not None:
             wanted &= F.col("lsn") > self.last_lsn
@@ -83,11 +82,25 @@ class DailyTotals:
             wanted &= F.col("lsn") <= up_to
         self.apply(transactions.where(wanted))
 
+    def catch_up_with(self, warehouse: Warehouse) -> None:
+        """Apply the rows of all files loaded since the last call, whatever their log positions."""
+        ledger, transactions = warehouse.table(LEDGER), warehouse.table("transactions")
+        seen = self.store.note("loads_seen_until")
+        newest = ledger.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+        if seen is not None:
+            files = ledger.where(F.unix_micros("loaded_at") > seen).select("object_key")
+            transactions = salted_join(transactions, files, "object_key", "semi")
+        self.apply(transactions)
+        with self.store.commit() as commit:
+            commit.set_note("loads_seen_until", newest)
+
     def apply(self, load: DataFrame) -> None:
         """Apply any batch of transaction versions. Those seen before change nothing."""
+        order = version_order(load)
         versions = clean_transactions(load).select(
             "transaction_id",
             "lsn",
+            (F.col("lsn") if order == ["lsn"] else F.struct(*order)).alias("version"),
             utc_date("created_at").alias("txn_date"),
             "txn_type",
             "status",
@@ -102,5 +115,5 @@ class DailyTotals:
             folders = self.store.folders(self.MART, newest_by_month)
             adjusted = adjust_totals(self.store.read(self.MART, folders), changes, self._KEYS)
             commit.replace(self.MART, adjusted, self._LAYOUT, folders)
-            newest = max(newest_by_month.values())
-            commit.set_note("last_lsn", max(newest, commit.note("last_lsn", newest)))
+            positions = {self.last_lsn, *newest_by_month.values()} - {None}
+            commit.set_note("last_lsn", max(positions, default=None))

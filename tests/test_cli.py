@@ -7,12 +7,14 @@ import pytest
 
 from tellerlake.catalog import QUERIES
 from tellerlake.cli import main
+from tellerlake.functions.times import utc_date
 from tellerlake.plans.capture.replicas import Replica
 from tellerlake.plans.ledger.settlement import DECISION_SUMMARY
 from tellerlake.plans.ledger.sql import SETTLE_REQUESTS
 from tellerlake.plans.loading.warehouse import Warehouse
 from tellerlake.plans.marts import sql as marts_sql
 from tellerlake.plans.marts.incremental import DailyTotals
+from tellerlake.plans.marts.measures import status_totals
 from tellerlake.plans.quality.sql import DELETE_CUSTOMERS
 from tellerlake.schemas import ACCOUNTS
 from tellerlake.sources.store import Store
@@ -99,10 +101,21 @@ def test_a_warehouse_can_be_loaded_further_after_a_removal(run, spark, awkward_d
     assert customers().where("id = 900").isEmpty()
 
 
-def test_daily_totals_catch_up_with_the_warehouse(run, spark, sample_dir, tmp_path):
-    run("refresh-daily", sample_dir, tmp_path)
-    mart = DailyTotals(spark, tmp_path).read()
-    assert_matches_sql(mart, marts_sql.REFRESH_DAILY_TOTALS, sample_dir)
+def test_daily_totals_follow_the_warehouses_loads(run, spark, awkward_dir, tmp_path):
+    warehouse, daily = tmp_path / "warehouse", tmp_path / "daily"
+    run("adopt", awkward_dir, warehouse)
+    run("refresh-daily", warehouse, daily)
+    before = DailyTotals(spark, daily).read()
+    assert_matches_sql(before, marts_sql.REFRESH_DAILY_TOTALS, awkward_dir)
+
+    # The stream's rows have log positions both above and below those in the warehouse.
+    run("land", table_path(awkward_dir, "change_messages"), tmp_path / "in", tmp_path / "progress")
+    run("load", tmp_path / "in", warehouse, "--on-fault", "set-rows-aside")
+    run("load", awkward_dir, warehouse)
+    run("refresh-daily", warehouse, daily)
+    current = Warehouse(spark, warehouse).bank().current_transactions
+    rebuilt = current.groupBy(utc_date("created_at"), "txn_type").agg(*status_totals())
+    assert tuples(DailyTotals(spark, daily).read()) == tuples(rebuilt) != tuples(before)
 
 
 def test_a_named_query_can_be_exported(run, sample_dir, tmp_path):
