@@ -112,15 +112,15 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``leader`` with the lowest hash among it and its neighbours."""
+
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     better = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = F.array(*(record(node=F.col(end), offer=better) for end in ("a", "b")))
-    leaders = edges.select(F.inline(offers)).groupBy("node").agg(
-        F.min_by("offer", rank("offer")).alias("leader")
-    )
-    return materialize(leaders, "leaders")
+    leader = F.min_by("offer", rank("offer")).alias("leader")
+    return materialize(edges.select(F.inline(offers)).groupBy("node").agg(leader), "leaders")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -113,14 +113,14 @@ class Bank:
         """Accounts that are busy at either end of transactions."""
         return dict(Counter(self.hot_origins) + Counter(self.hot_receivers))
 
-    def join_on_owner(self, accounts: DataFrame, lookup: DataFrame, how="inner") -> DataFrame:
+    def join_on_owner(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows derived from accounts on ``customer_id``, splitting the largest owners."""
-        return salted_join(accounts, lookup, "customer_id", how, self.hot_owners)
+        return salted_join(rows, lookup, "customer_id", how, self.hot_owners)
 
-    def join_on_origin(self, transactions: DataFrame, lookup: DataFrame, how="inner") -> DataFrame:
+    def join_on_origin(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows derived from transactions on ``account_id``, splitting the busiest accounts."""
-        return salted_join(transactions, lookup, "account_id", how, self.hot_origins)
+        return salted_join(rows, lookup, "account_id", how, self.hot_origins)
 
-    def join_on_receiver(self, transfers: DataFrame, lookup: DataFrame, how="inner") -> DataFrame:
+    def join_on_receiver(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join transfers on a non-null ``related_account_id``, splitting the busiest receivers."""
-        return salted_join(transfers, lookup, "related_account_id", how, self.hot_receivers)
+        return salted_join(rows, lookup, "related_account_id", how, self.hot_receivers)

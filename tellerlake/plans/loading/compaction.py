@@ -76,9 +76,8 @@ def compact_transactions(transactions: DataFrame, target: Store) -> DataFrame:
     with target.commit() as commit:
         written = commit.replace(name, ranges, layout)
 
-    before = with_partition(transactions, name).groupBy("txn_month").agg(
-        F.count("*").alias("rows_before")
-    )
+    months = with_partition(transactions, name).groupBy("txn_month")
+    before = months.agg(F.count("*").alias("rows_before"))
     after = written.groupBy("txn_month").agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("id").alias("transactions"),

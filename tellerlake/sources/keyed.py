@@ -99,25 +99,26 @@ class KeyedTable:
         changes = pairs.select(F.inline(signed)).where(F.col(SIGN).isNotNull())
         written = commit.append(self.name, changes.hint("rebalance"), self._layout)
         if len(commit.folders(self.name)) > self.max_folders:
-            self._merge_recent_folders(commit)
+            self._merge_small_folders(commit)
         return written
 
-    def _merge_recent_folders(self, commit: Commit) -> None:
+    def _merge_small_folders(self, commit: Commit) -> None:
         """Merge folders, dropping the rows that came and went within them.
 
-        A folder is rewritten only once the later ones are together as large, so a large table
+        A folder is rewritten only once the smaller ones are together as large, so a large table
         is not copied again and again for the sake of small batches.
         """
-        folders = commit.folders(self.name)
-        sizes = [commit.folder.size(f"{self.name}/{folder}") for folder in folders]
-        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -2)
-        recent = commit.read(self.name, folders[start:])
+        sizes = {f: commit.folder.size(f"{self.name}/{f}") for f in commit.folders(self.name)}
+        merged = sorted(sizes, key=sizes.get)
+        while len(merged) > 2 and sizes[merged[-1]] > sum(sizes[f] for f in merged[:-1]):
+            merged.pop()
+        rows = commit.read(self.name, merged)
         remaining = (
-            recent.groupBy(*(name for name in recent.columns if name != SIGN))
+            rows.groupBy(*(name for name in rows.columns if name != SIGN))
             .agg(F.sum(SIGN).cast("int").alias(SIGN))
             .where(F.col(SIGN) != 0)
         )
-        commit.replace(self.name, remaining, self._layout, folders[start:])
+        commit.replace(self.name, remaining, self._layout, merged)
 
 
 def within_range_of(batch: DataFrame, column: str) -> Column:

@@ -64,7 +64,8 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 def add_file(folder: Path, name: str, rows: Iterable[Sequence]) -> str:
     """Put one more file with rows of the named table in a folder that a stream reads."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
     return str(folder)
 
 

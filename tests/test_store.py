@@ -96,6 +96,7 @@ def test_upserts_keep_the_best_row_while_folders_are_merged(spark, tmp_path, low
         seen += ranks
         with store.commit() as commit:
             table.upsert(commit, spark.createDataFrame(ranks, "id bigint, rank bigint"))
+        assert "write=00000001" in store.folders("t")[0], "the large first folder was rewritten"
     assert tuples(table.read(store)) == sorted(dict(sorted(seen, reverse=lowest_wins)).items())
     assert len(store.folders("t")) <= 4
 

@@ -15,7 +15,13 @@ from tellerlake.plans.loading.loader import QUARANTINED_ROWS
 from tellerlake.plans.loading.warehouse import Warehouse
 from tellerlake.schemas import ACCOUNTS, MESSAGE_SCHEMA, TABLE_SCHEMAS
 from tellerlake.sources.landing import StreamLanding
-from tellerlake.sources.streams import from_kafka_records, kafka_options, parquet_stream, replay
+from tellerlake.sources.streams import (
+    from_kafka_records,
+    kafka_options,
+    message_stream,
+    parquet_stream,
+    replay,
+)
 from tellerlake.sources.tables import read_table
 from tellerlake.streaming import sql
 from tellerlake.streaming.activity import FailureAlerts, HourlyVolume
@@ -103,6 +109,26 @@ def test_balances_are_carried_across_stops_and_replays(spark, awkward_dir, tmp_p
     assert_matches_sql(decisions, sql.STREAM_SETTLE_REQUESTS, awkward_dir)
 
 
+def test_a_running_query_withdraws_what_each_batch_makes_obsolete(spark, tmp_path):
+    def totals_after(lsn, op, row):
+        change = message("transactions", lsn, envelope(op, lsn, row))
+        add_file(tmp_path / "in", "change_messages", [change])
+        # The first wait may end with a trigger that listed the folder before the file came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return tuples(LiveTotals(spark, tmp_path / "out").read())
+
+    stream = message_stream(spark, add_file(tmp_path / "in", "change_messages", []))
+    query = LiveTotals(spark, tmp_path / "out").follow(stream, every="100 milliseconds")
+    try:
+        assert totals_after(1, "c", transaction_row(1)) == [("deposit", 1, 0, 5, 0)]
+        changed = transaction_row(1, txn_type="FEE", status="FAILED", amount=2)
+        assert totals_after(2, "u", changed) == [("fee", 0, 1, 0, 2)]
+        assert totals_after(3, "d", {"id": 1}) == []
+    finally:
+        query.stop()
+
+
 def test_late_failures_join_and_split_bursts(spark, tmp_path):
     def failure(id, minutes, lsn=5):
         return id, 1, "TRANSFER", Decimal(1), None, "FAILED", at(minutes=minutes), lsn
