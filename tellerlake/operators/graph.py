@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators import graph_task
-from tellerlake.operators.frames import estimated_bytes, record, union_all
-from tellerlake.operators.skew import SALT, copies, find_hot_keys, salted_join, spread
+from tellerlake.operators.frames import empty_frame, estimated_bytes, record
+from tellerlake.operators.skew import SALT, HotKeys, copies, find_hot_keys, salted_join, spread
 from tellerlake.runtime import (
     cached,
     checkpoint,
@@ -54,53 +54,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(node, score)`` for edges ``(source, target, weight)`` with positive weights.
 
-    Scores start equal and sum to 1, and the score of a node without outgoing edges is shared
-    among all nodes. So each iteration gives every node the same base amount, which from then on
-    only travels along edges. The final scores are therefore a weighted sum of what a score of 1
-    on every node becomes after 0, 1, 2, ... hops. The weights follow from those hops' totals, so
-    nothing has to be collected between iterations.
+    Scores start equal and sum to 1. Whatever does not arrive along edges, by damping or because a
+    node has no outgoing edge, is shared among all nodes as a common base.
     """
     weights = materialize(
         edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight")),
         "weights",
     )
     nodes = weights.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    amounts = _travel(nodes.withColumn("amount", F.lit(1.0)), weights, iterations, damping)
-    travelled = union_all(rows.withColumn("hops", F.lit(hops)) for hops, rows in enumerate(amounts))
-    totals = dict(travelled.groupBy("hops").sum("amount").collect())
+    node_count = max(nodes.count(), 1)
+    hot = find_hot_keys(weights, "source")
+    on = ["node", SALT] if hot else ["node"]
+    shares = _shares(weights, hot, on)
 
-    # Element k is the base that was given k iterations ago.
-    bases: list[float] = []
-    for _ in range(iterations + 1):
-        under_way = sum(base * totals.get(hops, 0) for hops, base in enumerate(bases, 1))
-        bases.insert(0, (1 - under_way) / totals.get(0, 1))
-    score = F.sum(F.get(F.lit(bases), "hops") * F.col("amount"))
-    return travelled.groupBy("node").agg(score.alias("score"))
+    inflow, base = empty_frame(edges.sparkSession, "node bigint, inflow double"), 1 / node_count
+    with cached(shares):
+        for _ in range(iterations):
+            leaving = copies(inflow, "node", hot) if hot else inflow
+            inflow = checkpoint(
+                shares.hint("merge")
+                .join(leaving, on, "left")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(damping * _score(base) * F.col("share")).alias("inflow"))
+            )
+            base = (1 - (inflow.agg(F.sum("inflow")).first()[0] or 0)) / node_count
+    return nodes.join(inflow, "node", "left").select("node", _score(base).alias("score"))
 
 
-def _travel(start: DataFrame, weights: DataFrame, hops: int, damping: float) -> list[DataFrame]:
-    """Where the amounts in ``start`` are after 0, 1, ... ``hops``, damped at each."""
-    hot = find_hot_keys(weights, "source")
+def _score(base: float) -> Column:
+    return F.coalesce("inflow", F.lit(0.0)) + base
+
+
+def _shares(weights: DataFrame, hot: HotKeys, on: list[str]) -> DataFrame:
+    """Each edge's ``share`` of its source, shuffled and sorted once for all iterations."""
     sent = weights.groupBy("source").agg(F.sum("weight").alias("sent"))
-    shares = salted_join(weights, sent, "source", hot=hot).selectExpr(
-        "source AS node", "target", f"{damping} * weight / sent AS share"
+    shares = salted_join(weights, sent, "source", hot=hot, distinct=True).selectExpr(
+        "source AS node", "target", "weight / sent AS share"
     )
-    on = ["node", SALT] if hot else ["node"]
     tasks = 1 + estimated_bytes(weights) // _MIN_TASK_BYTES
-    # The edges are shuffled and sorted once. After that only the amounts move.
-    shares = (
-        (spread(shares, "node", hot) if hot else shares)
+    return (
+        (spread(shares, "node", hot, distinct=True) if hot else shares)
         .repartition(min(tasks, shuffle_partitions(weights.sparkSession)), *on)
         .sortWithinPartitions(*on)
     )
-    amounts = [start]
-    with cached(shares):
-        for _ in range(hops):
-            leaving = copies(amounts[-1], "node", hot) if hot else amounts[-1]
-            moving = shares.hint("merge").join(leaving, on)
-            arrived = moving.groupBy("target").agg(F.expr("sum(amount * share)"))
-            amounts.append(checkpoint(arrived.toDF("node", "amount")))
-    return amounts
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -125,8 +121,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their leaders."""
+    hubs = find_hot_keys(edges, F.explode(F.array("a", "b")))
     joined = edges
     for end in ("a", "b"):
         lookup = leaders.toDF(end, f"{end}_leader")
-        joined = salted_join(joined, lookup, end, hot=find_hot_keys(edges, end))
+        joined = salted_join(joined, lookup, end, hot=hubs, distinct=True)
     return joined.select(F.col("a_leader").alias("a"), F.col("b_leader").alias("b"))

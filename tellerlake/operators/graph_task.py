@@ -1,4 +1,4 @@
-"""Label the components of the few edges that contraction leaves.
+"""Label the components of edges that fit one task.
 
 The module imports nothing from this package, so that it can be shipped with the task.
 """
@@ -11,16 +11,21 @@ import numpy as np
 import pyarrow as pa
 
 
-def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map edges ``(a, b)`` to ``(node, component)``, naming a component by one of its nodes."""
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, positions = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+def components(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes in the two rows of ``ends``, and for each the lowest node that it can reach."""
+    nodes, positions = np.unique(ends, return_inverse=True)
     a, b = positions.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
+
+def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Map edges ``(a, b)`` to ``(node, component)``, naming a component by one of its nodes."""
+    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    if ends:
+        nodes, roots = components(np.concatenate(ends, axis=1))
+        yield pa.record_batch({"node": nodes, "component": roots})

@@ -4,87 +4,132 @@ Adaptive execution splits a skewed join only when both inputs come straight from
 lookup table that was just de-duplicated or aggregated by its key does not, and nearly every
 lookup here is of that kind. So hot keys are salted explicitly.
 
-Which keys count as hot is estimated from a sample. The estimate only decides how work is
-spread; results never depend on it.
+Which keys count as hot only decides how work is spread; results never depend on it.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from itertools import chain
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.basics import as_column
-from tellerlake.operators.frames import Columns, as_list, distinct_values, estimated_bytes
-from tellerlake.runtime import rows_per_task
-
-# Each hot key, possibly None, with the number of pieces that its rows are split into.
-HotKeys = dict[object, int]
+from tellerlake.operators.frames import Columns, as_list
+from tellerlake.runtime import materialize, rows_per_task
 
 SALT = "_salt"
-MAX_HOT_KEYS = 1_000
-MAX_PIECES = 20_000
+PIECES = "_pieces"
+SIZE = "_size"
 SAMPLE_SEED = 7
+
+# More pieces of one key than a cluster has cores would only multiply its lookup rows.
+MAX_PIECES = 20_000
+MAX_BROADCAST_KEYS = 500_000
+
 _SAMPLES_AT_LIMIT = 100
 _PIECES_PER_TASK = 16
-_STORED_BYTES_PER_KEY = 4
 _UNSTABLE_TYPES = r"\b(double|float|map|variant)\b"
 
 
-def is_small(keys: DataFrame) -> bool:
-    """Whether a one-column frame is about one task's work in all, going by its size in storage."""
-    return estimated_bytes(keys) <= rows_per_task(keys.sparkSession) * _STORED_BYTES_PER_KEY
+@dataclass(frozen=True)
+class HotKeys:
+    """Any number of keys, null included, with the number of pieces that each is split into.
 
+    ``table`` has the key's columns in order and then ``PIECES``; ``count`` is its length.
+    """
 
-def find_hot_keys(rows: DataFrame, key: Column | str, piece_rows: int | None = None) -> HotKeys:
-    """The keys that are too large for one task, from one sampled pass over the key column.
+    table: DataFrame | None = None
+    count: int = 0
+
+    @classmethod
+    def of(cls, pieces: DataFrame) -> HotKeys:
+        """The keys of a frame with a row per key: its columns, and then its number of pieces."""
+        if pieces.isEmpty():
+            return cls()
+        keys = [f"_key{place}" for place in range(len(pieces.columns) - 1)]
+        bounded = F.least(PIECES, F.lit(MAX_PIECES)).cast("int")
+        table = materialize(pieces.toDF(*keys, PIECES).withColumn(PIECES, bounded), "hot-keys")
+        return cls(table, table.count())
+
+    def __bool__(self) -> bool:
+        return self.count > 0
+
+    def __add__(self, other: HotKeys) -> HotKeys:
+        """The hot keys of the union of two tables."""
+        if not (self and other):
+            return self or other
+        both = self.table.union(other.table)
+        return HotKeys.of(both.groupBy(*both.columns[:-1]).sum(PIECES))
+
+    def among(self, rows: DataFrame, on: Columns) -> HotKeys:
+        """Only the keys that some row has."""
+        split = self.annotate(rows.select(*as_list(on)), on).where(F.col(PIECES) > 1)
+        return HotKeys.of(split.dropna().distinct())
+
+    def annotate(self, rows: DataFrame, on: Columns) -> DataFrame:
+        """Rows with their key's number of ``PIECES``, which is 1 unless it is hot."""
+        if not self:
+            return rows.withColumn(PIECES, F.lit(1))
+        # Too many keys to broadcast are joined from storage, which adaptive execution can split.
+        table = F.broadcast(self.table) if self.count <= MAX_BROADCAST_KEYS else self.table
+        keys = table.columns[:-1]
+        same = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(as_list(on), keys, strict=True)]
+        return rows.join(table, same, "left").drop(*keys).fillna(1, [PIECES])
+
+
+def sampled_sizes(keys: DataFrame, limit: int) -> DataFrame:
+    """The rows of ``keys`` that occur more than ``limit`` times, with their estimated ``SIZE``."""
+    fraction = min(1.0, _SAMPLES_AT_LIMIT / limit)
+    return (
+        keys.sample(fraction, seed=SAMPLE_SEED)
+        .groupBy(*keys.columns)
+        .agg((F.count("*") / fraction).alias(SIZE))
+        .where(F.col(SIZE) > limit)
+    )
+
+
+def find_hot_keys(rows: DataFrame, *key: Column | str, piece_rows: int | None = None) -> HotKeys:
+    """All keys that are too large for one task, from one sampled pass over the key's columns.
 
     Pieces are hashed to tasks, so by default they are much smaller than a task and even out.
     With ``piece_rows``, keys above that size are hot and pieces have that size.
-
-    At most ``MAX_HOT_KEYS`` are returned, so a key that is left out holds less than a
-    thousandth of the rows. Pieces grow as needed to keep their number near ``MAX_PIECES``.
     """
-    task_rows = rows_per_task(rows.sparkSession)
-    limit = piece_rows or task_rows
-    if limit >= task_rows and is_small(rows.select(key)):
-        return {}
-    fraction = min(1.0, _SAMPLES_AT_LIMIT / limit)
-    largest = (
-        rows.sample(fraction, seed=SAMPLE_SEED)
-        .groupBy(as_column(key).alias("key"))
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > limit)
-        .orderBy(F.desc("size"))
-        .take(MAX_HOT_KEYS)
-    )
-    hot_rows = sum(row.size for row in largest)
-    piece_size = max(piece_rows or limit / _PIECES_PER_TASK, hot_rows / MAX_PIECES)
-    return {row.key: math.ceil(row.size / piece_size) for row in largest if row.size > piece_size}
+    limit = piece_rows or rows_per_task(rows.sparkSession)
+    keys = rows.select(*key).toDF(*(f"part{place}" for place in range(len(key))))
+    pieces = F.ceil(F.col(SIZE) / (piece_rows or limit / _PIECES_PER_TASK))
+    return HotKeys.of(sampled_sizes(keys, limit).withColumn(SIZE, pieces))
 
 
-def salt(rows: DataFrame, key: str, hot: HotKeys) -> Column:
-    """The piece that a row belongs to: 0 unless its key is hot.
+def find_hot_products(facts: DataFrame, lookup_sizes: DataFrame, key: str) -> HotKeys:
+    """The keys for which a many-to-many join makes too many rows for one task.
 
-    It is a hash of the row and of its partition's number, which parts even exact copies. A task
-    that is run again sends each row to the same place. For that, floating-point columns are left
-    out: a sum of them may come out differently the second time.
+    ``lookup_sizes`` has each key and then its number of lookup rows. Two thousand rows on either
+    side are few, but their join is not.
     """
-    stable = [name for name, kind in rows.dtypes if not re.search(_UNSTABLE_TYPES, kind)]
-    return F.pmod(F.hash(*stable, F.spark_partition_id()), _pieces(key, hot))
+    sizes = facts.groupBy(key).count().join(lookup_sizes.toDF(key, SIZE), key)
+    tasks = F.ceil(F.col("count") / rows_per_task(facts.sparkSession) * F.col(SIZE))
+    pieces = sizes.select(key, F.least(tasks, "count").alias(PIECES))
+    return HotKeys.of(pieces.where(F.col(PIECES) > 1))
+
 
+def spread(facts: DataFrame, on: Columns, hot: HotKeys, distinct: bool = False) -> DataFrame:
+    """Facts with their piece in the column ``SALT``: 0 unless their key is hot.
 
-def spread(facts: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Facts with their piece in the column ``SALT``."""
-    return facts.withColumn(SALT, salt(facts, key, hot))
+    The piece is a hash of the row, so a task that is run again sends each row to the same place.
+    For that, floating-point columns are left out: a sum of them may differ the second time.
+    Unless the rows are known to be ``distinct``, their partition's number is hashed too. That
+    parts even exact copies, but keeps Spark from moving later filters below this step.
+    """
+    stable = [name for name, kind in facts.dtypes if not re.search(_UNSTABLE_TYPES, kind)]
+    row = F.hash(*stable) if distinct else F.hash(*stable, F.spark_partition_id())
+    salted = hot.annotate(facts.withColumn(SALT, row), on)
+    return salted.withColumn(SALT, F.pmod(SALT, PIECES)).drop(PIECES)
 
 
-def copies(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Lookup rows, once for each piece of their key."""
-    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), _pieces(key, hot) - 1)))
+def copies(lookup: DataFrame, on: Columns, hot: HotKeys) -> DataFrame:
+    """Lookup rows with their ``PIECES``, once for each of them."""
+    return hot.annotate(lookup, on).withColumn(SALT, F.expr(f"explode(sequence(0, {PIECES} - 1))"))
 
 
 def salted_join(
@@ -93,38 +138,28 @@ def salted_join(
     on: Columns,
     how: str = "inner",
     hot: HotKeys | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
-    """``facts.join(lookup, on, how)`` for facts that may be skewed on the first join column.
+    """``facts.join(lookup, on, how)`` for facts that may be skewed on the join key as a whole.
 
     The facts of a hot key are spread over its pieces and its lookup rows are copied to each.
-    ``how`` is inner, left, semi or anti, or right for a single column. Pass ``hot`` if a cheaper
-    frame than ``facts`` shows the same skew, such as the stored table that they are derived from.
+    ``how`` is inner, left, right, semi or anti. Pass ``hot`` if a cheaper frame than ``facts``
+    shows the same skew, such as the stored table that they are derived from. See ``spread`` for
+    ``distinct``.
     """
     on = as_list(on)
-    if how not in ("inner", "left", "semi", "anti") and (how != "right" or len(on) > 1):
-        raise ValueError(f"Cannot salt a {how} join on {on}")
-    key = on[0]
+    if how not in ("inner", "left", "right", "semi", "anti"):
+        raise ValueError(f"Cannot salt a {how} join")
     if hot is None:
-        hot = find_hot_keys(facts, key)
+        hot = find_hot_keys(facts, *on)
     if hot and how == "right":
         # A copy of a lookup row cannot tell whether its other copies found a match. So only keys
         # that are known to match are salted, and their unmatched copies are dropped.
-        matching = distinct_values(facts.where(F.col(key).isin(list(hot))), key)
-        hot = {value: hot[value] for value in matching}
+        hot = hot.among(facts, on)
     if not hot:
         return facts.join(lookup, on, how)
-    pieces = spread(facts, key, hot).withColumn("_is_fact", F.lit(True))
-    joined = pieces.join(copies(lookup, key, hot), [*on, SALT], how)
+    pieces = spread(facts, on, hot, distinct).withColumn("_is_fact", F.lit(True))
+    joined = pieces.join(copies(lookup, on, hot), [*on, SALT], how)
     if how == "right":
-        joined = joined.where(F.col("_is_fact") | (_pieces(key, hot) == 1))
-    return joined.drop(SALT, "_is_fact")
-
-
-def _pieces(key: str, hot: HotKeys) -> Column:
-    column = F.col(key)
-    pieces = F.when(column.isNull(), hot.get(None, 1))
-    named = {value: count for value, count in hot.items() if value is not None}
-    if named:
-        counts = F.create_map(*(F.lit(item) for item in chain.from_iterable(named.items())))
-        pieces = pieces.when(column.isin(list(named)), F.try_element_at(counts, column))
-    return pieces.otherwise(1)
+        joined = joined.where(F.col("_is_fact") | (F.col(PIECES) == 1))
+    return joined.drop(SALT, PIECES, "_is_fact")

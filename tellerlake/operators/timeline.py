@@ -7,6 +7,7 @@ window inside every piece, and hands each piece a summary of the others.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import Sql, as_column, let
 from tellerlake.operators.frames import record, union_all
-from tellerlake.operators.skew import SAMPLE_SEED, find_hot_keys
+from tellerlake.operators.skew import MAX_PIECES, SAMPLE_SEED, SIZE, sampled_sizes
+from tellerlake.runtime import rows_per_task
 
 PIECE = "_piece"
 _SAMPLES_PER_PIECE = 20
+_PIECES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,7 @@ class Timeline:
         cls, rows: DataFrame, key: str, position: str, piece_rows: int | None = None
     ) -> Timeline:
         """Choose cuts from a sample whose size is bounded by the number of pieces."""
-        hot = find_hot_keys(rows.where(F.col(key).isNotNull()), key, piece_rows)
+        hot = _pieces_by_key(rows.select(key).dropna(), piece_rows)
         if not hot:
             return cls(key, position, {})
         crowded = rows.select(key, position).where(F.col(key).isin(list(hot)))
@@ -206,3 +209,18 @@ class Timeline:
         steps = ", ".join(str(2**power) for power in reversed(range(depth)))
         passed = f"get(own_cuts, known + step - 1) {comparison} {self.position}"
         return f"aggregate(array({steps}), 0, (known, step) -> IF({passed}, known + step, known))"
+
+
+def _pieces_by_key(keys: DataFrame, piece_rows: int | None) -> dict[int, int]:
+    """Every key that is larger than a piece, with its number of pieces.
+
+    Pieces grow as needed to keep their number near ``MAX_PIECES``, which also bounds the keys.
+    """
+    limit = piece_rows or rows_per_task(keys.sparkSession)
+    sizes = sampled_sizes(keys, limit)
+    (hot_rows,) = sizes.agg(F.sum(SIZE)).first()
+    if hot_rows is None:
+        return {}
+    piece_size = max(piece_rows or limit / _PIECES_PER_TASK, hot_rows / MAX_PIECES)
+    larger = sizes.where(F.col(SIZE) > piece_size).collect()
+    return {key: math.ceil(size / piece_size) for key, size in larger}

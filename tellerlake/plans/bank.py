@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -111,16 +110,17 @@ class Bank:
     @cached_property
     def hot_accounts(self) -> HotKeys:
         """Accounts that are busy at either end of transactions."""
-        return dict(Counter(self.hot_origins) + Counter(self.hot_receivers))
+        return self.hot_origins + self.hot_receivers
 
     def join_on_owner(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows derived from accounts on ``customer_id``, splitting the largest owners."""
-        return salted_join(rows, lookup, "customer_id", how, self.hot_owners)
+        """Join distinct rows about accounts on ``customer_id``, splitting the largest owners."""
+        return salted_join(rows, lookup, "customer_id", how, self.hot_owners, distinct=True)
 
     def join_on_origin(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows derived from transactions on ``account_id``, splitting the busiest accounts."""
-        return salted_join(rows, lookup, "account_id", how, self.hot_origins)
+        """Join distinct rows about transactions on ``account_id``, splitting the busiest."""
+        return salted_join(rows, lookup, "account_id", how, self.hot_origins, distinct=True)
 
     def join_on_receiver(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join transfers on a non-null ``related_account_id``, splitting the busiest receivers."""
-        return salted_join(rows, lookup, "related_account_id", how, self.hot_receivers)
+        """Join distinct transfers on a non-null ``related_account_id``, splitting the busiest."""
+        hot = self.hot_receivers
+        return salted_join(rows, lookup, "related_account_id", how, hot, distinct=True)

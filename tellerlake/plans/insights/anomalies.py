@@ -31,7 +31,7 @@ _PERIOD_NAMES = [f"period_{number}" for number in range(_PERIODS)]
 def score_transactions(bank: Bank, review_score: float = REVIEW_SCORE) -> DataFrame:
     """Every current transaction with its three scores, their sum, and whether to ``review`` it."""
     rows = materialize(_observations(bank), "observations")
-    profiled = salted_join(rows, _habits(bank, rows), _HABIT_KEY, hot=bank.hot_origins)
+    profiled = salted_join(rows, _habits(bank, rows), _HABIT_KEY, distinct=True)
 
     def usual(name: str, trait: Column) -> Column:
         from_others = F.col(f"own.{name}") - trait

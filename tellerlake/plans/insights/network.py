@@ -84,7 +84,7 @@ def reach_of_deposits(
     steps = bank.current_transactions.where(is_start | is_hop).select(
         "account_id", "lsn", F.when(is_hop, F.col("related_account_id")).alias("receiver")
     )
-    steps = materialize(steps, "fund-steps")
+    steps = materialize(steps.distinct(), "fund-steps")
     starts, transfers = steps.where("receiver IS NULL"), steps.where("receiver IS NOT NULL")
 
     arrivals = [starts.groupBy("account_id").agg(F.min("lsn").alias("arrival"))]

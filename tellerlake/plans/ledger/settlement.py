@@ -5,9 +5,11 @@ transfers stay within a group of accounts, and so each group is a lane that is s
 the others. Spark screens the requests, shuffles them by lane and sorts them; tasks then walk
 through them batch by batch.
 
-A group with too many requests for one task is split into the sets of accounts that its transfers
-really link. A set that is still too large is settled in waves of ascending ids, each starting from
-the balances that the waves before it left.
+A group with too many requests for one task is taken apart first. Accounts that stay solvent even if
+no transfer reaches them need no walk: all their requests complete, and their transfers are plain
+credits to the others. The remaining accounts are split into the sets that their transfers link. A
+set that is still too large is settled in waves of ascending ids, each starting from the balances
+that the waves before it left. Balances then follow from running sums, in parallel.
 """
 
 from __future__ import annotations
@@ -16,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import from_cents, label, to_cents
-from tellerlake.operators.frames import empty_frame
+from tellerlake.operators.frames import empty_frame, record, union_all
 from tellerlake.operators.graph import connected_components
-from tellerlake.operators.skew import find_hot_keys, is_small, salted_join
-from tellerlake.operators.timeline import Timeline
+from tellerlake.operators.skew import PIECES, HotKeys, find_hot_keys, salted_join
+from tellerlake.operators.timeline import Timeline, running_sum
 from tellerlake.plans.ledger import settlement_task
 from tellerlake.runtime import materialize, rows_per_task, scratch_folder, ship_with_tasks
 from tellerlake.schemas import DEPOSIT, MONEY_TOTAL, TRANSFER, WITHDRAWAL
@@ -47,19 +49,21 @@ def settle(accounts: DataFrame, requests: DataFrame, decided: DataFrame | None =
     """
     wave_rows = rows_per_task(requests.sparkSession) * _TASKS_PER_WAVE
     steps = _as_steps(_screen(accounts, requests, decided))
-    crowded_lanes = []
-    if not is_small(requests.select("id")):
-        steps = materialize(steps, "settlement-steps")
-        crowded_lanes = list(find_hot_keys(steps, "lane", wave_rows))
+    crowded_lanes = _crowded_lanes(accounts, requests, wave_rows)
     if not crowded_lanes:
         return _decisions(_walk(steps))
 
-    is_crowded = F.col("lane").isin(crowded_lanes)
-    crowded = steps.where(is_crowded)
-    # Only bare numbers take the sequential path. The other columns rejoin them in parallel.
-    bare = _split_lanes(crowded.select("id", *settlement_task.STEP_COLUMNS))
-    walked = crowded.join(_walk_in_waves(bare, wave_rows).select("id", "completed", "moved"), "id")
-    return _decisions(_walk(steps.where(~is_crowded))).unionByName(_decisions(walked))
+    steps = materialize(crowded_lanes.annotate(steps, "lane"), "settlement-steps")
+    ordinary, crowded = (steps.where(f"{PIECES} {test} 1").drop(PIECES) for test in "=>")
+    walked = _with_movements(_decide_crowded(crowded, wave_rows))
+    return _decisions(_walk(ordinary)).unionByName(_decisions(walked))
+
+
+def _crowded_lanes(accounts: DataFrame, requests: DataFrame, wave_rows: int) -> HotKeys:
+    counts = requests.groupBy(F.col("account_id").alias("id")).count()
+    waves = F.ceil(F.sum("count") / wave_rows).alias("waves")
+    groups = counts.join(accounts.select("id", "group_id"), "id").groupBy("group_id").agg(waves)
+    return HotKeys.of(groups.where("waves > 1"))
 
 
 def _receiver() -> Column:
@@ -132,6 +136,55 @@ def _decisions(walked: DataFrame) -> DataFrame:
     )
 
 
+def _decide_crowded(steps: DataFrame, wave_rows: int) -> DataFrame:
+    """Add ``completed``, walking only through the steps of accounts that may run short."""
+    at_risk = materialize(_accounts_at_risk(steps), "accounts-at-risk")
+    can_complete = F.col("change") != 0
+    if at_risk.isEmpty():
+        return steps.withColumn("completed", can_complete)
+
+    marked = steps.select("id", *settlement_task.STEP_COLUMNS)
+    for end, flag in (("account_id", "sender_at_risk"), ("receiver", "receiver_at_risk")):
+        flagged = at_risk.toDF(end).withColumn(flag, F.lit(True))
+        marked = salted_join(marked, flagged, end, "left", find_hot_keys(steps, end), distinct=True)
+    requests = marked.where("sender_at_risk").withColumn(
+        "receiver", F.when(F.col("receiver_at_risk"), F.col("receiver"))
+    )
+    credits = marked.where("sender_at_risk IS NULL AND receiver_at_risk").selectExpr(
+        "id", "receiver AS account_id", "-change AS change"
+    )
+    doubtful = union_all([requests, credits]).select("id", *settlement_task.STEP_COLUMNS)
+    walked = _walk_in_waves(_split_lanes(doubtful), wave_rows).select("id", "completed")
+    decided = steps.join(walked, "id", "left")
+    completed = F.coalesce("completed", can_complete)
+    return materialize(decided.withColumn("completed", completed), "decided-steps")
+
+
+def _accounts_at_risk(steps: DataFrame) -> DataFrame:
+    """The accounts with a debit that their opening balance and own deposits do not cover."""
+    own = steps.select("account_id", "id", "change", "needed")
+    return (
+        Timeline.fit(own, "account_id", "id")
+        .annotate(own, moved=running_sum(F.col("change").cast(_CENTS)))
+        .where("change < 0 AND moved - change < needed")
+        .select("account_id")
+        .distinct()
+    )
+
+
+def _with_movements(decided: DataFrame) -> DataFrame:
+    """Add how many cents each step's account has ``moved`` by then, credits to it included."""
+    cents = F.when(F.col("completed"), F.col("change")).otherwise(0).cast(_CENTS)
+    sides = F.array(
+        record(account_id=F.col("account_id"), cents=cents, is_own=True),
+        record(account_id=F.col("receiver"), cents=-cents, is_own=False),
+    )
+    legs = decided.select("id", F.inline(sides)).dropna(subset=["account_id"])
+    timeline = Timeline.fit(legs, "account_id", "id")
+    moved = timeline.annotate(legs, ["is_own"], moved=running_sum("cents"))
+    return decided.join(moved.where("is_own").select("id", "moved"), "id")
+
+
 def _split_lanes(steps: DataFrame) -> DataFrame:
     """Give each set of accounts that is linked by accepted transfers a lane of its own."""
     linked = connected_components(steps.select("account_id", "receiver").dropna())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import total
 from tellerlake.operators.frames import union_all
-from tellerlake.operators.skew import find_hot_keys, salt
+from tellerlake.operators.skew import SALT, find_hot_keys, spread
 from tellerlake.plans.loading.warehouse import LAYOUTS, with_partition
 from tellerlake.runtime import shuffle_partitions
 from tellerlake.schemas import ROW_ORIGIN, TRANSACTIONS
@@ -34,8 +34,8 @@ def compact_landing(
     def arranged(rows: DataFrame) -> DataFrame:
         date = F.regexp_extract("object_key", _FIRST_DATE_FOLDER, 1)
         dated = rows.withColumn("date", F.coalesce(F.nullif(date, F.lit("")), F.lit("unknown")))
-        file_number = salt(dated, "date", find_hot_keys(dated, "date", rows_per_file))
-        return dated.repartition(shuffle_partitions(target.spark), "date", file_number)
+        files = spread(dated, "date", find_hot_keys(dated, "date", piece_rows=rows_per_file))
+        return files.repartition(shuffle_partitions(rows.sparkSession), "date", SALT).drop(SALT)
 
     tables = {name: arranged(rows) for name, rows in landed.items()}
     with target.commit() as commit:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import count_or_zero, full_name, total
-from tellerlake.operators.skew import find_hot_keys, salted_join
+from tellerlake.operators.skew import HotKeys, find_hot_keys, find_hot_products, salted_join
 from tellerlake.plans.bank import Bank, clean_accounts, clean_customers, clean_transactions
 from tellerlake.plans.marts.measures import (
     COMPLETED_TOTALS,
@@ -27,7 +27,6 @@ from tellerlake.plans.marts.measures import (
     STATUS_VALUES,
     TOP_LIST_SIZE,
     WIDE_COLUMNS,
-    account_activity,
     status_totals,
 )
 from tellerlake.plans.marts.staging import ACCOUNT_COLUMNS, CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
@@ -55,16 +54,33 @@ class AllVersionMarts:
     def holdings(self) -> DataFrame:
         """Each customer id with its account versions, and its number of ``owner_versions``."""
         owners = self.customers.groupBy("customer_id").agg(F.count("*").alias("owner_versions"))
-        return self._with_accounts(owners)
+        return self._with_accounts(owners, self.bank.hot_owners)
 
     @cached_property
     def fan_out(self) -> DataFrame:
         """For each account in the wide view, how often each of its transactions appears there."""
         return self.holdings.groupBy("account_id").agg(F.sum("owner_versions").alias("copies"))
 
+    @cached_property
+    def type_totals(self) -> DataFrame:
+        """One row per account and transaction type: all that the marts need of transactions."""
+        return self.transactions.groupBy("account_id", "txn_type").agg(
+            F.count("*").alias("transactions"), *status_totals()
+        )
+
     @cached_property
     def activity(self) -> DataFrame:
-        return account_activity(self.transactions)
+        """One row per account, with its transaction counts and completed totals."""
+
+        def completed(txn_type: str | None) -> Column:
+            of_type = None if txn_type is None else F.col("txn_type") == txn_type
+            return total("completed_txn_value", of_type)
+
+        return self.type_totals.groupBy("account_id").agg(
+            F.sum("transactions").alias("transactions"),
+            F.sum("completed_txn_count").alias("completed"),
+            *(completed(txn_type).alias(name) for name, txn_type in COMPLETED_TOTALS.items()),
+        )
 
     @cached_property
     def holder_totals(self) -> DataFrame:
@@ -84,10 +100,17 @@ class AllVersionMarts:
         )
 
     def int_layer(self) -> DataFrame:
-        """The wide view itself. Accounts without a customer and their transactions vanish."""
+        """The wide view itself. Accounts without a customer and their transactions vanish.
+
+        Both joins multiply rows, so customers and accounts are split by the rows that they make.
+        """
+        versions = self.bank.customers.groupBy("id").count()
+        large_owners = find_hot_products(self.bank.accounts, versions, "customer_id")
+        large_accounts = find_hot_products(self.bank.transactions, self.fan_out, "account_id")
+        held = self._with_accounts(self.customers, large_owners)
         transactions = self.transactions.withColumn("transaction_account_id", F.col("account_id"))
         return (
-            self.bank.join_on_origin(transactions, self._with_accounts(self.customers), "right")
+            salted_join(transactions, held, "account_id", "right", large_accounts, distinct=True)
             .withColumns(_filled(0, "transaction_id", "transaction_account_id", "amount"))
             .withColumns(_filled("", "txn_type", "status"))
             .withColumnsRenamed({"balance": "account_balance", "currency": "account_currency"})
@@ -148,10 +171,9 @@ class AllVersionMarts:
 
     def total_txn_value(self) -> DataFrame:
         """Completed and failed counts and values per type. Idle accounts give the type ''."""
-        per_type = self.transactions.groupBy("account_id", "txn_type").agg(*status_totals())
         copies = F.col("copies")
         return (
-            self.fan_out.join(per_type, "account_id", "left")
+            self.fan_out.join(self.type_totals, "account_id", "left")
             .groupBy(F.coalesce("txn_type", F.lit("")).alias("txn_type"))
             .agg(
                 *(count_or_zero(F.sum(F.col(n) * copies)).alias(n) for n in STATUS_COUNTS),
@@ -166,11 +188,11 @@ class AllVersionMarts:
             F.col("failed_txn_count").alias("failed_txn"),
         )
 
-    def _with_accounts(self, customers: DataFrame) -> DataFrame:
+    def _with_accounts(self, customers: DataFrame, hot: HotKeys) -> DataFrame:
         """Join account versions. A customer without any gets the filler account 0."""
         accounts = self.accounts.withColumn("account_customer_id", F.col("customer_id"))
         return (
-            self.bank.join_on_owner(accounts, customers, "right")
+            salted_join(accounts, customers, "customer_id", "right", hot, distinct=True)
             .withColumns(_filled(0, "account_id", "account_customer_id", "balance"))
             .withColumns(_filled("", "account_type", "currency"))
         )

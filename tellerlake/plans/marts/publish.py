@@ -58,7 +58,7 @@ def publish(bank: Bank, store: Store) -> dict[str, DataFrame]:
         view.createOrReplaceTempView(name)
 
     tables = {name: getattr(marts, name)() for name in MARTS}
-    shared = [marts.transactions, marts.holdings, marts.activity, marts.holder_totals]
+    shared = [marts.type_totals, marts.holdings, marts.activity, marts.holder_totals]
     return {**views, **_replace_all(store, tables, [*shared, tables["total_txn_value"]])}
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.frames import earliest, latest, record
-from tellerlake.operators.skew import is_small
 from tellerlake.runtime import cached
 from tellerlake.sources.store import Commit, Layout, Snapshot
 
@@ -49,8 +48,6 @@ class KeyedTable:
         if not commit.folders(self.name):
             return commit.append(self.name, offered.withColumn(SIGN, F.lit(1)), self._layout)
         stored = self._with_sign(commit, 1)
-        if is_small(stored.select(self.key[0])):
-            return self._swap(commit, self._improvements(offered, stored))
         with cached(offered):
             # The cached batch has a known size. If it is small, Spark broadcasts its keys and
             # the stored rows are filtered as they are scanned, without a shuffle.

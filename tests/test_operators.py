@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.operators import skew
 from tellerlake.operators.graph import connected_components, page_rank
-from tellerlake.operators.skew import SALT, find_hot_keys, salted_join, spread
+from tellerlake.operators.skew import SALT, HotKeys, copies, find_hot_keys, salted_join, spread
 from tellerlake.operators.timeline import Timeline, following, last_known, previous, running_sum
 from tests.support import tuples
 
@@ -28,27 +28,39 @@ def facts(spark):
 
 def test_hot_keys_are_found_and_spread(facts, small_tasks):
     hot = find_hot_keys(facts, "key")
-    assert set(hot) == {1, None, -7}
+    assert {key for key, _ in tuples(hot.table)} == {1, None, -7}
     sizes = spread(facts, "key", hot).groupBy("key", SALT).count()
     assert sizes.agg(F.max("count")).first()[0] <= 24
 
 
 def test_exact_copies_are_spread_the_same_way_every_time(spark):
-    salted = spread(spark.range(800, numPartitions=8).selectExpr("1 AS key"), "key", {1: 100})
+    hot = HotKeys.of(numbers(spark, "key pieces", [(1, 100)]))
+    salted = spread(spark.range(800, numPartitions=8).selectExpr("1 AS key"), "key", hot)
     assert tuples(salted) == tuples(salted)
     assert len(set(tuples(salted))) > 4
 
 
-def test_the_number_of_hot_keys_and_pieces_is_bounded(facts, small_tasks, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    monkeypatch.setattr(skew, "MAX_PIECES", 5)
-    assert find_hot_keys(facts, "key") == {1: 5}
+@pytest.mark.parametrize("broadcast_keys", [10, 10_000])
+def test_every_one_of_very_many_hot_keys_is_split(spark, small_tasks, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rows = spark.range(1_500 * 40).selectExpr("id % 1500 AS key", "id")
+    hot = find_hot_keys(rows, "key")
+    sizes = spread(rows, "key", hot).groupBy("key", SALT).count()
+    assert hot.count == 1_500
+    assert sizes.agg(F.max("count")).first()[0] <= 24
+
+
+def test_a_key_of_two_columns_is_judged_as_a_whole(spark, small_tasks):
+    rows = spark.range(900).selectExpr("1 AS account", "id AS commit")
+    key = ["account", "commit"]
+    assert copies(rows, key, find_hot_keys(rows, *key)).count() == 900
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "semi", "anti"])
 def test_salted_join_equals_the_plain_join_whatever_is_thought_hot(spark, facts, how):
     lookup = numbers(spark, "key v", [(1, 1), (1, 2), (2, 3), (None, 4), (500, 5), (500, 5)])
-    hot = {1: 400, 2: 9, None: 3, -7: 4, 500: 6, 2**62: 2}
+    pieces = {1: 400, 2: 9, None: 3, -7: 4, 500: 6, 2**62: 2}
+    hot = HotKeys.of(numbers(spark, "key pieces", pieces.items()))
     assert tuples(salted_join(facts, lookup, "key", how, hot)) == tuples(
         facts.join(lookup, "key", how)
     )
