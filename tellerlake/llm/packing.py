@@ -2,8 +2,8 @@
 
 A document longer than a sequence is cut into full pieces and a rest; no other is ever cut. Pieces
 are dealt by hash into groups of a fixed count, so each group has the corpus's mix of sources and a
-hot source or cluster spreads over all of them. Each group is packed on its own, longest piece
-first. No sequence gets two pieces of one source or of one duplicate cluster.
+hot source or cluster spreads over all of them. Each group is packed on its own. No sequence gets
+two pieces of one source or of one duplicate cluster.
 
 A null source or cluster conflicts with nothing. A null or negative length counts as 0, and such a
 document is placed like any other. Every row is packed, also a repeated one.

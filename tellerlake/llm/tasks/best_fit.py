@@ -5,16 +5,17 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
-    """Give each piece, longest first, the tightest bin that has neither its source nor cluster.
+    """Give each piece in turn the tightest bin that has neither its source nor its cluster.
 
     Open bins are kept in order of their free room, each with a bitmap of its sources and one of its
     clusters. The search starts at the first bin with enough room and goes on to its successors. A
     bin takes the ``number`` of the piece that opens it as its id.
     """
-    pieces = pieces.sort_by([("n_tokens", "descending"), ("number", "ascending")])
+    pieces = _in_packing_order(pieces)
     open_bins: list[tuple[int, int, int, int]] = []
     bin_ids, bin_offsets = [], []
     for number, size, source, cluster in zip(
@@ -40,7 +41,22 @@ def pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
     )
 
 
+def _in_packing_order(pieces: pa.Table) -> pa.Table:
+    """Longest first, but the largest source or cluster before all others.
+
+    Its pieces need a bin each. Placed last, the short ones would find the other bins full.
+    """
+    pieces = pieces.sort_by([("n_tokens", "descending"), ("number", "ascending")])
+    numbers = (_numbered(pieces[name]) for name in ("source", "cluster_id"))
+    commonest = (pc.is_in(own, pc.mode(own).field("mode")) for own in numbers)
+    in_largest = max(commonest, key=lambda chosen: chosen.true_count)
+    return pa.concat_tables([pieces.filter(in_largest), pieces.filter(pc.invert(in_largest))])
+
+
+def _numbered(values: pa.ChunkedArray) -> pa.Array:
+    return values.combine_chunks().dictionary_encode().indices
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each distinct value, and none for null."""
-    numbers = values.combine_chunks().dictionary_encode().indices.to_pylist()
-    return [0 if number is None else 1 << number for number in numbers]
+    return [0 if number is None else 1 << number for number in _numbered(values).to_pylist()]

@@ -58,6 +58,13 @@ def test_each_piece_gets_the_tightest_bin_that_it_may_enter():
         bins[piece["bin_id"]].append(piece)
 
 
+def test_the_short_pieces_of_a_hot_source_share_bins_with_the_others():
+    sizes, sources = [50] * 10 + [40] * 10, [*"abcdefghij", *["hot"] * 10]
+    numbers = {name: range(20) for name in ("number", "group", "cluster_id")}
+    packed = pack_group(pa.table({**numbers, "n_tokens": sizes, "source": sources}), capacity=100)
+    assert len(packed["bin_id"].unique()) == 10
+
+
 def test_the_query_packs_every_token_and_fills_its_bins(spark, larger_dir):
     pieces = packed_sequences(spark, larger_dir).collect()
     assert_cover(pieces, stored_rows(larger_dir, "documents", "doc_id", "text"), 2048)
