@@ -5,20 +5,42 @@ Like those in ``parsing``, these functions take and return Spark SQL text.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 from tellerlake.functions.basics import Sql, let
 
-_END_MARK = "end of the tellerlake document"
+# Longer strings and numbers can make Spark's parser refuse the whole document.
+MAX_STRING_CHARS, MAX_NUMBER_CHARS = 9_999_999, 990
+
+_STRING_CHAR, _NUMBER_CHAR = r'(?:[^"\\]|\\.)', r"[-+.\deE]"
+_USUAL_TOKENS = (
+    rf'(?:"{_STRING_CHAR}{{0,{MAX_STRING_CHARS}}}+"|[^-"\d]'
+    rf"|{_NUMBER_CHAR}{{1,{MAX_NUMBER_CHARS}}}+(?!{_NUMBER_CHAR}))*+"
+)
+_OVERSIZE_VALUE = rf'"{_STRING_CHAR}*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?'
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of an object's equally named members count. Spark has only a setting for it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_document(text: Sql) -> Sql:
     """Text that is exactly one JSON value in valid UTF-8, as element 0 of a variant array.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the text inside
-    an array with a closing mark shows whether anything did follow.
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed in an
+    array that ends with its own hash, which it cannot imitate. Text that fails is tried once more,
+    with null in the place of values that are too long for the parser.
     """
+    shortened = rf"regexp_replace(body, r'\G({_USUAL_TOKENS})(?:{_OVERSIZE_VALUE})', '$1null')"
+    attempt = f"try_parse_json(concat('[', IF(again, {shortened}, body), ',', mark, ']'))"
     return let(
-        parsed=f"""try_parse_json(concat('[', try_validate_utf8({text}), ',"{_END_MARK}"]'))""",
-        result=f"IF(try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}', parsed, NULL)",
+        body=f"try_validate_utf8({text})",
+        mark="string(xxhash64(body))",
+        parsed=f"""aggregate(
+            array(false, true), CAST(NULL AS variant), (found, again) -> coalesce(found, {attempt})
+        )""",
+        result="IF(try_variant_get(parsed, '$[1]', 'string') = mark, parsed, NULL)",
     )
 
 

@@ -21,7 +21,14 @@ _DIGITS = r"\A *\d+ *\z"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 _COMPLETE_INSTANT = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})\z"
-_ISO_8601 = rf"\A *({_DATE})(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?({_OFFSET})?)? *\z"
+# A date or time has either all its separators or none.
+_ISO_8601 = (
+    r"\A *(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"(?:[T ](?<hour>\d\d)"
+    r"(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+    rf"(?<offset>{_OFFSET})?)? *\z"
+)
+_ISO_PARTS = "${year}-${month}-${day},${hour},${minute},${second},${fraction},${offset}"
 
 
 def is_number(text: Sql) -> Sql:
@@ -61,16 +68,16 @@ def binary_decimal_text(raw: Sql, scale: Sql) -> Sql:
 
 
 def parse_iso(text: Sql) -> Sql:
-    """An ISO-8601 date or date-time, UTC unless it has an offset, cut to microseconds.
+    """An ISO-8601 calendar date or date-time, UTC unless it has an offset, cut to microseconds.
 
     Spark's own cast also accepts bare years, times of day and zone names, and assumes the
     session's zone. So the form is checked, and what it omits is filled in, before the cast.
     """
     completed = let(
-        part=_groups(text, _ISO_8601),
+        part=_groups(text, _ISO_8601, _ISO_PARTS),
         result="""concat(
-            part[0], 'T', IF(part[1] = '', '00:00', part[1]), IF(part[2] = '', ':00', part[2]),
-            IF(part[3] = '', 'Z', part[3])
+            part[0], 'T', rpad(part[1], 2, '0'), ':', rpad(part[2], 2, '0'), ':',
+            rpad(part[3], 2, '0'), '.', rpad(part[4], 6, '0'), IF(part[5] = '', 'Z', part[5])
         )""",
     )
     return f"""try_cast(CASE
@@ -111,6 +118,11 @@ def _matches(text: Sql, pattern: str) -> Sql:
     return f"({text} RLIKE r'{pattern}')"
 
 
-def _groups(text: Sql, pattern: str) -> Sql:
-    """The four groups of a pattern that matches the whole text; '' for one that is absent."""
-    return f"split(regexp_replace({text}, r'{pattern}', '$1,$2,$3,$4'), ',')"
+def _groups(text: Sql, pattern: str, wanted: str = "$1,$2,$3,$4") -> Sql:
+    """The wanted groups of a pattern that matches the whole text; '' for one that is absent."""
+    return f"split(regexp_replace({text}, r'{pattern}', {_verbatim(wanted)}), ',')"
+
+
+def _verbatim(text: str) -> Sql:
+    """A string constant whose ``${name}`` parts Spark does not take for variables of its own."""
+    return "'" + text.replace("${", "$' '{") + "'"

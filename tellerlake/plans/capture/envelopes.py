@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import Sql, let
-from tellerlake.functions.json_values import json_integer, json_string, parse_document, quote_number
+from tellerlake.functions.json_values import (
+    allow_repeated_members,
+    json_integer,
+    json_string,
+    parse_document,
+    quote_number,
+)
 from tellerlake.functions.parsing import base64_bytes, binary_decimal_text, parse_iso, parse_money
 from tellerlake.schemas import ENTITY_NAMES, Entity, Kind
 
@@ -41,6 +47,7 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
     ``well_formed`` tells whether the value is one JSON object. ``after`` maps member names to
     variants. ``op``, ``before_id``, ``lsn``, ``tx_id`` and ``committed_ms`` are typed.
     """
+    allow_repeated_members(messages.sparkSession)
     opened = let(
         document=parse_document("string(msg_value)"),
         result=f"""named_struct('document', document, 'envelope', coalesce(

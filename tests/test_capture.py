@@ -10,9 +10,11 @@ from tellerlake.plans.capture.envelopes import after_images
 from tellerlake.plans.capture.replicas import MonthlyTransactions, Replica
 from tellerlake.schemas import ACCOUNTS, CUSTOMERS
 from tellerlake.sources.tables import read_table
+from tellerlake.streaming.landing import await_all, start_landing
 from tests.support import (
     Raw,
     account_row,
+    add_file,
     at,
     binary_schema,
     customer_row,
@@ -76,10 +78,31 @@ def test_values_of_the_wrong_kind_are_null_and_keep_the_row(spark):
     ]
 
 
+def test_repeated_members_and_oversize_values_lose_no_message(spark, tmp_path):
+    extras = [
+        '"first_name":"Bo"',
+        f'"note":{"7" * 1_100}',
+        f'"note":[-0.{"7" * 1_100}e5,"\\"{"x" * 21_000_000}"],"last_name":"{"7" * 1_100}"',
+    ]
+    rows = [Raw(f"{to_json(customer_row(id))[:-1]},{extra}}}") for id, extra in enumerate(extras)]
+    sent = [message("customers", id, envelope("c", 1, row)) for id, row in enumerate(rows)]
+    source = add_file(tmp_path / "in", "change_messages", sent)
+    await_all(start_landing(spark.newSession(), source, f"{tmp_path}/out", f"{tmp_path}/progress"))
+
+    in_batch = after_images(spark.newSession().read.parquet(source), CUSTOMERS)
+    for landed in (in_batch, spark.read.parquet(f"{tmp_path}/out/customers")):
+        assert tuples(landed.select("id", "first_name", "last_name")) == [
+            (0, "Bo", "Diaz"),
+            (1, "Ana", "Diaz"),
+            (2, "Ana", "7" * 1_100),
+        ]
+
+
 def test_dead_letters_keep_their_bytes_and_reason(spark):
     good = to_json(envelope("c", 1, customer_row(1))).encode()
     malformed = [good + b"{}", good + b",1", good + b"]", good[:-1], b"", b"null", b"[%s]" % good]
-    malformed += [good.replace(b"Ana", b"\xff"), good.replace(b'"', b"'")]
+    malformed += [good.replace(b"Ana", b"\xff"), good.replace(b'"', b"'"), good + b',"0"]']
+    malformed += [good[:-1] + b',"n":' + b"1-" * 600 + b"}"]
     expected = [(value, "malformed") for value in malformed]
     expected += [(None, "null_value"), (b"{}", "empty_after"), (b'{"op":"d"}', "delete")]
     batch = messages(spark, "customers", [value for value, _ in expected] + [b" " + good + b"\n"])

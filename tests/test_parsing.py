@@ -110,12 +110,18 @@ def test_instants(spark):
         "2024-03-10T14:00+02": noon,
         "2024-03-10T06:30:00-0530": noon,
         "2024-03-10T12:00:00.1234569Z": noon.replace(microsecond=123456),
+        "20240310T120000Z": noon,
+        "20240310T1730+0530": noon,
+        "2024-03-10T12Z": noon,
+        "2024-03-10T13+01": noon,
+        "2024-03-10T12:00:00,5Z": noon.replace(microsecond=500_000),
         "2024-03-10": noon.replace(hour=0),
         "2024-03-10 02:30:00": noon.replace(hour=2, minute=30),
         "1710072000000001999": noon.replace(microsecond=1),
     }
     unreadable = ["", "now", "2024-03", "12:00:00", "2024-3-1", "2023-02-29", "2024-03-10T24:00:00"]
     unreadable += ["2024-03-10T12:00:00 UTC", "2024-03-10Z", "-1", "9" * 19, "0000-01-01"]
+    unreadable += ["2024-0310", "2024-03-10T1200:00", "2024-03-10T1", "20240230T12Z"]
     parsed = evaluate(spark, parsing.parse_instant("text"), [*expected, *unreadable])
     assert parsed == {**expected, **dict.fromkeys(unreadable)}
 
