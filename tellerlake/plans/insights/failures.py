@@ -7,7 +7,8 @@ how much more or less often it failed than those explain, shrunk toward 0 if it
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -20,18 +21,23 @@ from tellerlake.runtime import materialize
 from tellerlake.schemas import COMPLETED, FAILED, TRANSFER, WITHDRAWAL
 from tellerlake.sources.store import Store
 
-# The effect of the amount is linear in its logarithm between these amounts.
-_AMOUNT_KNOTS = (100, 1_000, 10_000)
+# The effect of the amount is linear in its logarithm, and bends at these quantiles of the history.
+_KNOT_QUANTILES = [0.25, 0.5, 0.75, 0.95]
 _AMOUNT_DECIMALS = 2
 _REGULARIZATION = 0.001
 _OFFSET_PRECISION = 2.0
-_MAX_LOG_ODDS = 7.0
+# No outcome is taken to be less likely than this, however extreme the amount.
+_LEAST_PROBABILITY = 0.001
+
+
+def is_debit() -> Column:
+    return F.col("txn_type").isin(WITHDRAWAL, TRANSFER)
 
 
 def decided_debits(bank: Bank) -> DataFrame:
     """Current withdrawals and transfers that completed or ``failed``."""
     return (
-        bank.current_transactions.where(F.col("txn_type").isin(WITHDRAWAL, TRANSFER))
+        bank.current_transactions.where(is_debit())
         .where(F.col("status").isin(COMPLETED, FAILED))
         .withColumn("failed", is_failed())
         .select("transaction_id", "account_id", "txn_type", "amount", "created_at", "failed")
@@ -39,35 +45,71 @@ def decided_debits(bank: Bank) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class FailureModel:
-    """The regression's intercept and weights, and a frame of ``(account_id, offset)``."""
+class Regression:
+    """``weights`` has a slope below, between and above the ``knots``, and one for transfers."""
 
     intercept: float
+    knots: list[float]
     weights: list[float]
+
+    @classmethod
+    def fit(cls, history: DataFrame) -> Regression:
+        """Fit on counted cells of like rows. Amounts are finely binned, so cells are bounded."""
+        cells = history.groupBy(
+            F.round(_log_amount(), _AMOUNT_DECIMALS).alias("size"),
+            "txn_type",
+            F.col("failed").cast("double").alias("label"),
+        ).count()
+        cells = materialize(cells, "debit-cells")
+        failed, decided, quantiles = cells.agg(
+            F.sum(F.col("label") * F.col("count")),
+            F.sum("count"),
+            F.percentile("size", _KNOT_QUANTILES, F.col("count")),
+        ).first()
+        if not failed or failed == decided:
+            failed, decided = failed or 0, decided or 0
+            return cls(math.log((failed + 1) / (decided - failed + 1)), [], [])
+        knots = sorted(set(quantiles))
+        features = array_to_vector(F.array(*_features(F.col("size"), knots)))
+        regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-5)
+        fitted = regression.fit(cells.withColumn("features", features))
+        return cls(float(fitted.intercept), knots, fitted.coefficients.toArray().tolist())
+
+    def log_odds(self) -> Column:
+        terms = zip(self.weights, _features(_log_amount(), self.knots))
+        return sum((weight * feature for weight, feature in terms), F.lit(self.intercept))
+
+
+@dataclass(frozen=True)
+class FailureModel:
+    """The regression, and a frame of ``(account_id, offset)``."""
+
+    regression: Regression
     offsets: DataFrame
 
     @classmethod
     def fit(cls, history: DataFrame) -> FailureModel:
         """Learn from ``decided_debits``, in two passes over them."""
-        intercept, weights = _fit_regression(history)
-        expected = _probability(_log_odds(intercept, weights))
+        regression = Regression.fit(history)
+        expected = _probability(regression.log_odds())
         surplus = F.sum(F.col("failed").cast("int") - expected)
         precision = F.sum(expected * (1 - expected)) + _OFFSET_PRECISION
         offsets = history.groupBy("account_id").agg((surplus / precision).alias("offset"))
-        return cls(intercept, weights, offsets)
+        return cls(regression, offsets)
 
     @classmethod
     def load(cls, store: Store) -> FailureModel:
-        return cls(**store.note("regression"), offsets=store.read("account_offsets"))
+        offsets = store.read("account_offsets")
+        return cls(Regression(**store.note("regression")), offsets)
 
     def save(self, store: Store) -> None:
         with store.commit() as commit:
-            commit.set_note("regression", {"intercept": self.intercept, "weights": self.weights})
+            commit.set_note("regression", asdict(self.regression))
             commit.replace("account_offsets", self.offsets)
 
     def score(self, debits: DataFrame) -> DataFrame:
         """Add ``failure_probability``, from each row's account, cleaned type and amount alone."""
-        log_odds = _log_odds(self.intercept, self.weights) + F.coalesce("offset", F.lit(0.0))
+        log_odds = self.regression.log_odds() + F.coalesce("offset", F.lit(0.0))
         return (
             salted_join(debits, self.offsets, "account_id", "left")
             .withColumn("failure_probability", _probability(log_odds))
@@ -75,41 +117,19 @@ class FailureModel:
         )
 
 
-def _fit_regression(history: DataFrame) -> tuple[float, list[float]]:
-    """Fit on counted cells of like rows. Amounts are finely binned, so the cells are bounded."""
-    cells = history.groupBy(
-        F.round(_log_amount(), _AMOUNT_DECIMALS).alias("size"),
-        "txn_type",
-        F.col("failed").cast("double").alias("label"),
-    ).count()
-    cells = materialize(cells, "debit-cells")
-    counts = dict(cells.groupBy("label").sum("count").collect())
-    if len(counts) < 2:
-        return math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)), []
-    features = array_to_vector(F.array(*_features(F.col("size"))))
-    regression = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-5)
-    fitted = regression.fit(cells.withColumn("features", features))
-    return float(fitted.intercept), fitted.coefficients.toArray().tolist()
-
-
 def _log_amount() -> Column:
-    return F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0)))
+    """About the logarithm of the cents, but defined for zero and negative amounts too."""
+    return F.asinh(F.col("amount").cast("double") * 100)
 
 
-def _features(log_amount: Column) -> list[Column]:
-    edges = [0.0, *map(math.log1p, _AMOUNT_KNOTS)]
-    stretches = [
+def _features(log_amount: Column, knots: list[float]) -> list[Column]:
+    """The amount's part in each stretch. The first and last stretch are open, so none is cut."""
+    stretches = (
         F.least(F.greatest(log_amount, F.lit(low)), F.lit(high))
-        for low, high in zip(edges, edges[1:])
-    ]
+        for low, high in pairwise([-math.inf, *knots, math.inf])
+    )
     return [*stretches, (F.col("txn_type") == TRANSFER).cast("double")]
 
 
-def _log_odds(intercept: float, weights: list[float]) -> Column:
-    terms = (weight * feature for weight, feature in zip(weights, _features(_log_amount())))
-    return sum(terms, F.lit(intercept))
-
-
 def _probability(log_odds: Column) -> Column:
-    bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
-    return 1 / (1 + F.exp(-bounded))
+    return _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) / (1 + F.exp(-log_odds))

@@ -14,7 +14,6 @@ from tellerlake.schemas import TXN_TYPES
 
 _LEVEL_WEEKS = 4
 _GROWTH_WEEKS = 8
-_HISTORY_WEEKS = 26
 
 
 def daily_counts(bank: Bank) -> DataFrame:
@@ -26,14 +25,15 @@ def daily_counts(bank: Bank) -> DataFrame:
     )
 
 
-def forecast(counts: DataFrame, start: date, days: int = 28) -> DataFrame:
+def forecast(counts: DataFrame, start: date, days: int = 28, history_weeks: int = 26) -> DataFrame:
     """The ``forecast`` and ``actual`` count per type for each day from ``start``.
 
     The daily level is that of the last four weeks. It grows by the median change over eight
     weeks, which an outage or a one-time jump hardly moves. Weekdays get the shares that they had
-    over half a year, as four samples of them are noisy. Counts from ``start`` on play no part.
+    over the last ``history_weeks``, as four samples of them are noisy. Earlier counts, and those
+    from ``start`` on, play no part.
     """
-    first_day = -7 * _HISTORY_WEEKS
+    first_day = -7 * history_weeks
     calendar = counts.sparkSession.range(first_day, days, numPartitions=1).select(
         F.explode(F.lit(list(TXN_TYPES))).alias("txn_type"),
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("txn_date"),
@@ -56,7 +56,7 @@ def forecast(counts: DataFrame, start: date, days: int = 28) -> DataFrame:
     days_since_level = day + (7 * _LEVEL_WEEKS + 1) / 2
     level = past_mean(_LEVEL_WEEKS) + growth * days_since_level
     of_weekday = Window.partitionBy("txn_type", F.weekday("txn_date"))
-    pattern = F.try_divide(past_mean(_HISTORY_WEEKS, of_weekday), past_mean(_HISTORY_WEEKS))
+    pattern = F.try_divide(past_mean(history_weeks, of_weekday), past_mean(history_weeks))
     return every_day.select(
         "txn_type", "txn_date", "actual", F.greatest(level * pattern, F.lit(0.0)).alias("forecast")
     ).where(day >= 0)

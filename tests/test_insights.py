@@ -94,14 +94,21 @@ def test_transfer_rank_covers_the_linked_accounts_and_sums_to_one(spark, sample_
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
 
 
-def test_failure_model_beats_the_base_rate_and_the_amount_on_later_rows(spark, larger_dir):
+@pytest.mark.parametrize("unit", [1, 100, 1_000])
+def test_failure_model_beats_the_base_rate_and_the_amount_in_any_currency(
+    spark, larger_dir, tmp_path, unit
+):
+    scaled = f"CAST(least(CAST(amount AS DECIMAL(30, 2)) * {unit}, 9e15) AS DECIMAL(18, 2))"
+    rescaled = f"SELECT * REPLACE ({scaled} AS amount) FROM bank_transactions"
+    data_dir = write_tables(tmp_path)
+    connect(larger_dir).sql(rescaled).write_parquet(f"{data_dir}/bank_transactions.parquet")
     sql = f"""WITH {CURRENT_ROWS}
         SELECT transaction_id, CAST(amount AS DOUBLE) AS amount, status = 'failed' AS truth,
             {utc_date("created_at")} >= '2024-09-01' AS later
         FROM transactions
         WHERE txn_type IN ('withdrawal', 'transfer') AND status IN ('completed', 'failed')"""
-    debits = connect(larger_dir).sql(sql).df()
-    scored = queries.predict_failed_transactions(spark, larger_dir).toPandas()
+    debits = connect(data_dir).sql(sql).df()
+    scored = queries.predict_failed_transactions(spark, data_dir).toPandas()
     rows = scored.merge(debits[debits.later], how="outer", validate="1:1")
     assert rows.failed.tolist() == rows.truth.tolist()
 
