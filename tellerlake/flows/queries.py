@@ -1,10 +1,10 @@
-"""Whole runs over the tables of a data folder. Each returns the published transaction overview."""
+"""Whole runs over the tables of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.flows.runs import load_and_publish, run_all
+from tellerlake.flows.runs import load_and_publish, load_and_roll, run_all
 from tellerlake.plans.loading.warehouse import Warehouse
 from tellerlake.runtime import scratch_folder
 from tellerlake.sources.landing import CatalogedLanding
@@ -12,15 +12,25 @@ from tellerlake.sources.store import Store
 from tellerlake.sources.tables import table_path
 
 
-def load_and_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the waiting files on top of the existing warehouse, and rebuild the marts."""
+def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse that goes on from the data folder's tables and ledger."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.adopt_data_folder(data_dir)
+    return warehouse
+
+
+def load_and_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting files on top of the existing warehouse, and rebuild the marts."""
     marts = Store(spark, scratch_folder(spark, "marts"))
-    load_and_publish(CatalogedLanding.read(spark, data_dir), warehouse, marts)
+    load_and_publish(CatalogedLanding.read(spark, data_dir), _warehouse(spark, data_dir), marts)
     return marts.read("total_txn_value")
 
 
+def load_and_roll_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load files without log positions; show how much of each balance's change they explain."""
+    return load_and_roll(CatalogedLanding.read(spark, data_dir), _warehouse(spark, data_dir))
+
+
 def changes_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the change stream, load it into a new warehouse, and publish the marts."""
     marts = run_all(spark, table_path(data_dir, "change_messages"), scratch_folder(spark, "lake"))

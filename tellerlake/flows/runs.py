@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.plans.ledger.postings import balance_roll
 from tellerlake.plans.loading.loader import LoadReport, OnFault, load
 from tellerlake.plans.loading.warehouse import Warehouse
-from tellerlake.plans.marts.publish import publish
+from tellerlake.plans.marts.publish import publish_tables
+from tellerlake.schemas import ACCOUNTS, TRANSACTIONS
 from tellerlake.sources.landing import LandingZone, StreamLanding
 from tellerlake.sources.store import Store
 from tellerlake.streaming.landing import await_all, start_landing
@@ -21,18 +23,28 @@ def load_and_publish(
     """Load the waiting files, then rebuild the marts unless a strict load failed."""
     report = load(landing, warehouse, on_fault)
     if report.failure is None:
-        publish(warehouse.bank(), marts)
+        publish_tables(warehouse.bank(), marts)
     return report
 
 
+def load_and_roll(landing: LandingZone, warehouse: Warehouse) -> DataFrame:
+    """Load the waiting account and transaction files, and bring every balance forward over them.
+
+    If none is waiting, as when a run is repeated, the report is that of the last load again.
+    """
+    load(landing, warehouse, entities=[ACCOUNTS, TRANSACTIONS])
+    return balance_roll(warehouse.bank(), since_load=warehouse.last_load_no)
+
+
 def run_all(spark: SparkSession, source: str, root: str) -> Store:
     """Take new change messages through to the marts, and return the store that holds them.
 
-    Everything is kept under ``root``, in ``landing``, ``progress``, ``warehouse`` and ``marts``.
-    Which rows share a landing file depends on batch boundaries, so bad rows are set aside alone.
+    Everything is kept under ``root``, in ``landing``, ``dead_letters``, ``progress``, ``warehouse``
+    and ``marts``. Which rows share a landing file depends on batch boundaries, so bad rows are set
+    aside alone.
     """
     landing = f"{root}/landing"
-    await_all(start_landing(spark, source, landing, f"{root}/progress"))
+    await_all(start_landing(spark, source, landing, f"{root}/progress", f"{root}/dead_letters"))
     warehouse, marts = Warehouse(spark, f"{root}/warehouse"), Store(spark, f"{root}/marts")
     load_and_publish(StreamLanding(spark, landing), warehouse, marts, OnFault.SET_ROWS_ASIDE)
     return marts

@@ -1,11 +1,12 @@
-"""The whole runs in DuckDB SQL: the overview mart over the warehouse that each run leaves."""
+"""The whole runs in DuckDB SQL: the report on the warehouse that each run leaves."""
 
 from __future__ import annotations
 
 from tellerlake.plans.capture.sql import OPENED, decoded
 from tellerlake.plans.loading.sql import in_range, loaded_rows
 from tellerlake.plans.marts.sql import TOTAL_TXN_VALUE
-from tellerlake.schemas import ENTITIES, Entity
+from tellerlake.plans.sql import CLEAN_TRANSACTION, one_per_id, total
+from tellerlake.schemas import ACCOUNTS, ENTITIES, TRANSACTIONS, Entity
 
 
 def _grown(entity: Entity) -> str:
@@ -21,5 +22,38 @@ def _streamed(entity: Entity) -> str:
     return f"bank_{entity.name} AS MATERIALIZED (FROM {decoded(entity)} WHERE lands AND {sound})"
 
 
+def _numbered(entity: Entity) -> str:
+    """Starting and appended rows, with their ``place`` in the order of versions."""
+    return f"""{entity.name} AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY appended, lsn, modified_at, object_key, row_no) AS place
+    FROM (
+        SELECT *, false AS appended FROM bank_{entity.name}
+        UNION ALL BY NAME
+        SELECT loaded.*, modified_at, true AS appended
+        FROM ({loaded_rows(entity)}) loaded JOIN landing_objects USING (object_key)
+    )
+)"""
+
+
+def _posted(versions: str, sign: int) -> str:
+    return f"""SELECT
+        unnest([account_id, if(txn_type = 'transfer', related_account_id, NULL)]) AS id,
+        {sign} * unnest([if(txn_type = 'deposit', amount, -amount), amount]) AS change
+    FROM (SELECT {CLEAN_TRANSACTION} FROM {one_per_id(versions, "place DESC")})
+    WHERE status = 'completed' AND txn_type IN ('deposit', 'withdrawal', 'transfer')"""
+
+
+LOAD_AND_ROLL_BALANCES = f"""WITH {_numbered(ACCOUNTS)}, {_numbered(TRANSACTIONS)},
+postings AS (
+    {_posted("transactions", 1)} UNION ALL {_posted("transactions WHERE NOT appended", -1)}
+)
+SELECT id AS account_id, earlier.place IS NULL AS is_new,
+    coalesce(earlier.balance, oldest.balance) AS opening_balance, newest.balance AS closing_balance,
+    (SELECT {total("change")} FROM postings WHERE postings.id = newest.id) AS net_posted,
+    CAST(closing_balance AS DECIMAL(38, 2)) - opening_balance - net_posted AS unexplained
+FROM {one_per_id("accounts", "place DESC")} newest
+JOIN {one_per_id("accounts", "place")} oldest USING (id)
+LEFT JOIN {one_per_id("accounts WHERE NOT appended", "place DESC")} earlier USING (id)"""
+
 LOAD_AND_REFRESH_MARTS = f"WITH {', '.join(map(_grown, ENTITIES))} FROM ({TOTAL_TXN_VALUE})"
 CHANGES_TO_MARTS = f"WITH {OPENED}, {', '.join(map(_streamed, ENTITIES))} FROM ({TOTAL_TXN_VALUE})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +33,13 @@ def utc_month(instant: Column | str) -> Column:
     return month_number(utc_date(instant))
 
 
+def months_spanned(since_micros: int, until_micros: int) -> list[int]:
+    """The numbers of all UTC months that a period reaches into."""
+    ends = np.array([since_micros, until_micros], "datetime64[us]").astype("datetime64[M]")
+    first, last = ends.astype(np.int64).tolist()
+    return [(1970 + month // 12) * 100 + month % 12 + 1 for month in range(first, last + 1)]
+
+
 def iso_text(instant: Column | str) -> Column:
     """An instant written like 2024-11-05T08:30:00.000000Z."""
     elapsed = F.unix_seconds(instant)

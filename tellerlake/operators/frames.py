@@ -67,12 +67,11 @@ def top_per_group(rows: DataFrame, group: Columns, order: Sequence[Column], k: i
     return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= k)
 
 
-def latest(rows: DataFrame, key: Columns = "id", by: Columns = "lsn") -> DataFrame:
-    """One row per key: the version that is highest in the ``by`` columns."""
-    return top_per_group(rows, key, [F.desc(name) for name in as_list(by)], 1).drop("place")
+def latest(rows: DataFrame, key: Columns = "id", by: Column | str = "lsn") -> DataFrame:
+    """One row per key: the version that is highest in ``by``."""
+    return top_per_group(rows, key, [F.desc(by)], 1).drop("place")
 
 
-def earliest(rows: DataFrame, key: Columns = "id", by: Columns = "lsn") -> DataFrame:
-    """One row per key: the version that is lowest in the ``by`` columns."""
-    order = [F.asc_nulls_last(name) for name in as_list(by)]
-    return top_per_group(rows, key, order, 1).drop("place")
+def earliest(rows: DataFrame, key: Columns = "id", by: Column | str = "lsn") -> DataFrame:
+    """One row per key: the version that is lowest in ``by``."""
+    return top_per_group(rows, key, [F.asc_nulls_last(by)], 1).drop("place")

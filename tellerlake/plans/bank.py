@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.basics import label
 from tellerlake.operators.frames import latest
 from tellerlake.operators.skew import HotKeys, find_hot_keys, salted_join
-from tellerlake.schemas import COMPLETED, ENTITY_NAMES, FAILED, ROW_ORIGIN
+from tellerlake.schemas import COMPLETED, ENTITY_NAMES, FAILED
 from tellerlake.sources.tables import read_table
 
 
@@ -34,13 +34,16 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(cleaned).withColumnRenamed("id", "transaction_id")
 
 
-def version_order(versions: DataFrame) -> list[str]:
-    """The columns that order an id's versions: the log position first.
+def version_order(versions: DataFrame) -> Column:
+    """A value that ascends with the versions of an id: their log position.
 
-    Landing files need not carry log positions. Their rows rank below all that have one, and
-    among themselves by file name and position in the file.
+    Landing files need not carry one. Their rows follow all that have one, in the order of their
+    files' modification times and names, and of their positions in the file.
     """
-    return [name for name in ("lsn", *ROW_ORIGIN) if name in versions.columns]
+    if "landed_at" not in versions.columns:
+        return F.col("lsn")
+    unlogged = F.col("lsn").isNull().alias("unlogged")
+    return F.struct(unlogged, "lsn", "landed_at", "object_key", "load_no", "row_no")
 
 
 def current_rows(versions: DataFrame) -> DataFrame:
@@ -73,6 +76,19 @@ class Bank:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in ENTITY_NAMES}
 
+    def in_log_order(self) -> Bank:
+        """The bank for reports that compare the positions of accounts and transactions.
+
+        They would be wrong for rows without a position, so reading one raises an error.
+        """
+        reason = (
+            "This report orders accounts and transactions by their log position, but some rows "
+            "were loaded from files without the column lsn. The balance roll needs none."
+        )
+        lsn = F.coalesce("lsn", F.raise_error(reason))
+        logged = (rows.withColumn("lsn", lsn) for rows in (self.accounts, self.transactions))
+        return Bank(self.customers, *logged)
+
     @cached_property
     def current_customers(self) -> DataFrame:
         return clean_customers(current_rows(self.customers))

@@ -13,8 +13,8 @@ from tellerlake.plans.capture.envelopes import DELETE, lands, open_envelopes
 from tellerlake.schemas import ENTITIES, ENTITY_NAMES, MESSAGE_ID
 
 
-def dead_letters(messages: DataFrame) -> DataFrame:
-    """Each message that lands nothing, with its bytes, the reason and its number of deliveries."""
+def dropped_deliveries(messages: DataFrame) -> DataFrame:
+    """Each delivery that lands nothing, with its bytes and the ``reason``."""
     reason = (
         F.when(~F.col("table_name").isin(ENTITY_NAMES), "unknown_topic")
         .when(F.col("msg_value").isNull(), "null_value")
@@ -22,12 +22,14 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .when(F.col("op") == DELETE, "delete")
         .otherwise("empty_after")
     )
-    return (
-        open_envelopes(messages)
-        .where(~lands())
-        .groupBy(*messages.columns, reason.alias("reason"))
-        .agg(F.count("*").alias("deliveries"))
-    )
+    dropped = open_envelopes(messages).where(~lands())
+    return dropped.select(*messages.columns, reason.alias("reason"))
+
+
+def dead_letters(messages: DataFrame) -> DataFrame:
+    """Each message that lands nothing, with its bytes, the reason and its number of deliveries."""
+    dropped = dropped_deliveries(messages)
+    return dropped.groupBy(*dropped.columns).agg(F.count("*").alias("deliveries"))
 
 
 def offset_progress(messages: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from tellerlake.functions.times import utc_month
 from tellerlake.operators.frames import distinct_values, latest, record, union_all
 from tellerlake.plans.bank import current_rows
 from tellerlake.plans.capture.envelopes import row_changes
-from tellerlake.runtime import cached
+from tellerlake.runtime import cached, temporary_scratch
 from tellerlake.schemas import TRANSACTIONS, Entity
-from tellerlake.sources.keyed import KeyedTable, within_range_of
-from tellerlake.sources.store import Commit, Layout, Store
+from tellerlake.sources.ranges import RangeTable, near_ids_of, signed
+from tellerlake.sources.store import Commit, Layout, Snapshot, Store
 
 POSITION_TYPE = "struct<lsn: bigint, msg_offset: bigint, partition_no: int, topic: string>"
 _LAST_OFFSET = 2**63 - 1
@@ -24,7 +24,7 @@ def rebuild(messages: DataFrame, entity: Entity) -> DataFrame:
 
 
 class Replica:
-    """A stored table of any entity. A merge writes only the rows that it changes.
+    """A stored table of any entity. A merge rewrites only the ranges of ids that it changes.
 
     A delete stays as a marker, so that an older change in a later batch revives nothing.
     """
@@ -32,7 +32,7 @@ class Replica:
     def __init__(self, spark: SparkSession, location: str, entity: Entity):
         self.store = Store(spark, location)
         self.entity = entity
-        self._rows = KeyedTable(entity.name, ("id",), rank="position")
+        self._rows = RangeTable(entity.name, ("id",))
         with self.store.commit() as commit:
             tracking = f"lsn bigint, deleted boolean, position {POSITION_TYPE}"
             self._rows.create(commit, f"{entity.typed_schema}, {tracking}")
@@ -40,19 +40,29 @@ class Replica:
     def read(self) -> DataFrame:
         return _live(self._rows.read(self.store), self.entity)
 
+    def near(self, tables: Snapshot, ids: DataFrame) -> DataFrame:
+        """The present rows of those ranges that the frame has an ``id`` in."""
+        return _live(self._rows.near(tables, ids), self.entity)
+
     def seed(self, versions: DataFrame) -> None:
         """Start from the current rows of a warehouse table."""
-        with self.store.commit() as commit:
-            rows = _positioned(versions, self.entity).withColumn("deleted", F.lit(False))
-            self._rows.upsert(commit, rows)
+        with temporary_scratch(self.store.spark), self.store.commit() as commit:
+            self.seed_into(commit, versions)
+
+    def seed_into(self, commit: Commit, versions: DataFrame) -> DataFrame:
+        rows = _positioned(versions, self.entity).withColumn("deleted", F.lit(False))
+        return self._offer(commit, rows)
 
     def merge(self, messages: DataFrame) -> None:
-        with self.store.commit() as commit:
+        with temporary_scratch(self.store.spark), self.store.commit() as commit:
             self.merge_into(commit, messages)
 
     def merge_into(self, commit: Commit, messages: DataFrame) -> DataFrame:
-        """Merge as part of a larger commit. Returns the signed rows that came and went."""
-        return self._rows.upsert(commit, row_changes(messages, self.entity))
+        """Merge as part of a larger commit. Returns the rows that came and went, with a sign."""
+        return self._offer(commit, row_changes(messages, self.entity))
+
+    def _offer(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        return signed(self._rows.upsert(commit, rows, "position")).where(~F.col("deleted"))
 
 
 class MonthlyTransactions:
@@ -61,16 +71,16 @@ class MonthlyTransactions:
     A delete carries no date, so the months are found from a scan of ids and positions alone.
     """
 
-    _ROWS, _DELETED = "transactions", "deleted_transactions"
+    _ROWS = "transactions"
     _LAYOUT = Layout("txn_month", ("id",))
-    _DELETED_LAYOUT = Layout(sort_by=("id",))
+    _DELETED = RangeTable("deleted_transactions", ("id",))
 
     def __init__(self, spark: SparkSession, location: str):
         self.store = Store(spark, location)
         with self.store.commit() as commit:
             tracking = f"lsn bigint, position {POSITION_TYPE}, txn_month int"
             commit.create(self._ROWS, f"{TRANSACTIONS.typed_schema}, {tracking}", self._LAYOUT)
-            commit.create(self._DELETED, f"id bigint, position {POSITION_TYPE}")
+            self._DELETED.create(commit, f"id bigint, position {POSITION_TYPE}")
 
     def read(self) -> DataFrame:
         return self.store.read(self._ROWS).drop("position")
@@ -78,7 +88,7 @@ class MonthlyTransactions:
     def seed(self, versions: DataFrame) -> None:
         """Start from the current rows of a warehouse table, unless the table has begun already."""
         with self.store.commit() as commit:
-            if not (self.store.folders(self._ROWS) or self.store.folders(self._DELETED)):
+            if not (self.store.folders(self._ROWS) or self.store.folders(self._DELETED.name)):
                 rows = _with_month(_positioned(versions, TRANSACTIONS))
                 commit.append(self._ROWS, rows, self._LAYOUT)
 
@@ -89,9 +99,7 @@ class MonthlyTransactions:
             applied = self._newer_than_stored(offered)
             with cached(applied):
                 months = self._months_affected(applied)
-                markers = applied.where("deleted").select("id", "position")
-                if not markers.isEmpty():
-                    commit.append(self._DELETED, markers, self._DELETED_LAYOUT)
+                self._DELETED.append(commit, applied.where("deleted").select("id", "position"))
                 if months:
                     folders = self.store.folders(self._ROWS, months)
                     untouched = self.store.read(self._ROWS, folders).join(applied, "id", "anti")
@@ -105,11 +113,8 @@ class MonthlyTransactions:
         rows = self.store.read(self._ROWS).select(
             "id", "position", F.struct("txn_month").alias("old")
         )
-        known = (
-            union_all([rows, self.store.read(self._DELETED)])
-            .where(within_range_of(offered, "id"))
-            .join(offered.select("id"), "id", "semi")
-        )
+        nearby = [rows.where(near_ids_of(offered, "id")), self._DELETED.near(self.store, offered)]
+        known = union_all(nearby).join(offered.select("id"), "id", "semi")
         held = latest(known, by="position").withColumnRenamed("position", "old_position")
         return offered.join(held, "id", "left").where(
             F.col("old_position").isNull() | (F.col("position") > F.col("old_position"))

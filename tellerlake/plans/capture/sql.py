@@ -98,7 +98,7 @@ SELECT DISTINCT topic, partition_no, msg_offset, op, lsn, {", ".join(entity.colu
 FROM {decoded(entity)} WHERE lands"""
 
 
-def _merged(entity: Entity) -> str:
+def merged(entity: Entity) -> str:
     return f"""WITH {winning_changes(entity)},
 target AS {one_per_id(f"bank_{entity.name}")},
 applied AS (
@@ -114,9 +114,9 @@ ACCOUNT_AFTER_IMAGES = _after_images(ACCOUNTS)
 TRANSACTION_AFTER_IMAGES = _after_images(TRANSACTIONS)
 
 REBUILD_CURRENT_CUSTOMERS = rebuilt(CUSTOMERS)
-MERGE_ACCOUNT_CHANGES = _merged(ACCOUNTS)
+MERGE_ACCOUNT_CHANGES = merged(ACCOUNTS)
 MERGE_TRANSACTION_CHANGES = (
-    f"SELECT *, {utc_month('created_at')} AS txn_month FROM ({_merged(TRANSACTIONS)})"
+    f"SELECT *, {utc_month('created_at')} AS txn_month FROM ({merged(TRANSACTIONS)})"
 )
 
 DROPPED_MESSAGES = f"""WITH {OPENED}

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.functions.basics import money_or_zero
 from tellerlake.plans.bank import clean_transactions
 from tellerlake.plans.ledger.postings import credit_and_debit_totals, legs
 from tellerlake.plans.ledger.settlement import REJECTED, settle
-from tellerlake.schemas import ACCOUNTS, MONEY_TOTAL, TRANSACTIONS
-from tellerlake.sources.keyed import KeyedTable, within_range_of
+from tellerlake.runtime import temporary_scratch
+from tellerlake.schemas import ACCOUNTS, MONEY, MONEY_TOTAL, TRANSACTIONS
+from tellerlake.sources.ranges import RangeTable
 from tellerlake.sources.store import Commit, Layout, Store
 
 _DECISIONS = "decisions"
 _DECISIONS_LAYOUT = Layout("kept_in", rebalance=False)
 _SETTLED, _SET_ASIDE = "transactions", "rejected_requests"
+_ACCOUNT_SCHEMA = (
+    f"{ACCOUNTS.typed_schema.replace(MONEY, MONEY_TOTAL)}, group_id bigint, "
+    f"opening_balance {MONEY}, credits {MONEY_TOTAL}, debits {MONEY_TOTAL}"
+)
 
 
 def record_decisions(commit: Commit, decisions: DataFrame) -> DataFrame:
@@ -30,16 +36,19 @@ def record_decisions(commit: Commit, decisions: DataFrame) -> DataFrame:
 class Books:
     """Accounts with their running credits, debits and balance, and all decisions so far."""
 
-    _ACCOUNTS = KeyedTable("accounts", ("id",), rank="revision")
+    _ACCOUNTS = RangeTable("accounts", ("id",))
+    _DECIDED = RangeTable("decided_requests", ("id",))
 
     def __init__(self, spark: SparkSession, location: str):
         self.store = Store(spark, location)
         with self.store.commit() as commit:
             verdict = f"balance_after {MONEY_TOTAL}, rejection string, kept_in string"
             commit.create(_DECISIONS, f"{TRANSACTIONS.typed_schema}, {verdict}", _DECISIONS_LAYOUT)
+            self._DECIDED.create(commit, "id bigint")
+            self._ACCOUNTS.create(commit, _ACCOUNT_SCHEMA)
 
     def accounts(self) -> DataFrame:
-        return self._ACCOUNTS.read(self.store).drop("revision")
+        return self._ACCOUNTS.read(self.store)
 
     def decisions(self) -> DataFrame:
         return self.store.read(_DECISIONS)
@@ -60,30 +69,34 @@ class Books:
                 "credits": nothing,
                 "debits": nothing,
                 "balance": F.col("balance").cast(MONEY_TOTAL),
-                "revision": F.lit(0),
             }
         )
         with self.store.commit() as commit:
-            self._ACCOUNTS.upsert(commit, opened)
+            new = opened.join(self._ACCOUNTS.near(commit, accounts), "id", "anti")
+            self._ACCOUNTS.append(commit, new.dropDuplicates(["id"]))
 
     def post(self, requests: DataFrame) -> None:
-        with self.store.commit() as commit:
+        with temporary_scratch(self.store.spark), self.store.commit() as commit:
             self.post_into(commit, requests)
 
     def post_into(self, commit: Commit, requests: DataFrame) -> None:
         """Settle the requests that have no decision yet, and move the balances accordingly."""
-        decided = None
-        if commit.folders(_DECISIONS):
-            decided = self.decisions().where(within_range_of(requests, "id")).select("id")
-        written = record_decisions(commit, settle(self.accounts(), requests, decided))
-        moved = legs(clean_transactions(written)).groupBy("account_id")
-        self._ACCOUNTS.update(
-            commit,
-            moved.agg(*credit_and_debit_totals()).toDF("id", "credited", "debited"),
-            {
-                "credits": F.expr("credits + credited"),
-                "debits": F.expr("debits + debited"),
-                "balance": F.expr("balance + credited - debited"),
-                "revision": F.expr("revision + 1"),
-            },
-        )
+        named = requests.select(F.explode(F.array("account_id", "related_account_id")).alias("id"))
+        decided = self._DECIDED.near(commit, requests)
+        decisions = settle(self._ACCOUNTS.near(commit, named), requests, decided)
+        written = record_decisions(commit, decisions)
+        self._DECIDED.append(commit, written.select("id"))
+
+        posted = legs(clean_transactions(written)).withColumnRenamed("account_id", "id")
+        moved = posted.groupBy("id").agg(F.struct(*credit_and_debit_totals()).alias("moved"))
+        credits, debits = money_or_zero("moved.credits"), money_or_zero("moved.debits")
+        totals = {
+            "credits": F.col("credits") + credits,
+            "debits": F.col("debits") + debits,
+            "balance": F.col("balance") + credits - debits,
+        }
+
+        def move(accounts: DataFrame) -> DataFrame:
+            return accounts.join(moved, "id", "left").withColumns(totals).drop("moved")
+
+        self._ACCOUNTS.rewrite(commit, posted, move)

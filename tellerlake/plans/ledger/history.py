@@ -7,47 +7,48 @@ from pyspark.sql import functions as F
 
 from tellerlake.operators.frames import record
 from tellerlake.operators.timeline import PIECE, Timeline, following, previous, running_sum
-from tellerlake.plans.bank import Bank, clean_accounts, clean_customers
+from tellerlake.plans.bank import Bank, clean_accounts, clean_customers, version_order
 
 _ACCOUNT_STATE = ["customer_id", "account_type", "balance", "currency"]
 _AUDITED_FIELDS = ["first_name", "last_name", "email"]
+_END_OF_LOG = 2**62
 
 
 def account_periods(accounts: DataFrame) -> DataFrame:
-    """One row per stretch of the log in which an account's state did not change."""
-    versions = clean_accounts(accounts).select("account_id", "lsn", *_ACCOUNT_STATE)
-    timeline = Timeline.fit(versions, "account_id", "lsn")
+    """One row per stretch of the log in which an account's state did not change.
+
+    A stretch that begins or ends with a version without a log position has a null there.
+    """
+    versions, timeline = _in_order(clean_accounts(accounts), "account_id", _ACCOUNT_STATE)
     state = F.struct(*_ACCOUNT_STATE)
-    versions = timeline.without_hot_copies(versions).withColumn(PIECE, timeline.piece())
+    versions = versions.withColumn(PIECE, timeline.piece())
     starts = (
-        timeline.annotate(versions, before=previous(state))
+        timeline.annotate(versions, ["version"], before=previous(state))
         .where(~state.eqNullSafe(F.col("before")))
         .drop("before")
     )
     numbered = timeline.annotate(
-        starts, version_no=running_sum(F.lit(1)), valid_to_lsn=following("lsn")
+        starts, ["version"], version_no=running_sum(F.lit(1)), after=following(F.struct("lsn"))
     )
     return numbered.select(
         "account_id",
         "version_no",
         *_ACCOUNT_STATE,
         F.col("lsn").alias("valid_from_lsn"),
-        "valid_to_lsn",
-        F.col("valid_to_lsn").isNull().alias("is_current"),
+        F.col("after.lsn").alias("valid_to_lsn"),
+        F.col("after").isNull().alias("is_current"),
     )
 
 
 def customer_edits(customers: DataFrame) -> DataFrame:
     """One row for each name or email that differs from the customer's version before."""
-    versions = clean_customers(customers).select("customer_id", "lsn", *_AUDITED_FIELDS)
-    timeline = Timeline.fit(versions, "customer_id", "lsn")
+    versions, timeline = _in_order(clean_customers(customers), "customer_id", _AUDITED_FIELDS)
     compared = (
         record(field_name=name, old_value=F.col("before")[name], new_value=F.col(name))
         for name in _AUDITED_FIELDS
     )
-    before = previous(F.struct(*_AUDITED_FIELDS))
     return (
-        timeline.annotate(timeline.without_hot_copies(versions), before=before)
+        timeline.annotate(versions, ["version"], before=previous(F.struct(*_AUDITED_FIELDS)))
         .select("customer_id", "lsn", F.inline(F.array(*compared)))
         .where(F.col("old_value") != F.col("new_value"))
     )
@@ -55,6 +56,7 @@ def customer_edits(customers: DataFrame) -> DataFrame:
 
 def transactions_as_of(bank: Bank) -> DataFrame:
     """Each current transaction with the one account version in force when it was logged."""
+    bank = bank.in_log_order()
     positions = bank.transactions.select("account_id", "lsn").union(
         bank.accounts.select("id", "lsn")
     )
@@ -70,3 +72,15 @@ def transactions_as_of(bank: Bank) -> DataFrame:
     return timeline.as_of(events, versions, "version").select(
         "transaction_id", "account_id", "amount", "version.*"
     )
+
+
+def _in_order(rows: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, Timeline]:
+    """Rows with their ``version``, and a timeline over an integer that never falls with it."""
+    position = F.col("lsn")
+    if "landed_at" in rows.columns:
+        arrival = _END_OF_LOG + F.greatest(F.unix_micros("landed_at"), F.lit(0))
+        position = F.when(position.isNull(), arrival).otherwise(F.least("lsn", F.lit(_END_OF_LOG)))
+    order = position.alias("position"), version_order(rows).alias("version")
+    versions = rows.select(key, "lsn", *columns, *order)
+    timeline = Timeline.fit(versions, key, "position")
+    return timeline.without_hot_copies(versions), timeline

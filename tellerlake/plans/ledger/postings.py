@@ -10,7 +10,13 @@ from tellerlake.functions.times import utc_month
 from tellerlake.operators.frames import record
 from tellerlake.operators.skew import salted_join
 from tellerlake.operators.timeline import Timeline, running_sum
-from tellerlake.plans.bank import Bank, clean_transactions, is_completed
+from tellerlake.plans.bank import (
+    Bank,
+    clean_transactions,
+    current_rows,
+    is_completed,
+    version_order,
+)
 from tellerlake.schemas import DEPOSIT, MONEY_TOTAL, TRANSFER, TXN_TYPES
 
 
@@ -39,6 +45,7 @@ def credit_and_debit_totals() -> list[Column]:
 
 def running_balances(bank: Bank) -> DataFrame:
     """Every posting with the account's balance after it, in transaction order, debits first."""
+    bank = bank.in_log_order()
     timeline = Timeline.fit(
         legs(clean_transactions(bank.transactions)), "account_id", "transaction_id"
     )
@@ -56,6 +63,7 @@ def running_balances(bank: Bank) -> DataFrame:
 
 def reconciliation(bank: Bank) -> DataFrame:
     """Each account's latest captured balance against its first one plus the postings since."""
+    bank = bank.in_log_order()
     captured = _captured_balances(bank)
     moved = (
         _postings(bank, captured)
@@ -80,6 +88,7 @@ def statements(bank: Bank) -> DataFrame:
 
     The running balance is taken over months, so the window is small for any account.
     """
+    bank = bank.in_log_order()
     months = (
         _postings(bank, _captured_balances(bank), "created_at")
         .groupBy("account_id", utc_month("created_at").alias("txn_month"), "opening_balance")
@@ -98,6 +107,36 @@ def statements(bank: Bank) -> DataFrame:
     )
 
 
+def balance_roll(bank: Bank, since_load: int) -> DataFrame:
+    """Each account's balance before a load and now, and how much of the change was posted.
+
+    The bank is a warehouse's, and needs no log positions. ``net_posted`` is what the current
+    transactions post, less what they posted before that load; ``unexplained`` is the rest of the
+    change. An account that ``is_new`` opens with its first loaded balance.
+    """
+    is_earlier = F.col("load_no").isNull() | (F.col("load_no") < since_load)
+    order = version_order(bank.accounts)
+    before = F.max_by("balance", F.when(is_earlier, order))
+    balances = bank.accounts.groupBy(F.col("id").alias("account_id")).agg(
+        F.bool_and(~is_earlier).alias("is_new"),
+        F.coalesce(before, F.min_by("balance", order)).alias("opening_balance"),
+        F.max_by("balance", order).alias("closing_balance"),
+    )
+
+    def posted(versions: DataFrame, counts_for: bool) -> DataFrame:
+        own = legs(clean_transactions(current_rows(versions)))
+        return own.select("account_id", "amount", (F.col("is_credit") == counts_for).alias("adds"))
+
+    changed = bank.transactions.join(bank.transactions.where(~is_earlier), "id", "semi")
+    net = total("amount", F.col("adds")) - total("amount", ~F.col("adds"))
+    both = posted(changed, True).union(posted(changed.where(is_earlier), False))
+    return (
+        balances.join(both.groupBy("account_id").agg(net.alias("net_posted")), "account_id", "left")
+        .withColumn("net_posted", money_or_zero("net_posted"))
+        .withColumn("unexplained", F.expr("closing_balance - opening_balance - net_posted"))
+    )
+
+
 def _captured_balances(bank: Bank) -> DataFrame:
     return bank.accounts.groupBy(F.col("id").alias("account_id")).agg(
         F.min("lsn").alias("opening_lsn"),

@@ -50,9 +50,10 @@ def column_profile(landed: Mapping[str, DataFrame]) -> DataFrame:
 
 def verify_loaded(landed: Mapping[str, DataFrame], ledger: DataFrame, bank: Bank) -> DataFrame:
     """For each file in the ledger, how many of its rows have an id that the warehouse lacks."""
+    recorded = ledger.select("object_key").distinct()
 
     def checked(name: str) -> DataFrame:
-        rows = landed[name].select(
+        rows = salted_join(landed[name], recorded, "object_key", "semi").select(
             "object_key", "row_no", parse_value("id", Kind.ID).alias("id")
         )
         stored = bank.tables[name].select("id", F.lit(True).alias("stored")).distinct()
@@ -66,8 +67,6 @@ def verify_loaded(landed: Mapping[str, DataFrame], ledger: DataFrame, bank: Bank
             F.count_if(F.col("id").isNull()).alias("unreadable_rows"),
             (F.count("id") - F.count("stored")).alias("missing_rows"),
         )
-        .join(ledger.select("object_key").distinct(), "object_key")
-        .select("table_name", "object_key", "row_count", "unreadable_rows", "missing_rows")
     )
 
 

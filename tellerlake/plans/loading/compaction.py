@@ -1,9 +1,9 @@
-"""Rewrite many small files as a few large ones."""
+"""Rewrite many small files as a few large ones, in plain Parquet that any tool reads."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,36 +11,42 @@ from pyspark.sql import functions as F
 from tellerlake.functions.basics import total
 from tellerlake.operators.frames import union_all
 from tellerlake.operators.skew import SALT, find_hot_keys, spread
+from tellerlake.plans.loading.files import data_files
 from tellerlake.plans.loading.warehouse import LAYOUTS, with_partition
-from tellerlake.runtime import shuffle_partitions
-from tellerlake.schemas import ROW_ORIGIN, TRANSACTIONS
-from tellerlake.sources.store import Layout, Store
+from tellerlake.runtime import in_parallel, materialize, shuffle_partitions
+from tellerlake.schemas import ENTITIES, ROW_ORIGIN, TRANSACTIONS
+from tellerlake.sources.landing import LandingZone
+from tellerlake.sources.tables import replace_partitions
 
 ROWS_PER_FILE = 2_000_000
 
 _FIRST_DATE_FOLDER = r"(?s)\A(?>.*?/date=)(\d{4}-\d\d-\d\d)/"
-_LANDING_LAYOUT = Layout("date", tuple(ROW_ORIGIN), rebalance=False)
+
+
+def all_landed_rows(landing: LandingZone) -> dict[str, DataFrame]:
+    """Each table's rows in all data files of a landing zone, loaded or not."""
+    files = materialize(landing.inspect(data_files(landing.objects()), F.lit(True)), "files")
+    return {e.name: landing.rows(e, files.where(F.col("table_name") == e.name)) for e in ENTITIES}
 
 
 def compact_landing(
-    landed: Mapping[str, DataFrame], target: Store, rows_per_file: int = ROWS_PER_FILE
+    landed: Mapping[str, DataFrame], target: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
     """Rewrite landed rows, unchanged, under ``<table>/date=<date>``; report on each folder.
 
     A date is written by one task as one file, unless it has more than about ``rows_per_file``
-    rows. A rerun takes the place of the earlier result.
+    rows. A rerun replaces the dates that it has rows for.
     """
 
-    def arranged(rows: DataFrame) -> DataFrame:
+    def rewrite(name: str, rows: DataFrame) -> DataFrame:
         date = F.regexp_extract("object_key", _FIRST_DATE_FOLDER, 1)
         dated = rows.withColumn("date", F.coalesce(F.nullif(date, F.lit("")), F.lit("unknown")))
         files = spread(dated, "date", find_hot_keys(dated, "date", piece_rows=rows_per_file))
-        return files.repartition(shuffle_partitions(rows.sparkSession), "date", SALT).drop(SALT)
-
-    tables = {name: arranged(rows) for name, rows in landed.items()}
-    with target.commit() as commit:
-        written = commit.replace_all(tables, _LANDING_LAYOUT)
+        files = files.repartition(shuffle_partitions(spark), "date", SALT).drop(SALT)
+        return replace_partitions(files, target, name, "date", ROW_ORIGIN)
 
+    spark = next(iter(landed.values())).sparkSession
+    written = in_parallel(spark, (partial(rewrite, *table) for table in landed.items()))
     origins = union_all(
         rows.select(
             F.lit(name).alias("table_name"),
@@ -48,7 +54,7 @@ def compact_landing(
             "object_key",
             F.input_file_name().alias("file"),
         )
-        for name, rows in written.items()
+        for name, rows in zip(landed, written)
     )
     return (
         origins.groupBy(*origins.columns)
@@ -62,22 +68,19 @@ def compact_landing(
     )
 
 
-def compact_transactions(transactions: DataFrame, target: Store) -> DataFrame:
+def compact_transactions(transactions: DataFrame, target: str) -> DataFrame:
     """Rewrite transactions by month without exact repeats; report on each month.
 
     Rows are split among tasks by ranges of the whole sort order. So a large month or a busy
     account spreads over many files, and the files of a month do not overlap.
     """
-    name = TRANSACTIONS.name
-    layout = replace(LAYOUTS[name], rebalance=False)
-    ranges = with_partition(transactions.distinct(), name).repartitionByRange(
-        "txn_month", *layout.sort_by, "lsn"
-    )
-    with target.commit() as commit:
-        written = commit.replace(name, ranges, layout)
-
-    months = with_partition(transactions, name).groupBy("txn_month")
-    before = months.agg(F.count("*").alias("rows_before"))
+    name, order = TRANSACTIONS.name, LAYOUTS[TRANSACTIONS.name].sort_by
+    dated = with_partition(transactions, name)
+    # Counted first, since the target may be where the rows come from.
+    before = dated.groupBy("txn_month").agg(F.count("*").alias("rows_before"))
+    before = materialize(before, "month-sizes")
+    ranges = dated.repartitionByRange("txn_month", *order, "lsn").distinct()
+    written = replace_partitions(ranges, target, name, "txn_month", order)
     after = written.groupBy("txn_month").agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("id").alias("transactions"),

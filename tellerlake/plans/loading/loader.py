@@ -19,19 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import count_or_zero
-from tellerlake.operators.frames import union_all
+from tellerlake.operators.frames import distinct_values, empty_frame, union_all
 from tellerlake.operators.skew import find_hot_keys, salted_join
 from tellerlake.plans.loading.files import identify, lacks_etag, missing_columns, with_load_time
 from tellerlake.plans.loading.rules import conform, is_faulty, quarantine_rows
 from tellerlake.plans.loading.warehouse import LEDGER, Warehouse, append_rows, record_files
-from tellerlake.runtime import cached, in_parallel, materialize
-from tellerlake.schemas import ENTITIES, Entity
+from tellerlake.runtime import cached, in_parallel, temporary_scratch
+from tellerlake.schemas import ENTITIES, ROW_ORIGIN, ROW_ORIGIN_SCHEMA, Entity
 from tellerlake.sources.landing import LandingZone
 from tellerlake.sources.store import Commit, Layout
 
 log = logging.getLogger(__name__)
 
 REFUSED_FILES, QUARANTINED_ROWS = "refused_files", "quarantined_rows"
+LAST_OUTCOMES = "last_outcomes"
 
 IGNORED, SKIPPED, LOADED, FAILED, BLOCKED = "ignored", "skipped", "loaded", "failed", "blocked"
 REFUSALS = ["no_etag", "unreadable", "empty", "missing_columns", "bad_rows"]
@@ -86,14 +87,15 @@ def load(
     the file without its bad rows. ``STOP`` loads only what precedes the first faulty file in key
     order. Refused files stay out of the ledger, so the next run looks at them again.
     """
-    with warehouse.store.commit() as commit:
+    with temporary_scratch(warehouse.store.spark), warehouse.store.commit() as commit:
         listed = _screen(identify(landing.objects(), entities), warehouse.table(LEDGER))
         listed = landing.inspect(listed, F.col("outcome").isNull())
         with cached(listed):
             pending = listed.where(F.col("outcome").isNull())
-            tables = [_LandedTable(landing, entity, pending) for entity in entities]
+            waiting = distinct_values(pending, "table_name")
+            tables = [_LandedTable(landing, e, pending) for e in entities if e.name in waiting]
             rows = [table.conformed(pending) for table in tables]
-            assessed = materialize(_assess(listed, rows, on_fault), "load-outcomes")
+            assessed = commit.replace(LAST_OUTCOMES, _assess(listed, rows, on_fault))
         failure = _first_failure(assessed) if on_fault is OnFault.STOP else None
         files = _with_state(assessed, failure)
         report = LoadReport(files, _write(commit, files, tables), failure)
@@ -111,8 +113,8 @@ class _LandedTable:
         self._large_files = find_hot_keys(self._rows, "object_key")
 
     def conformed(self, files: DataFrame) -> DataFrame:
-        keys = self._own(files).select("object_key")
-        rows = salted_join(self._rows, keys, "object_key", "semi", self._large_files)
+        own = self._own(files).selectExpr("object_key", "modified_at AS landed_at")
+        rows = salted_join(self._rows, own, "object_key", hot=self._large_files)
         return conform(rows, self.entity)
 
     def _own(self, files: DataFrame) -> DataFrame:
@@ -131,13 +133,15 @@ def _screen(objects: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def _assess(listed: DataFrame, rows: Sequence[DataFrame], on_fault: OnFault) -> DataFrame:
     """Give the opened files their ``outcome``, from their columns and their rows' faults."""
+    no_rows = empty_frame(listed.sparkSession, f"{ROW_ORIGIN_SCHEMA}, faulty boolean")
+    judged = (frame.select(*ROW_ORIGIN, is_faulty().alias("faulty")) for frame in rows)
     per_file = (
-        union_all(frame.select("object_key", "row_no", "faults") for frame in rows)
+        union_all([no_rows, *judged])
         .groupBy("object_key")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(is_faulty()).alias("bad_rows"),
-            F.min(F.when(is_faulty(), F.col("row_no"))).alias("first_bad_row"),
+            F.count_if("faulty").alias("bad_rows"),
+            F.min(F.when(F.col("faulty"), F.col("row_no"))).alias("first_bad_row"),
         )
     )
     all_or_nothing = F.lit(on_fault is not OnFault.SET_ROWS_ASIDE)
@@ -152,6 +156,7 @@ def _assess(listed: DataFrame, rows: Sequence[DataFrame], on_fault: OnFault) ->
     return listed.join(per_file, "object_key", "left").select(
         "object_key",
         "etag",
+        "modified_at",
         "table_name",
         F.coalesce("outcome", verdict).alias("outcome"),
         F.when(F.col("outcome").isNull(), missing_columns()).alias("missing_columns"),

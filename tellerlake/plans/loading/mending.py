@@ -12,12 +12,15 @@ from tellerlake.functions.times import iso_text
 from tellerlake.operators.frames import record
 from tellerlake.operators.skew import salted_join
 from tellerlake.plans.loading.rules import parse_value
-from tellerlake.schemas import ENTITIES, Entity, Field, Kind
+from tellerlake.schemas import ENTITIES, ROW_ORIGIN, Entity, Field, Kind
 from tellerlake.sources.landing import CatalogedLanding, FolderLanding
 
 _AMOUNT_SCALE = 2
 _AMOUNT_MAX_BYTES = 8
 
+# Checksums and commit logs describe the files where they were written, and not their copies.
+_SPARKS_OWN_FILES = r"(^|/)(\.[^/]*\.crc$|_spark_metadata/)"
+
 
 def column_defaults() -> Mapping[str, Column]:
     """The tables' declared defaults, as landed text. A row was made no later than its file."""
@@ -70,6 +73,24 @@ def repair_amounts(rows: DataFrame, column: str = "amount") -> DataFrame:
     )
 
 
+def repair_files(folder: FolderLanding, target: str, column: str = "amount") -> DataFrame:
+    """Copy a folder to ``target`` with base64 money decoded; give each file's ``decoded_rows``.
+
+    Only Parquet files that store the column as text and have such values are written anew, with all
+    else unchanged. The others are copied byte for byte. A rerun copies what is still missing.
+    """
+    files = folder.listing().where(~F.col("object_key").rlike(_SPARKS_OWN_FILES))
+    as_text = F.exists(
+        "file_columns", lambda own: (own.column_name == column) & own.column_type.contains("string")
+    )
+    footers = folder.footers(_parquet_files(files)).where(as_text)
+    rows = folder.text_values(footers, [Field(column, Kind.MONEY)], strict=True)
+    decoded = repair_amounts(rows.select(*ROW_ORIGIN, "values.*"), column)
+    edits = decoded.where("method = 'base64'").withColumnRenamed(column, "value")
+    copied = folder.copy_to(target, files, column, edits)
+    return copied.withColumnRenamed("edited_rows", "decoded_rows")
+
+
 def with_repaired_money(landing: CatalogedLanding) -> CatalogedLanding:
     """The same files as the loader should see them, with balances and amounts decoded."""
     tables = dict(landing.tables)
@@ -85,12 +106,15 @@ def read_typed(folder: FolderLanding, fields: Sequence[Field]) -> DataFrame:
 
     A value that is absent, unreadable or out of range is null, and so is a negative id.
     """
-    files = folder.objects().where(F.lower("object_key").endswith(".parquet"))
     not_parquet = F.concat(F.lit("Not a Parquet file: "), "object_key")
-    footers = folder.footers(files.where(F.col("size_bytes") > 0)).where(
+    footers = folder.footers(_parquet_files(folder.listing())).where(
         F.assert_true(~F.col("unreadable"), not_parquet).isNull()
     )
     rows = folder.text_values(footers, fields, strict=True).select("values.*")
     ids = [field.name for field in fields if field.kind is Kind.ID]
     typed = rows.withColumns({field.name: parse_value(field.name, field.kind) for field in fields})
     return typed.withColumns({name: F.when(F.col(name) >= 0, F.col(name)) for name in ids})
+
+
+def _parquet_files(files: DataFrame) -> DataFrame:
+    return files.where(F.lower("object_key").endswith(".parquet") & (F.col("size_bytes") > 0))

@@ -14,7 +14,7 @@ from tellerlake.plans.loading.warehouse import LEDGER, Warehouse
 from tellerlake.runtime import scratch_folder
 from tellerlake.schemas import ACCOUNTS, CUSTOMERS, ENTITIES, ROW_ORIGIN, TRANSACTIONS, Entity, Kind
 from tellerlake.sources.landing import CatalogedLanding
-from tellerlake.sources.store import Layout, Store, save_table
+from tellerlake.sources.store import Layout, save_table
 from tellerlake.sources.tables import read_table, table_path
 
 
@@ -146,11 +146,11 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the tiny landing files into large ones per table and date, and report on each."""
-    target = Store(spark, scratch_folder(spark, "compacted-landing"))
+    target = scratch_folder(spark, "compacted-landing")
     return compaction.compact_landing(CatalogedLanding.read(spark, data_dir).tables, target)
 
 
 def compact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite transactions into sorted months without replayed copies, and report on each."""
-    target = Store(spark, scratch_folder(spark, "compacted-warehouse"))
+    target = scratch_folder(spark, "compacted-warehouse")
     return compaction.compact_transactions(read_table(spark, data_dir, "bank_transactions"), target)

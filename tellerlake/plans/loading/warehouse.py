@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.times import utc_month
+from tellerlake.operators.frames import union_all
 from tellerlake.plans.bank import Bank
 from tellerlake.schemas import (
+    ARRIVAL_SCHEMA,
     ENTITIES,
     ENTITY_NAMES,
     LEDGER_SCHEMA,
-    ROW_ORIGIN,
     ROW_ORIGIN_SCHEMA,
     Entity,
 )
@@ -19,6 +20,7 @@ from tellerlake.sources.store import Commit, Layout, Store
 from tellerlake.sources.tables import table_path
 
 LEDGER = "loaded_objects"
+_LAST_LOAD_NO = "last_load_no"
 
 LAYOUTS = {
     "customers": Layout(sort_by=("id",)),
@@ -31,18 +33,24 @@ LAYOUTS = {
 class Warehouse:
     """Opens the tables at a location, creating those that are absent.
 
-    Every loaded row keeps its file and position there, and its log position if the file had one.
+    Every loaded row keeps its file, its position there, the file's modification time, the number of
+    its load, and its log position if the file had one.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.store = Store(spark, location)
         with self.store.commit() as commit:
-            commit.create(LEDGER, LEDGER_SCHEMA)
+            commit.create(LEDGER, LEDGER_SCHEMA, LAYOUTS[LEDGER])
             for entity in ENTITIES:
                 layout = LAYOUTS[entity.name]
                 month = ", txn_month int" if layout.partition_by else ""
-                schema = f"{entity.typed_schema}, lsn bigint, {ROW_ORIGIN_SCHEMA}{month}"
-                commit.create(entity.name, schema, layout)
+                origin = f"lsn bigint, {ROW_ORIGIN_SCHEMA}, {ARRIVAL_SCHEMA}"
+                commit.create(entity.name, f"{entity.typed_schema}, {origin}{month}", layout)
+
+    @property
+    def last_load_no(self) -> int:
+        """The number of the latest load that added files; 0 before the first."""
+        return self.store.note(_LAST_LOAD_NO, 0)
 
     def adopt(self, **paths: str) -> None:
         """Take existing Parquet tables as the earlier rows of the named tables, without copying."""
@@ -68,11 +76,6 @@ class Warehouse:
     def bank(self) -> Bank:
         return Bank(*(self.table(name) for name in ENTITY_NAMES))
 
-    def compact(self) -> dict[str, int]:
-        """Merge the folders that single loads left, keeping every row; count them per table."""
-        with self.store.commit() as commit:
-            return {name: commit.merge_folders(name, layout) for name, layout in LAYOUTS.items()}
-
 
 def open_bank(spark: SparkSession, location: str) -> Bank:
     """The bank in a warehouse, or else in the ``bank_*`` tables of a data folder."""
@@ -82,9 +85,10 @@ def open_bank(spark: SparkSession, location: str) -> Bank:
 
 
 def append_rows(commit: Commit, entity: Entity, rows: DataFrame) -> DataFrame:
-    """Append typed rows to the entity's table, in that table's layout."""
-    lsn = F.col("lsn") if "lsn" in rows.columns else F.lit(None).cast("bigint").alias("lsn")
-    stored = with_partition(rows.select(*entity.columns, lsn, *ROW_ORIGIN), entity.name)
+    """Append typed rows to the entity's table. What they do not say of their origin is null."""
+    numbered = with_partition(rows, entity.name).withColumn("load_no", F.lit(commit.version))
+    table = commit.read(entity.name, folders=[])
+    stored = union_all([table, numbered]).select(*table.columns)
     return commit.append(entity.name, stored, LAYOUTS[entity.name])
 
 
@@ -98,6 +102,7 @@ def rewrite_table(commit: Commit, name: str, rows: DataFrame) -> None:
 def record_files(commit: Commit, files: DataFrame) -> None:
     entries = files.select("object_key", "etag", F.current_timestamp().alias("loaded_at"))
     commit.append(LEDGER, entries, LAYOUTS[LEDGER])
+    commit.set_note(_LAST_LOAD_NO, commit.version)
 
 
 def with_partition(rows: DataFrame, table: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import count_or_zero, total
 from tellerlake.functions.times import month_number, utc_date
-from tellerlake.operators.skew import salted_join
 from tellerlake.plans.bank import clean_transactions, is_completed, is_failed, version_order
-from tellerlake.plans.loading.warehouse import LEDGER, Warehouse
+from tellerlake.plans.loading.warehouse import Warehouse
 from tellerlake.plans.marts.measures import STATUS_COUNTS, STATUS_VALUES
+from tellerlake.runtime import temporary_scratch
 from tellerlake.schemas import MONEY_TOTAL
-from tellerlake.sources.keyed import SIGN, KeyedTable
+from tellerlake.sources.ranges import SIGN, RangeTable, signed
 from tellerlake.sources.store import Layout, Store
 
 # ``transactions`` counts every status, and tells when a group has become empty.
@@ -56,7 +56,7 @@ class DailyTotals:
     MART = "daily_totals"
     _KEYS = ["txn_month", "txn_date", "txn_type"]
     _LAYOUT = Layout("txn_month", ("txn_date",))
-    _COUNTED = KeyedTable("counted_transactions", ("transaction_id",), rank="version")
+    _COUNTED = RangeTable("counted_transactions", ("transaction_id",))
 
     def __init__(self, spark: SparkSession, location: str):
         self.store = Store(spark, location)
@@ -84,30 +84,25 @@ class DailyTotals:
 
     def catch_up_with(self, warehouse: Warehouse) -> None:
         """Apply the rows of all files loaded since the last call, whatever their log positions."""
-        ledger, transactions = warehouse.table(LEDGER), warehouse.table("transactions")
-        seen = self.store.note("loads_seen_until")
-        newest = ledger.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-        if seen is not None:
-            files = ledger.where(F.unix_micros("loaded_at") > seen).select("object_key")
-            transactions = salted_join(transactions, files, "object_key", "semi")
-        self.apply(transactions)
+        transactions, seen = warehouse.table("transactions"), self.store.note("last_load_no")
+        self.apply(transactions if seen is None else transactions.where(F.col("load_no") > seen))
         with self.store.commit() as commit:
-            commit.set_note("loads_seen_until", newest)
+            commit.set_note("last_load_no", warehouse.last_load_no)
 
     def apply(self, load: DataFrame) -> None:
         """Apply any batch of transaction versions. Those seen before change nothing."""
-        order = version_order(load)
         versions = clean_transactions(load).select(
             "transaction_id",
             "lsn",
-            (F.col("lsn") if order == ["lsn"] else F.struct(*order)).alias("version"),
+            version_order(load).alias("version"),
             utc_date("created_at").alias("txn_date"),
             "txn_type",
             "status",
             "amount",
         )
-        with self.store.commit() as commit:
-            changes = self._COUNTED.upsert(commit, versions)
+        with temporary_scratch(self.store.spark), self.store.commit() as commit:
+            self._COUNTED.create(commit, versions.schema.toDDL())
+            changes = signed(self._COUNTED.upsert(commit, versions, "version"))
             changes = changes.withColumn("txn_month", month_number("txn_date"))
             newest_by_month = dict(changes.groupBy("txn_month").agg(F.max("lsn")).collect())
             if not newest_by_month:

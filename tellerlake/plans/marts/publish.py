@@ -51,22 +51,25 @@ def publish(bank: Bank, store: Store) -> dict[str, DataFrame]:
 
     Returns all thirteen models as published.
     """
-    marts = AllVersionMarts(bank)
     views = {f"stg_{name}": view for name, view in staged_tables(bank).items()}
-    views["int_layer"] = marts.int_layer()
+    views["int_layer"] = AllVersionMarts(bank).int_layer()
     for name, view in views.items():
         view.createOrReplaceTempView(name)
+    return {**views, **publish_tables(bank, store)}
+
 
+def publish_tables(bank: Bank, store: Store) -> dict[str, DataFrame]:
+    """Write the nine standard marts alone. ``serving`` has views that outlive the session."""
+    marts = AllVersionMarts(bank)
     tables = {name: getattr(marts, name)() for name in MARTS}
     shared = [marts.type_totals, marts.holdings, marts.activity, marts.holder_totals]
-    return {**views, **_replace_all(store, tables, [*shared, tables["total_txn_value"]])}
+    return _replace_all(store, tables, [*shared, tables["total_txn_value"]])
 
 
 def publish_current(bank: Bank, store: Store) -> dict[str, DataFrame]:
     """Write the marts that count every row once. They can share a store with the standard ones."""
     tables = {name: build(bank) for name, build in CURRENT_MARTS.items()}
-    shared = [bank.current_customers, bank.current_accounts, bank.current_transactions]
-    return _replace_all(store, tables, shared)
+    return _replace_all(store, tables, [bank.current_customers, bank.current_accounts])
 
 
 def control_totals(models: Mapping[str, DataFrame]) -> DataFrame:

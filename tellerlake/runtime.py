@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from types import ModuleType
 from typing import TypeVar
 
@@ -28,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results are the same in any other session."""
@@ -61,7 +64,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new location under the shared checkpoint folder."""
-    return f"{shared_folder(spark)}/tellerlake/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/tellerlake/{purpose}-{uuid.uuid4().hex}"
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes, and no others, when the block ends.
+
+    It is for jobs that store their results themselves. No frame of the block may be used later.
+    """
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(configuration).delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -103,5 +125,5 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) ->
     """Submit independent Spark actions together, so that they share the cluster."""
     targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
-        running = [pool.submit(target) for target in targets]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]

@@ -105,6 +105,9 @@ MESSAGE_SCHEMA = (
 ROW_ORIGIN = ["object_key", "row_no"]
 ROW_ORIGIN_SCHEMA = "object_key string, row_no bigint"
 
+# A loaded row also keeps when its file was last modified, and the number of its load.
+ARRIVAL_SCHEMA = "landed_at timestamp, load_no int"
+
 LISTING_SCHEMA = "object_key string, etag string, size_bytes bigint, modified_at timestamp"
 FILE_COLUMNS_TYPE = "array<struct<column_name: string, column_type: string>>"
 LEDGER_SCHEMA = "object_key string, etag string, loaded_at timestamp"

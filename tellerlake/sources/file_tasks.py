@@ -1,4 +1,4 @@
-"""What tasks do with foreign Parquet files: list them, read their footers, read their rows.
+"""What tasks do with foreign Parquet files: list, tag, read and copy them.
 
 Each function maps Arrow batches of file names to Arrow batches of results. The module imports
 nothing from this package, so that it can be shipped with the tasks.
@@ -6,8 +6,12 @@ nothing from this package, so that it can be shipped with the tasks.
 
 from __future__ import annotations
 
+import hashlib
+import shutil
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import accumulate
+from itertools import accumulate, batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,8 @@ Batches = Iterable[pa.RecordBatch]
 
 _READ_ERRORS = (pa.ArrowInvalid, OSError)
 _UNFINISHED_WRITES = "_temporary"
+_BYTES_AT_ONCE = 2**20
+_NAMES_AT_ONCE = 10_000
 
 ENTRY = pa.schema(
     {
@@ -39,28 +45,48 @@ FOOTER = pa.schema(
         "stored_rows": pa.int64(),
     }
 )
+COPIED = pa.schema({"object_key": pa.string(), "edited_rows": pa.int64()})
 
 
 def list_folders(root: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Pass files through, and replace each folder by what is in it."""
+    """Pass files through, and replace each folder by what is in it, one folder at a time."""
     files, base = _open(root)
+
+    def entries(path: str) -> Iterator[dict]:
+        for info in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+            if info.base_name == _UNFINISHED_WRITES:
+                continue
+            if recursive and not info.is_file:
+                yield from entries(info.path)
+                continue
+            key, modified_ms = info.path[len(base) + 1 :], (info.mtime_ns or 0) // 1_000_000
+            yield dict(zip(ENTRY.names, (key, not info.is_file, info.size, modified_ms)))
+
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"])).cast(ENTRY)
         for folder in batch.filter(batch["is_folder"])["object_key"].to_pylist():
-            path = f"{base}/{folder}".rstrip("/")
-            selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
-            found = files.get_file_info(selector)
-            entries = [
-                {
-                    "object_key": info.path[len(base) + 1 :],
-                    "is_folder": not info.is_file,
-                    "size_bytes": info.size,
-                    "modified_ms": (info.mtime_ns or 0) // 1_000_000,
-                }
-                for info in found
-                if _UNFINISHED_WRITES not in info.path[len(base) :].split("/")
-            ]
-            yield pa.RecordBatch.from_pylist(entries, ENTRY)
+            yield from _in_batches(entries(f"{base}/{folder}".rstrip("/")), ENTRY)
+
+
+def tag_by_content(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Add ``etag``, the MD5 of a Parquet file's bytes. Other and vanished files get none."""
+    files, base = _open(root)
+
+    def tag(key: str) -> str | None:
+        if not key.lower().endswith(".parquet"):
+            return None
+        digest = hashlib.md5(usedforsecurity=False)
+        try:
+            with files.open_input_file(f"{base}/{key}") as stream:
+                while chunk := stream.read(_BYTES_AT_ONCE):
+                    digest.update(chunk)
+        except FileNotFoundError:
+            return None
+        return digest.hexdigest()
+
+    for batch in batches:
+        tags = map(tag, batch["object_key"].to_pylist())
+        yield batch.append_column("etag", pa.array(tags, pa.string()))
 
 
 def read_footers(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -119,6 +145,54 @@ def read_row_groups(
                 raise OSError(f"Cannot read {part['object_key']}") from error
 
 
+def copy_files(root: str, target: str, column: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Copy files with edits. Each is named by a row, which its edits follow by ``row_no``."""
+    (files, base), (copies, target_base) = _open(root), _open(target)
+
+    def copy(key: str, edits: Iterator[dict]) -> int:
+        folder, _, name = f"{target_base}/{key}".rpartition("/")
+        if copies.get_file_info(f"{folder}/{name}").is_file:
+            return sum(1 for _ in edits)
+        copies.create_dir(folder)
+        draft, first, edited = f"{folder}/.{uuid.uuid4().hex}.draft", next(edits, None), 0
+        with files.open_input_file(f"{base}/{key}") as old, copies.open_output_stream(draft) as new:
+            if first is None:
+                shutil.copyfileobj(old, new, _BYTES_AT_ONCE)
+            else:
+                edited = _write_edited(old, new, column, chain([first], edits))
+        copies.move(draft, f"{folder}/{name}")
+        return edited
+
+    def results() -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for key, own in groupby(rows, itemgetter("object_key")):
+            edits = (row for row in own if row["row_no"] is not None)
+            yield {"object_key": key, "edited_rows": copy(key, edits)}
+
+    return _in_batches(results(), COPIED)
+
+
+def _write_edited(old: pa.NativeFile, new: pa.NativeFile, name: str, edits: Iterator[dict]) -> int:
+    """Stream a Parquet file through in its own schema, and return the number of edits made."""
+    file = pq.ParquetFile(old, coerce_int96_timestamp_unit="us")
+    schema, edit, start, made = file.schema_arrow, next(edits), 0, 0
+    place = schema.get_field_index(name)
+    with pq.ParquetWriter(new, schema) as writer:
+        for rows in file.iter_batches():
+            values = rows[name].to_pylist()
+            while edit and edit["row_no"] < start + len(rows):
+                values[edit["row_no"] - start] = edit["value"]
+                edit, made = next(edits, None), made + 1
+            edited = pa.array(values, schema.field(place).type)
+            writer.write_batch(rows.set_column(place, schema.field(place), edited))
+            start += len(rows)
+    return made
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(part, schema) for part in batched(rows, _NAMES_AT_ONCE))
+
+
 def _open(root: str) -> tuple[fs.FileSystem, str]:
     files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     return files, base.rstrip("/")

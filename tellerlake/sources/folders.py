@@ -19,8 +19,12 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
-    def uri(self) -> str:
+    def absolute(self) -> str:
         """The absolute location, with its scheme."""
+        return self._files.makeQualified(self._new_path(self.location)).toString()
+
+    def uri(self) -> str:
+        """The absolute location, with special characters escaped."""
         return self._files.makeQualified(self._new_path(self.location)).toUri().toString()
 
     def exists(self, name: str) -> bool:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tellerlake.functions.parsing import parse_id
 from tellerlake.operators.frames import constant_rows, distinct_values, record, union_all
 from tellerlake.runtime import materialize, ship_with_tasks, shuffle_partitions
 from tellerlake.schemas import (
@@ -29,6 +30,7 @@ from tellerlake.sources.tables import read_table
 ship_with_tasks(file_tasks)
 
 _SLOT_SECONDS = 600
+_TAGGED_SCHEMA = "object_key string, size_bytes bigint, modified_ms bigint, etag string"
 
 
 class LandingZone(ABC):
@@ -102,7 +104,8 @@ class StreamLanding(LandingZone):
         reader = self._spark.read.format("binaryFile").option("ignoreMissingFiles", True)
         return reader.load(f"{self._root}/{entity.name}").select(
             self._key(),
-            _content_tag("_metadata.file_size", F.unix_millis("_metadata.file_modification_time")),
+            # The stream writes each name only once, so any tag that stays the same will do.
+            F.col("_metadata.file_size").cast("string").alias("etag"),
             F.col("_metadata.file_size").alias("size_bytes"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.array(*columns).alias("file_columns"),
@@ -130,29 +133,38 @@ class FolderLanding(LandingZone):
         self._root = Folder(spark, root).uri()
 
     def objects(self) -> DataFrame:
+        """The listing, with the MD5 of each Parquet file's bytes as its ``etag``.
+
+        That is the tag which object stores give a file that was uploaded in one part. A file's
+        size and time say nothing sure about its content, so every run reads all of them.
+        """
+        tag = partial(file_tasks.tag_by_content, self._root)
+        tagged = self._spread(self._entries()).mapInArrow(tag, _TAGGED_SCHEMA)
+        return materialize(_dated(tagged), "listing")
+
+    def listing(self) -> DataFrame:
+        """Every file's ``object_key``, ``size_bytes`` and ``modified_at``, without opening any."""
+        return materialize(_dated(self._entries()), "listing")
+
+    def _entries(self) -> DataFrame:
+        """Files keep arriving, so this frame must be stored before it is used twice."""
         no_number = F.lit(None).cast("bigint")
         top = record(object_key="", is_folder=True, size_bytes=no_number, modified_ms=no_number)
         entries = self._list(constant_rows(self._spark, [top]), recursive=False)
         # Table folders are opened side by side, and then the date folders within them.
         entries = self._list(self._spread(entries), recursive=False)
         entries = self._list(self._spread(entries), recursive=True)
-        listing = entries.where(~F.col("is_folder")).select(
-            "object_key",
-            _content_tag("size_bytes", "modified_ms"),
-            "size_bytes",
-            F.timestamp_millis("modified_ms").alias("modified_at"),
-        )
-        # Files keep arriving, so a listing that was computed again would not be the same.
-        return materialize(listing, "listing")
+        return entries.where(~F.col("is_folder")).drop("is_folder")
 
     def inspect(self, objects: DataFrame, wanted: Column) -> DataFrame:
         footers = self.footers(objects.where(wanted & (F.col("size_bytes") > 0)))
         return objects.join(footers, "object_key", "left")
 
     def rows(self, entity: Entity, files: DataFrame) -> DataFrame:
-        rows = self.text_values(files, entity.fields, strict=False).select(*ROW_ORIGIN, "values.*")
+        fields = [*entity.fields, Field("lsn", Kind.ID)]
+        rows = self.text_values(files, fields, strict=False).select(*ROW_ORIGIN, "values.*")
         # What is validated must be what is loaded, even if a file is rewritten in between.
-        return materialize(rows, "landed-rows")
+        return materialize(rows.withColumn("lsn", F.expr(parse_id("lsn"))), "landed-rows")
 
     def footers(self, objects: DataFrame) -> DataFrame:
         """What each file says about itself: its columns and its row groups."""
@@ -171,6 +183,19 @@ class FolderLanding(LandingZone):
         tasks = parts.repartition(shuffle_partitions(self._spark), "object_key", "row_group")
         return tasks.mapInArrow(read, f"{ROW_ORIGIN_SCHEMA}, values struct<{values}>")
 
+    def copy_to(self, target: str, files: DataFrame, column: str, edits: DataFrame) -> DataFrame:
+        """Copy files to another folder, with ``edits`` to a text column, and list them.
+
+        An edit has a row's origin and its new ``value``. A file without any is copied byte for
+        byte. Each appears whole or not at all, and one that the target has already is left alone.
+        The result has each ``object_key`` with its number of ``edited_rows``.
+        """
+        copy = partial(file_tasks.copy_files, self._root, Folder(self._spark, target).uri(), column)
+        work = union_all([files.select("object_key"), edits.select(*ROW_ORIGIN, "value")])
+        in_order = self._spread(work).sortWithinPartitions(*ROW_ORIGIN)
+        copied = in_order.mapInArrow(copy, from_arrow_schema(file_tasks.COPIED))
+        return materialize(copied, "copied-files")
+
     def _list(self, entries: DataFrame, recursive: bool) -> DataFrame:
         expand = partial(file_tasks.list_folders, self._root, recursive)
         return entries.mapInArrow(expand, from_arrow_schema(file_tasks.ENTRY))
@@ -190,6 +215,5 @@ def open_landing(spark: SparkSession, location: str) -> LandingZone:
     return FolderLanding(spark, location)
 
 
-def _content_tag(size: Column | str, modified_ms: Column | str) -> Column:
-    """A stand-in for an object store's content tag: it changes when a file is written anew."""
-    return F.concat_ws("-", size, modified_ms).alias("etag")
+def _dated(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("modified_at", F.timestamp_millis("modified_ms")).drop("modified_ms")

@@ -30,7 +30,8 @@ from tellerlake.operators.frames import empty_frame
 from tellerlake.runtime import in_parallel
 from tellerlake.sources.folders import Folder
 
-_WRITE = "write"
+_WRITE, _COMMITS = "write", "_commits"
+_SCHEMA_FOLDER = f"{_WRITE}=00000000-schema"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -128,10 +129,40 @@ class Store(Snapshot):
             used = {f"{table}/{folder}" for folder in self.folders(table)}
             for folder in self.folder.matching(f"{table}/{partitions}{_WRITE}=*"):
                 written_for = int(folder.rpartition("=")[2].partition("-")[0])
-                if folder not in used and written_for <= self.version:
+                if folder not in used and 0 < written_for <= self.version:
                     unused.append(self.folder.path(folder))
         return unused
 
+    def sql_of_newest_commit(self, json_path: str) -> str:
+        """SQL for a member, as text, of whichever commit is the newest when that SQL is run."""
+        this = _commit_file(self.version).rpartition("/")[2]
+        return f"""(
+            SELECT get_json_object(max_by(value, _metadata.file_name), '{json_path}')
+            FROM text.`{self.folder.absolute()}/{_COMMITS}/*.json`
+            WHERE _metadata.file_name >= '{this}'
+        )"""
+
+    def sql_is_committed(self, table: str) -> str:
+        """SQL that picks a table's present rows out of all the files in its folder."""
+        column = self._state["tables"][table]["partition_by"]
+        partition = f"'{column}=', coalesce(string({column}), '{_NULL_PARTITION}'), '/', "
+        folder = f"concat({partition if column else ''}'{_WRITE}=', {_WRITE})"
+        listed = self.sql_of_newest_commit(f"$.tables.{table}.folders")
+        return f"{folder} IN (SELECT explode(from_json({listed}, 'array<string>')))"
+
+    def leave_schema_file(self, table: str) -> None:
+        """Give a table without folders an empty file, from which SQL can learn its types."""
+        column = self._state["tables"][table]["partition_by"]
+        folder = "/".join([table, *([f"{column}=0"] if column else []), _SCHEMA_FOLDER])
+        if not (self.folders(table) or self.folder.exists(f"{folder}/_SUCCESS")):
+            rows = self.read(table).drop(column or "")
+            rows.write.mode("append").parquet(self.folder.path(folder))
+
+    def compact(self) -> dict[str, int]:
+        """Merge the folders that single batches left, keeping every row; count them per table."""
+        with self.commit() as commit:
+            return {table: commit.merge_folders(table) for table in commit.tables}
+
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect writes, and make them visible together if the block ends without an error."""
@@ -156,6 +187,7 @@ class Commit(Snapshot):
             self._state["tables"][table] = {
                 "schema": declared.toNullable().jsonValue(),
                 "partition_by": layout.partition_by,
+                "sort_by": list(layout.sort_by),
                 "folders": [],
             }
 
@@ -192,8 +224,10 @@ class Commit(Snapshot):
         writes = (partial(self.replace, name, rows, layout) for name, rows in tables.items())
         return dict(zip(tables, in_parallel(self.spark, writes)))
 
-    def merge_folders(self, table: str, layout: Layout) -> int:
+    def merge_folders(self, table: str) -> int:
         """Rewrite each partition that has several folders as one; return how many were merged."""
+        entry = self._state["tables"][table]
+        layout = Layout(entry["partition_by"], tuple(entry.get("sort_by", ())))
         by_partition = defaultdict(list)
         for folder in self.folders(table):
             by_partition[folder.rpartition("/")[0]].append(folder)
@@ -234,4 +268,4 @@ def save_table(rows: DataFrame, location: str, table: str, layout: Layout = AS_G
 
 
 def _commit_file(version: int) -> str:
-    return f"_commits/{version:08d}.json"
+    return f"{_COMMITS}/{version:08d}.json"

@@ -1,10 +1,14 @@
-"""Read the input tables of a data folder, each kept as ``<name>.parquet``."""
+"""Plain Parquet tables: the inputs in a data folder, and partitioned outputs for other tools."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.schemas import TABLE_SCHEMAS
+from tellerlake.sources.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,3 +18,26 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, which spares the job that would infer one."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def replace_partitions(
+    rows: DataFrame, root: str, table: str, partition_by: str, sort_by: Sequence[str]
+) -> DataFrame:
+    """Put rows in the place of their partitions under ``<root>/<table>``; return them as stored.
+
+    They are written in full beside the table first. Each earlier partition is kept under
+    ``<root>/_earlier``, from where it can be restored or expired. After a stop, run it again.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    folder, draft, earlier = Folder(spark, root), f"_drafts/{run}", f"_earlier/{run}/{table}"
+    in_order = rows.sortWithinPartitions(partition_by, *sort_by)
+    in_order.write.parquet(folder.path(draft), partitionBy=partition_by)
+    partitions = [name.rpartition("/")[2] for name in folder.matching(f"{draft}/{partition_by}=*")]
+    folder.make(table)
+    for partition in partitions:
+        if folder.exists(f"{table}/{partition}"):
+            folder.make(earlier)
+            folder.rename(f"{table}/{partition}", f"{earlier}/{partition}")
+        folder.rename(f"{draft}/{partition}", f"{table}/{partition}")
+    reader = spark.read.schema(rows.schema).option("basePath", folder.path(table))
+    return reader.parquet(*(folder.path(f"{table}/{partition}") for partition in partitions))

@@ -6,22 +6,80 @@ the data and is kept in tables, not in the executors' state stores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import total
-from tellerlake.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_to, utc_month
-from tellerlake.operators.frames import distinct_values
+from tellerlake.functions.times import (
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    floor_to,
+    months_spanned,
+    utc_month,
+)
 from tellerlake.plans.bank import clean_transactions, is_failed
-from tellerlake.runtime import cached
+from tellerlake.runtime import materialize
 from tellerlake.schemas import MONEY, MONEY_TOTAL
-from tellerlake.sources.keyed import SIGN, KeyedTable
-from tellerlake.sources.store import Commit, Layout, Store
+from tellerlake.sources.ranges import SIGN, RangeTable, signed
+from tellerlake.sources.store import Commit, Layout, Snapshot, Store
 from tellerlake.streaming.sink import StreamTarget
 
 BURST_GAP_SECONDS = 10 * MINUTE
 BURST_MIN_FAILURES = 3
 
+_GAP_MICROS = BURST_GAP_SECONDS * MICROS_PER_SECOND
+
+
+@dataclass(frozen=True)
+class _FirstVersions:
+    """Each transaction as first captured, kept by id to tell replays and by month to recount."""
+
+    name: str
+    columns: str
+
+    _BY_MONTH = Layout("txn_month", ("created_at",))
+
+    def create(self, commit: Commit) -> None:
+        schema = "transaction_id bigint, lsn bigint, created_at timestamp, txn_month int"
+        self._by_id.create(commit, f"{schema}, {self.columns}")
+        commit.create(self.name, f"{schema}, {self.columns}", self._BY_MONTH)
+
+    def of_months(self, tables: Snapshot, months: Collection[int]) -> DataFrame:
+        return tables.read(self.name, tables.folders(self.name, months))
+
+    def take_in(self, commit: Commit, versions: DataFrame) -> tuple[DataFrame, list[Row]]:
+        """Returns the rows that came and went, with a sign, and a summary of each changed month.
+
+        It tells whether the month ``lost`` a row, and the microseconds ``since`` and ``until``
+        which it changed.
+        """
+        dated = versions.withColumn("txn_month", utc_month("created_at"))
+        changes = signed(self._by_id.upsert(commit, dated, "lsn", lowest_wins=True))
+        months = (
+            changes.groupBy("txn_month")
+            .agg(
+                (F.min(SIGN) < 0).alias("lost"),
+                F.unix_micros(F.min("created_at")).alias("since"),
+                F.unix_micros(F.max("created_at")).alias("until"),
+            )
+            .collect()
+        )
+        reduced = commit.folders(self.name, [month.txn_month for month in months if month.lost])
+        kept = commit.read(self.name, reduced).join(changes, "transaction_id", "anti")
+        came = changes.where(F.col(SIGN) > 0).drop(SIGN)
+        commit.replace(self.name, kept.unionByName(came), self._BY_MONTH, reduced)
+        return changes, months
+
+    @property
+    def _by_id(self) -> RangeTable:
+        return RangeTable(f"{self.name}_by_id", ("transaction_id",))
+
 
 class HourlyVolume(StreamTarget):
     """Count, sum and maximum per hour and type, taking each transaction as first captured."""
@@ -29,7 +87,7 @@ class HourlyVolume(StreamTarget):
     _HOURS = "hourly_volume"
     _KEYS = ["txn_month", "hour_start", "txn_type"]
     _LAYOUT = Layout("txn_month", ("hour_start",))
-    _FIRST_SEEN = KeyedTable("first_versions", ("transaction_id",), rank="lsn", lowest_wins=True)
+    _COUNTED = _FirstVersions("first_versions", f"txn_type string, amount {MONEY}")
 
     def __init__(self, spark: SparkSession, location: str):
         self.store = Store(spark, location)
@@ -39,36 +97,28 @@ class HourlyVolume(StreamTarget):
                 f"total_amount {MONEY_TOTAL}, max_amount {MONEY}"
             )
             commit.create(self._HOURS, schema, self._LAYOUT)
+            self._COUNTED.create(commit)
 
     def read(self) -> DataFrame:
         return self.store.read(self._HOURS).drop("txn_month")
 
     def apply(self, commit: Commit, batch: DataFrame) -> None:
-        versions = clean_transactions(batch).select(
-            "transaction_id",
-            "lsn",
-            utc_month("created_at").alias("txn_month"),
-            floor_to("created_at", HOUR).alias("hour_start"),
-            "txn_type",
-            "amount",
-        )
-        changes = self._FIRST_SEEN.upsert(commit, versions)
-        lowest_sign = dict(changes.groupBy("txn_month").agg(F.min(SIGN)).collect())
-        if not lowest_sign:
+        changes, months = self._COUNTED.take_in(commit, clean_transactions(batch))
+        if not months:
             return
-        folders = self.store.folders(self._HOURS, lowest_sign)
-        hours = self.store.read(self._HOURS, folders)
-        added = changes.where(F.col(SIGN) > 0).drop(SIGN)
-        if min(lowest_sign.values()) < 0:
-            # A maximum cannot be withdrawn, so the hours that lost a row are counted afresh.
-            reduced = changes.where(F.col(SIGN) < 0).select(*self._KEYS).distinct()
-            recounted = self._FIRST_SEEN.read(commit).join(reduced, self._KEYS, "semi")
-            added = added.join(reduced, self._KEYS, "anti").unionByName(recounted)
-            hours = hours.join(reduced, self._KEYS, "anti")
-        commit.replace(self._HOURS, self._add(hours, added), self._LAYOUT, folders)
+        # A maximum cannot be withdrawn, so the months that lost a row are counted afresh.
+        reduced = [month.txn_month for month in months if month.lost]
+        grown = [month.txn_month for month in months if not month.lost]
+        added = changes.where(F.col("txn_month").isin(grown)).drop(SIGN)
+        hours = self._add(
+            commit.read(self._HOURS, commit.folders(self._HOURS, grown)),
+            added.unionByName(self._COUNTED.of_months(commit, reduced)),
+        )
+        replaced = commit.folders(self._HOURS, [*grown, *reduced])
+        commit.replace(self._HOURS, hours, self._LAYOUT, replaced)
 
     def _add(self, hours: DataFrame, transactions: DataFrame) -> DataFrame:
-        shares = transactions.select(
+        shares = transactions.withColumn("hour_start", floor_to("created_at", HOUR)).select(
             *self._KEYS,
             F.lit(1).alias("transactions"),
             F.col("amount").alias("total_amount"),
@@ -90,7 +140,8 @@ class FailureAlerts(StreamTarget):
 
     _ALERTS = "failure_bursts"
     _LAYOUT = Layout("first_month", ("account_id", "first_at"))
-    _FAILURES = KeyedTable("failures", ("transaction_id",), rank="lsn", lowest_wins=True)
+    _FAILURES = _FirstVersions("failures", f"account_id bigint, amount {MONEY}")
+    _LONGEST = "longest_burst_micros"
 
     def __init__(self, spark: SparkSession, location: str):
         self.store = Store(spark, location)
@@ -100,26 +151,49 @@ class FailureAlerts(StreamTarget):
                 f"failed_value {MONEY_TOTAL}, first_month int"
             )
             commit.create(self._ALERTS, schema, self._LAYOUT)
+            self._FAILURES.create(commit)
 
     def read(self) -> DataFrame:
         return self.store.read(self._ALERTS).drop("first_month")
 
     def apply(self, commit: Commit, batch: DataFrame) -> None:
-        """Look again at the accounts with new failures; rewrite the months whose alerts differ."""
+        """Work out afresh the bursts that come within a gap of a new or withdrawn failure.
+
+        Such a burst is made of new failures and of earlier bursts beside them. So none of it lies
+        further from a change than a gap and the longest burst so far, and no more is read.
+        """
         failed = clean_transactions(batch).where(is_failed())
-        failed = failed.select("transaction_id", "lsn", "account_id", "created_at", "amount")
-        accounts = self._FAILURES.upsert(commit, failed).select("account_id").distinct()
-        slots = failure_slots(self._FAILURES.read(commit)).join(accounts, "account_id", "semi")
-        fresh = bursts(slots).withColumn("first_month", utc_month("first_at"))
-        with cached(fresh):
-            earlier = self.store.read(self._ALERTS).join(accounts, "account_id", "semi")
-            unpaired = earlier.unionByName(fresh).groupBy(*fresh.columns).count().where("count = 1")
-            months = distinct_values(unpaired, "first_month")
-            if months:
-                folders = self.store.folders(self._ALERTS, months)
-                others = self.store.read(self._ALERTS, folders).join(accounts, "account_id", "anti")
-                alerts = others.unionByName(fresh.where(F.col("first_month").isin(months)))
-                commit.replace(self._ALERTS, alerts, self._LAYOUT, folders)
+        changes, months = self._FAILURES.take_in(commit, failed)
+        if not months:
+            return
+        longest = commit.note(self._LONGEST, (BURST_MIN_FAILURES - 2) * _GAP_MICROS)
+        reach = longest + _GAP_MICROS
+        periods = [(month.since - reach, month.until + reach) for month in months]
+        nearby = {month for period in periods for month in months_spanned(*period)}
+        failures = self._FAILURES.of_months(commit, nearby).where(_within(periods))
+
+        spans = changes.groupBy(F.col("account_id").alias("changed_account"), "txn_month").agg(
+            (F.unix_micros(F.min("created_at")) - _GAP_MICROS).alias("since"),
+            (F.unix_micros(F.max("created_at")) + _GAP_MICROS).alias("until"),
+        )
+        touches = F.expr(
+            """account_id = changed_account
+            AND unix_micros(first_at) <= until AND unix_micros(last_at) >= since"""
+        )
+        found = bursts(failure_slots(failures.join(changes, "account_id", "semi")))
+        fresh = found.join(spans, touches, "semi").withColumn("first_month", utc_month("first_at"))
+        fresh = materialize(fresh, "bursts")
+        (length,) = fresh.agg(F.max(F.unix_micros("last_at") - F.unix_micros("first_at"))).first()
+        commit.set_note(self._LONGEST, max(longest, length or 0))
+
+        folders = commit.folders(self._ALERTS, nearby)
+        others = commit.read(self._ALERTS, folders).join(spans, touches, "anti")
+        commit.replace(self._ALERTS, others.unionByName(fresh), self._LAYOUT, folders)
+
+
+def _within(periods: list[tuple[int, int]]) -> Column:
+    bounds = ([F.timestamp_micros(F.lit(micros)) for micros in period] for period in periods)
+    return reduce(or_, (F.col("created_at").between(*pair) for pair in bounds))
 
 
 def failure_slots(failures: DataFrame) -> DataFrame:
@@ -141,7 +215,7 @@ def bursts(slots: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("account_id").orderBy("first_at")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
     return (
-        slots.withColumn("after_pause", pause > BURST_GAP_SECONDS * MICROS_PER_SECOND)
+        slots.withColumn("after_pause", pause > _GAP_MICROS)
         .withColumn("burst", F.count_if("after_pause").over(in_order))
         .groupBy("account_id", "burst")
         .agg(

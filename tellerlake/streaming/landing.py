@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerlake.functions.times import utc_date
 from tellerlake.plans.capture.envelopes import after_images
+from tellerlake.plans.capture.monitoring import dropped_deliveries
 from tellerlake.schemas import ENTITIES, MESSAGE_ID, Entity
 from tellerlake.sources.streams import message_stream
 from tellerlake.streaming.sink import triggered
@@ -22,6 +23,7 @@ def start_landing(
     source: str,
     landing_root: str,
     progress: str,
+    dead_letters: str | None = None,
     every: str | None = None,
     rows_per_file: int = ROWS_PER_FILE,
     source_options: Mapping[str, str] | None = None,
@@ -30,23 +32,30 @@ def start_landing(
 
     Rows keep their message's identity, operation and log position. Nothing is shuffled. Spark's
     file sink logs a batch's files before the offsets under ``progress`` move on, so a restart
-    neither loses nor repeats rows, and an empty batch writes no file.
+    neither loses nor repeats rows, and an empty batch writes no file. If ``dead_letters`` names a
+    location, one more query keeps the deliveries that land nothing there, with their reason.
     """
+    arrival_date = utc_date("received_at").alias("date")
 
-    def start(entity: Entity) -> StreamingQuery:
-        messages = message_stream(spark, source, [entity.name], source_options)
-        rows = after_images(messages, entity).select(
-            *entity.columns, *MESSAGE_ID, "op", "lsn", utc_date("received_at").alias("date")
-        )
+    def start(name: str, rows: DataFrame, location: str) -> StreamingQuery:
         writer = (
             rows.writeStream.format("parquet")
             .partitionBy("date")
             .option("maxRecordsPerFile", rows_per_file)
-            .option("checkpointLocation", f"{progress}/{entity.name}")
+            .option("checkpointLocation", f"{progress}/{name}")
         )
-        return triggered(writer, every).start(f"{landing_root}/{entity.name}")
+        return triggered(writer, every).start(location)
+
+    def land(entity: Entity) -> StreamingQuery:
+        images = after_images(message_stream(spark, source, [entity.name], source_options), entity)
+        rows = images.select(*entity.columns, *MESSAGE_ID, "op", "lsn", arrival_date)
+        return start(entity.name, rows, f"{landing_root}/{entity.name}")
 
-    return [start(entity) for entity in ENTITIES]
+    queries = [land(entity) for entity in ENTITIES]
+    if dead_letters:
+        dropped = dropped_deliveries(message_stream(spark, source, options=source_options))
+        queries.append(start("dead_letters", dropped.select("*", arrival_date), dead_letters))
+    return queries
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

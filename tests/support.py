@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlake.plans.capture.envelopes import BINARY_DECIMAL
 from tellerlake.schemas import FILE_COLUMNS_TYPE, MONEY, TABLE_SCHEMAS
 from tellerlake.sources.folders import Folder
+from tellerlake.sources.store import Snapshot
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -111,6 +112,19 @@ def stopping_before_commit(location: str | Path = "") -> Iterator[None]:
             yield
 
 
+@contextmanager
+def folders_read() -> Iterator[set[str]]:
+    """The folders of stored tables that the block opens."""
+    read, opened = Snapshot.read, set()
+
+    def noting(tables: Snapshot, table: str, folders=None) -> DataFrame:
+        opened.update(tables.folders(table) if folders is None else folders)
+        return read(tables, table, folders)
+
+    with mock.patch.object(Snapshot, "read", noting):
+        yield opened
+
+
 class Raw(str):
     """JSON text to be embedded as it is, such as a number with all its digits."""
 

@@ -1,6 +1,8 @@
 """The incremental load, run on real Parquet files. The broken files are made up for the tests."""
 
+import hashlib
 import math
+import os
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,11 +12,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tellerlake.flows.runs import load_and_roll
+from tellerlake.plans.ledger import history, postings
 from tellerlake.plans.loading import loader
 from tellerlake.plans.loading.loader import QUARANTINED_ROWS, REFUSED_FILES, OnFault, load
 from tellerlake.plans.loading.warehouse import LEDGER, Warehouse
 from tellerlake.sources.landing import CatalogedLanding, open_landing
-from tests.support import account_row, at, customer_row, transaction_row, tuples
+from tests.support import (
+    account_row,
+    arrow_table,
+    at,
+    customer_row,
+    stopping_before_commit,
+    transaction_row,
+    tuples,
+)
 
 
 class Site:
@@ -23,17 +35,22 @@ class Site:
     def __init__(self, spark, folder: Path):
         self.spark, self.folder = spark, folder
 
-    def put(self, key: str, content: list[dict] | bytes, **options) -> None:
+    def put(self, key: str, content: list[dict] | bytes, modified: int = 0, **options) -> Path:
         path = self.folder / "landing zone" / key
         path.parent.mkdir(parents=True, exist_ok=True)
         if isinstance(content, bytes):
             path.write_bytes(content)
         else:
             pq.write_table(pa.Table.from_pylist(content), path, **options)
+        os.utime(path, (modified, modified))
+        return path
 
     def load(self, on_fault=OnFault.SET_FILE_ASIDE):
-        landing = open_landing(self.spark, str(self.folder / "landing zone"))
-        return load(landing, self.warehouse, on_fault)
+        return load(self.landing, self.warehouse, on_fault)
+
+    @property
+    def landing(self):
+        return open_landing(self.spark, str(self.folder / "landing zone"))
 
     @property
     def warehouse(self) -> Warehouse:
@@ -110,11 +127,27 @@ def test_a_rerun_loads_only_new_and_rewritten_files(site):
 
     site.put("customers/b.parquet", [customer_row(2), customer_row(3)])
     assert site.load().states == {"skipped": 1, "loaded": 1}
-    assert site.warehouse.compact() == {"customers": 2, "accounts": 0, "transactions": 0, LEDGER: 2}
+    merged = site.warehouse.store.compact()
+    assert {table: count for table, count in merged.items() if count} == {"customers": 2, LEDGER: 2}
     assert site.rows("customers", "id") == [(1,), (2,), (2,), (3,)]
     assert [loaded_at >= started for (loaded_at,) in site.rows(LEDGER, "loaded_at")] == [True] * 3
 
 
+def test_a_files_tag_follows_its_bytes_alone(site):
+    known = site.put("customers/known.parquet", [customer_row(1)])
+    entry = "customers/known.parquet", hashlib.md5(known.read_bytes()).hexdigest(), at()
+    pq.write_table(arrow_table(LEDGER, [entry]), site.folder / "ledger.parquet")
+    site.warehouse.adopt(loaded_objects=str(site.folder / "ledger.parquet"))
+    site.put("customers/touched.parquet", [customer_row(2)])
+    size = site.put("customers/rewritten.parquet", [customer_row(3)]).stat().st_size
+    assert site.load().states == {"skipped": 1, "loaded": 2}
+
+    site.put("customers/touched.parquet", [customer_row(2)], modified=99)
+    assert site.put("customers/rewritten.parquet", [customer_row(4)]).stat().st_size == size
+    assert site.load().states == {"skipped": 2, "loaded": 1}
+    assert site.rows("customers", "id") == [(2,), (3,), (4,)]
+
+
 def test_a_stop_between_append_and_record_leaves_no_row_twice(site):
     site.put("accounts/a.parquet", [account_row(1)])
     with mock.patch.object(loader, "record_files", side_effect=OSError), pytest.raises(OSError):
@@ -156,6 +189,46 @@ def test_without_log_positions_the_later_file_is_current(site):
     assert tuples(site.warehouse.bank().current_accounts.select("balance")) == [(3,)]
 
 
+def test_reports_on_rows_without_log_positions_are_right_or_refuse(site):
+    site.put("accounts/b.parquet", [account_row(1, balance=b) for b in (10, 10, 15)], modified=1)
+    site.put("accounts/a.parquet", [account_row(1, balance=12)], modified=2)
+    site.put("customers/a.parquet", [customer_row(1, last_name=name) for name in "ZA"])
+    site.put("transactions/a.parquet", [transaction_row(1)])
+    site.load()
+    bank = site.warehouse.bank()
+
+    periods = history.account_periods(bank.accounts).select("version_no", "balance", "is_current")
+    assert tuples(periods) == [(1, 10, False), (2, 15, False), (3, 12, True)]
+    assert tuples(history.customer_edits(bank.customers)) == [(1, None, "last_name", "Z", "A")]
+    by_position = postings.statements, postings.reconciliation, postings.running_balances
+    for report in (*by_position, history.transactions_as_of):
+        with pytest.raises(Exception, match="files without the column lsn"):
+            report(bank).collect()
+
+
+def test_a_files_own_log_positions_are_kept(site):
+    site.put("accounts/a.parquet", [account_row(1, balance=15, lsn=8), account_row(1, lsn=7)])
+    site.put("transactions/a.parquet", [transaction_row(1, lsn=9.0)])
+    site.load()
+    assert tuples(postings.statements(site.warehouse.bank())) == [(1, 202401, 1, 10, 5, 0, 15)]
+
+
+def test_balances_roll_over_the_last_load_also_when_it_is_retried(site):
+    def roll():
+        return tuples(load_and_roll(site.landing, site.warehouse))
+
+    site.put("accounts/1.parquet", [account_row(1, balance=10)])
+    site.put("transactions/1.parquet", [transaction_row(1, amount=5)])
+    site.load()
+    balances = [(1, 9), (2, 0), (2, 4)]
+    site.put("accounts/2.parquet", [account_row(id, balance=balance) for id, balance in balances])
+    transfer = transaction_row(2, txn_type="TRANSFER", amount=3, related_account_id=2)
+    site.put("transactions/2.parquet", [transaction_row(1, amount=7), transfer, transfer])
+    with stopping_before_commit():
+        roll()
+    assert roll() == roll() == [(1, False, 10, 9, -1, 0), (2, True, 0, 4, 3, 1)]
+
+
 def test_rows_are_stored_in_their_tables_order(spark, sample_dir, tmp_path):
     load(CatalogedLanding.read(spark, sample_dir), Warehouse(spark, tmp_path))
     orders = {

@@ -10,7 +10,6 @@ import pytest
 from tellerlake.plans.loading import compaction, mending, queries
 from tellerlake.schemas import TRANSACTIONS, Field, Kind
 from tellerlake.sources.landing import CatalogedLanding, FolderLanding
-from tellerlake.sources.store import Store
 from tellerlake.sources.tables import read_table
 from tests.support import at, frame, tuples, write_tables
 
@@ -53,6 +52,35 @@ def test_repair_lets_in_the_files_whose_only_fault_was_base64(spark, tmp_path):
     ]
 
 
+def test_only_files_with_encoded_amounts_are_rewritten(spark, tmp_path):
+    def repair(source, target):
+        folder = FolderLanding(spark, tmp_path / source)
+        decoded = dict(tuples(mending.repair_files(folder, tmp_path / target)))
+        for key, count in decoded.items():
+            old, new = ((tmp_path / side / key).read_bytes() for side in (source, target))
+            assert (old != new) == (count > 0)
+        return decoded
+
+    def with_amounts(amounts):
+        return pa.table({"id": map(float, range(len(amounts))), "amount": amounts})
+
+    padding = ["1"] * 70_000
+    amounts = {"text": ["MDk=", "2.665", "n/a", None, *padding, "/w=="], "plain": ["1234"]}
+    (tmp_path / "in/a b").mkdir(parents=True)
+    for name, values in {**amounts, "numbers": [1.5], "flags": [True]}.items():
+        pq.write_table(with_amounts(values), tmp_path / f"in/a b/{name}.parquet")
+    (tmp_path / "in/broken.parquet").write_text("made up to be unreadable")
+
+    decoded = repair("in", "out")
+    assert (len(decoded), sum(decoded.values())) == (5, 2)
+    # As if the run had stopped before this file was in its place.
+    (tmp_path / "out/a b/text.parquet").unlink()
+    assert repair("in", "out") == decoded
+    expected = with_amounts(["123.45", "2.665", "n/a", None, *padding, "-0.01"])
+    assert pq.read_table(tmp_path / "out/a b/text.parquet") == expected
+    assert repair("out", "again") == dict.fromkeys(decoded, 0)
+
+
 def test_drifting_files_are_read_as_one_table(spark, tmp_path):
     files = [
         {"id": [1, -1], "amount": [2.675, float("inf")]},
@@ -76,13 +104,13 @@ def test_drifting_files_are_read_as_one_table(spark, tmp_path):
 
 
 def test_compacted_landing_has_every_row_once_even_after_a_rerun(spark, awkward_dir, tmp_path):
-    landed, store = CatalogedLanding.read(spark, awkward_dir).tables, Store(spark, tmp_path)
-    compaction.compact_landing(landed, store)
-    report = compaction.compact_landing(landed, store)
+    landed = CatalogedLanding.read(spark, awkward_dir).tables
+    compaction.compact_landing(landed, tmp_path)
+    report = compaction.compact_landing(landed, tmp_path)
 
     rows, files = Counter(), Counter()
     for name, table in landed.items():
-        assert tuples(store.read(name).drop("date")) == tuples(table)
+        assert tuples(spark.read.parquet(f"{tmp_path}/{name}").drop("date")) == tuples(table)
         for key, count in Counter(row[0] for row in tuples(table)).items():
             date = key.partition("/date=")[2].partition("/")[0]
             folder = name, date if date.startswith("2024-") else "unknown"
@@ -92,9 +120,21 @@ def test_compacted_landing_has_every_row_once_even_after_a_rerun(spark, awkward_
     assert (tmp_path / "accounts" / "date=unknown").is_dir()
 
 
+def test_a_later_compaction_replaces_its_own_dates_and_keeps_the_earlier_files(spark, tmp_path):
+    def compact(*rows):
+        landed = spark.createDataFrame(rows, "object_key string, row_no bigint")
+        compaction.compact_landing({"t": landed}, tmp_path)
+
+    first, second = "t/date=2024-01-01/a", "t/date=2024-01-02/a"
+    compact((first, 0), (second, 0))
+    compact((second, 1))
+    assert tuples(pq.read_table(tmp_path / "t").drop_columns("date")) == [(first, 0), (second, 1)]
+    assert len(list(tmp_path.glob("_earlier/*/t/date=2024-01-02/*.parquet"))) == 1
+
+
 def test_a_large_date_is_split_into_several_files(spark, tmp_path):
     rows = spark.range(20_000).selectExpr("'t/date=2024-01-01/a' AS object_key", "id AS row_no")
-    report = compaction.compact_landing({"t": rows}, Store(spark, tmp_path), rows_per_file=2_000)
+    report = compaction.compact_landing({"t": rows}, tmp_path, rows_per_file=2_000)
     [(_, _, sources, row_count, files_written)] = tuples(report)
     assert (sources, row_count) == (1, 20_000)
     assert 1 < files_written <= 20
@@ -102,13 +142,13 @@ def test_a_large_date_is_split_into_several_files(spark, tmp_path):
 
 def test_compacting_transactions_again_removes_nothing(spark, awkward_dir, tmp_path):
     transactions = read_table(spark, awkward_dir, "bank_transactions")
-    store = Store(spark, tmp_path)
-    compaction.compact_transactions(transactions, store)
-    again = compaction.compact_transactions(store.read("transactions"), store)
+    table = f"{tmp_path}/transactions"
+    compaction.compact_transactions(transactions, tmp_path)
+    again = compaction.compact_transactions(spark.read.parquet(table), tmp_path)
     assert again.where("rows_before <> rows_after").isEmpty()
-    assert tuples(store.read("transactions").drop("txn_month")) == tuples(transactions.distinct())
+    assert tuples(spark.read.parquet(table).drop("txn_month")) == tuples(transactions.distinct())
 
     order = ["account_id", "created_at", "id"]
-    for path in tmp_path.glob("transactions/txn_month=*/*/*.parquet"):
+    for path in tmp_path.glob("transactions/txn_month=*/*.parquet"):
         rows = pq.ParquetFile(path).read(order)
         assert rows == rows.sort_by([(column, "ascending") for column in order])

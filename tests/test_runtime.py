@@ -1,10 +1,18 @@
 """Scratch space is shared among executors, or refused."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from tellerlake.runtime import CHECKPOINT_DIR, cached, in_parallel, materialize, scratch_folder
+from tellerlake.runtime import (
+    CHECKPOINT_DIR,
+    cached,
+    in_parallel,
+    materialize,
+    scratch_folder,
+    temporary_scratch,
+)
 
 
 def session_without_setting(master: str) -> mock.Mock:
@@ -40,3 +48,13 @@ def test_a_failed_action_is_raised_and_its_cache_released(spark):
     with pytest.raises(ZeroDivisionError), cached(rows):
         in_parallel(spark, [rows.count, lambda: 1 / 0])
     assert not rows.is_cached
+
+
+def test_a_block_releases_its_own_scratch_and_no_other(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with temporary_scratch(spark):
+        (made,) = in_parallel(spark, [lambda: materialize(spark.range(3), "passing")])
+        files = [Path.from_uri(uri) for uri in made.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert earlier.count() == 3

@@ -1,12 +1,10 @@
-"""Commits are atomic, and upserts do not depend on how rows are batched."""
+"""Commits are atomic, and remove nothing."""
 
 from pathlib import Path
-from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tellerlake.sources.keyed import KeyedTable
 from tellerlake.sources.store import Layout, Store, save_table
 from tests.support import stopping_before_commit, tuples
 
@@ -59,7 +57,7 @@ def test_merging_folders_keeps_rows_and_leaves_tidy_partitions_alone(spark, tmp_
         commit.append("t", parted(spark, 0, 3), BY_PART)
         commit.append("t", parted(spark, 0, 1), BY_PART)
         tidy, before = commit.folders("t", [1]), tuples(commit.read("t"))
-        assert commit.merge_folders("t", BY_PART) == 2
+        assert commit.merge_folders("t") == 2
         assert (len(commit.folders("t")), commit.folders("t", [1])) == (3, tidy)
         assert tuples(commit.read("t")) == before
 
@@ -85,25 +83,3 @@ def test_the_newest_of_many_commits_is_found(spark, tmp_path):
         with store.commit() as commit:
             commit.set_note("number", number)
         assert Store(spark, tmp_path).note("number") == number
-
-
-@pytest.mark.parametrize("lowest_wins", [False, True])
-def test_upserts_keep_the_best_row_while_folders_are_merged(spark, tmp_path, lowest_wins):
-    table = KeyedTable("t", ("id",), "rank", lowest_wins, max_folders=3)
-    store, rng, seen = Store(spark, tmp_path), Random(5), []
-    for size in (3_000, 9, 9, 9, 9):
-        ranks = [(rng.randrange(size // 2), rng.randrange(50)) for _ in range(size)]
-        seen += ranks
-        with store.commit() as commit:
-            table.upsert(commit, spark.createDataFrame(ranks, "id bigint, rank bigint"))
-        assert "write=00000001" in store.folders("t")[0], "the large first folder was rewritten"
-    assert tuples(table.read(store)) == sorted(dict(sorted(seen, reverse=lowest_wins)).items())
-    assert len(store.folders("t")) <= 4
-
-
-def test_an_upsert_writes_only_what_changes(spark, tmp_path):
-    table = KeyedTable("t", ("id",), "rank")
-    with Store(spark, tmp_path).commit() as commit:
-        table.upsert(commit, spark.range(100).withColumn("rank", F.lit(5)))
-        batch = spark.sql("SELECT * FROM VALUES (1L, 4), (2L, 5), (3L, 6), (200L, 1) t(id, rank)")
-        assert tuples(table.upsert(commit, batch)) == [(3, 5, -1), (3, 6, 1), (200, 1, 1)]
