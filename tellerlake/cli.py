@@ -13,22 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.catalog import QUERIES
 from tellerlake.flows import runs
+from tellerlake.plans.bank import clean_transactions
 from tellerlake.plans.capture.snapshots import DEFAULT_TOPIC_PREFIX, snapshot_messages
+from tellerlake.plans.insights.failures import FailureModel, decided_debits, is_debit
 from tellerlake.plans.ledger.books import Books
-from tellerlake.plans.loading import loader
+from tellerlake.plans.ledger.history import account_periods
+from tellerlake.plans.loading import compaction, loader, mending
 from tellerlake.plans.loading.loader import LoadReport, OnFault
 from tellerlake.plans.loading.warehouse import Warehouse, open_bank
 from tellerlake.plans.marts import publish as publishing
 from tellerlake.plans.marts.incremental import DailyTotals
+from tellerlake.plans.marts.serving import ServedModels
 from tellerlake.plans.quality.checks import SOURCE_CHECKS, Check, all_passed, check_layers
 from tellerlake.plans.quality.removal import Removal
 from tellerlake.runtime import build_session
-from tellerlake.schemas import ENTITIES, TABLE_SCHEMAS
-from tellerlake.sources.landing import open_landing
+from tellerlake.schemas import ENTITIES, TABLE_SCHEMAS, TRANSACTIONS
+from tellerlake.sources.landing import FolderLanding, open_landing
 from tellerlake.sources.store import Store
 from tellerlake.sources.streams import message_stream, parquet_stream
 from tellerlake.streaming.activity import FailureAlerts, HourlyVolume
 from tellerlake.streaming.changes import LiveReplica, LiveTotals, PostingMatches
+from tellerlake.streaming.dashboard import LiveCustomerSummary
 from tellerlake.streaming.landing import ROWS_PER_FILE, await_all, start_landing
 from tellerlake.streaming.payments import LiveBooks
 
@@ -48,7 +53,8 @@ _LIVE_TABLES = {
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Land change messages as Parquet under <table>/date=<day>, resuming from the progress."""
-    locations = args.source, args.landing, args.progress
+    dead_letters = args.dead_letters or f"{args.landing}/dead_letters"
+    locations = args.source, args.landing, args.progress, dead_letters
     await_all(start_landing(spark, *locations, args.every, args.rows_per_file, dict(args.option)))
 
 
@@ -65,10 +71,28 @@ def load(spark: SparkSession, args: Namespace) -> int:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the nine standard marts, or the current ones, from the warehouse."""
-    rebuild = publishing.publish_current if args.current else publishing.publish
+    rebuild = publishing.publish_current if args.current else publishing.publish_tables
     rebuild(open_bank(spark, args.warehouse), Store(spark, args.marts))
 
 
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the marts, and register them and the views in the catalog's <prefix>* schemas."""
+    ServedModels(args.prefix).publish(spark, args.warehouse, Store(spark, args.marts))
+
+
+def roll(spark: SparkSession, args: Namespace) -> None:
+    """Load the new account and transaction files, and bring every balance forward over them."""
+    landing, warehouse = open_landing(spark, args.landing), Warehouse(spark, args.warehouse)
+    _deliver(runs.load_and_roll(landing, warehouse), args)
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Copy a folder of landing files to another, with base64 money decoded."""
+    files = mending.repair_files(FolderLanding(spark, args.landing), args.repaired, args.column)
+    counts = files.selectExpr("count(*) AS files", "count_if(decoded_rows > 0) AS rewritten")
+    print(json.dumps(counts.first().asDict()))
+
+
 def refresh(spark: SparkSession, args: Namespace) -> int:
     """Load the new landing files, then rebuild the marts."""
     landing, warehouse = open_landing(spark, args.landing), Warehouse(spark, args.warehouse)
@@ -95,13 +119,44 @@ def test(spark: SparkSession, args: Namespace) -> int:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small folders that single loads left in the warehouse."""
-    print(json.dumps(Warehouse(spark, args.warehouse).compact()))
+    """Merge the small folders that single batches left in the warehouse or any other store."""
+    print(json.dumps(Store(spark, args.store).compact()))
+
+
+def compact_landing(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the rows of all landing files as a few large files per table and date."""
+    landed = compaction.all_landed_rows(open_landing(spark, args.landing))
+    _deliver(compaction.compact_landing(landed, args.target), args)
+
+
+def compact_transactions(spark: SparkSession, args: Namespace) -> None:
+    """Write the warehouse's transactions as sorted monthly partitions, without exact repeats."""
+    transactions = open_bank(spark, args.warehouse).transactions
+    _deliver(compaction.compact_transactions(transactions, args.target), args)
+
+
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Show or export the accounts' history, with one validity interval per state."""
+    _deliver(account_periods(open_bank(spark, args.warehouse).accounts), args)
+
+
+def fit_failures(spark: SparkSession, args: Namespace) -> None:
+    """Learn from the warehouse how likely a debit is to fail, and save the model."""
+    debits = decided_debits(open_bank(spark, args.warehouse))
+    FailureModel.fit(debits).save(Store(spark, args.model))
+
+
+def score_failures(spark: SparkSession, args: Namespace) -> None:
+    """Give payment requests their probability of failing, by a saved model."""
+    requests = spark.read.schema(TRANSACTIONS.typed_schema).parquet(args.requests)
+    debits = clean_transactions(requests).where(is_debit()).drop("status")
+    _deliver(FailureModel.load(Store(spark, args.model)).score(debits), args)
 
 
 def snapshot(spark: SparkSession, args: Namespace) -> None:
-    """Write one snapshot message per row of a Parquet table to a new location."""
-    rows, entity = spark.read.parquet(args.rows), _ENTITIES[args.table]
+    """Write one snapshot message per row of a table, in any format, to a new location."""
+    source = {"dbtable" if args.format == "jdbc" else "path": args.rows, **dict(args.option)}
+    rows, entity = spark.read.format(args.format).options(**source).load(), _ENTITIES[args.table]
     snapshot_messages(rows, entity, args.topic_prefix, lsn=args.lsn).write.parquet(args.messages)
 
 
@@ -124,6 +179,15 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     _deliver(live.read(), args)
 
 
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep the dashboard's customer table live, starting from the warehouse."""
+    summary = LiveCustomerSummary(spark, args.mart)
+    summary.seed(open_bank(spark, args.warehouse))
+    stream = message_stream(spark, args.source, options=dict(args.option))
+    summary.follow(stream, args.every, args.progress).awaitTermination()
+    _deliver(summary.read(), args)
+
+
 def refresh_daily(spark: SparkSession, args: Namespace) -> None:
     """Correct the daily totals for what was loaded into the warehouse since the last run."""
     DailyTotals(spark, args.store).catch_up_with(Warehouse(spark, args.warehouse))
@@ -180,10 +244,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     landing = add(land, "source", "landing", "progress")
     landing.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    landing.add_argument("--dead-letters", help="by default the folder dead_letters in landing")
     copying = add(replicate, "source", "replica", table=list(_ENTITIES))
     following = add(follow, "source", "store", name=list(_LIVE_TABLES))
-    for command in (landing, copying, following):
+    summary = add(dashboard, "source", "warehouse", "mart", "progress")
+    snapshots = add(snapshot, "rows", "messages", table=list(_ENTITIES))
+    for command in (landing, copying, following, summary):
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    for command in (landing, copying, following, summary, snapshots):
         command.add_argument(
             "--option", nargs=2, action="append", default=[], help="a setting of the source"
         )
@@ -193,6 +261,9 @@ def build_parser() -> argparse.ArgumentParser:
             "--on-fault", choices=[p.value for p in OnFault], default=OnFault.SET_FILE_ASIDE.value
         )
     add(publish, "warehouse", "marts").add_argument("--current", action="store_true")
+    add(serve, "warehouse", "marts", "prefix")
+    add(repair, "landing", "repaired").add_argument("--column", default="amount")
+    add(fit_failures, "warehouse", "model")
     add(adopt, "data_dir", "warehouse")
     add(run_all, "source", "root")
     add(refresh_daily, "warehouse", "store")
@@ -200,17 +271,25 @@ def build_parser() -> argparse.ArgumentParser:
     testing = add(test, "warehouse")
     testing.add_argument("--checks", type=Path, help="JSON list of table_name, column_name, test")
     testing.add_argument("--layer", choices=["raw", "staged"])
-    snapshots = add(snapshot, "rows", "messages", table=list(_ENTITIES))
+    snapshots.add_argument("--format", default="parquet", help="a Spark source, such as jdbc")
     snapshots.add_argument("--topic-prefix", default=DEFAULT_TOPIC_PREFIX)
     snapshots.add_argument("--lsn", type=int, default=0, help="log position of the snapshot")
     add(settle, "accounts", "requests", "books")
     add(remove, "warehouse", "requests")
-    add(compact, "warehouse")
+    add(compact, "store")
     add(unused, "store")
 
     named = add(query, "data_dir", name=list(QUERIES))
     named.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items())
-    for command in (named, following, add(show, "store", "name")):
+    reports = [
+        add(show, "store", "name"),
+        add(roll, "landing", "warehouse"),
+        add(history, "warehouse"),
+        add(score_failures, "model", "requests"),
+        add(compact_landing, "landing", "target"),
+        add(compact_transactions, "warehouse", "target"),
+    ]
+    for command in (named, following, summary, *reports):
         command.add_argument("--output", help="write all rows as Parquet to this new location")
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser

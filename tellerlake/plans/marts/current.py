@@ -50,7 +50,12 @@ def wide_view(bank: Bank) -> DataFrame:
 
 def customer_summary(bank: Bank) -> DataFrame:
     """Accounts, balances and completed totals per customer and account type."""
-    return bank.current_customers.join(_holdings_by_type(bank), "customer_id", "left").select(
+    return summarize_holdings(bank.current_customers, _holdings_by_type(bank))
+
+
+def summarize_holdings(customers: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Cleaned customers with their totals per account type; zeros for one without accounts."""
+    return customers.join(holdings, "customer_id", "left").select(
         "customer_id",
         full_name().alias("customer_name"),
         "email",

@@ -20,6 +20,7 @@ from tellerlake.streaming.changes import (
     LiveTotals,
     PostingMatches,
 )
+from tellerlake.streaming.dashboard import LiveCustomerSummary
 from tellerlake.streaming.landing import await_all, start_landing
 from tellerlake.streaming.payments import LiveBooks
 from tellerlake.streaming.sink import StreamTarget
@@ -73,6 +74,13 @@ def stream_match_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill_messages(PostingMatches(spark, scratch_folder(spark, "matches")), data_dir)
 
 
+def stream_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's customer table, begun from the warehouse and kept live from all topics."""
+    summary = LiveCustomerSummary(spark, scratch_folder(spark, "live-dashboard"))
+    summary.seed(Bank.read(spark, data_dir))
+    return _backfill_messages(summary, data_dir)
+
+
 def stream_enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New transactions from the change stream, with their account and owner from the warehouse."""
     bank = Bank.read(spark, data_dir)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from tellerlake.plans.capture.sql import OPENED, decoded, json_integer, rebuilt
+from tellerlake.plans.capture.sql import OPENED, decoded, json_integer, merged, rebuilt
 from tellerlake.plans.ledger.sql import SETTLE_REQUESTS
+from tellerlake.plans.marts.sql import CUSTOMER_SUMMARY_CURRENT
 from tellerlake.plans.sql import (
     CLEAN_TRANSACTION,
     CURRENT_ROWS,
@@ -30,6 +31,10 @@ STREAM_CURRENT_ACCOUNTS = rebuilt(ACCOUNTS)
 
 STREAM_SETTLE_REQUESTS = SETTLE_REQUESTS
 
+_REPLICAS = ", ".join(f"bank_{e.name} AS MATERIALIZED ({merged(e)})" for e in ENTITIES)
+
+STREAM_TO_DASHBOARD = f"WITH {_REPLICAS} FROM ({CUSTOMER_SUMMARY_CURRENT})"
+
 STREAM_TXN_TOTALS = f"""
 SELECT txn_type, {STATUS_TOTALS}
 FROM (SELECT {CLEAN_TRANSACTION} FROM ({rebuilt(TRANSACTIONS)}))

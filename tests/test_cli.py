@@ -2,13 +2,16 @@
 
 import json
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tellerlake.catalog import QUERIES
 from tellerlake.cli import main
 from tellerlake.functions.times import utc_date
 from tellerlake.plans.capture.replicas import Replica
+from tellerlake.plans.capture.sql import DROPPED_MESSAGES
 from tellerlake.plans.ledger.settlement import DECISION_SUMMARY
 from tellerlake.plans.ledger.sql import SETTLE_REQUESTS
 from tellerlake.plans.loading.warehouse import Warehouse
@@ -16,10 +19,10 @@ from tellerlake.plans.marts import sql as marts_sql
 from tellerlake.plans.marts.incremental import DailyTotals
 from tellerlake.plans.marts.measures import status_totals
 from tellerlake.plans.quality.sql import DELETE_CUSTOMERS
-from tellerlake.schemas import ACCOUNTS
+from tellerlake.schemas import ACCOUNTS, MESSAGE_ID
 from tellerlake.sources.store import Store
 from tellerlake.sources.tables import read_table, table_path
-from tests.support import assert_matches_sql, connect, tuples
+from tests.support import account_row, assert_matches_sql, connect, transaction_row, tuples
 
 
 @pytest.fixture
@@ -118,6 +121,49 @@ def test_daily_totals_follow_the_warehouses_loads(run, spark, awkward_dir, tmp_p
     assert tuples(DailyTotals(spark, daily).read()) == tuples(rebuilt) != tuples(before)
 
 
+def test_repaired_files_load_roll_and_compact(run, tmp_path):
+    landing, repaired, warehouse = tmp_path / "in", tmp_path / "repaired", tmp_path / "warehouse"
+    rows = {"accounts": account_row(1), "transactions": transaction_row(1, amount="MDk=")}
+    for table, row in rows.items():
+        (landing / table / "date=2024-01-01").mkdir(parents=True)
+        pq.write_table(pa.Table.from_pylist([row]), landing / table / "date=2024-01-01/a.parquet")
+    assert json.loads(run("repair", landing, repaired)) == {"files": 2, "rewritten": 1}
+    assert "|123.45    |-123.45" in run("roll", repaired, warehouse)
+    assert "checking" in run("history", warehouse)
+
+    run("compact-landing", repaired, tmp_path / "few")
+    run("compact-transactions", warehouse, tmp_path / "months")
+    for folder in ("few", "months"):
+        assert str(pq.read_table(tmp_path / folder / "transactions")["amount"][0]) == "123.45"
+
+
+def test_landing_keeps_dead_letters(run, spark, awkward_dir, tmp_path):
+    run("land", table_path(awkward_dir, "change_messages"), tmp_path / "in", tmp_path / "progress")
+    letters = spark.read.parquet(f"{tmp_path}/in/dead_letters")
+    counted = letters.groupBy(*MESSAGE_ID, "reason").agg(F.count("*").alias("deliveries"))
+    assert_matches_sql(counted, DROPPED_MESSAGES, awkward_dir)
+
+
+def test_a_saved_model_scores_payment_requests(run, sample_dir, tmp_path):
+    run("fit-failures", sample_dir, tmp_path / "model")
+    requests = table_path(sample_dir, "payment_requests")
+    run("score-failures", tmp_path / "model", requests, "--output", tmp_path / "out")
+    scored = pq.read_table(tmp_path / "out").to_pandas()
+    assert set(scored.txn_type) == {"withdrawal", "transfer"}
+    assert scored.failure_probability.between(0, 1, inclusive="neither").all()
+
+
+def test_a_snapshot_in_another_format_reaches_the_live_dashboard(run, empty_dir, tmp_path):
+    (tmp_path / "rows.csv").write_text(
+        "id,first_name,last_name,email,created_at\n7,Ana,Diaz,ana@example.com,2024-01-01T00:00:00Z"
+    )
+    options = "--format csv --option header true --option inferSchema true".split()
+    run("snapshot", "customers", tmp_path / "rows.csv", tmp_path / "feed", *options)
+    locations = tmp_path / "feed", empty_dir, tmp_path / "mart", tmp_path / "progress"
+    assert "Ana Diaz" in run("dashboard", *locations)
+    assert (tmp_path / "progress" / "commits").is_dir()
+
+
 def test_a_named_query_can_be_exported(run, sample_dir, tmp_path):
     run("query", "total_customers", sample_dir, "--output", tmp_path / "out")
     assert pq.read_table(tmp_path / "out").column_names == ["total_customer"]

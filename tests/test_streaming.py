@@ -31,6 +31,7 @@ from tellerlake.streaming.changes import (
     LiveTotals,
     PostingMatches,
 )
+from tellerlake.streaming.dashboard import LiveCustomerSummary
 from tellerlake.streaming.landing import await_all, start_landing
 from tellerlake.streaming.payments import LiveBooks
 from tellerlake.streaming.sink import StreamTarget
@@ -98,6 +99,33 @@ def test_enrichment_appends_each_delivery_once_despite_stops(spark, awkward_dir,
     assert_matches_sql(target.read(), sql.STREAM_ENRICH_TRANSACTIONS, awkward_dir)
 
 
+def test_the_live_summary_ends_as_a_rebuild_would_despite_stops(spark, awkward_dir, tmp_path):
+    def open_summary():
+        summary = LiveCustomerSummary(spark, tmp_path / "out")
+        summary.seed(Bank.read(spark, awkward_dir))
+        return summary
+
+    rows = awkward_tables(seed=1)["change_messages"]
+    summary = feed_with_stops(open_summary, tmp_path / "in", "change_messages", rows)
+    assert_matches_sql(summary.read(), sql.STREAM_TO_DASHBOARD, awkward_dir)
+
+
+def test_rows_count_in_the_live_summary_while_their_parents_exist(spark, tmp_path):
+    def summary_after(lsn, *changes):
+        rows = [message(table, lsn, envelope(op, lsn, row)) for table, op, row in changes]
+        feed(summary, tmp_path / "in", "change_messages", rows)
+        return tuples(summary.read().select("customer_id", "num_of_account", "total_deposit"))
+
+    summary = LiveCustomerSummary(spark, tmp_path / "out")
+    children = ("transactions", "c", transaction_row(1)), ("accounts", "c", account_row(1))
+    assert summary_after(1, *children, ("customers", "c", customer_row(2))) == [(2, 0, 0)]
+    assert summary_after(2, ("customers", "c", customer_row(1))) == [(1, 1, 5), (2, 0, 0)]
+    handed_over = "accounts", "u", account_row(1, customer_id=2)
+    assert summary_after(3, handed_over) == [(1, 0, 0), (2, 1, 5)]
+    deletes = ("accounts", "d", {"id": 1}), ("customers", "d", {"id": 1})
+    assert summary_after(4, *deletes) == [(2, 0, 0)]
+
+
 def test_balances_are_carried_across_stops_and_replays(spark, awkward_dir, tmp_path):
     def open_books():
         return LiveBooks(spark, tmp_path / "out")
@@ -145,6 +173,17 @@ def test_late_failures_join_and_split_bursts(spark, tmp_path):
     assert alerts_after([failure(9, 500, lsn=1)]) == apart
 
 
+def test_a_burst_grows_across_months_and_batches(spark, tmp_path):
+    def failures(*numbers):
+        times = {n: at(days=31, minutes=10 * n) for n in numbers}
+        return [(n, 1, "TRANSFER", Decimal(1), None, "FAILED", times[n], 1) for n in numbers]
+
+    alerts = FailureAlerts(spark, tmp_path / "out")
+    for batch in ([-2, -1], [0], range(1, 400), [400, -3]):
+        feed(alerts, tmp_path / "in", "bank_transactions", failures(*batch))
+    assert tuples(alerts.read().select("first_at", "failures")) == [(at(days=31, minutes=-30), 404)]
+
+
 def test_landing_resumes_and_writes_nothing_for_an_empty_batch(spark, tmp_path):
     def land(*rows):
         source = add_file(tmp_path / "in", "change_messages", rows)
