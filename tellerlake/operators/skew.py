@@ -10,13 +10,13 @@ Which keys count as hot only decides how work is spread; results never depend on
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.frames import Columns, as_list
-from tellerlake.runtime import materialize, rows_per_task
+from tellerlake.runtime import materialize, rows_per_task, shuffle_partitions
 
 SALT = "_salt"
 PIECES = "_pieces"
@@ -36,11 +36,13 @@ _UNSTABLE_TYPES = r"\b(double|float|map|variant)\b"
 class HotKeys:
     """Any number of keys, null included, with the number of pieces that each is split into.
 
-    ``table`` has the key's columns in order and then ``PIECES``; ``count`` is its length.
+    ``table`` has the key's columns in order and then ``PIECES``; ``count`` is its length. Keys that
+    ``multiply`` are hot by the rows that their join makes, however few bytes go into it.
     """
 
     table: DataFrame | None = None
     count: int = 0
+    multiply: bool = False
 
     @classmethod
     def of(cls, pieces: DataFrame) -> HotKeys:
@@ -65,7 +67,7 @@ class HotKeys:
     def among(self, rows: DataFrame, on: Columns) -> HotKeys:
         """Only the keys that some row has."""
         split = self.annotate(rows.select(*as_list(on)), on).where(F.col(PIECES) > 1)
-        return HotKeys.of(split.dropna().distinct())
+        return replace(HotKeys.of(split.dropna().distinct()), multiply=self.multiply)
 
     def annotate(self, rows: DataFrame, on: Columns) -> DataFrame:
         """Rows with their key's number of ``PIECES``, which is 1 unless it is hot."""
@@ -110,7 +112,7 @@ def find_hot_products(facts: DataFrame, lookup_sizes: DataFrame, key: str) -> Ho
     sizes = facts.groupBy(key).count().join(lookup_sizes.toDF(key, SIZE), key)
     tasks = F.ceil(F.col("count") / rows_per_task(facts.sparkSession) * F.col(SIZE))
     pieces = sizes.select(key, F.least(tasks, "count").alias(PIECES))
-    return HotKeys.of(pieces.where(F.col(PIECES) > 1))
+    return replace(HotKeys.of(pieces.where(F.col(PIECES) > 1)), multiply=True)
 
 
 def spread(facts: DataFrame, on: Columns, hot: HotKeys, distinct: bool = False) -> DataFrame:
@@ -159,7 +161,12 @@ def salted_join(
     if not hot:
         return facts.join(lookup, on, how)
     pieces = spread(facts, on, hot, distinct).withColumn("_is_fact", F.lit(True))
-    joined = pieces.join(copies(lookup, on, hot), [*on, SALT], how)
+    copied = copies(lookup, on, hot)
+    if hot.multiply:
+        # Adaptive execution sees only the bytes, and would merge the pieces into one task again.
+        tasks = shuffle_partitions(facts.sparkSession)
+        pieces, copied = (side.repartition(tasks, *on, SALT) for side in (pieces, copied))
+    joined = pieces.join(copied, [*on, SALT], how)
     if how == "right":
         joined = joined.where(F.col("_is_fact") | (F.col(PIECES) == 1))
     return joined.drop(SALT, PIECES, "_is_fact")

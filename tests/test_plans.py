@@ -2,11 +2,15 @@
 
 import re
 from contextlib import redirect_stdout
+from decimal import Decimal
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
 from tellerlake.catalog import QUERIES
+from tellerlake.streaming.changes import match_postings
+from tests.support import at, write_tables
 
 
 def plan_of(rows) -> str:
@@ -66,3 +70,28 @@ def test_scans_read_only_the_columns_that_are_used(spark, sample_dir):
 def test_one_month_is_read_without_the_others(spark, sample_dir):
     plan = plan_of(QUERIES["load_transactions"](spark, sample_dir).where("txn_month = 202411"))
     assert re.search(r"PartitionFilters: .*txn_month#\d+ = 202411", plan)
+
+
+def test_an_account_with_many_versions_and_transactions_is_joined_by_many_tasks(
+    spark, tmp_path, nothing_is_small
+):
+    numbers = range(4_000)
+    data_dir = write_tables(
+        tmp_path,
+        bank_customers=[(1, "A", "B", "c", at(), 1)],
+        bank_accounts=[(1, 1, "SAVINGS", Decimal(n), "USD", at(), n) for n in numbers],
+        bank_transactions=[(n, 1, "FEE", Decimal(1), None, "FAILED", at(), n) for n in numbers],
+    )
+    wide = QUERIES["int_layer"](spark, data_dir)
+    sizes = [size for _, size in wide.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 16_000_000 and max(sizes) < 4_000_000
+
+    plan = plan_of(wide.where("account_id = 7"))
+    assert re.search(r"bank_transactions.*\nPushedFilters: .*EqualTo\(account_id,7\)", plan)
+
+
+def test_a_busy_accounts_updates_enter_the_matching_join_once(spark, small_tasks, nothing_is_small):
+    updates = spark.range(900).selectExpr("id AS tx_id", "id DIV 899 AS account_id")
+    matched = match_postings(updates.withColumn("transaction_id", F.col("tx_id")), updates)
+    assert "Generate" not in plan_of(matched)
+    assert matched.where("matched").count() == 900
