@@ -88,6 +88,13 @@ def test_a_crowded_group_is_split_and_settled_in_bounded_waves(spark, small_task
     assert max(size for wave in lanes for _, size in wave) < 200
 
 
+def test_a_solvent_hot_account_is_settled_without_waves(spark, small_tasks):
+    accounts = [account(0, 600), *(account(id, 0) for id in range(1, 30))]
+    requests = [request(id, 0, "TRANSFER", 1, id % 29 + 1) for id in range(600)]
+    with mock.patch.object(settlement, "_walk_in_waves", side_effect=AssertionError):
+        assert_settled_like_the_loop(spark, accounts, requests)
+
+
 def test_books_post_each_request_once(spark, tmp_path):
     accounts = frame(spark, "source_accounts", [account(1, 10), account(2, 0), account(3, 7, 2)])
     first = [request(1, 1, "TRANSFER", 6, 2), request(2, 1, "TRANSFER", 1, 3)]
