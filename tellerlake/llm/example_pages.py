@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The opening tags that each part of a page may have. Any part may also be a bare div.
 _WRAPPERS = {
-    "article": ["article", "main", "div class=content", "div id=post", "section", "td"],
+    "article": [*["article"] * 3, "main", "div class=content", "div id=post", "section", "td"],
     "header": ["header", "div id=header", "div class=masthead"],
     "menu": ["nav", "div class=menu", "div role=navigation", "p class=breadcrumbs"],
     "notice": ["div class=cookie-notice", "p class=notice", "div role=dialog"],
     "advert": ["div class=ad", "p class=sponsored", "aside class=promo"],
     "sidebar": ["aside", "div class=sidebar", "section class=related", "div class=share"],
+    "teasers": ["section", "div class=related-posts"],
     "form": ["form", "div class=newsletter"],
     "comments": ["section id=comments", "div class=comments", "div class=replies"],
     "footer": ["footer", "div class=footer", "div id=copyright"],
@@ -28,7 +29,7 @@ _PAGE_WRAPPERS = [*["body"] * 4, "div", "div id=content", "main", "div class=has
 _FILLER = "lorem ipsum dolor sit amet elit sed do tempor ut labore et magna aliqua".split()
 
 
-def example_pages(spark: SparkSession, count: int = 500, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 750, seed: int = 0) -> DataFrame:
     """``count`` labelled pages, as ``html`` and ``text``. They are the same in every call."""
     writer = _PageWriter(seed)
     html, text = zip(*(writer.page() for _ in range(count)))
@@ -39,12 +40,21 @@ class _PageWriter(Random):
     def page(self) -> tuple[str, str]:
         named = self.choice([0, 0.6, 1, 1])
         title = self.words(2, 9)
-        markup, lines = zip(*self.article(title)) if self.random() < 0.93 else ((), ())
+        markup, lines = zip(*self.article(title)) if self.random() < 0.96 else ((), ())
+        article = "".join(markup)
+        column = [
+            *self.some_clutter(["menu", "advert"], named, chance=0.2),
+            article if self.random() < 0.12 else self.wrapped("article", article, named),
+            *self.some_clutter(["advert", "comments", "teasers"], named, chance=0.45),
+        ]
+        columns = [self.grouped(column), *self.some_clutter(["sidebar"], named)]
         body = [
-            *self.some_clutter(["header", "menu", "notice", "advert", "sidebar"], named),
-            self.wrapped("article", "".join(markup), named),
-            *self.some_clutter(["advert", "comments", "sidebar", "form", "footer"], named),
+            *self.some_clutter(["header", "menu", "notice", "advert"], named),
+            self.grouped(self.sample(columns, len(columns))),
+            *self.some_clutter(["form", "footer"], named),
         ]
+        if self.random() < 0.08:
+            body = ["<table>", *(f"<tr><td>{_without_div(part)}" for part in body), "</table>"]
         head = f"<title>{self.choice([title, f'{title} | Site', 'Site'])}</title>"
         page = _element(self.choice(_PAGE_WRAPPERS), "".join(body))
         return head + page, "\n".join(filter(None, lines))
@@ -62,7 +72,11 @@ class _PageWriter(Random):
         for kind in [paragraph, *self.choices(kinds, k=self.choice([0, 1, 3, 6, 12]))]:
             if kind == "clutter":
                 part = self.choice(["advert", "sidebar", "form", "notice", "menu"])
-                yield self.wrapped(part, self.clutter(part)), ""
+                link = f"<div class=x><a href=/>{self.words(3, 12)}</a></div>"
+                clutter = self.wrapped(part, self.clutter(part)) if self.random() < 0.8 else link
+                if inner and self.random() < 0.5:
+                    clutter = f"</{inner.split()[0]}>{clutter}<{inner}>"
+                yield clutter, ""
             elif kind == "group":
                 yield self.group()
             else:
@@ -90,8 +104,12 @@ class _PageWriter(Random):
         texts = [self.choice([self.words(1, 6), self.prose()]) for _ in range(self.randint(1, 4))]
         return _element(outer, "".join(map(each.format, texts))), "\n".join(texts)
 
-    def some_clutter(self, parts: list[str], named: float) -> list[str]:
-        chosen = [part for part in parts if self.random() < 0.6]
+    def grouped(self, parts: list[str]) -> str:
+        wrapper = self.choice([None, None, "div", "div class=row", "main"])
+        return _element(wrapper, "".join(parts)) if wrapper else "".join(parts)
+
+    def some_clutter(self, parts: list[str], named: float, chance: float = 0.6) -> list[str]:
+        chosen = [part for part in parts if self.random() < chance]
         return [self.wrapped(part, self.clutter(part), named) for part in chosen]
 
     def clutter(self, part: str) -> str:
@@ -108,6 +126,7 @@ class _PageWriter(Random):
             "notice": [f"{prose}<button>OK</button>", f"{prose} {links[0]}", prose],
             "advert": [prose, links[0]],
             "sidebar": [heading + menu, heading + prose + menu, menu, heading + prose],
+            "teasers": ["".join(f"<article><h3>{link}</h3>{prose}</article>" for link in links)],
             "form": [f"{prose}<label>{self.words(1, 3)}</label><input><button>Send</button>"],
             "comments": [heading + "".join(comments), "".join(comments)],
             "footer": [f"&copy; {self.prose()}", f"{menu}<p>&copy; {self.words(2, 6)}", prose],
@@ -128,3 +147,9 @@ class _PageWriter(Random):
 
 def _element(opening: str, content: str) -> str:
     return f"<{opening}>{content}</{opening.split()[0]}>"
+
+
+def _without_div(markup: str) -> str:
+    """The content of a bare div, which a table cell can stand in for; other markup as it is."""
+    is_bare = markup.startswith("<div>") and markup.count("<div") == 1
+    return markup.replace("<div>", "").replace("</div>", "") if is_bare else markup

@@ -29,7 +29,7 @@ MAX_PAGES = 1_000
 
 
 def label_by_landmarks(pages: DataFrame, max_pages: int = MAX_PAGES // 4) -> DataFrame:
-    """Labelled pages: those among a sample of ``max_pages`` with an article or main element."""
+    """Labelled pages: those among a sample of ``max_pages`` whose headline is in an article."""
     label = F.arrow_udf(
         lambda batch: pa.array([landmark_text(page.as_py()) for page in batch], pa.string()),
         "string",

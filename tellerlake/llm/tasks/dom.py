@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -47,16 +48,27 @@ class Element:
     """A block-level element, which holds the blocks from ``first`` up to ``stop``.
 
     ``tags`` and ``regions`` are its own and its ancestors'. ``named`` is the nearest of those that
-    names a ``region``.
+    names a ``region``, and ``article`` the nearest with that tag. Elements have the same ``path``
+    if they and all their ancestors agree in tag and class.
     """
 
-    def __init__(self, tag: str, region: str | None, parent: Element | None, first: int):
-        self.tag, self.region, self.parent = tag, region, parent
+    def __init__(self, tag: str, region: str | None, parent: Element | None, first: int, path: int):
+        self.tag, self.region, self.parent, self.path = tag, region, parent, path
         self.first = self.stop = first
         self.depth = parent.depth + 1 if parent else 0
         self.tags = parent.tags | {tag} if parent else frozenset()
-        self.regions = parent.regions | {region} if parent else frozenset()
-        self.named = self if region or not parent else parent.named
+        self.article = self if tag == "article" else parent and parent.article
+        self.inherit_regions()
+
+    def inherit_regions(self) -> None:
+        self.regions = self.parent.regions | {self.region} if self.parent else frozenset()
+        self.named = self if self.region or not self.parent else self.parent.named
+
+    def and_ancestors(self) -> Iterator[Element]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
     def holds(self, block_number: int) -> bool:
         return self.first <= block_number < self.stop
@@ -84,7 +96,9 @@ class Page(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.title = ""
-        self._open = [_OpenTag("", Element("page", None, None, 0), True, False)]
+        self._elements = [Element("page", None, None, first=0, path=-1)]
+        self._paths: dict[tuple, int] = {}
+        self._open = [_OpenTag("", self._elements[0], True, False)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._linked_chars = 0
@@ -94,6 +108,14 @@ class Page(HTMLParser):
         self._end_block()
         self._open[0].element.stop = len(self.blocks)
 
+    def disregard_names_around(self, headline: Block) -> None:
+        """Names on the article's wrappers, as in ``has-sidebar``, do not make it a sidebar."""
+        for wrapper in headline.element.and_ancestors():
+            if wrapper.region not in (None, "header", ARTICLE):
+                wrapper.region = ARTICLE if wrapper.tag in ("article", "main") else None
+        for element in self._elements:
+            element.inherit_regions()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS or "-" in tag
         if is_block:
@@ -109,7 +131,10 @@ class Page(HTMLParser):
         element = outer.element
         if is_block:
             kind = tag if tag in _BLOCK_TAGS else "div"
-            element = Element(kind, _region(tag, attributes), element, len(self.blocks))
+            step = element.path, tag, attributes.get("class")
+            path = self._paths.setdefault(step, len(self._paths))
+            element = Element(kind, _region(tag, attributes), element, len(self.blocks), path)
+            self._elements.append(element)
         self._depths[tag].append(len(self._open))
         is_unseen = outer.is_unseen or tag in _UNSEEN_TAGS or bool(is_hidden)
         self._open.append(_OpenTag(tag, element, is_block, is_unseen))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, compress
+from itertools import batched, compress, islice
 
 import pyarrow as pa
 
@@ -15,6 +15,7 @@ TRAINING_BLOCKS = 128
 
 _CLUTTER_WEIGHT = 0.02
 _HEADLINE_WEIGHT = 8
+_KIN_LEVELS = 4
 _CONTAINERS = frozenset("article aside body center div form main page section td".split())
 _CHAINS = pa.schema({"features": pa.list_(pa.list_(pa.string())), "labels": pa.list_(pa.bool_())})
 
@@ -49,16 +50,21 @@ def features(page: Page) -> list[list[str]]:
     """For each block, the names of the features that it has."""
     if not page.blocks:
         return []
-    headline = _headline(page)
+    headline = _find_headline(page)
     core = _core(page.blocks, headline)
-    has_article = any(_in_landmark(block.element, {"article"}) for block in page.blocks)
+    paragraph = _typical_paragraph(page.blocks[core.first : core.stop])
+    anchor = page.blocks[headline].element if headline >= 0 else paragraph
+    around_anchor = list(islice(anchor.and_ancestors(), _KIN_LEVELS))
 
     def of_block(number: int, block: Block) -> list[str]:
         element, named, text = block.element, block.element.named, block.text
         side = "in" if core.holds(number) else "before" if number < core.first else "after"
         links = -(-4 * block.linked_chars // len(text))
         wraps_core = named.depth <= core.depth and named.holds(core.first)
-        in_article = "article" in element.tags
+        order = (number > headline) - (number < headline) if headline >= 0 else None
+        up = sum(not outer.holds(number) for outer in around_anchor)
+        down = min(element.depth - anchor.depth + up, _KIN_LEVELS)
+        likeness = f"{element.tag == paragraph.tag}:{element.path == paragraph.path}"
         return [
             "block",
             f"tag:{element.tag}",
@@ -68,28 +74,36 @@ def features(page: Page) -> list[list[str]]:
             f"region:{named.region}",
             f"region:{named.region}:{wraps_core}:{named.holds(headline)}",
             f"clutter:{_is_clutter(element)}:{wraps_core and named is not core}",
-            f"article:{has_article}:{in_article}",
+            f"article:{bool(element.article)}:{element.article is anchor.article}",
+            f"own_article:{element.article is anchor.article}",
             f"core:{side}",
             f"core:{side}:{named.region}",
             f"core:{side}:depth:{max(-1, min(element.depth - core.depth, 3))}",
             f"core:{side}:links:{links}",
-            f"headline:{headline >= 0 and (number > headline) - (number < headline)}",
+            f"core:{side}:like:{likeness}:{element.tag in _CONTAINERS}",
+            f"headline:{order}",
+            f"headline:{order}:up:{up}:down:{down}",
             f"words:{min(text.count(' '), 127).bit_length()}",
             f"links:{links}",
             f"sentence:{text[-1] in '.!?'}",
             f"copyright:{'©' in text}",
+            f"last:{number == len(page.blocks) - 1}:{element.path == paragraph.path}:{'©' in text}",
         ]
 
     return [of_block(number, block) for number, block in enumerate(page.blocks)]
 
 
 def landmark_text(html: str | None) -> str | None:
-    """The text of a page's article, or else main, elements without clutter; None if it has none."""
-    blocks = Page(html).blocks
-    for tags in ({"article"}, {"main"}):
-        if texts := [block.text for block in blocks if _in_landmark(block.element, tags)]:
-            return "\n".join(texts)
-    return None
+    """The text, without clutter, of the article element that has the headline; else None.
+
+    Other article elements are as likely to be teasers or comments, so they give no labels.
+    """
+    page = Page(html)
+    headline = _find_headline(page)
+    if headline < 0 or not (article := page.blocks[headline].element.article):
+        return None
+    own = (block for block in page.blocks if block.element.article is article)
+    return "\n".join(block.text for block in own if not _is_clutter(block.element))
 
 
 def labelled_chains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,42 +123,55 @@ def labelled_chains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _is_clutter(element: Element) -> bool:
     """Whether the markup names it as something else than the article. A title in there is not."""
-    if element.regions & {"comments", "advert"}:
+    if element.regions & {"comments", "advert"} or "aside" in element.tags:
         return True
     if element.named.region == "header" and element.tag == "h1":
         return ARTICLE not in element.regions
     return element.named.region not in (None, ARTICLE)
 
 
-def _in_landmark(element: Element, tags: set[str]) -> bool:
-    return bool(element.tags & tags) and "aside" not in element.tags and not _is_clutter(element)
-
+def _find_headline(page: Page) -> int:
+    """The number of the heading that most looks like the article's own; -1 if there is none.
 
-def _headline(page: Page) -> int:
-    """The number of the heading that most looks like the article's own; -1 if there is none."""
+    If the page's title confirms it, nothing around it is taken for clutter any more.
+    """
     headings = [
         (block.text not in page.title, _is_clutter(block.element), block.element.tag, number)
         for number, block in enumerate(page.blocks)
         if block.element.tag in ("h1", "h2") and block.linked_chars < len(block.text)
         if block.element.tag == "h1" or block.text in page.title
     ]
-    return min(headings)[-1] if headings else -1
+    if not headings:
+        return -1
+    is_unconfirmed, *_, number = min(headings)
+    if not is_unconfirmed or page.blocks[number].element.article:
+        page.disregard_names_around(page.blocks[number])
+    return number
+
+
+def _typical_paragraph(blocks: Sequence[Block]) -> Element:
+    """An element with the path that most of the running text has."""
+    amounts: Counter[int] = Counter()
+    for block in blocks:
+        amounts[block.element.path] += _running_text(block)
+    return max((block.element for block in blocks), key=lambda element: amounts[element.path])
+
+
+def _running_text(block: Block) -> float:
+    is_aside = _is_clutter(block.element) or block.text.startswith("©")
+    return (len(block.text) - block.linked_chars) * (_CLUTTER_WEIGHT if is_aside else 1)
 
 
 def _core(blocks: Sequence[Block], headline: int) -> Element:
     """The container with the most running text close below it, best with the headline too."""
     amounts: Counter[Element] = Counter()
     for block in blocks:
-        amount = len(block.text) - block.linked_chars
-        amount *= _CLUTTER_WEIGHT if _is_clutter(block.element) else 1
-        element, share = block.element, 1.0
-        for _ in range(4):
+        amount = _running_text(block)
+        for element in islice(block.element.and_ancestors(), _KIN_LEVELS):
             is_leaf = element is block.element and element.stop - element.first == 1
             if not element.parent or element.tag in _CONTAINERS and not is_leaf:
-                amounts[element] += amount * share
-                share /= 2
-            if not (element := element.parent):
-                break
+                amounts[element] += amount
+                amount /= 2
     holders = (element for element in amounts if element.holds(headline))
     wider = [element for element in holders if element.stop - element.first > 1]
     if wider:

@@ -44,6 +44,10 @@ LAYOUTS = {
         <form><label>Your email</label><input><button>Subscribe</button></form>
         <div class="comments"><p>{REMARK}</p></div></article>""",
     "page in a form": f"<form id=page><nav>{LINKS}</nav><div id=content>{STORY}</div></form>",
+    "misleading names": f"""<div class="page with-sidebar no-ads"><nav>{LINKS}</nav>
+        <article class="comments-open">{STORY}</article><div class=sidebar>{REMARK}</div></div>""",
+    "teasers as articles": f"""<div id=story>{STORY}</div>
+        <div>{f"<article><h3><a href=/>More</a></h3><p>{FIRST}</p></article>" * 3}</div>""",
     "bare": f"<html><body>{STORY}</body></html>",
     "bare between landmarks": f"<body><nav>{LINKS}</nav>{STORY}<footer>{REMARK}</footer></body>",
 }
