@@ -67,7 +67,8 @@ def cut_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows of ``docs`` without their hit words. Those that lose all their words go."""
-    return cut_documents(docs, _contaminated(docs, benchmark, window), _SEPARATORS)
+    marked = keyed(docs).join(_contaminated(docs, benchmark, window), "key", "left")
+    return cut_documents(marked, _SEPARATORS)
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:

@@ -17,7 +17,7 @@ from tellerlake.llm.rows import is_held_out
 from tellerlake.llm.simhash import find_near_copies
 from tellerlake.llm.substrings import find_repeats
 from tellerlake.llm.tables import QUALITY_FOLDS, read_corpus_table, training_labels
-from tellerlake.llm.text import words, words_in
+from tellerlake.llm.text import single_spaced, words_in
 from tellerlake.runtime import scratch_folder
 
 _LANGUAGE_MODEL_FOLDS = 10
@@ -108,12 +108,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of what it keeps."""
-    found = find_repeats(read_corpus_table(spark, data_dir, "documents")).select(
-        "doc_id", words_in(F.col("spans")).alias("n_removed"), words(F.col("text")).alias("kept")
+    found = find_repeats(read_corpus_table(spark, data_dir, "documents")).withColumns(
+        {"n_removed": words_in(F.col("spans")), "kept": single_spaced(F.col("text"))}
     )
+    n_kept = F.when(F.col("kept") == "", 0).otherwise(F.size(F.split("kept", " ")))
     return found.select(
         "doc_id",
-        (F.col("n_removed") + F.size("kept")).alias("n_words"),
+        (F.col("n_removed") + n_kept).alias("n_words"),
         "n_removed",
-        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )

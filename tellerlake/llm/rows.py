@@ -22,26 +22,31 @@ def document_key() -> Column:
     return record(doc_id=F.col("doc_id").cast("bigint"), text_hash=F.xxhash64("text")).alias("key")
 
 
-def keyed(docs: DataFrame) -> DataFrame:
+def shortest_key(docs: DataFrame) -> Column:
+    """A key for these rows that shuffles better: if no id is repeated, it has 0 for their texts."""
+    if docs.groupBy("doc_id").count().dropna().where("count > 1").isEmpty():
+        text_hash = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0)
+        return document_key().withField("text_hash", text_hash).alias("key")
+    return document_key()
+
+
+def keyed(docs: DataFrame, key: Column | None = None) -> DataFrame:
     """Each row's ``key``, and all its columns in the struct ``doc``."""
-    return docs.select(document_key(), F.struct("*").alias("doc"))
+    return docs.select(document_key() if key is None else key, F.struct("*").alias("doc"))
 
 
-def cut_documents(docs: DataFrame, found: DataFrame, separators: str) -> DataFrame:
-    """Documents without the ``spans`` that ``found`` lists by key, in their own columns.
+def cut_documents(marked: DataFrame, separators: str) -> DataFrame:
+    """Each ``doc``, in its own columns, without its ``spans``; they are null if it has none.
 
     ``n_chars``, if there is such a column, follows a changed text. A document goes if it loses all
     its words; one that loses none stays exactly as it is.
     """
     text, is_whole = F.col("text"), F.col("spans").isNull()
-    cut = (
-        keyed(docs)
-        .join(found.select("key", "spans"), "key", "left")
-        .withColumn("text", cut_spans(F.col("doc.text"), F.col("spans"), separators))
-        .where(is_whole | text.rlike(f"[^{separators}]"))
-    )
+    # A filter is not pushed through a generator, so each text is cut only once.
+    remaining = F.explode(F.array(cut_spans(F.col("doc.text"), F.col("spans"), separators)))
+    cut = marked.withColumn("text", remaining).where(is_whole | text.rlike(f"[^{separators}]"))
     doc = F.col("doc").withField("text", text)
-    if kind := dict(docs.dtypes).get("n_chars"):
+    if kind := dict(marked.select("doc.*").dtypes).get("n_chars"):
         length = F.when(is_whole, F.col("doc.n_chars")).otherwise(F.length(text).cast(kind))
         doc = doc.withField("n_chars", length)
     return cut.select(doc.alias("doc")).select("doc.*")

@@ -6,10 +6,11 @@ two positions, moved on by the same number of words less than the period, both l
 equal windows always contain an equal *anchor*: ``window - period + 1`` words that begin on a cover
 position in both documents. With the defaults, six positions in 31 are hashed.
 
-Anchors that occur in more than one document are then extended to the windows around them, and only
-those windows are compared, by a 96-bit hash. No pairs are formed: each hash needs just its first
-document. A task settles what it can among its own documents and reports a hash once, so a passage
-that a third of the corpus shares does not crowd one reducer.
+Anchors that occur in more than one document are then extended: first to their whole *context*, the
+words of all windows around them, and where contexts differ, window by window. Windows are compared
+by a 96-bit hash. No pairs are formed: each hash needs just its first document. A task settles what
+it can among its own documents and reports a hash once, so a passage that a third of the corpus
+shares does not crowd one reducer.
 
 Windows are judged on the input. A null text has no words. A row with a null id is neither earlier
 nor later than any other, and rows with the same id do not remove from each other.
@@ -19,12 +20,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tellerlake.llm.rows import cut_documents, document_key
+from tellerlake.llm.rows import cut_documents, keyed, shortest_key
 from tellerlake.llm.tasks import anchors
-from tellerlake.llm.text import WHITE_SPACE, covered_spans, cut_spans
+from tellerlake.llm.text import WHITE_SPACE, covered_spans, cut_spans, once
 
 WINDOW_WORDS = 50
 
@@ -40,45 +41,68 @@ DIFFERENCE_COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
-_OCCURRENCE = "doc_id bigint, text_hash bigint, settled boolean, position int"
+_OCCURRENCE = "hash bigint, position int, doc_id bigint, text_hash bigint, settled boolean"
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Each row's ``doc_id``, the ``spans`` of words that it loses, and the remaining ``text``."""
-    texts = docs.select(document_key(), "text")
     spans = F.coalesce("spans", F.array())
-    return texts.join(_repeated_spans(texts, window), "key", "left").select(
-        "key.doc_id", spans.alias("spans"), cut_spans(F.col("text"), spans).alias("text")
+    return _with_spans(docs.select("doc_id", "text"), window).select(
+        "key.doc_id", spans.alias("spans"), cut_spans(F.col("doc.text"), spans).alias("text")
     )
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` without their repeated passages. Those that lose all their words go."""
-    found = _repeated_spans(docs.select(document_key(), "text"), window)
-    return cut_documents(docs, found, WHITE_SPACE)
+    return cut_documents(_with_spans(docs, window), WHITE_SPACE)
 
 
-def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+def _with_spans(docs: DataFrame, window: int) -> DataFrame:
+    """Each row's ``key``, its columns in ``doc``, and the ``spans`` that it loses, if any."""
     # The longest period that leaves anchors a third of the window; shorter ones match by chance.
     period = max(p for p in DIFFERENCE_COVERS if p <= max(2 * window // 3, 1))
     cover = anchors.Cover(period, DIFFERENCE_COVERS[period], window)
-    anchored = texts.join(_shared_anchors(texts, cover), "key")
-    windows = _in_fixed_order(anchored).mapInArrow(
-        partial(anchors.hash_windows, cover=cover), f"hash bigint, check int, {_OCCURRENCE}"
+    rows = keyed(docs, shortest_key(docs))
+    shared = _shared_anchors(rows.select("key", "doc.text"), cover)
+
+    # Asking for the whole row here lets both joins use the same shuffle of the corpus.
+    text = once(F.col("doc"), lambda doc: doc["text"]).alias("text")
+    windows = _in_fixed_order(rows.join(shared, "key").select(*shared.columns, text)).mapInArrow(
+        partial(anchors.hash_windows, cover=cover), f"check int, {_OCCURRENCE}"
     )
-    first = F.min("doc_id").over(Window.partitionBy("hash", "check"))
-    repeats = _positions(windows.withColumn("found", first < F.col("doc_id")))
-    return repeats.select("key", covered_spans(F.col("positions"), window).alias("spans"))
+    repeats = windows.withColumn("later", _is_later("hash", "check")).where("settled OR later")
+    spans = covered_spans(F.collect_list("position"), window).alias("spans")
+    return rows.join(_by_document(repeats).agg(spans), "key", "left")
 
 
 def _shared_anchors(texts: DataFrame, cover: anchors.Cover) -> DataFrame:
-    """The ``positions`` of each document's anchors that another document has too."""
+    """The positions of each document's anchors that another document has too.
+
+    An anchor is ``repeated`` if an earlier document has its whole context. Else it is ``doubtful``,
+    unless the others all have the same context, and so will be removed without its help.
+    """
     hashed = _in_fixed_order(texts).mapInArrow(
-        partial(anchors.hash_anchors, cover=cover), f"hash bigint, {_OCCURRENCE}"
+        partial(anchors.hash_anchors, cover=cover), f"context bigint, {_OCCURRENCE}"
     )
     same = Window.partitionBy("hash")
-    is_shared = F.min("doc_id").over(same) < F.max("doc_id").over(same)
-    return _positions(hashed.withColumn("found", is_shared))
+
+    def varies(name: str) -> Column:
+        return F.max("settled").over(same) | (F.min(name).over(same) < F.max(name).over(same))
+
+    shared = (
+        hashed.withColumns({"shared": varies("doc_id"), "mixed": varies("context")})
+        .where("shared")
+        .withColumn("later", _is_later("hash", "context"))
+        .where("later OR mixed")
+    )
+    return _by_document(shared).agg(
+        F.collect_list(F.when(F.col("later"), F.col("position"))).alias("repeated"),
+        F.collect_list(F.when(~F.col("later"), F.col("position"))).alias("doubtful"),
+    )
+
+
+def _is_later(*same: str) -> Column:
+    return F.col("doc_id") > F.min("doc_id").over(Window.partitionBy(*same))
 
 
 def _in_fixed_order(texts: DataFrame) -> DataFrame:
@@ -86,9 +110,5 @@ def _in_fixed_order(texts: DataFrame) -> DataFrame:
     return texts.sortWithinPartitions("key")
 
 
-def _positions(occurrences: DataFrame) -> DataFrame:
-    return (
-        occurrences.where("settled OR found")
-        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
-        .agg(F.collect_list("position").alias("positions"))
-    )
+def _by_document(occurrences: DataFrame) -> GroupedData:
+    return occurrences.groupBy(F.struct("doc_id", "text_hash").alias("key"))

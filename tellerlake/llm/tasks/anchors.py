@@ -41,35 +41,42 @@ class Cover:
 
 
 def hash_anchors(batches: Iterable[pa.RecordBatch], cover: Cover) -> Iterator[pa.RecordBatch]:
-    """Every anchor; it is settled if another document of the slice has it too."""
+    """Every anchor with its ``context``; settled if another document of the slice has it too."""
     on_cover = np.isin(np.arange(cover.period), cover.remainders)
     for words in _slices(batches):
         is_anchor = on_cover[words.position % cover.period] & (words.remaining >= cover.anchor)
         starts = np.flatnonzero(is_anchor & (words.position + words.remaining >= cover.window))
         hashes = words.hashes(starts, cover.anchor, lane=0)
+        leftmost, rightmost = words.windows_around(starts, cover)
+        contexts = words.hashes(leftmost, rightmost - leftmost + cover.window, lane=1)
+
         doc_ids = words.doc_ids[words.owner[starts]]
         first, last = _first_and_last(hashes, doc_ids)
-        sent = np.where(doc_ids > first, doc_ids, hashes)
-        yield words.occurrences(starts, first < last, hash=sent)
+        speaks = doc_ids == first
+        sent = {"context": contexts * speaks, "hash": np.where(speaks, hashes, doc_ids)}
+        yield words.occurrences(starts, first < last, **sent)
 
 
 def hash_windows(batches: Iterable[pa.RecordBatch], cover: Cover) -> Iterator[pa.RecordBatch]:
-    """Every window around the anchors at ``positions``; settled if an earlier document has it."""
-    for words in _slices(batches):
-        positions = words.docs["positions"]
-        chosen = np.repeat(words.offsets[:-1], lengths_of(positions)) + positions.flatten()
-        reach = np.minimum(words.position[chosen], cover.period - 1)
-        opened = np.bincount(chosen - reach, minlength=len(words.position) + 1)
-        closed = np.bincount(chosen + 1, minlength=len(opened))
-        holds_anchor = np.cumsum(opened - closed)[:-1] > 0
-        starts = np.flatnonzero(holds_anchor & (words.remaining >= cover.window))
+    """The windows around ``doubtful`` anchors, and as settled those known to be repeats.
 
+    Known are the windows around ``repeated`` anchors, and those that an earlier document of the
+    slice has. Of these, only enough are given to cover the same words.
+    """
+    for words in _slices(batches):
+        is_repeat = words.windows_holding("repeated", cover)
+        starts = np.flatnonzero(words.windows_holding("doubtful", cover) & ~is_repeat)
         hashes = words.hashes(starts, cover.window, lane=0)
-        checks = (words.hashes(starts, cover.window, lane=1) >> 32).astype(np.int32)
         doc_ids = words.doc_ids[words.owner[starts]]
-        is_later = doc_ids > _first_and_last(hashes, doc_ids)[0]
-        sent = {"hash": np.where(is_later, doc_ids, hashes), "check": checks * ~is_later}
-        yield words.occurrences(starts, is_later, **sent)
+        speaks = doc_ids == _first_and_last(hashes, doc_ids)[0]
+        checks = (words.hashes(starts[speaks], cover.window, lane=1) >> 32).astype(np.int32)
+        yield words.occurrences(starts[speaks], False, check=checks, hash=hashes[speaks])
+
+        is_repeat[starts[~speaks]] = True
+        is_inner = np.roll(is_repeat, 1) & np.roll(is_repeat, -1)
+        known = np.flatnonzero(is_repeat & ~(is_inner & (words.position % cover.window > 0)))
+        sent = {"check": np.zeros(len(known), np.int32), "hash": words.doc_ids[words.owner[known]]}
+        yield words.occurrences(known, True, **sent)
 
 
 class _Words:
@@ -89,7 +96,20 @@ class _Words:
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), "<u8")
         self._lanes, self._numbers = digests.reshape(-1, 2).T, numbered.indices.to_numpy()
 
-    def hashes(self, starts: np.ndarray, width: int, lane: int) -> np.ndarray:
+    def windows_around(self, anchors: np.ndarray, cover: Cover) -> tuple[np.ndarray, np.ndarray]:
+        """Where the first and the last window that hold each anchor start."""
+        overhang = np.maximum(cover.window - self.remaining[anchors], 0)
+        return anchors - np.minimum(self.position[anchors], cover.period - 1), anchors - overhang
+
+    def windows_holding(self, column: str, cover: Cover) -> np.ndarray:
+        """For each word, whether the window from it holds one of the anchors in a column."""
+        positions = self.docs[column]
+        anchors = np.repeat(self.offsets[:-1], lengths_of(positions)) + positions.flatten()
+        leftmost, rightmost = self.windows_around(anchors, cover)
+        opened = np.bincount(leftmost, minlength=len(self.position) + 1)
+        return np.cumsum(opened - np.bincount(rightmost + 1, minlength=len(opened)))[:-1] > 0
+
+    def hashes(self, starts: np.ndarray, width: np.ndarray | int, lane: int) -> np.ndarray:
         """A polynomial in the hashes of ``width`` words from each start, by prefix sums."""
         base, count = _BASES[lane], len(self._numbers)
         sums = np.zeros(count + 1, np.uint64)
@@ -98,12 +118,13 @@ class _Words:
         return ((sums[starts + width] - sums[starts]) * undone).view(np.int64)
 
     def occurrences(
-        self, starts: np.ndarray, settled: np.ndarray, **hashes: np.ndarray
+        self, starts: np.ndarray, settled: np.ndarray | bool, **hashes: np.ndarray
     ) -> pa.RecordBatch:
         owners = self.owner[starts]
         key = {"doc_id": self.doc_ids[owners], "text_hash": self._text_hashes[owners]}
         position = self.position[starts].astype(np.int32)
-        return pa.record_batch({**hashes, **key, "settled": settled, "position": position})
+        flags = np.full(len(starts), settled)
+        return pa.record_batch({**hashes, "position": position, **key, "settled": flags})
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[_Words]:

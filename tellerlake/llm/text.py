@@ -34,6 +34,12 @@ def words(text: Column, separators: str = WHITE_SPACE) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^{separators}]+"), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text with one space between them, made without taking the text apart."""
+    irregular = rf"[\x09-\x0D][{WHITE_SPACE}]*| [{WHITE_SPACE}]+"
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), irregular, " "))
+
+
 def covered_spans(starts: Column, width: int) -> Column:
     """The ascending, separate spans that windows of ``width`` words cover from these starts."""
 

@@ -1,5 +1,6 @@
 """Substring de-duplication against a table of every window."""
 
+import re
 from itertools import product
 from random import Random
 
@@ -80,3 +81,12 @@ def test_passages_are_cut_out_and_the_rest_keeps_its_layout(spark):
         (4, "", None, None, None),
         (5, None, None, None, None),
     ]
+
+
+def test_the_corpus_is_shuffled_once(spark, larger_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = remove_repeats(session.read.parquet(f"{larger_dir}/documents.parquet"))
+    kept.collect()
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[key#\d+, doc#", plan)
