@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.llm.rows import prefix_sums
 from tellerlake.llm.tasks.best_fit import pack_group
-from tellerlake.llm.tokenizing import token_count
+from tellerlake.llm.tokenizing import share_tokenizer, token_count
 from tellerlake.runtime import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -35,7 +35,7 @@ def pack_documents(
     well, name a column with their ``component_id``.
     """
     cluster_id = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).alias("cluster_id")
-    length = token_count("text", tokenizer).alias("n_tokens")
+    length = token_count("text", share_tokenizer(docs.sparkSession, tokenizer)).alias("n_tokens")
     return pack(docs.select("doc_id", "source", cluster_id, length), capacity)
 
 

@@ -1,5 +1,5 @@
 """Array code for the Python tasks of the corpus jobs.
 
-These modules are sent along with the tasks, so they import nothing that needs Spark. Each works
+These modules are sent along with the tasks, so they use no Spark session. Each works
 through its input in slices, and holds one slice or the longest text, whichever is larger.
 """

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
 from tellerlake.llm.tasks.arrays import as_binaries, text_slices
 from tellerlake.llm.tasks.simple8b import Packed, encode
@@ -27,15 +28,13 @@ _HEADER = "<8s5q"
 
 
 def write(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast[dict], end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Turn documents with consecutive places into segments, which still lack their end mark."""
-    encoder = None
     for batch in batches:
-        encoder = encoder or Encoder(definition)
         for part in text_slices(batch["text"], SLICE_BYTES):
             docs = batch[part]
-            ids, counts = encoder.encode(docs["text"])
+            ids, counts = Encoder.of(tokenizer).encode(docs["text"])
             packed = encode(np.insert(ids, np.cumsum(counts), end_id))
             names = docs["doc_id"]
             table = np.column_stack([names.fill_null(0), names.is_null(), counts + 1]).astype("<i8")

@@ -9,6 +9,8 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -42,7 +44,15 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
-        self._forget()
+        self._words = pa.array([], pa.binary())
+        self._ids, self._id_offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    @classmethod
+    def of(cls, tokenizer: Broadcast[dict]) -> Encoder:
+        """The encoder for a broadcast ``definition``. A worker keeps it there from task to task."""
+        if "encoder" not in tokenizer.value:
+            tokenizer.value["encoder"] = cls(tokenizer.value["definition"])
+        return tokenizer.value["encoder"]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and each text's number of them."""
@@ -73,17 +83,27 @@ class Encoder:
         """Where each word's ids start among those remembered, how many it has, and each text."""
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data, offsets)
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        known = len(self._words)
-        words = pa.concat_arrays([self._words, as_binaries(data, np.diff(cuts))])
-        numbered = words.dictionary_encode()
-        self._words = numbered.dictionary
-        self._learn(self._words[known:])
-        numbers = numbered.indices.to_numpy()[known:]
-        lengths = np.diff(self._id_offsets)[numbers]
+        words = as_binaries(data, np.diff(cuts)).dictionary_encode()
+        places, numbers = self._remember(words.dictionary), words.indices.to_numpy()
+        starts, stops = self._id_offsets[places], self._id_offsets[places + 1]
+        lengths = (stops - starts)[numbers]
         counts = np.diff(offsets_of(lengths)[np.searchsorted(cuts, offsets)])
-        return self._id_offsets[numbers], lengths, counts
+        return starts[numbers], lengths, counts
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among those remembered, after learning the new ones."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            # The words that were met first are mostly the common ones.
+            kept = _REMEMBERED_WORDS // 2
+            self._words, self._id_offsets = self._words[:kept], self._id_offsets[: kept + 1]
+            self._ids = self._ids[: self._id_offsets[-1]]
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._learn(words.take(new))
+        return places
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Before a blank or punctuation that ends a word, and behind a single line feed."""
@@ -103,10 +123,7 @@ class Encoder:
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1][1:])
         self._id_offsets = np.concatenate([self._id_offsets, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._id_offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._words = pa.concat_arrays([self._words, words])
 
     def _ids_of(self, text: str | list[str]) -> list[int]:
         (encoding,) = self._tokenizer.encode_batch_fast(
@@ -115,14 +132,12 @@ class Encoder:
         return encoding.ids
 
 
-def count_tokens(batches: Iterable[pa.Array], definition: str) -> Iterator[pa.Array]:
+def count_tokens(batches: Iterable[pa.Array], tokenizer: Broadcast[dict]) -> Iterator[pa.Array]:
     """Each text's number of ids, and one more for its end."""
-    encoder = None
     for texts in batches:
-        encoder = encoder or Encoder(definition)
         counts = np.ones(len(texts), np.int64)
         for part in text_slices(texts, SLICE_BYTES):
-            counts[part] += encoder.count(texts[part])
+            counts[part] += Encoder.of(tokenizer).count(texts[part])
         yield pa.array(counts)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.llm.rows import prefix_sums
 from tellerlake.llm.tasks import segments
-from tellerlake.llm.tokenizing import read_tokenizer
+from tellerlake.llm.tokenizing import share_tokenizer
 from tellerlake.runtime import materialize
 
 END_ID = 0
@@ -33,7 +33,8 @@ def write_token_files(
     segments_per_file: int = SEGMENTS_PER_FILE,
 ) -> None:
     """Write each ``text``, followed by ``end_id``, to a new folder in ascending ``doc_id``."""
-    encode = partial(segments.write, definition=read_tokenizer(tokenizer), end_id=end_id)
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
+    encode = partial(segments.write, tokenizer=shared, end_id=end_id)
     order = ["doc_id", F.xxhash64("text"), "origin"]
     (
         docs.select(F.col("doc_id").cast("bigint"), "text", F.spark_partition_id().alias("origin"))

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import Broadcast
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.llm.tasks.tokens import count_tokens
@@ -16,19 +17,20 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer's definition; by default the byte-level one in the folder ``TOKENIZER_DIR``.
-
-    It is sent along with the tasks, so only the submitting machine needs the file.
-    """
+    """A tokenizer's definition; by default the byte-level one in the folder ``TOKENIZER_DIR``."""
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
 
 
-def token_count(text: Column | str, tokenizer: str | None = None) -> Column:
+def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[dict]:
+    """Send a tokenizer to the executors, so that only the submitting machine needs its file."""
+    return spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
+
+
+def token_count(text: Column | str, tokenizer: Broadcast[dict]) -> Column:
     """The number of a text's ids, with one more to end the document. A null text is empty."""
-    definition = read_tokenizer(tokenizer)
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return count_tokens(batches, definition)
+        return count_tokens(batches, tokenizer)
 
     return count(text)

@@ -13,11 +13,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tellerlake.llm.queries import token_file_index
-from tellerlake.llm.tasks import segments, simple8b
+from tellerlake.llm.tasks import segments, simple8b, tokens
 from tellerlake.llm.tasks.tokens import Encoder
 from tellerlake.llm.token_files import read_token_files, write_token_files
 from tellerlake.llm.tokenizing import read_tokenizer
-from tests.llm.support import frame, odd_documents, stored_rows, with_clashing_columns
+from tests.llm.support import frame, odd_documents, prose, stored_rows, with_clashing_columns
 from tests.support import tuples
 
 TOKENIZER = Tokenizer.from_str(read_tokenizer())
@@ -58,6 +58,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert ids.tolist() == [token for text in texts for token in ids_of(text)]
 
 
+def test_ids_stay_right_while_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
+    for text in (prose(seed, 30, vocabulary=60) for seed in range(10)):
+        assert ENCODER.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     definition = read_tokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     ids, _ = Encoder(definition).encode(pa.array(["It's  Here.", None]))
