@@ -1,8 +1,9 @@
 """Near-duplicate vectors by spherical-cap filters, with every link verified.
 
-Each distinct vector is list-decoded to all the filters whose cap it lies in. Vectors that share a
-filter meet in a task and are compared in double precision. A pair is counted in the lowest filter
-that it shares, so tasks report link counts and a spanning forest, and never the pairs.
+Each distinct vector is list-decoded to all the filters whose cap it lies in. Those that share a
+filter meet first as 32-byte sketches, which part the strangers. Only the vectors that remain are
+fetched and compared in double precision. A pair is counted in the lowest filter that it shares, so
+tasks report link counts and a spanning forest, and never the pairs.
 
 Crowds are dealt with in three steps. Exact copies become one weighted point. Points within half
 the threshold's angle of a common pivot form a clique: by the triangle inequality they are all
@@ -26,14 +27,17 @@ from pyspark.sql import functions as F
 from tellerlake.llm.rows import with_component_ids, with_groups
 from tellerlake.llm.tasks.cap_filters import CapFilters
 from tellerlake.llm.tasks.cosines import pair_cosines, verify_tiles
+from tellerlake.llm.tasks.sign_sketches import SignSketches
 from tellerlake.operators.frames import union_all
-from tellerlake.operators.skew import salted_join
+from tellerlake.operators.skew import PIECES, find_hot_keys, salted_join
 from tellerlake.runtime import materialize
 
 THRESHOLD = 0.9
 RECALL = 0.99
 BLOCK_ROWS = 256
 
+_SCREENED_ROWS = 512
+_SKETCH_SHARE_OF_MISSES = 0.1
 _CROWDED_FILTER = 16
 _ROUNDING_MARGIN = 1e-9
 
@@ -59,9 +63,10 @@ def find_near_vectors(
         "points",
     )
     postings = _shared_postings(points, threshold, recall)
-    cliques = _cliques(postings, points, threshold)
+    candidates = materialize(points.join(postings, "point", "semi"), "candidates")
+    cliques = _cliques(postings, candidates, threshold)
     verified = (
-        _tiles(postings, points, cliques, block_rows)
+        _tiles(postings, candidates, cliques, block_rows)
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(
@@ -91,14 +96,31 @@ def _has_direction() -> Column:
 
 
 def _shared_postings(points: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """``(filter, point, size)`` for the filters that hold more than one point."""
+    """``(filter, point, size)`` for each set of points that meet in a filter and may be near.
+
+    Filters that are too large to screen in a task stay whole, with their estimated size.
+    """
     count, dimension = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    code = CapFilters.tuned(count, dimension or 0, threshold, recall)
+    sketch_miss = (1 - recall) * _SKETCH_SHARE_OF_MISSES
+    code = CapFilters.tuned(count, dimension or 0, threshold, recall + sketch_miss)
+    sketches = SignSketches.tuned(dimension or 0, threshold, sketch_miss)
     decode = F.arrow_udf(lambda embeddings: code.filters_of(embeddings), "array<bigint>")
-    postings = points.select("point", F.explode(decode("embedding")).alias("filter"))
-    postings = materialize(postings, "postings")
-    sizes = postings.groupBy("filter").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(salted_join(postings, sizes, "filter", distinct=True), "shared-postings")
+    sketch = F.arrow_udf(lambda embeddings: sketches.of(embeddings), "binary")
+    decoded = {"filter": decode("embedding"), "sketch": sketch("embedding")}
+    postings = materialize(points.withColumns(decoded).select("point", *decoded), "postings")
+    postings = postings.withColumn("filter", F.explode("filter"))
+
+    large = find_hot_keys(postings, "filter", piece_rows=_SCREENED_ROWS)
+    sized = large.annotate(postings, "filter")
+    whole = sized.where(F.col(PIECES) > 1).select("filter", "point", F.col(PIECES) * _SCREENED_ROWS)
+    screened = (
+        sized.where(F.col(PIECES) == 1)
+        .drop(PIECES)
+        .repartition("filter")
+        .sortWithinPartitions("filter")
+        .mapInArrow(sketches.split_filters, "filter bigint, point bigint, size bigint")
+    )
+    return materialize(screened.distinct().union(whole), "shared-postings")
 
 
 def _cliques(postings: DataFrame, points: DataFrame, threshold: float) -> DataFrame:

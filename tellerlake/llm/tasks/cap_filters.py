@@ -17,31 +17,32 @@ import pyarrow as pa
 from tellerlake.llm.tasks.arrays import as_lists, offsets_of, owners_of, ranges
 from tellerlake.llm.tasks.cosines import as_matrix
 
-_FILTERS_PER_CODE = 4
-_STRANGERS_PER_FILTER = 0.05
-_MIN_VECTORS = 1_000
+# Larger caps need fewer postings for the same recall, and strangers in them cost only a comparison.
+_STRANGERS_PER_FILTER = 64
+_FILTERS_PER_CODE = 1
+_MIN_VECTORS = 10_000
 _MIN_DIMENSION = 48
-_MAX_BOOK = 1_024
-_MAX_CODES = 256
-_TRIAL_PAIRS = 1_500
-_VECTORS_AT_ONCE = 512
+_MAX_BOOK = 2_048
+_MAX_CODES = 512
+_TRIAL_PAIRS = 4_000
+_VECTORS_AT_ONCE = 2_048
 
 
 @dataclass(frozen=True)
 class ProductCode:
-    """``books`` holds the directions of each block, rotated back into the vectors' own space."""
+    """Each block's coordinates are in ``axes``, and its directions over them in ``books``."""
 
-    books: np.ndarray
+    axes: list[np.ndarray]
+    books: list[np.ndarray]
     height: float
 
     @classmethod
     def random(
         cls, rng: np.random.Generator, dimension: int, blocks: int, size: int, height: float
     ) -> ProductCode:
-        rotation, _ = np.linalg.qr(rng.normal(size=(dimension, dimension)))
-        axes_of_blocks = np.array_split(rotation, blocks)
-        books = [_unit(rng.normal(size=(size, len(axes)))) @ axes for axes in axes_of_blocks]
-        return cls((np.stack(books) / math.sqrt(blocks)).astype(np.float32), height)
+        axes = np.array_split(rng.permutation(dimension), blocks)
+        books = (_unit(rng.normal(size=(size, len(own)))) / math.sqrt(blocks) for own in axes)
+        return cls(axes, [book.astype(np.float32) for book in books], height)
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of ``units`` and the filters that they lie in, as pairs.
@@ -49,7 +50,7 @@ class ProductCode:
         Choices grow by one block at a time, and are given up once the best directions of the
         remaining blocks could not lift them to the height.
         """
-        scores = [units @ book.T for book in self.books]
+        scores = [units[:, axes] @ book.T for axes, book in zip(self.axes, self.books)]
         best = np.stack([of_block.max(axis=1) for of_block in scores])
         spare = best.sum(axis=0) - self.height
         owners, filters, left = np.arange(len(units)), np.zeros(len(units), np.int64), spare
@@ -69,40 +70,40 @@ class ProductCode:
 class CapFilters:
     """Several independent codes, since the filters of one code tend to miss a pair together."""
 
+    rotation: np.ndarray
     codes: list[ProductCode]
 
     @classmethod
     def tuned(
         cls, vectors: int, dimension: int, threshold: float, recall: float, seed: int = 0
     ) -> CapFilters:
-        """Caps so small that unrelated vectors seldom meet, and enough codes for the recall.
+        """Caps that hold a few dozen unrelated vectors each, and enough codes for the recall.
 
         Codes are added until random pairs at the threshold share a filter often enough. As the
-        codes are randomly rotated, the same then holds for any pair of the data.
+        data are randomly rotated, the same then holds for any pair of them.
         """
         rng, dimension = np.random.default_rng(seed), max(dimension, _MIN_DIMENSION)
         area = _STRANGERS_PER_FILTER / max(vectors, _MIN_VECTORS)
         filters, height = _FILTERS_PER_CODE / area, _cap_height(area, dimension)
-        blocks = math.ceil(math.log(filters, _MAX_BOOK))
+        blocks = max(math.ceil(math.log(filters, _MAX_BOOK)), 2)
         size = math.ceil(filters ** (1 / blocks))
 
-        pairs = _pairs_at(threshold, dimension, rng)
-        codes, missed = [], np.ones(_TRIAL_PAIRS, bool)
-        while missed.mean() > 1 - recall:
+        codes, missed = [], _pairs_at(threshold, dimension, rng)
+        while missed.shape[1] > (1 - recall) * _TRIAL_PAIRS:
             if len(codes) == _MAX_CODES:
                 raise ValueError(f"A recall of {recall} at a cosine of {threshold} is out of reach")
             codes.append(ProductCode.random(rng, dimension, blocks, size, height))
-            sides = (codes[-1].decode(side) for side in pairs)
+            sides = (codes[-1].decode(side) for side in missed)
             postings = (found * _TRIAL_PAIRS + owners for owners, found in sides)
-            missed[np.intersect1d(*postings, assume_unique=True) % _TRIAL_PAIRS] = False
-        return cls(codes)
+            missed = np.delete(missed, np.intersect1d(*postings) % _TRIAL_PAIRS, axis=1)
+        return cls(np.linalg.qr(rng.normal(size=(dimension, dimension)))[0], codes)
 
     def filters_of(self, vectors: pa.Array) -> pa.Array:
         """For each vector, the list of its filters in all codes. They are not negative."""
         lists = []
         for start in range(0, len(vectors), _VECTORS_AT_ONCE):
             part = vectors[start : start + _VECTORS_AT_ONCE]
-            units = _unit(as_matrix(part, self.codes[0].books.shape[-1])).astype(np.float32)
+            units = (_unit(as_matrix(part, len(self.rotation))) @ self.rotation).astype(np.float32)
             owners, filters = zip(*(code.decode(units) for code in self.codes))
             numbered = np.concatenate([found * _MAX_CODES + n for n, found in enumerate(filters)])
             owners = np.concatenate(owners)

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tellerlake.llm.tasks.arrays import lengths_of, offsets_of, owners_of, run_starts
+from tellerlake.llm.tasks.arrays import lengths_of, offsets_of, owners_of, run_starts, whole_runs
 from tellerlake.operators.graph_task import components
 
 
@@ -34,7 +34,7 @@ def verify_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterato
     Links are weighted by the partner's copies. Pairs of one clique, and pairs that share an
     earlier filter, are counted elsewhere.
     """
-    for rows in _whole_tiles(batches):
+    for rows in whole_runs(batches, "tile"):
         ends = np.concatenate([np.zeros((2, 0), np.int64), *_links(rows, threshold)], axis=1)
         points = rows["point"].to_numpy()[ends]
         nodes, roots = components(points)
@@ -43,16 +43,6 @@ def verify_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterato
         yield pa.record_batch({"point": nodes, "root": roots, "links": links})
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unfinished = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*unfinished, batch])
-        last = run_starts(rows["tile"].to_numpy())[-1]
-        unfinished = [rows[last:]]
-        yield rows[:last]
-    yield from unfinished
-
-
 def _links(rows: pa.RecordBatch, threshold: float) -> Iterator[np.ndarray]:
     vectors, lengths = as_matrix(rows["embedding"]), lengths_of(rows["embedding"])
     norms, sides = np.linalg.norm(vectors, axis=1), rows["side"].to_numpy()

@@ -36,14 +36,15 @@ def test_list_decoding_gives_exactly_the_filters_above_the_height():
     rng = np.random.default_rng(0)
     code = ProductCode.random(rng, dimension=24, blocks=3, size=12, height=0.5)
     units = unit(rng.normal(size=(200, 24))).astype(np.float32)
-    a, b, c = code.books
+    a, b, c = (book @ np.eye(24)[axes] for axes, book in zip(code.axes, code.books))
     directions = (a[:, None, None] + b[:, None] + c).reshape(-1, 24)
     expected = np.argwhere(units @ directions.T >= 0.5)
     assert len(expected) > 200
     assert np.column_stack(code.decode(units)).tolist() == expected.tolist()
 
 
-def test_a_recall_that_cannot_be_had_is_refused():
+def test_a_recall_that_cannot_be_had_is_refused(monkeypatch):
+    monkeypatch.setattr("tellerlake.llm.tasks.cap_filters._MAX_CODES", 32)
     with pytest.raises(ValueError, match="out of reach"):
         CapFilters.tuned(vectors=1_000, dimension=48, threshold=0.1, recall=0.99)
 
@@ -69,6 +70,16 @@ def test_links_in_crowds_are_each_counted_once(spark):
     assert found[:, 1].tolist() == true[:, 1].tolist()
 
 
+def test_a_crowd_too_large_to_screen_keeps_its_links_among_strangers(spark):
+    rng = np.random.default_rng(3)
+    strangers = unit(rng.normal(size=(1_000, 64)))
+    crowd = [around(strangers[[0] * n], cosine, rng) for n, cosine in ((900, 0.998), (40, 0.93))]
+    found, true = found_and_true(spark, np.concatenate([strangers, *crowd]))
+    assert (found[:, 0] <= true[:, 0]).all()
+    assert found[-40:, 0].sum() >= 0.95 * true[-40:, 0].sum()
+    assert found[:, 0].sum() >= 0.99 * true[:, 0].sum()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]]
     rows = list(enumerate(unusable * 2, start=10))
