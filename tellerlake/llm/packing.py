@@ -11,12 +11,12 @@ document is placed like any other. Every row is packed, also a repeated one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.rows import prefix_sums
+from tellerlake.llm.rows import document_key, prefix_sums
 from tellerlake.llm.tasks.best_fit import pack_group
-from tellerlake.llm.tokenizing import share_tokenizer, token_count
+from tellerlake.llm.tokenizing import END_ID, share_tokenizer, token_count, token_ids
 from tellerlake.runtime import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -34,9 +34,38 @@ def pack_documents(
     Rows that are equal in the column ``cluster`` are duplicates. To keep near copies apart as
     well, name a column with their ``component_id``.
     """
-    cluster_id = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).alias("cluster_id")
     length = token_count("text", share_tokenizer(docs.sparkSession, tokenizer)).alias("n_tokens")
-    return pack(docs.select("doc_id", "source", cluster_id, length), capacity)
+    return pack(docs.select("doc_id", "source", _cluster_id(cluster), length), capacity)
+
+
+def training_sequences(
+    docs: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    cluster: str = "text",
+    tokenizer: str | None = None,
+    end_id: int = END_ID,
+) -> DataFrame:
+    """Pack like ``pack_documents``, and give each ``bin_id`` its token ``ids``, without padding.
+
+    ``doc_ids`` and ``lengths`` describe its pieces in order, as an attention mask needs them.
+    """
+    ids = token_ids("text", share_tokenizer(docs.sparkSession, tokenizer), end_id).alias("ids")
+    items = docs.select(document_key().alias("doc_id"), "source", _cluster_id(cluster), ids)
+    items = materialize(items.withColumn("n_tokens", F.size("ids")), "token-ids")
+    own_ids = F.slice("ids", F.col("doc_offset") + 1, F.col("n_tokens")).alias("ids")
+    piece = F.struct("bin_offset", "doc_id.doc_id", "n_tokens", own_ids)
+    return (
+        pack(items, capacity)
+        .join(items.select("doc_id", "ids").dropDuplicates(["doc_id"]), "doc_id")
+        .groupBy("bin_id")
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .selectExpr(
+            "bin_id",
+            "flatten(pieces.ids) AS ids",
+            "pieces.doc_id AS doc_ids",
+            "pieces.n_tokens AS lengths",
+        )
+    )
 
 
 def pack(
@@ -62,3 +91,7 @@ def pack(
         .groupBy("group")
         .applyInArrow(lambda group: pack_group(group, capacity), placed)
     )
+
+
+def _cluster_id(column: str) -> Column:
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column)).alias("cluster_id")

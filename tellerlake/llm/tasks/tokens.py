@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterable, Iterator
 from itertools import batched, chain
 
 import numpy as np
@@ -14,7 +13,14 @@ from pyspark import Broadcast
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tellerlake.llm.tasks.arrays import as_binaries, flat_bytes, offsets_of, ranges, text_slices
+from tellerlake.llm.tasks.arrays import (
+    as_binaries,
+    as_lists,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    text_slices,
+)
 
 SLICE_BYTES = 4 * 2**20
 
@@ -132,13 +138,20 @@ class Encoder:
         return encoding.ids
 
 
-def count_tokens(batches: Iterable[pa.Array], tokenizer: Broadcast[dict]) -> Iterator[pa.Array]:
+def count_tokens(texts: pa.Array, tokenizer: Broadcast[dict]) -> pa.Array:
     """Each text's number of ids, and one more for its end."""
-    for texts in batches:
-        counts = np.ones(len(texts), np.int64)
-        for part in text_slices(texts, SLICE_BYTES):
-            counts[part] += Encoder.of(tokenizer).count(texts[part])
-        yield pa.array(counts)
+    counts = np.ones(len(texts), np.int64)
+    for part in text_slices(texts, SLICE_BYTES):
+        counts[part] += Encoder.of(tokenizer).count(texts[part])
+    return pa.array(counts)
+
+
+def list_tokens(texts: pa.Array, tokenizer: Broadcast[dict], end_id: int) -> pa.Array:
+    """Each text's ids, followed by ``end_id``."""
+    encoder = Encoder.of(tokenizer)
+    encoded = (encoder.encode(texts[part]) for part in text_slices(texts, SLICE_BYTES))
+    lists = (as_lists(np.insert(ids, np.cumsum(n), end_id).view("i4"), n + 1) for ids, n in encoded)
+    return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
 
 
 def _byte_kinds(unsplit: str) -> np.ndarray:

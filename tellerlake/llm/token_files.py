@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from tellerlake.llm.rows import prefix_sums
 from tellerlake.llm.tasks import segments
-from tellerlake.llm.tokenizing import share_tokenizer
+from tellerlake.llm.tokenizing import END_ID, share_tokenizer
 from tellerlake.runtime import materialize
 
-END_ID = 0
-
 # A segment holds about 4 MB of text, and a reader holds one file.
 SEGMENTS_PER_FILE = 8
 

@@ -1,19 +1,18 @@
-"""Token counts from a ready-made tokenizer of the ``tokenizers`` library."""
+"""Token ids and counts from a ready-made tokenizer of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.llm.tasks.tokens import count_tokens
+from tellerlake.llm.tasks.tokens import count_tokens, list_tokens
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 0
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -28,9 +27,9 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[d
 
 def token_count(text: Column | str, tokenizer: Broadcast[dict]) -> Column:
     """The number of a text's ids, with one more to end the document. A null text is empty."""
+    return F.arrow_udf(lambda texts: count_tokens(texts, tokenizer), "bigint")(text)
 
-    @F.arrow_udf("bigint")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return count_tokens(batches, tokenizer)
 
-    return count(text)
+def token_ids(text: Column | str, tokenizer: Broadcast[dict], end_id: int = END_ID) -> Column:
+    """A text's ids, followed by ``end_id``. A null text is empty."""
+    return F.arrow_udf(lambda texts: list_tokens(texts, tokenizer, end_id), "array<int>")(text)

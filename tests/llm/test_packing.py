@@ -1,12 +1,13 @@
 """Packing against a best fit that looks at every bin."""
 
 from collections import Counter, defaultdict
+from itertools import batched, islice
 from random import Random
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tellerlake.llm.packing import pack, pack_documents
+from tellerlake.llm.packing import pack, pack_documents, training_sequences
 from tellerlake.llm.queries import packed_sequences
 from tellerlake.llm.tasks.best_fit import pack_group
 from tellerlake.llm.tokenizing import read_tokenizer
@@ -78,6 +79,17 @@ def test_odd_rows_are_all_packed(spark):
     checked_bins(pieces, 512)
 
 
+def test_sequences_hold_every_token_of_every_row_once(spark):
+    docs = with_clashing_columns(frame(spark, "documents", odd_documents()))
+    found = Counter()
+    for sequence in training_sequences(docs, capacity=512).collect():
+        ids, pieces = iter(sequence.ids), zip(sequence.doc_ids, sequence.lengths)
+        found.update((doc_id, tuple(islice(ids, length))) for doc_id, length in pieces)
+        assert len(sequence.ids) == sum(sequence.lengths) <= 512
+    whole = [(doc_id, [*TOKENIZER.encode(text or "").ids, 0]) for doc_id, text in odd_documents()]
+    assert found == Counter((doc_id, piece) for doc_id, ids in whole for piece in batched(ids, 512))
+
+
 def test_a_hot_source_and_cluster_spread_over_all_groups_however_rows_are_partitioned(spark):
     items = spark.range(900).selectExpr(
         "id AS doc_id",
