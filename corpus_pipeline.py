@@ -16,7 +16,7 @@ from tellerlake.llm.quality import QualityClassifier
 from tellerlake.llm.simhash import drop_near_copies
 from tellerlake.llm.substrings import remove_repeats
 from tellerlake.llm.tables import read_corpus_table, training_labels
-from tellerlake.runtime import build_session, scratch_folder
+from tellerlake.runtime import build_session, scratch_folder, temporary_scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +58,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to a data folder's documents, and return the result of the last.
 
     Each stage is written as Parquet under its name in the new folder ``output``, or else in shared
-    scratch space, and is read back for the next.
+    scratch space, and is read back for the next. Its intermediate results are released then.
     """
     output = output or scratch_folder(spark, "corpus-pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
+        with temporary_scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
 
