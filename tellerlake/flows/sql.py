@@ -49,11 +49,12 @@ postings AS (
 )
 SELECT id AS account_id, earlier.place IS NULL AS is_new,
     coalesce(earlier.balance, oldest.balance) AS opening_balance, newest.balance AS closing_balance,
-    (SELECT {total("change")} FROM postings WHERE postings.id = newest.id) AS net_posted,
+    coalesce(net, 0) AS net_posted,
     CAST(closing_balance AS DECIMAL(38, 2)) - opening_balance - net_posted AS unexplained
 FROM {one_per_id("accounts", "place DESC")} newest
 JOIN {one_per_id("accounts", "place")} oldest USING (id)
-LEFT JOIN {one_per_id("accounts WHERE NOT appended", "place DESC")} earlier USING (id)"""
+LEFT JOIN {one_per_id("accounts WHERE NOT appended", "place DESC")} earlier USING (id)
+LEFT JOIN (SELECT id, {total("change")} AS net FROM postings GROUP BY id) USING (id)"""
 
 LOAD_AND_REFRESH_MARTS = f"WITH {', '.join(map(_grown, ENTITIES))} FROM ({TOTAL_TXN_VALUE})"
 CHANGES_TO_MARTS = f"WITH {OPENED}, {', '.join(map(_streamed, ENTITIES))} FROM ({TOTAL_TXN_VALUE})"

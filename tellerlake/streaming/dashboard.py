@@ -87,8 +87,9 @@ class LiveCustomerSummary(StreamTarget):
 
         owners = gains.select("customer_id").union(customers.select("id"))
         people = clean_customers(self._replicas[CUSTOMERS].near(commit, owners.toDF("id")))
-        summary = summarize_holdings(people, self._HOLDINGS.near(commit, owners))
-        self._SUMMARY.rewrite(commit, owners, lambda _: summary)
+        changed = people.join(owners, "customer_id", "semi")
+        fresh = summarize_holdings(changed, self._HOLDINGS.near(commit, owners))
+        self._SUMMARY.replace(commit, owners, fresh)
 
     def _gains(self, commit: Commit, accounts: DataFrame, moved: DataFrame) -> DataFrame:
         """What each holding gains. A changed account takes its earlier totals along with it."""
