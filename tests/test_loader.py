@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -229,6 +230,17 @@ def test_balances_roll_over_the_last_load_also_when_it_is_retried(site):
     assert roll() == roll() == [(1, False, 10, 9, -1, 0), (2, True, 0, 4, 3, 1)]
 
 
+def test_the_readmes_example_runs_on_files_without_log_positions(site, capsys):
+    site.put("accounts/a.parquet", [account_row(1, balance=balance) for balance in (10, 17)])
+    site.put("transactions/a.parquet", [transaction_row(1, amount=5)])
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
+    example = example.replace('"lake/landing', '"lake/landing zone')
+    with mock.patch("tellerlake.runtime.build_session", return_value=site.spark):
+        exec(example.replace('"lake/', f'"{site.folder}/'), {})
+    assert "|1|true|10.00|17.00|5.00|2.00|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_rows_are_stored_in_their_tables_order(spark, sample_dir, tmp_path):
     load(CatalogedLanding.read(spark, sample_dir), Warehouse(spark, tmp_path))
     orders = {
