@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.llm.crf_training import fit_chain
+from tellerlake.llm.example_pages import example_pages
 from tellerlake.llm.rows import bounded_sample
 from tellerlake.llm.tasks.page_blocks import ChainModel, labelled_chains, landmark_text
 
@@ -51,6 +52,11 @@ class MainTextExtractor:
         sample = chains.orderBy(F.xxhash64("features", "labels")).limit(max_pages).toArrow()
         return cls(fit_chain(sample["features"].to_pylist(), sample["labels"].to_pylist()))
 
+    @classmethod
+    def fit_unlabelled(cls, pages: DataFrame) -> MainTextExtractor:
+        """Learn from a crawl's own landmarks, and from the built-in examples of other layouts."""
+        return cls.fit(label_by_landmarks(pages).union(example_pages(pages.sparkSession)))
+
     def extract(self, html: Column | str = "html") -> Column:
         model = self.model
         main_text = F.arrow_udf(

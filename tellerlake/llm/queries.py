@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tellerlake.llm import sharding, token_files
 from tellerlake.llm.decontamination import find_contamination
 from tellerlake.llm.embeddings import find_near_vectors
-from tellerlake.llm.example_pages import example_pages
-from tellerlake.llm.extraction import MainTextExtractor, label_by_landmarks
+from tellerlake.llm.extraction import MainTextExtractor
 from tellerlake.llm.language_model import LanguageModel
 from tellerlake.llm.packing import pack_documents
 from tellerlake.llm.quality import KEEP_FROM, QualityClassifier
@@ -71,7 +70,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without the clutter around it."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    extractor = MainTextExtractor.fit(label_by_landmarks(pages).union(example_pages(spark)))
+    extractor = MainTextExtractor.fit_unlabelled(pages)
     extracted = pages.select("page_id", "url", extractor.extract().alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
