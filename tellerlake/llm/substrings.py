@@ -41,7 +41,9 @@ DIFFERENCE_COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
-_OCCURRENCE = "hash bigint, position int, doc_id bigint, text_hash bigint, settled boolean"
+_OCCURRENCE = (
+    "hash bigint, position int, doc_id bigint, text_hash bigint, settled boolean, again array<int>"
+)
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -71,7 +73,7 @@ def _with_spans(docs: DataFrame, window: int) -> DataFrame:
         partial(anchors.hash_windows, cover=cover), f"check int, {_OCCURRENCE}"
     )
     repeats = windows.withColumn("later", _is_later("hash", "check")).where("settled OR later")
-    spans = covered_spans(F.collect_list("position"), window).alias("spans")
+    spans = covered_spans(_positions(F.lit(True)), window).alias("spans")
     return rows.join(_by_document(repeats).agg(spans), "key", "left")
 
 
@@ -96,8 +98,7 @@ def _shared_anchors(texts: DataFrame, cover: anchors.Cover) -> DataFrame:
         .where("later OR mixed")
     )
     return _by_document(shared).agg(
-        F.collect_list(F.when(F.col("later"), F.col("position"))).alias("repeated"),
-        F.collect_list(F.when(~F.col("later"), F.col("position"))).alias("doubtful"),
+        _positions(F.col("later")).alias("repeated"), _positions(~F.col("later")).alias("doubtful")
     )
 
 
@@ -112,3 +113,8 @@ def _in_fixed_order(texts: DataFrame) -> DataFrame:
 
 def _by_document(occurrences: DataFrame) -> GroupedData:
     return occurrences.groupBy(F.struct("doc_id", "text_hash").alias("key"))
+
+
+def _positions(where: Column) -> Column:
+    own = F.array_append(F.coalesce("again", F.array()), F.col("position"))
+    return F.flatten(F.collect_list(F.when(where, own)))

@@ -12,9 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tellerlake.llm.tasks.arrays import (
+    as_lists,
     lengths_of,
     offsets_of,
     owners_of,
@@ -120,11 +122,19 @@ class _Words:
     def occurrences(
         self, starts: np.ndarray, settled: np.ndarray | bool, **hashes: np.ndarray
     ) -> pa.RecordBatch:
-        owners = self.owner[starts]
+        """A row per document and hash: its first ``position``, and where it occurs ``again``."""
+        owners, positions = self.owner[starts], self.position[starts].astype(np.int32)
+        alike = sum(hashes.values()) + (owners.astype(np.uint64) * _BASES[0]).view(np.int64)
+        order = np.argsort(alike, kind="stable")
+        runs = run_starts(alike[order])
+        in_text_order = np.argsort(order[runs])
+        counts = np.diff(runs, append=len(order))[in_text_order] - 1
+        firsts, others = order[runs[in_text_order]], order[ranges(runs[in_text_order] + 1, counts)]
+
         key = {"doc_id": self.doc_ids[owners], "text_hash": self._text_hashes[owners]}
-        position = self.position[starts].astype(np.int32)
-        flags = np.full(len(starts), settled)
-        return pa.record_batch({**hashes, "position": position, **key, "settled": flags})
+        rows = {**hashes, "position": positions, **key, "settled": np.full(len(starts), settled)}
+        again = pc.if_else(counts > 0, as_lists(positions[others], counts), None)
+        return pa.record_batch(rows).take(firsts).append_column("again", again)
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[_Words]:

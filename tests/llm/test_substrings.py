@@ -4,9 +4,11 @@ import re
 from itertools import product
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tellerlake.llm.substrings import DIFFERENCE_COVERS, find_repeats, remove_repeats
+from tellerlake.llm.tasks import anchors
 from tests.llm.support import (
     assert_clashing_columns_kept,
     frame,
@@ -69,6 +71,14 @@ def test_overlapping_edited_and_very_common_passages_among_odd_rows(spark, width
     assert_like_a_table_of_all_windows(spark, rows, width)
 
 
+def test_a_task_reports_a_hash_once_however_often_its_documents_repeat_it():
+    shared = {"text": "la " * 5_000, "repeated": [0], "doubtful": list(range(0, 4_980, 31))}
+    docs = [{"key": {"doc_id": doc_id, "text_hash": 0}, **shared} for doc_id in range(20)]
+    cover = anchors.Cover(31, DIFFERENCE_COVERS[31], window=50)
+    sent = pa.Table.from_batches(anchors.hash_windows([pa.RecordBatch.from_pylist(docs)], cover))
+    assert len(sent) == len(sent["hash"].unique()) == 21
+
+
 def test_passages_are_cut_out_and_the_rest_keeps_its_layout(spark):
     shared = prose(1, 55)
     rows = [(1, f"A  {shared}", "en", None, -1), (2, f" Top\n\n{shared}\nEnd \t", None, "s", 9)]
