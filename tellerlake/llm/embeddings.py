@@ -7,8 +7,8 @@ tasks report link counts and a spanning forest, and never the pairs.
 
 Crowds are dealt with in three steps. Exact copies become one weighted point. Points within half
 the threshold's angle of a common pivot form a clique: by the triangle inequality they are all
-linked, so they are counted and not compared. What is left of a large filter is cut into blocks,
-and each pair of blocks is a tile of bounded size.
+linked, so they are counted and not compared, and meet only points near the pivot. What is left of a
+large filter is cut into blocks, and each pair of blocks is a tile of bounded size.
 
 No link is below the threshold. A pair just at the threshold is found with probability ``recall``,
 and closer pairs more surely. Vectors that are null, empty or zero, or hold a null or non-finite
@@ -64,9 +64,11 @@ def find_near_vectors(
     )
     postings = _shared_postings(points, threshold, recall)
     candidates = materialize(points.join(postings, "point", "semi"), "candidates")
-    cliques = _cliques(postings, candidates, threshold)
+    angle = math.acos(threshold)
+    cliques = _cliques(postings, candidates, angle)
+    marked = materialize(postings.join(cliques.drop("copies"), "point", "left"), "marked-postings")
     verified = (
-        _tiles(postings, candidates, cliques, block_rows)
+        _tiles(_set_crowds_apart(marked, candidates, angle, block_rows), candidates, block_rows)
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(
@@ -96,9 +98,9 @@ def _has_direction() -> Column:
 
 
 def _shared_postings(points: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """``(filter, point, size)`` for each set of points that meet in a filter and may be near.
+    """``(filter, point)`` for each set of points that meet in a filter and may be near.
 
-    Filters that are too large to screen in a task stay whole, with their estimated size.
+    Filters that are too large to screen in a task stay whole.
     """
     count, dimension = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
     sketch_miss = (1 - recall) * _SKETCH_SHARE_OF_MISSES
@@ -112,53 +114,89 @@ def _shared_postings(points: DataFrame, threshold: float, recall: float) -> Data
 
     large = find_hot_keys(postings, "filter", piece_rows=_SCREENED_ROWS)
     sized = large.annotate(postings, "filter")
-    whole = sized.where(F.col(PIECES) > 1).select("filter", "point", F.col(PIECES) * _SCREENED_ROWS)
+    whole = sized.where(F.col(PIECES) > 1).select("filter", "point")
     screened = (
         sized.where(F.col(PIECES) == 1)
         .drop(PIECES)
         .repartition("filter")
         .sortWithinPartitions("filter")
-        .mapInArrow(sketches.split_filters, "filter bigint, point bigint, size bigint")
+        .mapInArrow(sketches.split_filters, "filter bigint, point bigint")
     )
     return materialize(screened.distinct().union(whole), "shared-postings")
 
 
-def _cliques(postings: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
-    """``(point, clique, copies)``: each crowded point tries the pivot of its fullest filter."""
-    crowded = (
-        postings.where(F.col("size") > _CROWDED_FILTER)
+def _cliques(postings: DataFrame, points: DataFrame, angle: float) -> DataFrame:
+    """``(point, clique, copies)``: each crowded point tries the pivot of its fullest filter.
+
+    That is the filter's point with the lowest hash, so the filters of a crowd mostly agree on it.
+    """
+    pivot = F.min_by("point", F.xxhash64("point")).alias("clique")
+    crowds = postings.groupBy("filter").agg(F.count("*").alias("size"), pivot)
+    offered = (
+        salted_join(postings, crowds.where(f"size > {_CROWDED_FILTER}"), "filter", distinct=True)
         .groupBy("point")
-        .agg(F.max(F.struct("size", "filter"))["filter"].alias("clique"))
-        .join(points, "point")
+        .agg(F.max(F.struct("size", "clique"))["clique"].alias("clique"))
     )
-    crowded = materialize(crowded, "crowded-points")
-    pivots = crowded.groupBy("clique").agg(F.min_by("embedding", "digest").alias("pivot"))
-    cosine = F.arrow_udf(lambda a, b: pair_cosines(a, b), "double")
-    within_half = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
-    paired = salted_join(crowded, materialize(pivots, "pivots"), "clique", distinct=True)
-    members = paired.where(cosine("embedding", "pivot") >= within_half)
+    members = _close_to(offered, "clique", points, math.cos(angle / 2) + _ROUNDING_MARGIN)
     return materialize(members.select("point", "clique", "copies"), "cliques")
 
 
+def _close_to(rows: DataFrame, pivot: str, points: DataFrame, least_cosine: float) -> DataFrame:
+    """The rows whose ``point`` has at least this cosine with the point in the column ``pivot``."""
+    rows = materialize(rows, "pivot-trials")
+    pivots = points.selectExpr(f"point AS {pivot}", "embedding AS direction")
+    pivots = pivots.join(rows.select(pivot).distinct(), pivot)
+    paired = salted_join(rows.join(points, "point"), pivots, pivot, hot=find_hot_keys(rows, pivot))
+    cosine = F.arrow_udf(lambda a, b: pair_cosines(a, b), "double")
+    return paired.where(cosine("embedding", "direction") >= least_cosine)
+
+
+def _set_crowds_apart(marked: DataFrame, points: DataFrame, angle: float, size: int) -> DataFrame:
+    """Give a filter's largest clique, if above that size, a filter of its own.
+
+    Other points are added to it only if they are close enough to the pivot to reach a member. So
+    a crowd's vectors are not fetched for the sake of the strangers in its filters.
+    """
+    crowds = _largest_cliques(marked).where(F.col("members") > size).select("filter", "main")
+    if crowds.isEmpty():
+        return marked
+    sided = salted_join(marked, crowds, "filter", "left", distinct=True)
+    outsiders = sided.where("main IS NOT NULL AND NOT clique <=> main")
+    near = _close_to(outsiders, "main", points, math.cos(1.5 * angle) - _ROUNDING_MARGIN)
+    own_filter = F.xxhash64("filter")
+    moved = F.when(F.col("clique") == F.col("main"), own_filter).otherwise(F.col("filter"))
+    parts = sided.withColumn("filter", moved), near.withColumn("filter", own_filter)
+    return materialize(union_all(part.select(*marked.columns) for part in parts), "parted-postings")
+
+
+def _largest_cliques(marked: DataFrame) -> DataFrame:
+    """Each filter's number of ``points``, its ``main`` clique if any, and its ``members``."""
+    in_clique = F.when(F.col("clique").isNotNull(), F.struct("count", "clique"))
+    return (
+        marked.groupBy("filter", "clique")
+        .count()
+        .groupBy("filter")
+        .agg(F.sum("count").alias("points"), F.max(in_clique).alias("top"))
+        .selectExpr("filter", "points", "top.clique AS main", "coalesce(top.count, 0) AS members")
+    )
+
+
 def _clique_links(cliques: DataFrame) -> DataFrame:
-    totals = cliques.groupBy("clique").agg(F.min("point").alias("root"), F.sum("copies").alias("n"))
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("n"))
     members = salted_join(cliques, materialize(totals, "clique-sizes"), "clique", distinct=True)
-    return members.selectExpr("point", "root", "n - copies AS links")
+    return members.selectExpr("point", "clique AS root", "n - copies AS links")
 
 
-def _tiles(
-    postings: DataFrame, points: DataFrame, cliques: DataFrame, block_rows: int
-) -> DataFrame:
+def _tiles(marked: DataFrame, points: DataFrame, block_rows: int) -> DataFrame:
     """Each point once for every ``tile`` that it is compared in, with its ``earlier`` filters.
 
     ``side`` is 0 in a tile of one block, and -1 or 1 in a tile of two.
     """
-    marked = postings.join(cliques.select("point", "clique"), "point", "left")
     seats = F.sort_array(F.collect_list(F.struct("filter", "block", "partners")))
     block, partner = F.col("seat.block"), F.col("partner")
     tile = F.xxhash64("seat.filter", F.least(block, partner), F.greatest(block, partner))
     return (
-        _blocks(materialize(marked, "marked-postings"), block_rows)
+        _blocks(marked, block_rows)
         .groupBy("point")
         .agg(F.first("clique").alias("clique"), seats.alias("seats"))
         .join(points, "point")
@@ -182,19 +220,15 @@ def _blocks(marked: DataFrame, block_rows: int) -> DataFrame:
     A filter's largest clique has the last blocks, which are not paired with each other. A filter
     that holds nothing else is left out.
     """
-    in_clique = F.when(F.col("clique").isNotNull(), F.struct("count", "clique"))
     layout = (
-        marked.groupBy("filter", "clique")
-        .count()
-        .groupBy("filter")
-        .agg(F.sum("count").alias("points"), F.max(in_clique).alias("largest"))
+        _largest_cliques(marked)
+        .where("points > members")
         .selectExpr(
             "filter",
-            "largest.clique AS main",
-            f"ceil(coalesce(largest.count, 0) / {block_rows}) AS main_blocks",
-            f"ceil((points - coalesce(largest.count, 0)) / {block_rows}) AS other_blocks",
+            "main",
+            f"ceil(members / {block_rows}) AS main_blocks",
+            f"ceil((points - members) / {block_rows}) AS other_blocks",
         )
-        .where("other_blocks > 0")
     )
     return salted_join(marked, layout, "filter", distinct=True).selectExpr(
         "filter",

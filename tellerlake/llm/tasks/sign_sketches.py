@@ -53,7 +53,7 @@ class SignSketches:
             points = rows["point"].to_numpy()
             names, sizes = np.zeros(len(rows), np.uint64), np.bincount(labels)[labels]
             np.add.at(names, labels, _mixed(_mixed(_mixed(points.view(np.uint64) + 1))))
-            sets = {"filter": names[labels].view(np.int64), "point": points, "size": sizes}
+            sets = {"filter": names[labels].view(np.int64), "point": points}
             yield pa.record_batch(sets).filter(sizes > 1)
 
     def _connected(self, words: np.ndarray) -> np.ndarray:
