@@ -2,8 +2,8 @@
 
 Both sides are normalised alike: A-Z becomes lower case, and every ASCII character that is not a
 letter or digit separates words. A benchmark's windows are its runs of ``window`` words; a shorter
-item is one window. They are broadcast as a hash set, and the corpus is scanned where it lies. Only
-built-in functions are used.
+item is one window. Their hashes are broadcast, the corpus is scanned where it lies, and each hit is
+verified word for word. Only built-in functions are used.
 
 A null text has no words, on either side. An item with a null id gives hits but is not listed.
 """
@@ -11,8 +11,9 @@ A null text has no words, on either side. An item with a null id gives hits but
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tellerlake.llm.rows import cut_documents, document_key, keyed
@@ -21,9 +22,11 @@ from tellerlake.operators.frames import union_all
 from tellerlake.runtime import materialize
 
 WINDOW_WORDS = 10
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 256 * 2**20
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_OPENING_WORDS = 3
+_BYTES_PER_HASH = 150
 _BYTES_PER_ELEMENT = 16
 _BYTES_PER_WINDOW = 80
 
@@ -37,17 +40,23 @@ def find_contamination(
     """Each document's ``key``, ``n_words``, hit ``spans`` and the sorted ``items`` that hit it.
 
     ``docs`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` and ``text``. Rows that
-    repeat both id and text are reported once. A benchmark whose windows are measured to take more
-    than ``broadcast_bytes`` is split by hash, and the corpus is scanned once for each part.
+    repeat both id and text are reported once. Nothing that is measured to take more than
+    ``broadcast_bytes`` is broadcast: hits are then shuffled to be verified, and if even the hashes
+    are too many, the corpus is scanned once for each part of them.
     """
     windows = materialize(_windows(benchmark, window), "benchmark-windows")
-    parts = math.ceil(_bytes_of(windows) / broadcast_bytes)
+    count, size, shortest = _measure(windows)
+    scan = partial(_scan, docs, opening=min(shortest or 1, _OPENING_WORDS))
+    parts = math.ceil(count * _BYTES_PER_HASH / broadcast_bytes)
     if parts <= 1:
-        hits = _scan(docs, windows)
+        found = scan(windows)
     else:
         shares = (windows.where(F.pmod("hash", F.lit(parts)) == part) for part in range(parts))
-        hits = union_all(materialize(_scan(docs, share), "benchmark-hits") for share in shares)
+        found = union_all(materialize(scan(share), "benchmark-hits") for share in shares)
 
+    known = windows.withColumn("width", F.size("window"))
+    known = F.broadcast(known) if (size or 0) <= broadcast_bytes else known
+    hits = found.join(known, ["hash", "window"], "left")
     hit_words = F.sequence("position", F.col("position") + F.col("width") - 1)
     return hits.groupBy("key").agg(
         F.max("n_words").cast("bigint").alias("n_words"),
@@ -94,31 +103,40 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _bytes_of(windows: DataFrame) -> int:
+def _measure(windows: DataFrame) -> Row:
+    """The number of windows, their bytes in memory, and the words in the shortest."""
     strings = F.concat("window", "items")
     size = F.octet_length(F.array_join(strings, "")) + F.size(strings) * _BYTES_PER_ELEMENT
-    return windows.agg(F.sum(size + _BYTES_PER_WINDOW)).first()[0] or 0
+    figures = F.count("*"), F.sum(size + _BYTES_PER_WINDOW), F.min(F.size("window"))
+    return windows.agg(*figures).first()
 
 
-def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """A row for each verified hit, and one without ``width`` and ``items`` for each document.
+def _scan(docs: DataFrame, windows: DataFrame, opening: int) -> DataFrame:
+    """Each ``window`` of the corpus whose ``hash`` is in the set, and a row for each document.
 
-    A word is only followed up for the widths of the windows that begin with it.
+    A position is only followed up for the widths of the windows that have its ``opening`` words.
     """
-    openings = windows.select(F.col("window")[0].alias("word"), F.size("window").alias("width"))
+
+    def opening_at(name: str, start: Column) -> Column:
+        return F.xxhash64(*(F.get(name, start + step) for step in range(opening)))
+
+    openings = windows.select(opening_at("window", F.lit(0)), F.size("window")).distinct()
+    openings, hashes = openings.toDF("opening", "width"), windows.select("hash")
+    opens_here = opening_at("words", F.col("position")) == F.col("opening")
     here = F.slice("words", F.col("position") + 1, F.col("width"))
-    is_hit = F.col("window") == here
+    is_found = F.col("hash").isNotNull()
     return (
         docs.select(document_key(), _normalised_words())
         .select("*", F.posexplode_outer("words").alias("position", "word"))
-        .join(F.broadcast(openings.distinct()), "word", "left")
-        .join(F.broadcast(windows), F.xxhash64(here) == F.col("hash"), "left")
-        .where((F.coalesce("position", F.lit(0)) == 0) | is_hit)
+        .join(F.broadcast(openings), opens_here, "left")
+        .join(F.broadcast(hashes), F.xxhash64(here) == F.col("hash"), "left")
+        .where((F.coalesce("position", F.lit(0)) == 0) | is_found)
         .select(
             "key",
             F.size("words").alias("n_words"),
             "position",
-            F.when(is_hit, F.size("window")).alias("width"),
-            F.when(is_hit, F.col("items")).alias("items"),
+            # Rows without a window must not all meet in one task.
+            F.coalesce("hash", F.xxhash64("key")).alias("hash"),
+            F.when(is_found, here).alias("window"),
         )
     )

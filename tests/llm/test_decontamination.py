@@ -42,7 +42,7 @@ def searched(text: str | None) -> tuple[int, set[int], list[str]]:
     return len(own), hit, sorted(map(str, items - {None}))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**20, 1_500])
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 2_500, 1_500])
 def test_hits_are_those_of_a_plain_search_whatever_is_broadcast_at_once(spark, broadcast_bytes):
     rows = [(n, prose(n, 40, vocabulary=4)) for n in range(30)] + odd_documents()
     rows += [(40, f"Quiz:\n{QUESTION.lower()}"), (41, "STRAßE, STRASSE"), (None, "w1-W2")]
