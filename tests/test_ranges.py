@@ -73,6 +73,11 @@ def test_a_batch_opens_only_the_ranges_it_names_and_rewrites_those_it_changes(st
     assert partitions(set(store.folders("t")) - before) == {0, 10}
 
 
+def test_sparse_ids_make_no_more_partitions_than_dense_ones(store):
+    upsert(store, [(id * 1_000_003, 5) for id in range(10 * SMALL_TASK_ROWS)])
+    assert 8 <= len(store.folders("t")) <= 12
+
+
 def test_the_filter_for_a_batch_leaves_out_its_widest_gaps(spark):
     wanted = [-(2**63), 5, 7, 2**63 - 1, *range(1_000, 9_000, 100)]
     batch = spark.createDataFrame([(id,) for id in wanted], "id bigint")
