@@ -56,3 +56,10 @@ def small_tasks(spark) -> Iterator[None]:
     spark.conf.set(ROWS_PER_TASK, SMALL_TASK_ROWS)
     yield
     spark.conf.unset(ROWS_PER_TASK)
+
+
+@pytest.fixture
+def nothing_is_small(spark) -> Iterator[None]:
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

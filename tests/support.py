@@ -6,9 +6,10 @@ import base64
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 from unittest import mock
 
@@ -90,6 +91,12 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = in_utc(result.toArrow()), in_utc(connect(data_dir).sql(sql).to_arrow_table())
     assert actual.schema == expected.schema, f"{actual.schema}\n\ninstead of\n\n{expected.schema}"

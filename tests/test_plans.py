@@ -1,29 +1,14 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
-from contextlib import redirect_stdout
 from decimal import Decimal
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
 from tellerlake.catalog import QUERIES
 from tellerlake.streaming.changes import match_postings
-from tests.support import at, write_tables
-
-
-def plan_of(rows) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
-@pytest.fixture
-def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+from tests.support import at, plan_of, write_tables
 
 
 @pytest.mark.parametrize(
