@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tellerlake.llm.rows import document_key, keyed, with_component_ids, with_groups
 from tellerlake.llm.tasks import gray_index
 from tellerlake.llm.tasks.fingerprints import fingerprints
+from tellerlake.operators.frames import earliest
 from tellerlake.runtime import materialize, rows_per_task
 
 SHINGLE_WORDS = 3
@@ -48,17 +49,17 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, unchanged: that with the smallest id."""
-    preference = F.struct(F.col("key.doc_id").isNull(), "key")
-    groups = _grouped(docs, shingle_words, max_distance).groupBy("group")
-    keepers = materialize(groups.agg(F.min(preference).key.alias("key")).select("key"), "keepers")
-    return (
-        keyed(docs)
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-        .where(F.col("repeat") == 1)
-        .join(keepers, "key", "semi")
-        .select("doc.*")
-    )
+    """Exactly one row of each group, unchanged: that with the smallest id.
+
+    The choice is made on keys alone, so the texts go through one join and nothing else. Only a
+    chosen row that occurs several times, with the same id and text, has to meet its repeats.
+    """
+    keepers = materialize(_keepers(_grouped(docs, shingle_words, max_distance)), "keepers")
+    single, repeated = keepers.where("count = 1"), keepers.where("count > 1")
+    kept = keyed(docs).join(single, "key", "semi")
+    if not repeated.isEmpty():
+        kept = kept.union(earliest(keyed(docs).join(repeated, "key", "semi"), "key", by="key"))
+    return kept.select("doc.*")
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -82,6 +83,13 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return with_groups(prints, "fingerprint", link_fingerprints(prints, max_distance))
 
 
+def _keepers(grouped: DataFrame) -> DataFrame:
+    """The first ``key`` of each group, with the ``count`` of rows that have it."""
+    first = F.min(F.struct(F.col("key.doc_id").isNull(), "key", "count")).alias("first")
+    counted = grouped.groupBy("group", "key").count()
+    return counted.groupBy("group").agg(first).select("first.key", "first.count")
+
+
 def _cells(prints: DataFrame) -> DataFrame:
     """Each distinct fingerprint's Gray ``rank`` and ``cell``; halves are swapped in odd cells."""
     spark = prints.sparkSession

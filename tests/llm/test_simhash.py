@@ -1,5 +1,6 @@
 """SimHash groups against a comparison of all pairs."""
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -22,8 +23,9 @@ from tests.llm.support import (
     split,
     stored_rows,
     with_clashing_columns,
+    write_corpus,
 )
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 def simhash(text: str | None) -> int:
@@ -85,3 +87,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = assert_clashing_columns_kept(drop_near_copies(docs), docs)
     expected = [(None, prose(2, 9)), (3, f"{long} tail"), (8, ""), (8, prose(3, 9))]
     assert tuples(kept.select(["doc_id", "text"])) == expected
+
+
+def test_the_texts_are_shuffled_only_once(spark, nothing_is_small, tmp_path):
+    write_corpus(tmp_path, documents=[(doc_id, prose(doc_id % 20, 30)) for doc_id in range(40)])
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(drop_near_copies(docs)))
+    assert sum(bool(re.search(r"\b(text|doc)#", columns)) for columns in shuffled) == 1
