@@ -24,7 +24,8 @@ from tellerlake.runtime import materialize
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 256 * 2**20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one: Java looks single characters up in a table, but tries each range in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _OPENING_WORDS = 3
 _BYTES_PER_HASH = 150
 _BYTES_PER_ELEMENT = 16
