@@ -1,50 +1,59 @@
 """Score texts with a hidden Markov language model, beside a unigram baseline.
 
 Tokens are words with A-Z in lower case, and one end mark per text. Spark counts all training
-tokens. The most frequent words are the model's symbols. All others share one more symbol, and
-divide its probability by their smoothed counts, so that both models are distributions over the same
-events: each training word, and "unseen".
+tokens. Every word that occurs at least five times is a symbol of the model. Rarer ones share one
+more symbol, and divide its probability by their smoothed counts, so that both models are
+distributions over the same events: each training word, and "unseen".
 
 Baum-Welch runs over all training tokens: tasks compute expected counts, and Spark adds them up.
 Scoring is the scaled forward recursion over each whole text. Tasks get a bounded list of common
-words; the counts of all other words stay in a table and are joined.
+words. The counts and emissions of all other words stay in tables, which grow with the corpus and
+are joined to the distinct words of each block of texts.
 
 A null text counts as empty. Every row is counted and scored, also a repeated one.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.llm.tasks import markov
-from tellerlake.llm.tasks.lexicon import SMOOTHING, Lexicon, count_tokens
-from tellerlake.operators.skew import salted_join
+from tellerlake.llm.tasks import markov, weight_pages
+from tellerlake.llm.tasks.lexicon import Lexicon, count_tokens, encode_blocks
+from tellerlake.llm.tasks.weight_pages import PAGE_ENTRIES, entries_of, paged, weights_of
 from tellerlake.runtime import materialize
 
 STATES = 12
 ITERATIONS = 5
-SYMBOLS = 16_000
 LISTED_WORDS = 200_000
 
 _MAX_LISTED_BYTES = 64
 _MIN_SYMBOL_COUNT = 5
 _STEPS_PER_DOUBLING = 8
 
+# The pages before this one are for the rows of the table that the tasks hold.
+_FIRST_STORED_PAGE = 2**20
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has every training ``word`` with its ``count``; ``lexicon`` the common ones."""
+    """``counts`` has every training ``word`` with its ``count``; ``lexicon`` the common ones.
+
+    ``chain`` has the emissions of the listed symbols. Every other symbol has an ``entry`` in
+    ``counts``, which names its weights in the pages ``stored``.
+    """
 
     counts: DataFrame
     lexicon: Lexicon
     chain: markov.HiddenMarkov
+    stored: DataFrame
 
     @classmethod
     def fit(
@@ -52,59 +61,96 @@ class LanguageModel:
         docs: DataFrame,
         states: int = STATES,
         iterations: int = ITERATIONS,
-        symbols: int = SYMBOLS,
+        symbols: int | None = None,
         listed_words: int = LISTED_WORDS,
     ) -> LanguageModel:
-        """Learn from every ``text``. At most ``listed_words`` words are sent to the tasks."""
-        texts = docs.select("text")
-        partial_counts = texts.mapInArrow(count_tokens, "word string, count bigint")
+        """Learn from every ``text``. At most ``listed_words`` words are sent to all tasks.
+
+        The model has any number of symbols. Pass ``symbols`` only to get a smaller one, in which
+        no more than so many listed words have their own.
+        """
+        texts = docs.select(F.lit(None).alias("doc_id"), "text")
+        partial_counts = texts.select("text").mapInArrow(count_tokens, "word string, count bigint")
         counts = partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
         counts = materialize(counts, "word-counts")
         lexicon = _lexicon(counts, listed_words, symbols)
 
-        encode = F.arrow_udf(lambda batch: lexicon.encode(batch), "binary")
-        sequences = materialize(texts.select(encode("text").alias("symbols")), "symbols")
+        is_stored = (F.col("count") >= _MIN_SYMBOL_COUNT) & ~_is_listed(lexicon) & (symbols is None)
+        entry = _FIRST_STORED_PAGE * PAGE_ENTRIES + F.monotonically_increasing_id()
+        words = materialize(counts.where(is_stored).withColumn("entry", entry), "stored-words")
+        stored, stored_tokens = words.agg(F.count("*"), F.sum("count")).first()
+        lexicon = replace(lexicon, stored=stored, stored_tokens=stored_tokens or 0)
+        counts = words.unionByName(counts.where(~is_stored), allowMissingColumns=True)
+
+        blocks = _encoded(texts, lexicon)
+        uses = materialize(_uses(blocks, words).drop("counts"), "word-uses")
+        shares = materialize(_unigram_pages(words, lexicon, states), "word-shares")
         chain = markov.HiddenMarkov.guess(lexicon.symbol_shares(), states)
+        model = cls(counts, lexicon, chain, shares)
         for _ in range(iterations):
-            chain = chain.improved(_expected_counts(sequences, chain), lexicon.symbol_shares())
-        return cls(counts, lexicon, chain)
+            model = model._improved(blocks, uses, shares)
+        return model
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
 
         ``base_score`` is that of the unigram model and ``score`` that of the hidden Markov model.
         """
-        scoring = partial(markov.score_texts, lexicon=self.lexicon, chain=self.chain)
-        schema = (
-            "doc_id bigint, n_tokens bigint, n_listed bigint, base_score double, score double, "
-            "unlisted array<string>"
+        _release_shuffles(docs.sparkSession)
+        blocks = _encoded(docs, self.lexicon)
+        uses = materialize(_uses(blocks, self.counts), "word-uses")
+        words = self._with_weights(uses.where("page IS NOT NULL")).unionByName(
+            uses.where("page IS NULL"), allowMissingColumns=True
+        )
+        schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+        return self._per_block(markov.score, blocks, words, schema)
+
+    def _improved(self, blocks: DataFrame, uses: DataFrame, shares: DataFrame) -> LanguageModel:
+        """One step of Baum-Welch. Emissions lean toward the unigram ``shares``."""
+        _release_shuffles(blocks.sparkSession)
+        states, lean = self.chain.states, (self.lexicon.symbols + self.lexicon.stored + 1) / 4
+        sums = (
+            self._per_block(markov.expect, blocks, self._with_weights(uses), weight_pages.SCHEMA)
+            .withColumn("factor", F.lit(1.0))
+            .unionByName(shares.withColumn("factor", F.lit(lean)))
+            .repartition("page")
+            .sortWithinPartitions("page")
+            .mapInArrow(
+                partial(weight_pages.add_up, states=states),
+                f"{weight_pages.SCHEMA}, totals array<double>",
+            )
         )
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-        drafts = texts.mapInArrow(scoring, schema)
-        drafts = materialize(drafts.withColumn("row", F.monotonically_increasing_id()), "scores")
-
-        # The tasks took every unlisted word for unseen. Those that were seen score higher.
-        unlisted = drafts.select("row", F.explode("unlisted").alias("word"))
-        gain = F.log10(F.col("count") + SMOOTHING) - math.log10(SMOOTHING)
-        corrections = (
-            salted_join(unlisted, self.counts, "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(gain).alias("gain"))
+        sums, is_stored = materialize(sums, "expected-counts"), F.col("page") >= _FIRST_STORED_PAGE
+        expected = np.zeros_like(self.chain.table)
+        for rows in sums.where(~is_stored).toArrow().to_batches():
+            expected[entries_of(rows)] = weights_of(rows, states)
+        stored = sums.where(is_stored)
+        totals = stored.agg(*(F.zeroifnull(F.sum(F.col("totals")[n])) for n in range(states)))
+        prior = lean * self.lexicon.symbol_shares()
+        chain = self.chain.improved(expected, prior, np.array(totals.first()))
+        return replace(self, chain=chain, stored=stored.drop("totals"))
+
+    def _with_weights(self, uses: DataFrame) -> DataFrame:
+        rows = uses.unionByName(self.stored, allowMissingColumns=True)
+        return (
+            rows.repartition("page")
+            .sortWithinPartitions("page", F.asc_nulls_first("block"))
+            .mapInArrow(partial(weight_pages.fill_in, states=self.chain.states), rows.schema)
         )
+
+    def _per_block(
+        self, task: Callable[..., pa.Table], blocks: DataFrame, words: DataFrame, schema: str
+    ) -> DataFrame:
+        lexicon, chain = self.lexicon, self.chain
         return (
-            drafts.join(corrections, "row", "left")
-            .fillna(0, ["n_rare", "gain"])
-            .selectExpr(
-                "doc_id",
-                "n_tokens",
-                "n_listed + n_rare AS n_known",
-                "base_score + gain AS base_score",
-                "score + gain AS score",
-            )
+            blocks.select("block", "doc_id", "ranks")
+            .groupBy("block")
+            .cogroup(words.groupBy("block"))
+            .applyInArrow(lambda texts, used: task(texts, used, lexicon, chain), schema)
         )
 
 
-def _lexicon(counts: DataFrame, listed_words: int, symbols: int) -> Lexicon:
+def _lexicon(counts: DataFrame, listed_words: int, symbols: int | None) -> Lexicon:
     """List the words above the lowest count at which a histogram shows them to be few enough."""
     histogram = (
         counts.groupBy(F.floor(F.log2("count") * _STEPS_PER_DOUBLING))
@@ -121,18 +167,53 @@ def _lexicon(counts: DataFrame, listed_words: int, symbols: int) -> Lexicon:
     return Lexicon(
         words=listed["word"].combine_chunks(),
         counts=listed_counts,
-        symbols=min(symbols, int((listed_counts >= _MIN_SYMBOL_COUNT).sum())),
+        symbols=int((listed_counts[:symbols] >= _MIN_SYMBOL_COUNT).sum()),
         tokens=sum(step.n for step in histogram),
         distinct=sum(step.words for step in histogram),
     )
 
 
-def _expected_counts(sequences: DataFrame, chain: markov.HiddenMarkov) -> np.ndarray:
-    """The expectation step, in the shape of ``chain.table``."""
-    names = [f"state_{state}" for state in range(chain.states)]
-    schema = "entry bigint, " + ", ".join(f"{name} double" for name in names)
-    per_task = sequences.mapInArrow(partial(markov.expect, chain=chain), schema)
-    entries, *columns = per_task.groupBy("entry").sum(*names).toArrow().columns
-    totals = np.zeros_like(chain.table)
-    totals[entries.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
-    return totals
+def _is_listed(lexicon: Lexicon) -> Column:
+    is_common = F.col("count") >= int(lexicon.counts[-1]) if len(lexicon.words) else F.lit(False)
+    return is_common & (F.octet_length("word") <= _MAX_LISTED_BYTES)
+
+
+def _encoded(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    schema = "block bigint, doc_id bigint, ranks binary, first_rank int, new_words array<string>"
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return materialize(texts.mapInArrow(partial(encode_blocks, lexicon=lexicon), schema), "ranks")
+
+
+def _uses(blocks: DataFrame, words: DataFrame) -> DataFrame:
+    """For each ``block`` and ``page``, the unlisted words of the block that are among ``words``."""
+    unlisted = blocks.select("block", "first_rank", F.posexplode("new_words").alias("at", "word"))
+    found = unlisted.selectExpr("block", "first_rank + at AS ranks", "word").join(words, "word")
+    return _by_page(found, ["block"], "ranks")
+
+
+def _by_page(words: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+    """Lists of the words' ``places``, ``counts`` and other columns, for each key and ``page``."""
+    place = (F.col("entry") % PAGE_ENTRIES).cast("smallint")
+    word = F.struct(place.alias("places"), F.col("count").alias("counts"), *columns)
+    return (
+        words.groupBy(*keys, F.expr(f"entry DIV {PAGE_ENTRIES}").alias("page"))
+        .agg(F.collect_list(word).alias("words"))
+        .select(*keys, "page", *(f"words.{name}" for name in ("places", "counts", *columns)))
+    )
+
+
+def _unigram_pages(words: DataFrame, lexicon: Lexicon, states: int) -> DataFrame:
+    """Pages that give each word its unigram probability in every state."""
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for page in (batch.slice(number, 1) for number in range(len(batch))):
+                shares = lexicon.shares(page["counts"].flatten().to_numpy())
+                yield paged(entries_of(page), np.tile(shares[:, None], states))
+
+    return _by_page(words, []).mapInArrow(weigh, weight_pages.SCHEMA)
+
+
+def _release_shuffles(spark: SparkSession) -> None:
+    """Spark keeps the shuffle files of finished steps until their plans are garbage-collected."""
+    spark._jvm.System.gc()

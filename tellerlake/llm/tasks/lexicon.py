@@ -8,12 +8,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
-from tellerlake.llm.tasks.arrays import as_binaries, lengths_of, text_slices
+from tellerlake.llm.tasks.arrays import as_binaries, as_lists, lengths_of, offsets_of, text_slices
 
 SMOOTHING = 0.1
 
 _SLICE_BYTES = 6 * 2**20
+_BLOCK_BYTES = 28 * 2**20
 
 
 def split_tokens(texts: pa.Array) -> pa.Array:
@@ -37,7 +39,8 @@ def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Lexicon:
     """Common ``words`` by falling ``counts``, out of all ``tokens`` and ``distinct`` words.
 
-    The first ``symbols`` of them are symbols of their own. The next number stands for all others.
+    The first ``symbols`` of them are symbols of their own. So are ``stored`` words that are not
+    listed, with ``stored_tokens`` among them. The number ``symbols`` stands for all others.
     """
 
     words: pa.Array
@@ -45,16 +48,23 @@ class Lexicon:
     symbols: int
     tokens: int
     distinct: int
+    stored: int = 0
+    stored_tokens: int = 0
 
     @property
     def total_weight(self) -> float:
         return self.tokens + SMOOTHING * (self.distinct + 1)
 
+    def shares(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of words with these counts in the unigram model."""
+        return (counts + SMOOTHING) / self.total_weight
+
     def symbol_shares(self) -> np.ndarray:
-        """Each symbol's probability in the unigram model."""
+        """The unigram probability of each listed symbol, and then that of the shared one."""
         own = self.counts[: self.symbols]
-        others = self.tokens - own.sum() + SMOOTHING * (self.distinct - self.symbols + 1)
-        return np.append(own + SMOOTHING, others) / self.total_weight
+        other_tokens = self.tokens - own.sum() - self.stored_tokens
+        other_words = self.distinct - self.symbols - self.stored
+        return self.shares(np.append(own, other_tokens + SMOOTHING * other_words))
 
     def look_up(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """Slice by slice: the tokens, their ranks, and each text's number of them.
@@ -66,10 +76,55 @@ class Lexicon:
             ranks = pc.index_in(lists.flatten(), self.words.cast(pa.string()))
             yield lists.flatten(), ranks.fill_null(len(self.words)).to_numpy(), lengths_of(lists)
 
-    def symbols_of(self, ranks: np.ndarray) -> np.ndarray:
-        return np.minimum(ranks, self.symbols).astype(np.min_scalar_type(self.symbols))
+    def symbols_of(self, ranks: np.ndarray, stored_ranks: np.ndarray) -> np.ndarray:
+        """A block's symbols. Its stored words are numbered in order, behind the shared symbol."""
+        of_rank = np.minimum(np.arange(ranks.max() + 1, dtype=np.int32), self.symbols)
+        of_rank[stored_ranks] = self.symbols + 1 + np.arange(len(stored_ranks))
+        return of_rank[ranks]
+
+    def encode(self, parts: Iterable[pa.Array]) -> dict[str, pa.Array]:
+        """The bytes of each text's ``ranks``, for the texts of one block.
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The bytes of each text's symbols."""
-        parts = (as_binaries(self.symbols_of(ranks), n) for _, ranks, n in self.look_up(texts))
-        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+        Unlisted words get the ranks behind the listed ones as they appear. Each text names the
+        ``new_words`` that it is the first to use, from ``first_rank`` on.
+        """
+        ranks, lengths, unlisted = [], [], []
+        for texts in parts:
+            for tokens, own_ranks, own_lengths in self.look_up(texts):
+                ranks.append(own_ranks)
+                lengths.append(own_lengths)
+                unlisted.append(tokens.filter(own_ranks == len(self.words)))
+        ranks, lengths = np.concatenate(ranks, dtype=np.int32), np.concatenate(lengths)
+        numbered = pa.concat_arrays(unlisted).dictionary_encode()
+        numbers, places = numbered.indices.to_numpy(), np.flatnonzero(ranks == len(self.words))
+        ranks[places] += numbers
+        so_far = np.append(0, np.maximum.accumulate(numbers) + 1)
+        before = so_far[np.searchsorted(places, offsets_of(lengths))]
+        return {
+            "ranks": as_binaries(ranks, lengths),
+            "first_rank": pa.array(len(self.words) + before[:-1], pa.int32()),
+            "new_words": as_lists(numbered.dictionary, np.diff(before)),
+        }
+
+
+def encode_blocks(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+    """Each row's ``doc_id`` and encoded text, with the ``block`` in which its ranks hold."""
+    task = TaskContext.get().partitionId()
+    for number, parts in enumerate(_blocks(batches)):
+        ids = pa.concat_arrays([part["doc_id"] for part in parts])
+        names = {"block": np.full(len(ids), task << 32 | number), "doc_id": ids}
+        yield pa.record_batch(names | lexicon.encode(part["text"] for part in parts))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Whole rows, gathered until they have the bytes of a block."""
+    parts, size = [], 0
+    for batch in batches:
+        for part in text_slices(batch["text"], _SLICE_BYTES):
+            parts.append(batch[part])
+            size += parts[-1].nbytes
+            if size >= _BLOCK_BYTES:
+                yield parts
+                parts, size = [], 0
+    if parts:
+        yield parts

@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tellerlake.llm.tasks.arrays import (
-    as_lists,
-    flat_bytes,
-    offsets_of,
-    owners_of,
-    ranges,
-    stretches,
-)
+from tellerlake.llm.tasks.arrays import flat_bytes, offsets_of, owners_of, ranges, stretches
 from tellerlake.llm.tasks.lexicon import SMOOTHING, Lexicon
+from tellerlake.llm.tasks.weight_pages import entries_of, paged, weights_of
 
 # Training takes a long text as several sequences of this many tokens. Scoring takes it whole.
 TRAINING_TOKENS = 256
@@ -32,20 +25,21 @@ class HiddenMarkov:
 
     The first row of ``table`` is where a sequence starts. A row for each state follows with where
     it moves to, and then a row for each symbol with the chance that a state emits it.
+
+    Further symbols may be stored elsewhere as weights, out of each state's ``total_weights``.
     """
 
     table: np.ndarray
+    total_weights: np.ndarray | float = 1.0
 
     @classmethod
     def guess(cls, shares: np.ndarray, states: int, seed: int = 0) -> HiddenMarkov:
         """Lasting states that each favour symbols at random, so that they can drift apart."""
         favour = np.random.default_rng(seed).lognormal(size=(len(shares), states))
         moves = _FIRST_STAY * np.eye(states) + (1 - _FIRST_STAY) / states
-        return cls._normalized(np.vstack([np.ones(states), moves]), shares[:, None] * favour)
-
-    @classmethod
-    def _normalized(cls, moves: np.ndarray, emissions: np.ndarray) -> HiddenMarkov:
-        return cls(np.vstack([moves / moves.sum(1, keepdims=True), emissions / emissions.sum(0)]))
+        emissions = shares[:, None] * favour
+        emissions *= shares.sum() / emissions.sum(0)
+        return cls(np.vstack([np.full(states, 1 / states), moves, emissions]))
 
     @property
     def states(self) -> int:
@@ -55,10 +49,22 @@ class HiddenMarkov:
         """The start, moves and emissions of a table in this model's shape."""
         return np.split(table, [1, 1 + self.states])
 
-    def improved(self, expected: np.ndarray, shares: np.ndarray) -> HiddenMarkov:
-        """The maximisation step. Emissions lean toward the unigram ``shares``, so none is 0."""
+    def extended(self, weights: np.ndarray, dtype: type = np.float64) -> HiddenMarkov:
+        """This model with rows for some stored symbols behind its own."""
+        table = np.vstack([self.table, weights], dtype=dtype)
+        table[len(self.table) :] /= self.total_weights
+        return HiddenMarkov(table)
+
+    def improved(self, expected: np.ndarray, prior: np.ndarray, stored: np.ndarray) -> HiddenMarkov:
+        """The maximisation step, given each state's total of the ``stored`` weights.
+
+        Every state gets each symbol's ``prior`` count as well, so no emission is 0.
+        """
         moves, emissions = np.split(expected, [1 + self.states])
-        return self._normalized(moves + SMOOTHING, emissions + len(shares) / 4 * shares[:, None])
+        moves, emissions = moves + SMOOTHING, emissions + prior[:, None]
+        totals = emissions.sum(0) + stored
+        table = np.vstack([moves / moves.sum(1, keepdims=True), emissions / totals])
+        return HiddenMarkov(table, totals)
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, by the scaled forward recursion."""
@@ -74,7 +80,7 @@ class HiddenMarkov:
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How often each entry of ``table`` is expected to be used, by forward-backward."""
-        predicted, moves, emissions = self.parts(self.table.astype(np.float32))
+        predicted, moves, emissions = self.parts(self.table.astype(np.float32, copy=False))
         _, starts, live_counts = _in_step(lengths)
         seen = symbols[starts[ranges(0, live_counts)] + owners_of(live_counts)].astype(np.int64)
         steps = [slice(*bounds) for bounds in pairwise(offsets_of(live_counts).tolist())]
@@ -99,50 +105,61 @@ class HiddenMarkov:
         return np.vstack([posterior[steps[0]].sum(0), moved * moves, np.transpose(by_symbol)])
 
 
-def expect(batches: Iterable[pa.RecordBatch], chain: HiddenMarkov) -> Iterator[pa.RecordBatch]:
-    """One task's expected counts over its encoded ``symbols``, a row for each ``entry`` in use."""
-    totals = np.zeros_like(chain.table)
-    symbol_type = np.min_scalar_type(len(chain.parts(totals)[-1]) - 1)
-    for batch in batches:
-        data, offsets = flat_bytes(batch["symbols"])
-        symbols, offsets = data.view(symbol_type), offsets // symbol_type.itemsize
-        pieces = -(-np.diff(offsets) // TRAINING_TOKENS)
-        cuts = np.repeat(offsets[:-1], pieces) + TRAINING_TOKENS * ranges(0, pieces)
-        cuts = np.append(cuts, len(symbols))
-        lengths = np.diff(cuts)
-        for part in stretches(lengths, _TOKENS_AT_ONCE):
-            totals += chain.expected_counts(symbols[cuts[part.start] :], lengths[part])
-    entries = np.flatnonzero(totals.any(axis=1))
-    columns = {f"state_{state}": column for state, column in enumerate(totals[entries].T)}
-    yield pa.record_batch({"entry": entries, **columns})
-
-
-def score_texts(
-    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, chain: HiddenMarkov
-) -> Iterator[pa.RecordBatch]:
-    """Score texts as if their ``unlisted`` words had never been seen."""
-    of_rank = np.log10((np.append(lexicon.counts, 0) + SMOOTHING) / lexicon.total_weight)
-    of_symbol = np.log10(lexicon.symbol_shares())
-    for batch in filter(len, batches):
-        sequences, drafts = [], []
-        for tokens, ranks, lengths in lexicon.look_up(batch["text"]):
-            starts, is_listed = offsets_of(lengths)[:-1], ranks < len(lexicon.words)
-            listed = np.add.reduceat(is_listed, starts, dtype=np.int64)
-            base = np.add.reduceat(of_rank[ranks], starts)
-            sequences.append(lexicon.symbols_of(ranks))
-            draft = {
-                "n_tokens": lengths,
-                "n_listed": listed,
-                "base_score": base,
-                # So far only the probability of the words, given their symbols.
-                "score": base - np.add.reduceat(of_symbol[sequences[-1]], starts),
-                "unlisted": as_lists(tokens.filter(~is_listed), lengths - listed),
-            }
-            drafts.append(pa.record_batch(draft))
-        draft = pa.concat_batches(drafts)
-        of_chain = chain.log10_likelihoods(np.concatenate(sequences), draft["n_tokens"].to_numpy())
-        columns = {"doc_id": batch["doc_id"], **dict(zip(draft.column_names, draft.columns))}
-        yield pa.record_batch(columns | {"score": of_chain + draft["score"].to_numpy()})
+def expect(texts: pa.Table, words: pa.Table, lexicon: Lexicon, chain: HiddenMarkov) -> pa.Table:
+    """The expected counts of a block's ``texts`` as pages, given the stored ``words`` they use."""
+    (ranks, lengths), stored = _ranks_of(texts), _as_batch(words)
+    symbols = lexicon.symbols_of(ranks, stored["ranks"].flatten().to_numpy())
+    whole = chain.extended(weights_of(stored, chain.states), np.float32)
+    totals = np.zeros(whole.table.shape)
+    pieces = -(-lengths // TRAINING_TOKENS)
+    cuts = np.repeat(offsets_of(lengths)[:-1], pieces) + TRAINING_TOKENS * ranges(0, pieces)
+    lengths = np.diff(cuts, append=len(symbols))
+    for part in stretches(lengths, _TOKENS_AT_ONCE):
+        totals += whole.expected_counts(symbols[cuts[part.start] :], lengths[part])
+    totals = totals.astype(np.float32)
+    entries, used = np.append(np.arange(len(chain.table)), entries_of(stored)), totals.any(axis=1)
+    return pa.table(paged(entries[used], totals[used]))
+
+
+def score(texts: pa.Table, words: pa.Table, lexicon: Lexicon, chain: HiddenMarkov) -> pa.Table:
+    """Score a block's ``texts``, given the unlisted training ``words`` that they use."""
+    (ranks, lengths), words = _ranks_of(texts), _as_batch(words)
+    counts = np.zeros(max(ranks.max() + 1, len(lexicon.counts)), np.int64)
+    counts[: len(lexicon.counts)] = lexicon.counts
+    counts[words["ranks"].flatten().to_numpy()] = words["counts"].flatten().to_numpy()
+    stored = words.filter(words["weights"].is_valid())
+    stored_ranks = stored["ranks"].flatten().to_numpy()
+    whole = chain.extended(weights_of(stored, chain.states))
+    of_chain = whole.log10_likelihoods(lexicon.symbols_of(ranks, stored_ranks), lengths)
+
+    alone = np.log10(lexicon.shares(counts))
+    given_symbol = alone - np.log10(lexicon.symbol_shares()[-1])
+    given_symbol[: lexicon.symbols] = given_symbol[stored_ranks] = 0
+    offsets, sums = offsets_of(lengths), np.empty((3, len(lengths)))
+    for part in stretches(lengths, _TOKENS_AT_ONCE):
+        own = ranks[offsets[part.start] : offsets[part.stop]]
+        for total, of_rank in zip(sums, (counts > 0, alone, given_symbol)):
+            total[part] = np.add.reduceat(of_rank[own], offsets[part] - offsets[part.start])
+    columns = {
+        "doc_id": texts["doc_id"],
+        "n_tokens": lengths,
+        "n_known": sums[0].astype(np.int64),
+        "base_score": sums[1],
+        "score": of_chain + sums[2],
+    }
+    return pa.table(columns)
+
+
+def _ranks_of(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of all tokens, and each text's number of them."""
+    data, offsets = flat_bytes(_as_batch(texts)["ranks"])
+    ranks = data.view(np.int32)
+    return ranks, np.diff(offsets).astype(np.int64) // ranks.itemsize
+
+
+def _as_batch(table: pa.Table) -> pa.RecordBatch:
+    batches = table.combine_chunks().to_batches()
+    return batches[0] if batches else pa.RecordBatch.from_pylist([], table.schema)
 
 
 def _in_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

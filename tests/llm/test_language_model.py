@@ -94,6 +94,71 @@ def test_odd_rows_are_scored_exactly_although_few_words_are_listed(spark):
     assert [row[3:] for row in scored] == [pytest.approx(row[3:], rel=1e-9) for row in expected]
 
 
+def forward_backward(table: np.ndarray, symbols: list[int]) -> tuple[float, np.ndarray]:
+    """One sequence's log10 probability and expected counts, token by token."""
+    chain, expected = HiddenMarkov(table), np.zeros_like(table)
+    (state,), moves, emissions = chain.parts(table)
+    started, moved, emitted = chain.parts(expected)
+    forwards, scales = [], []
+    for symbol in symbols:
+        scales.append(state @ emissions[symbol])
+        forwards.append(state * emissions[symbol] / scales[-1])
+        state = forwards[-1] @ moves
+    backward = np.ones(chain.states)
+    for at in range(len(symbols) - 1, 0, -1):
+        emitted[symbols[at]] += forwards[at] * backward
+        ahead = emissions[symbols[at]] * backward / scales[at]
+        moved += np.outer(forwards[at - 1], ahead) * moves
+        backward = moves @ ahead
+    started += forwards[0] * backward
+    emitted[symbols[0]] += started[0]
+    return np.log10(scales).sum(), expected
+
+
+@pytest.mark.parametrize("listed_words", [0, 10])
+def test_unlisted_words_are_fitted_and_scored_like_listed_ones(spark, listed_words):
+    texts = [prose(n, 30, vocabulary=8 + 2 * n) for n in range(40)] + [f"{'x' * 70} " * 90, None]
+    docs = frame(spark, "documents", enumerate(texts))
+    model = LanguageModel.fit(docs, states=3, iterations=2, listed_words=listed_words)
+    counts = Counter(token for text in texts for token in tokens(text))
+    weight = counts.total() + 0.1 * (len(counts) + 1)
+    listed = model.lexicon.words.to_pylist()
+    unlisted = [word for word in counts if counts[word] >= 5 and word not in listed]
+    assert len(unlisted) > 20 and min(counts.values()) < 5
+
+    numbers, rare = {word: n for n, word in enumerate([*listed, None, *unlisted])}, len(listed)
+    shares = np.array([counts[word] + 0.1 for word in numbers]) / weight
+    shares[rare] += 1 - shares.sum()
+    first = HiddenMarkov.guess(shares[: rare + 1], 3).table
+    table = np.vstack([first, np.tile(shares[rare + 1 :, None], 3)])
+
+    def run(text: str | None) -> tuple[float, np.ndarray]:
+        return forward_backward(table, [numbers.get(token, rare) for token in tokens(text)])
+
+    for _ in range(2):
+        moves, emissions = np.split(sum(run(text)[1] for text in texts), [4])
+        moves, emissions = moves + 0.1, emissions + len(shares) / 4 * shares[:, None]
+        table = np.vstack([moves / moves.sum(1, keepdims=True), emissions / emissions.sum(0)])
+
+    def score(text: str | None) -> float:
+        others = [counts[token] + 0.1 for token in tokens(text) if token not in numbers]
+        return run(text)[0] + np.log10(np.array(others) / weight / shares[rare]).sum()
+
+    rows = list(enumerate([*texts, f"never seen {unlisted[0]}"]))
+    expected = [(key, *unigram(text, counts, weight), score(text)) for key, text in rows]
+    scored = sorted(model.score(frame(spark, "documents", rows)).collect())
+    assert list(map(tuple, scored)) == [pytest.approx(row, rel=1e-5) for row in expected]
+
+
+def test_equally_frequent_words_of_a_large_vocabulary_are_told_apart(spark):
+    texts = [" ".join(f"t{topic:03}w{n}" for n in range(100)) for topic in range(200)] * 5
+    model = LanguageModel.fit(frame(spark, "documents", enumerate(texts)), iterations=1)
+    probes = frame(spark, "documents", enumerate(["t199w1 t199w2", "t199w1 t198w2"]))
+    same_topic, mixed = model.score(probes).collect()
+    assert same_topic.base_score == pytest.approx(mixed.base_score)
+    assert same_topic.score != pytest.approx(mixed.score)
+
+
 def test_a_model_that_saw_nothing_takes_every_word_for_unseen(spark):
     model = LanguageModel.fit(frame(spark, "documents", []), iterations=1)
     (scored,) = tuples(model.score(frame(spark, "documents", [(1, "a b")])))
