@@ -15,6 +15,7 @@ A null text counts as empty. Every row is counted and scored, also a repeated on
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -103,14 +104,17 @@ class LanguageModel:
             uses.where("page IS NULL"), allowMissingColumns=True
         )
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        return self._per_block(markov.score, blocks, words, schema)
+        scoring = partial(markov.score, lexicon=self.lexicon, chain=self.chain)
+        return _per_block(scoring, blocks, words, schema)
 
     def _improved(self, blocks: DataFrame, uses: DataFrame, shares: DataFrame) -> LanguageModel:
         """One step of Baum-Welch. Emissions lean toward the unigram ``shares``."""
         _release_shuffles(blocks.sparkSession)
         states, lean = self.chain.states, (self.lexicon.symbols + self.lexicon.stored + 1) / 4
+        narrow = replace(self.chain, table=self.chain.table.astype(np.float32))
+        expect = partial(markov.expect, chain=narrow)
         sums = (
-            self._per_block(markov.expect, blocks, self._with_weights(uses), weight_pages.SCHEMA)
+            _per_block(expect, blocks, self._with_weights(uses), weight_pages.SCHEMA)
             .withColumn("factor", F.lit(1.0))
             .unionByName(shares.withColumn("factor", F.lit(lean)))
             .repartition("page")
@@ -138,16 +142,14 @@ class LanguageModel:
             .mapInArrow(partial(weight_pages.fill_in, states=self.chain.states), rows.schema)
         )
 
-    def _per_block(
-        self, task: Callable[..., pa.Table], blocks: DataFrame, words: DataFrame, schema: str
-    ) -> DataFrame:
-        lexicon, chain = self.lexicon, self.chain
-        return (
-            blocks.select("block", "doc_id", "ranks")
-            .groupBy("block")
-            .cogroup(words.groupBy("block"))
-            .applyInArrow(lambda texts, used: task(texts, used, lexicon, chain), schema)
-        )
+
+def _per_block(task: Callable, blocks: DataFrame, words: DataFrame, schema: str) -> DataFrame:
+    return (
+        blocks.select("block", "doc_ids", "lengths", "ranks")
+        .groupBy("block")
+        .cogroup(words.groupBy("block"))
+        .applyInArrow(lambda texts, used: task(texts, used), schema)
+    )
 
 
 def _lexicon(counts: DataFrame, listed_words: int, symbols: int | None) -> Lexicon:
@@ -179,7 +181,10 @@ def _is_listed(lexicon: Lexicon) -> Column:
 
 
 def _encoded(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    schema = "block bigint, doc_id bigint, ranks binary, first_rank int, new_words array<string>"
+    schema = (
+        "block bigint, doc_ids array<bigint>, lengths array<bigint>, ranks binary, "
+        "first_rank int, new_words array<string>"
+    )
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     return materialize(texts.mapInArrow(partial(encode_blocks, lexicon=lexicon), schema), "ranks")
 
@@ -216,4 +221,5 @@ def _unigram_pages(words: DataFrame, lexicon: Lexicon, states: int) -> DataFrame
 
 def _release_shuffles(spark: SparkSession) -> None:
     """Spark keeps the shuffle files of finished steps until their plans are garbage-collected."""
+    gc.collect()
     spark._jvm.System.gc()

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 
-from tellerlake.llm.tasks.arrays import as_binaries, as_lists, lengths_of, offsets_of, text_slices
+from tellerlake.llm.tasks.arrays import as_lists, lengths_of, offsets_of, text_slices
 
 SMOOTHING = 0.1
 
@@ -76,21 +76,15 @@ class Lexicon:
             ranks = pc.index_in(lists.flatten(), self.words.cast(pa.string()))
             yield lists.flatten(), ranks.fill_null(len(self.words)).to_numpy(), lengths_of(lists)
 
-    def symbols_of(self, ranks: np.ndarray, stored_ranks: np.ndarray) -> np.ndarray:
-        """A block's symbols. Its stored words are numbered in order, behind the shared symbol."""
-        of_rank = np.minimum(np.arange(ranks.max() + 1, dtype=np.int32), self.symbols)
-        of_rank[stored_ranks] = self.symbols + 1 + np.arange(len(stored_ranks))
-        return of_rank[ranks]
+    def encode(self, parts: list[pa.RecordBatch]) -> dict[str, pa.Array]:
+        """For each part of one block: its texts' ``doc_ids``, ``lengths`` and packed ``ranks``.
 
-    def encode(self, parts: Iterable[pa.Array]) -> dict[str, pa.Array]:
-        """The bytes of each text's ``ranks``, for the texts of one block.
-
-        Unlisted words get the ranks behind the listed ones as they appear. Each text names the
+        Unlisted words get the ranks behind the listed ones as they appear. Each part names the
         ``new_words`` that it is the first to use, from ``first_rank`` on.
         """
         ranks, lengths, unlisted = [], [], []
-        for texts in parts:
-            for tokens, own_ranks, own_lengths in self.look_up(texts):
+        for part in parts:
+            for tokens, own_ranks, own_lengths in self.look_up(part["text"]):
                 ranks.append(own_ranks)
                 lengths.append(own_lengths)
                 unlisted.append(tokens.filter(own_ranks == len(self.words)))
@@ -98,22 +92,39 @@ class Lexicon:
         numbered = pa.concat_arrays(unlisted).dictionary_encode()
         numbers, places = numbered.indices.to_numpy(), np.flatnonzero(ranks == len(self.words))
         ranks[places] += numbers
-        so_far = np.append(0, np.maximum.accumulate(numbers) + 1)
-        before = so_far[np.searchsorted(places, offsets_of(lengths))]
+
+        sizes = np.array([len(part) for part in parts])
+        cuts = offsets_of(lengths)[offsets_of(sizes)]
+        before = np.append(0, np.maximum.accumulate(numbers) + 1)[np.searchsorted(places, cuts)]
         return {
-            "ranks": as_binaries(ranks, lengths),
+            "doc_ids": as_lists(pa.concat_arrays([part["doc_id"] for part in parts]), sizes),
+            "lengths": as_lists(lengths, sizes),
+            "ranks": pa.array([_packed(own) for own in np.split(ranks, cuts[1:-1])]),
             "first_rank": pa.array(len(self.words) + before[:-1], pa.int32()),
             "new_words": as_lists(numbered.dictionary, np.diff(before)),
         }
 
 
 def encode_blocks(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    """Each row's ``doc_id`` and encoded text, with the ``block`` in which its ranks hold."""
+    """Encoded texts, with the ``block`` in which their ranks hold."""
     task = TaskContext.get().partitionId()
     for number, parts in enumerate(_blocks(batches)):
-        ids = pa.concat_arrays([part["doc_id"] for part in parts])
-        names = {"block": np.full(len(ids), task << 32 | number), "doc_id": ids}
-        yield pa.record_batch(names | lexicon.encode(part["text"] for part in parts))
+        block = np.full(len(parts), task << 32 | number)
+        yield pa.record_batch({"block": block, **lexicon.encode(parts)})
+
+
+def decode_block(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of all tokens, and each text's number of them."""
+    lengths, ranks = [own.values.to_numpy() for own in parts["lengths"]], []
+    for packed, own in zip(parts["ranks"], lengths):
+        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * own.sum(), "zstd"), np.uint8)
+        ranks.append(np.column_stack(np.split(planes, 4)).view(np.int32).ravel())
+    return np.concatenate(ranks), np.concatenate(lengths)
+
+
+def _packed(ranks: np.ndarray) -> bytes:
+    """Most high bytes are 0, so bytes of equal significance compress best side by side."""
+    return pa.compress(ranks.view(np.uint8).reshape(-1, 4).T.copy(), "zstd", asbytes=True)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:

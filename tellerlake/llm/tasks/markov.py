@@ -8,14 +8,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tellerlake.llm.tasks.arrays import flat_bytes, offsets_of, owners_of, ranges, stretches
-from tellerlake.llm.tasks.lexicon import SMOOTHING, Lexicon
+from tellerlake.llm.tasks.arrays import offsets_of, owners_of, ranges, stretches
+from tellerlake.llm.tasks.lexicon import SMOOTHING, Lexicon, decode_block
 from tellerlake.llm.tasks.weight_pages import entries_of, paged, weights_of
 
-# Training takes a long text as several sequences of this many tokens. Scoring takes it whole.
-TRAINING_TOKENS = 256
-
 _TOKENS_AT_ONCE = 2**17
+_ROWS_ADDED_AT_ONCE = 2**12
 _FIRST_STAY = 0.9
 
 
@@ -49,6 +47,13 @@ class HiddenMarkov:
         """The start, moves and emissions of a table in this model's shape."""
         return np.split(table, [1, 1 + self.states])
 
+    def symbols_of(self, ranks: np.ndarray, stored_ranks: np.ndarray) -> np.ndarray:
+        """A block's symbols. Its stored words are numbered in order, behind the shared symbol."""
+        shared = len(self.parts(self.table)[-1]) - 1
+        of_rank = np.minimum(np.arange(ranks.max() + 1, dtype=np.int32), shared)
+        of_rank[stored_ranks] = shared + 1 + np.arange(len(stored_ranks))
+        return of_rank[ranks]
+
     def extended(self, weights: np.ndarray, dtype: type = np.float64) -> HiddenMarkov:
         """This model with rows for some stored symbols behind its own."""
         table = np.vstack([self.table, weights], dtype=dtype)
@@ -80,57 +85,83 @@ class HiddenMarkov:
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How often each entry of ``table`` is expected to be used, by forward-backward."""
-        predicted, moves, emissions = self.parts(self.table.astype(np.float32, copy=False))
-        _, starts, live_counts = _in_step(lengths)
-        seen = symbols[starts[ranges(0, live_counts)] + owners_of(live_counts)].astype(np.int64)
-        steps = [slice(*bounds) for bounds in pairwise(offsets_of(live_counts).tolist())]
+        narrow = HiddenMarkov(self.table.astype(np.float32, copy=False))
+        order, starts, _ = _in_step(lengths)
+        totals, lengths = np.zeros(self.table.shape), lengths[order]
+        for part in stretches(lengths, _TOKENS_AT_ONCE):
+            narrow._add_counts(totals, symbols, starts[part], _live_counts(lengths[part]))
+        return totals
+
+    def _add_counts(
+        self, totals: np.ndarray, symbols: np.ndarray, starts: np.ndarray, live_counts: np.ndarray
+    ) -> None:
+        """Forward-backward over whole sequences, holding one window of their steps at a time.
+
+        A first pass finds the forward vectors that enter each window. The windows are then taken
+        from the last to the first, and each hands its backward vectors to the one before it.
+        """
+        start, moves, _ = self.parts(self.table)
+        started, moved, by_symbol = self.parts(totals)
+        windows = [
+            (symbols[part.start :], starts, live_counts[part])
+            for part in stretches(live_counts, _TOKENS_AT_ONCE)
+        ]
+        entering = [start]
+        for window in windows[:-1]:
+            entering.append(self._forward(*window, entering[-1])[-1])
+
+        ahead, pairs, moves_back = start[:0], np.zeros(moves.shape), moves.T.copy()
+        for window in reversed(windows):
+            seen, steps, emitted, posterior, _ = self._forward(*window, entering.pop())
+            for step in reversed(steps):
+                forward, own = posterior[step.start : step.start + len(ahead)], emitted[step]
+                pairs += forward.T.dot(ahead)
+                backward = ahead.dot(moves_back)
+                forward *= backward
+                own[: len(ahead)] *= backward
+                ahead = own
+            # These sums are 1 but for rounding, which must not build up from window to window.
+            ahead = ahead / posterior[steps[0]].sum(1, keepdims=True)
+            _add_rows(by_symbol, seen, posterior)
+        started += posterior[steps[0]].sum(0)
+        moved += pairs * moves
+
+    def _forward(
+        self, symbols: np.ndarray, starts: np.ndarray, live: np.ndarray, predicted: np.ndarray
+    ) -> tuple[np.ndarray, list[slice], np.ndarray, np.ndarray, np.ndarray]:
+        """A window's symbols, steps, scaled emissions, forward vectors and last predictions."""
+        _, moves, emissions = self.parts(self.table)
+        seen = symbols[starts[ranges(0, live)] + owners_of(live)].astype(np.int64)
+        steps = [slice(*bounds) for bounds in pairwise(offsets_of(live).tolist())]
         emitted, all_ones = emissions.take(seen, axis=0), np.ones_like(moves)
-
-        posterior = np.empty_like(emitted)
+        forward = np.empty_like(emitted)
         for step in steps:
             own, predicted = emitted[step], predicted[: step.stop - step.start]
-            own /= (predicted * own) @ all_ones
-            predicted = np.multiply(predicted, own, out=posterior[step]) @ moves
-
-        moved, moves_back = np.zeros(moves.shape), moves.T.copy()
-        for earlier, later in reversed(list(pairwise(steps))):
-            ahead = emitted[later]
-            going_on = slice(earlier.start, earlier.start + len(ahead))
-            moved += posterior[going_on].T @ ahead
-            backward = ahead @ moves_back
-            posterior[going_on] *= backward
-            emitted[going_on] *= backward
+            own /= (predicted * own).dot(all_ones)
+            predicted = np.multiply(predicted, own, out=forward[step]).dot(moves)
+        return seen, steps, emitted, forward, predicted
 
-        by_symbol = [np.bincount(seen, column, len(emissions)) for column in posterior.T]
-        return np.vstack([posterior[steps[0]].sum(0), moved * moves, np.transpose(by_symbol)])
 
-
-def expect(texts: pa.Table, words: pa.Table, lexicon: Lexicon, chain: HiddenMarkov) -> pa.Table:
+def expect(texts: pa.Table, words: pa.Table, chain: HiddenMarkov) -> pa.Table:
     """The expected counts of a block's ``texts`` as pages, given the stored ``words`` they use."""
-    (ranks, lengths), stored = _ranks_of(texts), _as_batch(words)
-    symbols = lexicon.symbols_of(ranks, stored["ranks"].flatten().to_numpy())
+    (ranks, lengths), stored = decode_block(texts), _as_batch(words)
+    symbols = chain.symbols_of(ranks, stored["ranks"].flatten().to_numpy())
     whole = chain.extended(weights_of(stored, chain.states), np.float32)
-    totals = np.zeros(whole.table.shape)
-    pieces = -(-lengths // TRAINING_TOKENS)
-    cuts = np.repeat(offsets_of(lengths)[:-1], pieces) + TRAINING_TOKENS * ranges(0, pieces)
-    lengths = np.diff(cuts, append=len(symbols))
-    for part in stretches(lengths, _TOKENS_AT_ONCE):
-        totals += whole.expected_counts(symbols[cuts[part.start] :], lengths[part])
-    totals = totals.astype(np.float32)
+    totals = whole.expected_counts(symbols, lengths).astype(np.float32)
     entries, used = np.append(np.arange(len(chain.table)), entries_of(stored)), totals.any(axis=1)
     return pa.table(paged(entries[used], totals[used]))
 
 
 def score(texts: pa.Table, words: pa.Table, lexicon: Lexicon, chain: HiddenMarkov) -> pa.Table:
     """Score a block's ``texts``, given the unlisted training ``words`` that they use."""
-    (ranks, lengths), words = _ranks_of(texts), _as_batch(words)
+    (ranks, lengths), words = decode_block(texts), _as_batch(words)
     counts = np.zeros(max(ranks.max() + 1, len(lexicon.counts)), np.int64)
     counts[: len(lexicon.counts)] = lexicon.counts
     counts[words["ranks"].flatten().to_numpy()] = words["counts"].flatten().to_numpy()
     stored = words.filter(words["weights"].is_valid())
     stored_ranks = stored["ranks"].flatten().to_numpy()
     whole = chain.extended(weights_of(stored, chain.states))
-    of_chain = whole.log10_likelihoods(lexicon.symbols_of(ranks, stored_ranks), lengths)
+    of_chain = whole.log10_likelihoods(chain.symbols_of(ranks, stored_ranks), lengths)
 
     alone = np.log10(lexicon.shares(counts))
     given_symbol = alone - np.log10(lexicon.symbol_shares()[-1])
@@ -141,7 +172,7 @@ def score(texts: pa.Table, words: pa.Table, lexicon: Lexicon, chain: HiddenMarko
         for total, of_rank in zip(sums, (counts > 0, alone, given_symbol)):
             total[part] = np.add.reduceat(of_rank[own], offsets[part] - offsets[part.start])
     columns = {
-        "doc_id": texts["doc_id"],
+        "doc_id": texts["doc_ids"].combine_chunks().flatten(),
         "n_tokens": lengths,
         "n_known": sums[0].astype(np.int64),
         "base_score": sums[1],
@@ -150,11 +181,13 @@ def score(texts: pa.Table, words: pa.Table, lexicon: Lexicon, chain: HiddenMarko
     return pa.table(columns)
 
 
-def _ranks_of(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ranks of all tokens, and each text's number of them."""
-    data, offsets = flat_bytes(_as_batch(texts)["ranks"])
-    ranks = data.view(np.int32)
-    return ranks, np.diff(offsets).astype(np.int64) // ranks.itemsize
+def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``np.add.at``, which is only fast on flat arrays of one type that fit the CPU's cache."""
+    columns = np.arange(totals.shape[1])
+    for start in range(0, len(rows), _ROWS_ADDED_AT_ONCE):
+        part = slice(start, start + _ROWS_ADDED_AT_ONCE)
+        cells = places[part, None] * len(columns) + columns
+        np.add.at(totals.reshape(-1), cells.ravel(), rows[part].astype(totals.dtype).ravel())
 
 
 def _as_batch(table: pa.Table) -> pa.RecordBatch:
@@ -165,4 +198,8 @@ def _as_batch(table: pa.Table) -> pa.RecordBatch:
 def _in_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequences by falling length, where they start, and how many are still going at each step."""
     order = np.argsort(-lengths)
-    return order, offsets_of(lengths)[order], len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    return order, offsets_of(lengths)[order], _live_counts(lengths)
+
+
+def _live_counts(lengths: np.ndarray) -> np.ndarray:
+    return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]

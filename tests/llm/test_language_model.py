@@ -159,6 +159,24 @@ def test_equally_frequent_words_of_a_large_vocabulary_are_told_apart(spark):
     assert same_topic.score != pytest.approx(mixed.score)
 
 
+def test_a_long_text_is_fitted_as_one_sequence(spark):
+    text = prose(1, 900, vocabulary=12)
+    model = LanguageModel.fit(frame(spark, "documents", [(1, text)]), states=3, iterations=1)
+    words = model.lexicon.words.to_pylist()
+    first = HiddenMarkov.guess(model.lexicon.symbol_shares(), 3)
+    moves = forward_backward(first.table, list(map(words.index, tokens(text))))[1][:4] + 0.1
+    assert model.chain.table[:4] == pytest.approx(moves / moves.sum(1, keepdims=True), rel=1e-4)
+
+
+def test_expected_counts_are_carried_through_a_sequence_too_long_to_hold_at_once():
+    chain, rng = HiddenMarkov.guess(np.full(5, 0.2), 3), np.random.default_rng(2)
+    sequences = [rng.integers(4, size=length) for length in (7, 2**17 + 50, 300)]
+    sequences[1][2**17 - 1 : 2**17 + 1] = 4
+    expected = sum(forward_backward(chain.table, each.tolist())[1] for each in sequences)
+    flat, lengths = np.concatenate(sequences), np.array([len(each) for each in sequences])
+    assert chain.expected_counts(flat, lengths) == pytest.approx(expected, rel=1e-3)
+
+
 def test_a_model_that_saw_nothing_takes_every_word_for_unseen(spark):
     model = LanguageModel.fit(frame(spark, "documents", []), iterations=1)
     (scored,) = tuples(model.score(frame(spark, "documents", [(1, "a b")])))
