@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from html import unescape
 from html.parser import HTMLParser
 
 _BLOCK_TAGS = frozenset(
@@ -18,6 +19,8 @@ _UNSEEN_TAGS = frozenset(
     """audio canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
+# Like scripts and styles, which the parser knows of, these hold text in which no comment opens.
+_RAW_TEXT_TAGS = "iframe noembed noframes noscript textarea title xmp".split()
 # The open elements that a start tag ends by implication. Any block-level tag ends a paragraph.
 _ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
@@ -41,6 +44,7 @@ _REGION_OF_WORD = {
     for word in words.split()
 }
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_COMMENT = re.compile(r"<!--(-?>|.*?--(!|\s*)>|.*)", re.DOTALL)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -102,7 +106,7 @@ class Page(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._linked_chars = 0
-        self.feed(_without_unfinished_markup(html or ""))
+        self.feed(_without_unfinished_tag(html or ""))
         self.close()
         self._close_from(1)
         self._end_block()
@@ -153,6 +157,15 @@ class Page(HTMLParser):
             self._pieces.append(data)
             self._linked_chars += len(data.strip()) if self._depths["a"] else 0
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """An unfinished comment runs to the page's end, but none leaves a raw-text element."""
+        if names := "|".join(tag for tag in _RAW_TEXT_TAGS if self._depths[tag]):
+            end = re.compile(rf"(?i)--(?:!|\s*)>|</({names})[\s/>]").search(self.rawdata, i)
+            if end and end[1]:
+                self.handle_data(unescape(self.rawdata[i : end.start()]))
+                return end.start()
+        return _COMMENT.match(self.rawdata, i).end()
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take ``<![...>`` for a comment; the base class would raise on most of them."""
         return self.parse_bogus_comment(i)
@@ -179,9 +192,7 @@ def _region(tag: str, attributes: dict[str, str | None]) -> str | None:
     return min(found)[1] if found and tag != "body" else None
 
 
-def _without_unfinished_markup(html: str) -> str:
-    """A page that was cut off inside a comment or a tag ends before it."""
-    comment = html.find("<!--", html.rfind("-->") + 1)
-    html = html[:comment] if comment >= 0 else html
+def _without_unfinished_tag(html: str) -> str:
+    """A page that was cut off inside a tag ends before it."""
     tag = re.compile("<[A-Za-z/!?]").search(html, html.rfind(">") + 1)
     return html[: tag.start()] if tag else html

@@ -79,6 +79,22 @@ def test_blocks_are_decoded_trimmed_and_free_of_markup():
     assert [block.text for block in Page(page).blocks] == ["a&b <i> cd eé", "g", "i", "j", "k < l"]
 
 
+@pytest.mark.parametrize(
+    "head",
+    [
+        '<script>var s="<!--";</script>',
+        '<style>p::before{content:"<!--"}</style>',
+        '<meta content="<!--">',
+        "<title>What <!-- means</title>",
+        "<textarea><!--</textarea>",
+        "<!-->",
+    ],
+)
+def test_only_a_real_comment_hides_the_rest_of_a_page(head):
+    for tail in ("", "<!-- finished -->", "<!-- <p>cut off</p>"):
+        assert [block.text for block in Page(head + STORY + tail).blocks] == TEXT.split("\n")
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_other_layouts(extractor, layout):
     assert extractor.model.main_text(LAYOUTS[layout]) == TEXT
