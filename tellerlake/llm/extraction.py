@@ -23,20 +23,33 @@ from pyspark.sql import functions as F
 
 from tellerlake.llm.crf_training import fit_chain
 from tellerlake.llm.example_pages import example_pages
-from tellerlake.llm.rows import bounded_sample
 from tellerlake.llm.tasks.page_blocks import ChainModel, labelled_chains, landmark_text
+from tellerlake.runtime import materialize
 
 MAX_PAGES = 1_000
 
+_WIDENING = 8
+
 
 def label_by_landmarks(pages: DataFrame, max_pages: int = MAX_PAGES // 4) -> DataFrame:
-    """Labelled pages: those among a sample of ``max_pages`` whose headline is in an article."""
+    """Labelled pages: a sample of ``max_pages`` among those whose headline is in an article.
+
+    Only parsing tells which those are. So a draw by hash widens until it has enough of them, or
+    has taken in every page with an article tag.
+    """
     label = F.arrow_udf(
         lambda batch: pa.array([landmark_text(page.as_py()) for page in batch], pa.string()),
         "string",
-    )
-    sample = bounded_sample(pages.select("html"), "html", max_pages)
-    return sample.withColumn("text", label.asNondeterministic()("html")).dropna()
+    ).asNondeterministic()
+    candidates = pages.select("html").where(F.col("html").rlike("(?i)<article"))
+    total, reach = candidates.count(), 2 * max_pages
+    draw = F.pmod(F.xxhash64("html"), F.lit(max(total, 1)))
+    while True:
+        drawn = candidates.where(draw < reach).withColumn("text", label("html")).dropna()
+        sample = materialize(drawn.orderBy(draw, "html").limit(max_pages), "labelled-pages")
+        if reach >= total or sample.count() == max_pages:
+            return sample
+        reach *= _WIDENING
 
 
 @dataclass(frozen=True)

@@ -115,6 +115,15 @@ def test_the_query_gives_the_articles_of_the_sample_pages(spark, larger_dir):
     assert tuples(main_texts(spark, larger_dir)) == expected
 
 
+@pytest.mark.parametrize("max_pages", [10, 50])
+def test_the_sample_is_filled_with_pages_that_mark_their_article(spark, max_pages):
+    teaser = f"<div>{STORY}</div><article><h3><a href=/>More</a></h3></article>"
+    layouts = [f"<ARTICLE>{STORY}</ARTICLE>", *[teaser] * 10, *[STORY] * 9]
+    rows = [(n, None, f"{layout}<footer>{n}</footer>") for n, layout in enumerate(layouts * 20)]
+    labelled = label_by_landmarks(frame(spark, "pages", rows), max_pages)
+    assert [page.text for page in labelled.collect()] == [TEXT] * min(max_pages, 20)
+
+
 def test_odd_pages(spark, extractor):
     texts = {
         None: "",
