@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.rows import document_key, prefix_sums
+from tellerlake.llm.rows import document_key, prefix_sums, with_groups
+from tellerlake.llm.simhash import fingerprint, link_fingerprints
 from tellerlake.llm.tasks.best_fit import pack_group
 from tellerlake.llm.tokenizing import END_ID, share_tokenizer, token_count, token_ids
 from tellerlake.runtime import materialize
@@ -32,12 +33,26 @@ def pack_documents(
     """``pack`` for rows with ``doc_id``, ``source`` and ``text``, by their number of tokens.
 
     Rows that are equal in the column ``cluster`` are duplicates. To keep near copies apart as
-    well, name a column with their ``component_id``.
+    well, name a column with their ``component_id``, or use ``pack_near_copies_apart``.
     """
     length = token_count("text", share_tokenizer(docs.sparkSession, tokenizer)).alias("n_tokens")
     return pack(docs.select("doc_id", "source", _cluster_id(cluster), length), capacity)
 
 
+def pack_near_copies_apart(
+    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer: str | None = None
+) -> DataFrame:
+    """``pack_documents`` with SimHash's groups of near copies as the duplicate clusters.
+
+    A row finds its group by its fingerprint, so ids may be repeated or null and no text is joined.
+    """
+    length = token_count("text", share_tokenizer(docs.sparkSession, tokenizer)).alias("n_tokens")
+    own_print, is_null = fingerprint("text").alias("fingerprint"), F.isnull("text").alias("is_null")
+    items = materialize(docs.select("doc_id", "source", length, own_print, is_null), "fingerprints")
+    grouped = with_groups(items, "fingerprint", link_fingerprints(items))
+    return pack(grouped.withColumn("cluster_id", F.expr("IF(is_null, NULL, group)")), capacity)
+
+
 def training_sequences(
     docs: DataFrame,
     capacity: int = SEQUENCE_TOKENS,

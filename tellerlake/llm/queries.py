@@ -10,7 +10,7 @@ from tellerlake.llm.decontamination import find_contamination
 from tellerlake.llm.embeddings import find_near_vectors
 from tellerlake.llm.extraction import MainTextExtractor
 from tellerlake.llm.language_model import LanguageModel
-from tellerlake.llm.packing import pack_documents
+from tellerlake.llm.packing import pack_near_copies_apart
 from tellerlake.llm.quality import KEEP_FROM, QualityClassifier
 from tellerlake.llm.rows import is_held_out
 from tellerlake.llm.simhash import find_near_copies
@@ -102,7 +102,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return pack_documents(read_corpus_table(spark, data_dir, "documents"))
+    return pack_near_copies_apart(read_corpus_table(spark, data_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,17 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tellerlake.llm.packing import pack, pack_documents, training_sequences
-from tellerlake.llm.queries import packed_sequences
+from tellerlake.llm.queries import packed_sequences, simhash_groups
 from tellerlake.llm.tasks.best_fit import pack_group
 from tellerlake.llm.tokenizing import read_tokenizer
-from tests.llm.support import frame, odd_documents, stored_rows, with_clashing_columns
+from tests.llm.support import (
+    frame,
+    odd_documents,
+    prose,
+    stored_rows,
+    with_clashing_columns,
+    write_corpus,
+)
 
 TOKENIZER = Tokenizer.from_str(read_tokenizer())
 
@@ -72,6 +79,19 @@ def test_the_query_packs_every_token_and_fills_its_bins(spark, larger_dir):
     assert sum(p.n_tokens for p in pieces) > 0.97 * 2048 * len(checked_bins(pieces, 2048))
 
 
+def test_the_query_keeps_near_copies_apart_whatever_their_ids(spark, tmp_path):
+    text = prose(1, 20) + " "
+    ids = [1, 2, 2, 3, None, None]
+    copies = [(key, f"{text * 8}end{n}", None, f"source{n}") for n, key in enumerate(ids)]
+    rows = [*copies, (8, prose(2, 20), None, "other"), (9, None, None, None)]
+    data_dir = write_corpus(tmp_path, documents=rows)
+    assert simhash_groups(spark, data_dir).where("component_id = 1").count() == len(copies)
+    pieces = packed_sequences(spark, data_dir).collect()
+    assert_cover(pieces, [row[:2] for row in rows], 2048)
+    assert len({piece.bin_id for piece in pieces if piece.doc_id in ids}) == len(copies)
+    assert len(checked_bins(pieces, 2048)) == len(copies)
+
+
 def test_odd_rows_are_all_packed(spark):
     docs = with_clashing_columns(frame(spark, "documents", odd_documents()))
     pieces = pack_documents(docs, capacity=512).collect()
