@@ -8,7 +8,8 @@ distributions over the same events: each training word, and "unseen".
 Baum-Welch runs over all training tokens: tasks compute expected counts, and Spark adds them up.
 Scoring is the scaled forward recursion over each whole text. Tasks get a bounded list of common
 words. The counts and emissions of all other words stay in tables, which grow with the corpus and
-are joined to the distinct words of each block of texts.
+are joined to the distinct words of each block of texts. In training, a task takes a bundle of
+blocks one after another, so that a word's emissions and counts travel once for all of them.
 
 A null text counts as empty. Every row is counted and scored, also a repeated one.
 """
@@ -16,7 +17,9 @@ A null text counts as empty. Every row is counted and scored, also a repeated on
 from __future__ import annotations
 
 import gc
+import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate
@@ -29,7 +32,8 @@ from pyspark.sql import functions as F
 from tellerlake.llm.tasks import markov, weight_pages
 from tellerlake.llm.tasks.lexicon import Lexicon, count_tokens, encode_blocks
 from tellerlake.llm.tasks.weight_pages import PAGE_ENTRIES, entries_of, paged, weights_of
-from tellerlake.runtime import materialize
+from tellerlake.operators.frames import union_all
+from tellerlake.runtime import materialize, scratch_folder, temporary_scratch
 
 STATES = 12
 ITERATIONS = 5
@@ -38,6 +42,9 @@ LISTED_WORDS = 200_000
 _MAX_LISTED_BYTES = 64
 _MIN_SYMBOL_COUNT = 5
 _STEPS_PER_DOUBLING = 8
+_BUNDLE_WORDS = 1_500_000
+_BUNDLE_TOKENS = 2**25
+_BATCH_BYTES = 4 * 2**20
 
 # The pages before this one are for the rows of the table that the tasks hold.
 _FIRST_STORED_PAGE = 2**20
@@ -83,14 +90,18 @@ class LanguageModel:
         lexicon = replace(lexicon, stored=stored, stored_tokens=stored_tokens or 0)
         counts = words.unionByName(counts.where(~is_stored), allowMissingColumns=True)
 
-        blocks = _encoded(texts, lexicon)
-        uses = materialize(_uses(blocks, words).drop("counts"), "word-uses")
-        shares = materialize(_unigram_pages(words, lexicon, states), "word-shares")
-        chain = markov.HiddenMarkov.guess(lexicon.symbol_shares(), states)
-        model = cls(counts, lexicon, chain, shares)
-        for _ in range(iterations):
-            model = model._improved(blocks, uses, shares)
-        return model
+        spark = docs.sparkSession
+        emissions = scratch_folder(spark, "emissions")
+        _release_shuffles(spark)
+        with temporary_scratch(spark), _small_batches(spark):
+            bundles = _Bundles.of(texts, lexicon, words)
+            shares = materialize(_unigram_pages(words, lexicon, states), "word-shares")
+            chain = markov.HiddenMarkov.guess(lexicon.symbol_shares(), states)
+            model = cls(counts, lexicon, chain, shares)
+            for _ in range(iterations):
+                model = model._improved(bundles, shares)
+            model.stored.write.parquet(emissions)
+        return replace(model, stored=spark.read.schema(weight_pages.SCHEMA).parquet(emissions))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities.
@@ -98,8 +109,10 @@ class LanguageModel:
         ``base_score`` is that of the unigram model and ``score`` that of the hidden Markov model.
         """
         _release_shuffles(docs.sparkSession)
-        blocks = _encoded(docs, self.lexicon)
+        with _small_batches(docs.sparkSession):
+            blocks = _encoded(docs, self.lexicon)
         uses = materialize(_uses(blocks, self.counts), "word-uses")
+        _release_shuffles(docs.sparkSession)
         words = self._with_weights(uses.where("page IS NOT NULL")).unionByName(
             uses.where("page IS NULL"), allowMissingColumns=True
         )
@@ -107,14 +120,17 @@ class LanguageModel:
         scoring = partial(markov.score, lexicon=self.lexicon, chain=self.chain)
         return _per_block(scoring, blocks, words, schema)
 
-    def _improved(self, blocks: DataFrame, uses: DataFrame, shares: DataFrame) -> LanguageModel:
+    def _improved(self, bundles: _Bundles, shares: DataFrame) -> LanguageModel:
         """One step of Baum-Welch. Emissions lean toward the unigram ``shares``."""
-        _release_shuffles(blocks.sparkSession)
+        _release_shuffles(shares.sparkSession)
         states, lean = self.chain.states, (self.lexicon.symbols + self.lexicon.stored + 1) / 4
         narrow = replace(self.chain, table=self.chain.table.astype(np.float32))
         expect = partial(markov.expect, chain=narrow)
         sums = (
-            _per_block(expect, blocks, self._with_weights(uses), weight_pages.SCHEMA)
+            union_all([self._with_weights(bundles.words), bundles.blocks])
+            .repartitionById(bundles.count, "bundle")
+            .sortWithinPartitions(F.asc_nulls_first("block"), F.asc_nulls_last("page"))
+            .mapInArrow(expect, weight_pages.SCHEMA)
             .withColumn("factor", F.lit(1.0))
             .unionByName(shares.withColumn("factor", F.lit(lean)))
             .repartition("page")
@@ -138,11 +154,40 @@ class LanguageModel:
         rows = uses.unionByName(self.stored, allowMissingColumns=True)
         return (
             rows.repartition("page")
-            .sortWithinPartitions("page", F.asc_nulls_first("block"))
+            .sortWithinPartitions("page", F.col("weights").isNull())
             .mapInArrow(partial(weight_pages.fill_in, states=self.chain.states), rows.schema)
         )
 
 
+@dataclass(frozen=True)
+class _Bundles:
+    """The training texts, dealt into ``count`` bundles whose words fit a task.
+
+    ``words`` has the distinct ``places`` of each ``bundle`` and ``page``. ``blocks`` has two kinds
+    of rows for each block: its texts, and by page the ``stored_ranks`` that it gives those words.
+    """
+
+    count: int
+    words: DataFrame
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, texts: DataFrame, lexicon: Lexicon, stored_words: DataFrame) -> _Bundles:
+        blocks = _encoded(texts, lexicon)
+        uses = _uses(blocks, stored_words).drop("counts").withColumnRenamed("ranks", "stored_ranks")
+        uses = materialize(uses, "word-uses")
+        used = uses.agg(F.sum(F.size("places"))).first()[0] or 0
+        needed = math.ceil(max(used / _BUNDLE_WORDS, lexicon.tokens / _BUNDLE_TOKENS))
+        count = max(needed, texts.sparkSession.sparkContext.defaultParallelism)
+
+        # A block is named by its task in the high half, and its number there in the low half.
+        bundle = F.expr(f"int((shiftright(block, 32) + block % {2**32}) % {count})")
+        places = F.sort_array(F.array_distinct(F.flatten(F.collect_list("places"))))
+        words = uses.groupBy(bundle.alias("bundle"), "page").agg(places.alias("places"))
+        rows = union_all([uses, blocks.select("block", "lengths", "ranks")])
+        return cls(count, materialize(words, "bundle-words"), rows.withColumn("bundle", bundle))
+
+
 def _per_block(task: Callable, blocks: DataFrame, words: DataFrame, schema: str) -> DataFrame:
     return (
         blocks.select("block", "doc_ids", "lengths", "ranks")
@@ -219,6 +264,18 @@ def _unigram_pages(words: DataFrame, lexicon: Lexicon, states: int) -> DataFrame
     return _by_page(words, []).mapInArrow(weigh, weight_pages.SCHEMA)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Rows here are large, and both the JVM and Python hold a batch of them outside the heap."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _release_shuffles(spark: SparkSession) -> None:
     """Spark keeps the shuffle files of finished steps until their plans are garbage-collected."""
     gc.collect()

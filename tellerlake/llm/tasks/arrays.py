@@ -88,3 +88,9 @@ def split_words(texts: pa.Array) -> pa.Array:
     """The words between ASCII white space, as a list for each text; null if it has none."""
     trimmed = pc.ascii_trim_whitespace(texts.cast(pa.string()))
     return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and Arrow and NumPy cannot use each other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

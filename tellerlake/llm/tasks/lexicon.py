@@ -10,7 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 
-from tellerlake.llm.tasks.arrays import as_lists, lengths_of, offsets_of, text_slices
+from tellerlake.llm.tasks.arrays import (
+    as_lists,
+    lengths_of,
+    offsets_of,
+    release_memory,
+    text_slices,
+)
 
 SMOOTHING = 0.1
 
@@ -28,11 +34,19 @@ def split_tokens(texts: pa.Array) -> pa.Array:
 def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct token of a batch, with its count there."""
     for batch in batches:
-        texts = batch["text"]
-        parts = (split_tokens(texts[part]).flatten() for part in text_slices(texts, _SLICE_BYTES))
-        counted = pa.concat_tables(pa.Table.from_struct_array(p.value_counts()) for p in parts)
-        totals = counted.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        yield from totals.rename_columns({"values": "word", "counts_sum": "count"}).to_batches()
+        yield _counted(batch["text"])
+        release_memory()
+
+
+def _counted(texts: pa.Array) -> pa.RecordBatch:
+    parts = []
+    for part in text_slices(texts, _SLICE_BYTES):
+        parts.append(split_tokens(texts[part]).flatten().value_counts())
+        release_memory()
+    words, counts = pa.concat_arrays(parts).flatten()
+    numbered = words.dictionary_encode()
+    totals = np.bincount(numbered.indices.to_numpy(), counts.to_numpy()).astype(np.int64)
+    return pa.record_batch({"word": numbered.dictionary, "count": totals})
 
 
 @dataclass(frozen=True)
@@ -88,6 +102,7 @@ class Lexicon:
                 ranks.append(own_ranks)
                 lengths.append(own_lengths)
                 unlisted.append(tokens.filter(own_ranks == len(self.words)))
+            release_memory()
         ranks, lengths = np.concatenate(ranks, dtype=np.int32), np.concatenate(lengths)
         numbered = pa.concat_arrays(unlisted).dictionary_encode()
         numbers, places = numbered.indices.to_numpy(), np.flatnonzero(ranks == len(self.words))
@@ -111,9 +126,11 @@ def encode_blocks(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterat
     for number, parts in enumerate(_blocks(batches)):
         block = np.full(len(parts), task << 32 | number)
         yield pa.record_batch({"block": block, **lexicon.encode(parts)})
+        parts.clear()
+        release_memory()
 
 
-def decode_block(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def decode_block(parts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ranks of all tokens, and each text's number of them."""
     lengths, ranks = [own.values.to_numpy() for own in parts["lengths"]], []
     for packed, own in zip(parts["ranks"], lengths):

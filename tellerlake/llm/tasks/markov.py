@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tellerlake.llm.tasks.arrays import offsets_of, owners_of, ranges, stretches
+from tellerlake.llm.tasks.arrays import offsets_of, owners_of, ranges, release_memory, stretches
 from tellerlake.llm.tasks.lexicon import SMOOTHING, Lexicon, decode_block
-from tellerlake.llm.tasks.weight_pages import entries_of, paged, weights_of
+from tellerlake.llm.tasks.weight_pages import PAGE_ENTRIES, entries_of, paged, weights_of
 
 _TOKENS_AT_ONCE = 2**17
 _ROWS_ADDED_AT_ONCE = 2**12
@@ -47,11 +48,13 @@ class HiddenMarkov:
         """The start, moves and emissions of a table in this model's shape."""
         return np.split(table, [1, 1 + self.states])
 
-    def symbols_of(self, ranks: np.ndarray, stored_ranks: np.ndarray) -> np.ndarray:
-        """A block's symbols. Its stored words are numbered in order, behind the shared symbol."""
+    def symbols_of(
+        self, ranks: np.ndarray, stored_ranks: np.ndarray, numbers: np.ndarray
+    ) -> np.ndarray:
+        """A block's symbols. Its stored words follow the shared symbol, by their ``numbers``."""
         shared = len(self.parts(self.table)[-1]) - 1
         of_rank = np.minimum(np.arange(ranks.max() + 1, dtype=np.int32), shared)
-        of_rank[stored_ranks] = shared + 1 + np.arange(len(stored_ranks))
+        of_rank[stored_ranks] = shared + 1 + numbers
         return of_rank[ranks]
 
     def extended(self, weights: np.ndarray, dtype: type = np.float64) -> HiddenMarkov:
@@ -85,12 +88,16 @@ class HiddenMarkov:
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How often each entry of ``table`` is expected to be used, by forward-backward."""
+        totals = np.zeros(self.table.shape)
+        self.add_expected(totals, symbols, lengths)
+        return totals
+
+    def add_expected(self, totals: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> None:
         narrow = HiddenMarkov(self.table.astype(np.float32, copy=False))
         order, starts, _ = _in_step(lengths)
-        totals, lengths = np.zeros(self.table.shape), lengths[order]
+        lengths = lengths[order]
         for part in stretches(lengths, _TOKENS_AT_ONCE):
             narrow._add_counts(totals, symbols, starts[part], _live_counts(lengths[part]))
-        return totals
 
     def _add_counts(
         self, totals: np.ndarray, symbols: np.ndarray, starts: np.ndarray, live_counts: np.ndarray
@@ -142,18 +149,47 @@ class HiddenMarkov:
         return seen, steps, emitted, forward, predicted
 
 
-def expect(texts: pa.Table, words: pa.Table, chain: HiddenMarkov) -> pa.Table:
-    """The expected counts of a block's ``texts`` as pages, given the stored ``words`` they use."""
-    (ranks, lengths), stored = decode_block(texts), _as_batch(words)
-    symbols = chain.symbols_of(ranks, stored["ranks"].flatten().to_numpy())
-    whole = chain.extended(weights_of(stored, chain.states), np.float32)
-    totals = whole.expected_counts(symbols, lengths).astype(np.float32)
-    entries, used = np.append(np.arange(len(chain.table)), entries_of(stored)), totals.any(axis=1)
-    return pa.table(paged(entries[used], totals[used]))
+def expect(batches: Iterable[pa.RecordBatch], chain: HiddenMarkov) -> Iterator[pa.RecordBatch]:
+    """The expected counts of one bundle as pages. Only one of its blocks is held at a time.
+
+    The weights of its stored words come first, without a ``block`` and in the order of their
+    entries. The rows of each block follow.
+    """
+    rows = (batch.slice(number, 1) for batch in batches for number in range(len(batch)))
+    whole, stored, totals = chain, np.empty(0, np.int64), np.zeros(chain.table.shape)
+    for block, own in groupby(rows, lambda row: row["block"][0].as_py()):
+        if block is None:
+            whole, stored = _with_stored(chain, pa.concat_batches(list(own)))
+            totals = np.zeros(whole.table.shape)
+        else:
+            whole.add_expected(totals, *_symbols(whole, stored, pa.concat_batches(list(own))))
+        release_memory()
+
+    entries, used = np.append(np.arange(len(chain.table)), stored), totals.any(axis=1).nonzero()[0]
+    for page in np.split(used, np.flatnonzero(np.diff(entries[used] // PAGE_ENTRIES)) + 1):
+        if len(page):
+            yield paged(entries[page], totals[page])
+
+
+def _with_stored(chain: HiddenMarkov, pages: pa.RecordBatch) -> tuple[HiddenMarkov, np.ndarray]:
+    release_memory()
+    return chain.extended(weights_of(pages, chain.states), np.float32), entries_of(pages)
+
+
+def _symbols(
+    chain: HiddenMarkov, stored: np.ndarray, block: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
+    """A block's symbols and lengths, in a model that ends with the ``stored`` entries."""
+    words = block.filter(block["page"].is_valid())
+    ranks, lengths = decode_block(block.filter(block["page"].is_null()))
+    listed = HiddenMarkov(chain.table[: len(chain.table) - len(stored)])
+    numbers = np.searchsorted(stored, entries_of(words))
+    return listed.symbols_of(ranks, words["stored_ranks"].flatten().to_numpy(), numbers), lengths
 
 
 def score(texts: pa.Table, words: pa.Table, lexicon: Lexicon, chain: HiddenMarkov) -> pa.Table:
     """Score a block's ``texts``, given the unlisted training ``words`` that they use."""
+    release_memory()
     (ranks, lengths), words = decode_block(texts), _as_batch(words)
     counts = np.zeros(max(ranks.max() + 1, len(lexicon.counts)), np.int64)
     counts[: len(lexicon.counts)] = lexicon.counts
@@ -161,7 +197,8 @@ def score(texts: pa.Table, words: pa.Table, lexicon: Lexicon, chain: HiddenMarko
     stored = words.filter(words["weights"].is_valid())
     stored_ranks = stored["ranks"].flatten().to_numpy()
     whole = chain.extended(weights_of(stored, chain.states))
-    of_chain = whole.log10_likelihoods(chain.symbols_of(ranks, stored_ranks), lengths)
+    numbers = np.arange(len(stored_ranks))
+    of_chain = whole.log10_likelihoods(chain.symbols_of(ranks, stored_ranks, numbers), lengths)
 
     alone = np.log10(lexicon.shares(counts))
     given_symbol = alone - np.log10(lexicon.symbol_shares()[-1])

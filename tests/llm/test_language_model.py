@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from tellerlake.llm.language_model import LanguageModel
 from tellerlake.llm.queries import language_model_scores
 from tellerlake.llm.tasks.markov import HiddenMarkov
+from tellerlake.runtime import shared_folder
 from tests.llm.support import (
     frame,
     in_order,
@@ -21,7 +23,7 @@ from tests.llm.support import (
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import tuples
+from tests.support import shuffled, tuples
 
 END = ""
 
@@ -181,3 +183,22 @@ def test_a_model_that_saw_nothing_takes_every_word_for_unseen(spark):
     model = LanguageModel.fit(frame(spark, "documents", []), iterations=1)
     (scored,) = tuples(model.score(frame(spark, "documents", [(1, "a b")])))
     assert scored == pytest.approx((1, 3, 0, 0, 0))
+
+
+def test_fitting_leaves_only_the_model_on_disk(spark):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.glob("tellerlake/*"))
+    docs = frame(spark, "documents", [(n, prose(n, 30, vocabulary=20)) for n in range(20)])
+    model = LanguageModel.fit(docs, states=2, iterations=1, listed_words=5)
+    left = {path.name.rpartition("-")[0] for path in set(scratch.glob("tellerlake/*")) - before}
+    assert left == {"word-counts", "stored-words", "emissions"}
+    assert model.score(docs).count() == 20
+
+
+def test_weights_travel_once_for_all_blocks_of_a_task(spark):
+    blocks, words, states = 6 * spark.sparkContext.defaultParallelism, 2_000, 40
+    text = f"array_join(shuffle(sequence(1, {words}), 1), ' ') AS text"
+    docs = spark.range(blocks, numPartitions=blocks).selectExpr(text)
+    with shuffled(spark) as moved:
+        LanguageModel.fit(docs, states=states, iterations=2, listed_words=0)
+    assert moved["bytes"] < blocks * words * states * 4

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -132,6 +133,24 @@ def folders_read() -> Iterator[set[str]]:
         yield opened
 
 
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[Counter[str]]:
+    """After the block: the ``rows`` and ``bytes`` that its jobs wrote to shuffles."""
+    context, moved, group = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {stage for job in jobs for stage in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            moved.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 class Raw(str):
     """JSON text to be embedded as it is, such as a number with all its digits."""
 
