@@ -41,8 +41,8 @@ class Replica:
         return _live(self._rows.read(self.store), self.entity)
 
     def near(self, tables: Snapshot, ids: DataFrame) -> DataFrame:
-        """The present rows of at least those ranges that the frame has an ``id`` in."""
-        return _live(self._rows.near(tables, ids), self.entity)
+        """At least those present rows whose ``id`` the frame has."""
+        return _live(self._rows.named(tables, ids), self.entity)
 
     def seed(self, versions: DataFrame) -> None:
         """Start from the current rows of a warehouse table."""

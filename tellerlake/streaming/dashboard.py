@@ -80,21 +80,21 @@ class LiveCustomerSummary(StreamTarget):
             return _holdings(stored.unionByName(gains)).where(F.col("num_of_account") > 0)
 
         additions = [
-            partial(self._ACTIVITY.rewrite, commit, moved, add_moved),
-            partial(self._HOLDINGS.rewrite, commit, gains, add_gains),
+            partial(self._ACTIVITY.update, commit, moved, add_moved),
+            partial(self._HOLDINGS.update, commit, gains, add_gains),
         ]
         in_parallel(commit.spark, additions)
 
         owners = gains.select("customer_id").union(customers.select("id"))
         people = clean_customers(self._replicas[CUSTOMERS].near(commit, owners.toDF("id")))
         changed = people.join(owners, "customer_id", "semi")
-        fresh = summarize_holdings(changed, self._HOLDINGS.near(commit, owners))
+        fresh = summarize_holdings(changed, self._HOLDINGS.named(commit, owners))
         self._SUMMARY.replace(commit, owners, fresh)
 
     def _gains(self, commit: Commit, accounts: DataFrame, moved: DataFrame) -> DataFrame:
         """What each holding gains. A changed account takes its earlier totals along with it."""
         taken_along = (
-            accounts.join(self._ACTIVITY.near(commit, accounts), "account_id", "left")
+            accounts.join(self._ACTIVITY.named(commit, accounts), "account_id", "left")
             .withColumnRenamed("balance", "account_balance")
             .withColumn("num_of_account", F.col(SIGN))
         )

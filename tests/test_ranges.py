@@ -20,6 +20,7 @@ from tests.support import (
     folders_read,
     frame,
     message,
+    shuffled,
     transaction_row,
     tuples,
 )
@@ -73,6 +74,23 @@ def test_a_batch_opens_only_the_ranges_it_names_and_rewrites_those_it_changes(st
     assert partitions(set(store.folders("t")) - before) == {0, 10}
 
 
+def test_scattered_changes_do_not_shuffle_the_rows_around_them(store, nothing_is_small):
+    ids = range(20 * SMALL_TASK_ROWS)
+    upsert(store, [(id, 5) for id in ids])
+    changed = ids[::SMALL_TASK_ROWS]
+    with shuffled(store.spark) as moved:
+        upsert(store, [(id, 6) for id in changed])
+    assert moved["rows"] < len(ids)
+    assert tuples(TABLE.read(store)) == [(id, 6 if id in changed else 5) for id in ids]
+
+
+def test_updates_do_not_pile_up_files(store):
+    upsert(store, [(id, 5) for id in range(4 * SMALL_TASK_ROWS)])
+    for id in range(10):
+        upsert(store, [(id, 6)])
+    assert len(store.read("t", store.folders("t", [0])).inputFiles()) <= 8
+
+
 def test_sparse_ids_make_no_more_partitions_than_dense_ones(store):
     upsert(store, [(id * 1_000_003, 5) for id in range(10 * SMALL_TASK_ROWS)])
     assert 8 <= len(store.folders("t")) <= 12
