@@ -10,6 +10,7 @@ Which keys count as hot only decides how work is spread; results never depend on
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -141,20 +142,21 @@ def salted_join(
     how: str = "inner",
     hot: HotKeys | None = None,
     distinct: bool = False,
+    matched: bool = False,
 ) -> DataFrame:
     """``facts.join(lookup, on, how)`` for facts that may be skewed on the join key as a whole.
 
     The facts of a hot key are spread over its pieces and its lookup rows are copied to each.
     ``how`` is inner, left, right, semi or anti. Pass ``hot`` if a cheaper frame than ``facts``
     shows the same skew, such as the stored table that they are derived from. See ``spread`` for
-    ``distinct``.
+    ``distinct``. Pass ``matched`` if every hot key is known to have facts and none is null.
     """
     on = as_list(on)
     if how not in ("inner", "left", "right", "semi", "anti"):
         raise ValueError(f"Cannot salt a {how} join")
     if hot is None:
         hot = find_hot_keys(facts, *on)
-    if hot and how == "right":
+    if hot and how == "right" and not matched:
         # A copy of a lookup row cannot tell whether its other copies found a match. So only keys
         # that are known to match are salted, and their unmatched copies are dropped.
         hot = hot.among(facts, on)
@@ -170,3 +172,28 @@ def salted_join(
     if how == "right":
         joined = joined.where(F.col("_is_fact") | (F.col(PIECES) == 1))
     return joined.drop(SALT, PIECES, "_is_fact")
+
+
+def grouped_join(
+    facts: DataFrame,
+    keys: Sequence[str],
+    totals: Sequence[Column],
+    lookup: DataFrame,
+    on: str,
+    how: str,
+    hot: HotKeys,
+) -> DataFrame:
+    """``facts.groupBy(keys).agg(totals).join(lookup, on, how)`` with one shuffle of the facts.
+
+    It is for groups of few rows, which totalling before a shuffle would hardly shrink. ``on`` is
+    one of the keys. ``how`` is inner, or right if every hot key is known to have facts.
+    """
+    by, tasks = [on], [shuffle_partitions(facts.sparkSession)] if hot and hot.multiply else []
+    if hot:
+        by, lookup = [on, SALT], copies(lookup, on, hot)
+        facts = hot.annotate(facts, on).withColumn(SALT, F.pmod(F.hash(*keys), PIECES))
+    groups = facts.repartition(*tasks, *by).groupBy(*keys, *by[1:])
+    joined = groups.agg(F.lit(True).alias("_is_fact"), *totals).join(lookup, by, how)
+    if hot and how == "right":
+        joined = joined.where(F.col("_is_fact") | (F.col(PIECES) == 1))
+    return joined.drop(SALT, PIECES, "_is_fact")

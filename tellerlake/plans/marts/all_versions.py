@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.basics import count_or_zero, full_name, total
-from tellerlake.operators.skew import HotKeys, find_hot_keys, find_hot_products, salted_join
+from tellerlake.operators.skew import (
+    SALT,
+    HotKeys,
+    find_hot_keys,
+    find_hot_products,
+    grouped_join,
+    salted_join,
+    spread,
+)
 from tellerlake.plans.bank import Bank, clean_accounts, clean_customers, clean_transactions
 from tellerlake.plans.marts.measures import (
     COMPLETED_TOTALS,
@@ -43,8 +51,9 @@ class AllVersionMarts:
         return clean_customers(self.bank.customers).select(*CUSTOMER_COLUMNS).distinct()
 
     @cached_property
-    def transactions(self) -> DataFrame:
-        return clean_transactions(self.bank.transactions).select(*TRANSACTION_COLUMNS).distinct()
+    def deliveries(self) -> DataFrame:
+        """Cleaned transactions with their repeats, which are dropped once they lie by account."""
+        return clean_transactions(self.bank.transactions).select(*TRANSACTION_COLUMNS)
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -54,7 +63,8 @@ class AllVersionMarts:
     def holdings(self) -> DataFrame:
         """Each customer id with its account versions, and its number of ``owner_versions``."""
         owners = self.customers.groupBy("customer_id").agg(F.count("*").alias("owner_versions"))
-        return self._with_accounts(owners, self.bank.hot_owners)
+        hot = self.bank.hot_owners
+        return self._with_accounts(owners, hot and hot.among(self.bank.accounts, "customer_id"))
 
     @cached_property
     def fan_out(self) -> DataFrame:
@@ -64,8 +74,12 @@ class AllVersionMarts:
     @cached_property
     def type_totals(self) -> DataFrame:
         """One row per account and transaction type: all that the marts need of transactions."""
-        return self.transactions.groupBy("account_id", "txn_type").agg(
-            F.count("*").alias("transactions"), *status_totals()
+        return (
+            spread(self.deliveries, "account_id", self.bank.hot_origins, distinct=True)
+            .repartition("account_id", SALT)
+            .distinct()
+            .groupBy("account_id", "txn_type")
+            .agg(F.count("*").alias("transactions"), *status_totals())
         )
 
     @cached_property
@@ -103,15 +117,24 @@ class AllVersionMarts:
         """The wide view itself. Accounts without a customer and their transactions vanish.
 
         Both joins multiply rows, so customers and accounts are split by the rows that they make.
+        Those are judged by the stored rows, repeats included, which are cheap to count.
         """
-        versions = self.bank.customers.groupBy("id").count()
+        versions = self.bank.customers.groupBy(F.col("id").alias("customer_id")).count()
         large_owners = find_hot_products(self.bank.accounts, versions, "customer_id")
-        large_accounts = find_hot_products(self.bank.transactions, self.fan_out, "account_id")
+        owned = self.bank.accounts.groupBy("id", "customer_id").agg(F.count("*").alias("stored"))
+        copies = F.sum(F.col("stored") * F.col("count"))
+        fan_out = self.bank.join_on_owner(owned, versions).groupBy("id").agg(copies)
+        # Every customer without accounts has the filler account.
+        fillers = versions.groupBy(F.lit(0).cast("bigint").alias("id")).sum("count")
+        sizes = fan_out.union(fillers).toDF("id", "copies").groupBy("id").sum("copies")
+        large = find_hot_products(self.bank.transactions, sizes, "account_id")
         held = self._with_accounts(self.customers, large_owners)
-        transactions = self.transactions.withColumn("transaction_account_id", F.col("account_id"))
+        own = [F.col("account_id").alias("transaction_account_id")]
+        joined = grouped_join(
+            self.deliveries, TRANSACTION_COLUMNS, own, held, "account_id", "right", large
+        )
         return (
-            salted_join(transactions, held, "account_id", "right", large_accounts, distinct=True)
-            .withColumns(_filled(0, "transaction_id", "transaction_account_id", "amount"))
+            joined.withColumns(_filled(0, "transaction_id", "transaction_account_id", "amount"))
             .withColumns(_filled("", "txn_type", "status"))
             .withColumnsRenamed({"balance": "account_balance", "currency": "account_currency"})
             .select(*WIDE_COLUMNS)
@@ -123,15 +146,14 @@ class AllVersionMarts:
         ``num_of_account`` counts rows of the wide view, not accounts.
         """
         hot = find_hot_keys(self.bank.accounts, "id")
-        per_balance = (
-            salted_join(self.holdings, self.activity, "account_id", "left", hot)
-            .groupBy("customer_id", "account_type", "balance")
-            .agg(
-                F.sum(F.coalesce("transactions", F.lit(1))).alias("num_of_account"),
-                *(total(name).alias(name) for name in COMPLETED_TOTALS),
-            )
-        )
-        return self.bank.join_on_owner(per_balance, self.customers).select(
+        rows = salted_join(self.holdings, self.activity, "account_id", "left", hot)
+        keys = ["customer_id", "account_type", "balance"]
+        totals = [
+            F.sum(F.coalesce("transactions", F.lit(1))).alias("num_of_account"),
+            *(total(name).alias(name) for name in COMPLETED_TOTALS),
+        ]
+        owners, hot_owners = self.customers, self.bank.hot_owners
+        return grouped_join(rows, keys, totals, owners, "customer_id", "inner", hot_owners).select(
             "customer_id",
             full_name().alias("customer_name"),
             "email",
@@ -189,13 +211,13 @@ class AllVersionMarts:
         )
 
     def _with_accounts(self, customers: DataFrame, hot: HotKeys) -> DataFrame:
-        """Join account versions. A customer without any gets the filler account 0."""
+        """Join account versions. A customer without any, who is never ``hot``, gets account 0."""
         accounts = self.accounts.withColumn("account_customer_id", F.col("customer_id"))
-        return (
-            salted_join(accounts, customers, "customer_id", "right", hot, distinct=True)
-            .withColumns(_filled(0, "account_id", "account_customer_id", "balance"))
-            .withColumns(_filled("", "account_type", "currency"))
+        joined = salted_join(
+            accounts, customers, "customer_id", "right", hot, distinct=True, matched=True
         )
+        numbers = _filled(0, "account_id", "account_customer_id", "balance")
+        return joined.withColumns(numbers | _filled("", "account_type", "currency"))
 
     def _largest(self, measure: str, shown_as: str) -> DataFrame:
         return (

@@ -9,9 +9,9 @@ from tellerlake.plans.bank import Bank
 from tellerlake.plans.marts import current
 from tellerlake.plans.marts.dashboard import Selection, filter_report
 from tellerlake.plans.marts.incremental import DailyTotals
-from tellerlake.plans.marts.publish import MARTS, publish
+from tellerlake.plans.marts.publish import MARTS, control_totals, publish
 from tellerlake.sources.store import Store
-from tests.support import at, frame, stopping_before_commit, tuples, write_tables
+from tests.support import at, frame, shuffled, stopping_before_commit, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +132,20 @@ def test_daily_totals_follow_a_transaction_to_another_month(spark, tmp_path):
     settled = mart.store.version
     mart.apply(warehouse)
     assert (mart.store.version, mart.last_lsn) == (settled, 3)
+
+
+def test_publishing_shuffles_transactions_once_for_the_marts_and_once_for_each_view(
+    spark, tmp_path, small_tasks, nothing_is_small
+):
+    deposits = [(n, 1, "DEPOSIT", Decimal(1), None, "COMPLETED", at(), n) for n in range(5_000)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        bank_customers=[(1, "A", "B", "c", at(), 1)],
+        bank_accounts=[(1, 1, "SAVINGS", Decimal(1), "USD", at(), 1)],
+        bank_transactions=deposits + deposits[:10],
+    )
+    with shuffled(spark) as moved:
+        models = publish(Bank.read(spark, data_dir), Store(spark, tmp_path / "marts"))
+        measured = tuples(control_totals(models))
+    assert ("int_layer", "view", 5_000, 5_000) in measured
+    assert moved["rows"] < 3.5 * len(deposits)
