@@ -40,10 +40,13 @@ _CLEANED = {
 }
 
 # An account whose versions and transactions make too many rows for a task is joined in pieces.
+# Its size is judged by the stored rows, repeats included, which are cheap to count. Repeated
+# transactions share a piece, so the shuffle for the join also serves to drop them.
 _WIDE_VIEW = """
-WITH customers AS (SELECT DISTINCT * EXCEPT (created_at) FROM {staging}.stg_customers),
-accounts AS (SELECT DISTINCT * EXCEPT (created_at) FROM {staging}.stg_accounts),
-transactions AS (SELECT DISTINCT * EXCEPT (created_at) FROM {staging}.stg_transactions),
+WITH customer_rows AS ({customers}), account_rows AS ({accounts}),
+transaction_rows AS ({transactions}),
+customers AS (SELECT DISTINCT * FROM customer_rows),
+accounts AS (SELECT DISTINCT * FROM account_rows),
 held AS (
     SELECT c.*, coalesce(a.account_id, 0) AS account_id,
         coalesce(a.customer_id, 0) AS account_customer_id,
@@ -51,20 +54,30 @@ held AS (
         coalesce(a.balance, 0) AS account_balance, coalesce(a.currency, '') AS account_currency
     FROM customers c LEFT JOIN accounts a ON a.customer_id = c.customer_id
 ),
+sizes AS (
+    SELECT coalesce(a.account_id, 0) AS account_id, coalesce(a.n, 1) * c.n AS versions, 0 AS uses
+    FROM (SELECT customer_id, count(*) AS n FROM customer_rows GROUP BY ALL) c
+    LEFT JOIN (SELECT customer_id, account_id, count(*) AS n FROM account_rows GROUP BY ALL) a
+    USING (customer_id)
+    UNION ALL SELECT account_id, 0, 1 FROM transaction_rows
+),
 large AS (
-    SELECT account_id, least(ceil(t.n / {task_rows} * h.n), t.n, {max_pieces}) AS pieces
-    FROM (SELECT account_id, count(*) AS n FROM transactions GROUP BY account_id) t
-    JOIN (SELECT account_id, count(*) AS n FROM held GROUP BY account_id) h USING (account_id)
-    WHERE t.n > 1 AND t.n / {task_rows} * h.n > 1
+    SELECT account_id,
+        least(ceil(sum(uses) / {task_rows} * sum(versions)), sum(uses), {max_pieces}) AS pieces
+    FROM sizes GROUP BY account_id
+    HAVING sum(uses) > 1 AND sum(uses) / {task_rows} * sum(versions) > 1
 ),
 copied AS (
-    SELECT held.*, pieces, explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece
+    SELECT /*+ BROADCAST(large) */ held.*, pieces,
+        explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece
     FROM held LEFT JOIN large ON large.account_id = held.account_id
 ),
-dealt AS (
-    SELECT *, pmod(hash(transaction_id, amount, status), coalesce(pieces, 1)) AS piece
-    FROM transactions LEFT JOIN large USING (account_id)
-)
+placed AS (
+    SELECT /*+ BROADCAST(large) */ t.*,
+        pmod(hash(transaction_id, amount, status), coalesce(pieces, 1)) AS piece
+    FROM transaction_rows t LEFT JOIN large ON large.account_id = t.account_id
+),
+dealt AS (SELECT DISTINCT * FROM (SELECT * FROM placed DISTRIBUTE BY account_id, piece))
 SELECT h.* EXCEPT (pieces, piece), coalesce(t.transaction_id, 0) AS transaction_id,
     coalesce(t.account_id, 0) AS transaction_account_id, coalesce(t.txn_type, '') AS txn_type,
     coalesce(t.amount, 0) AS amount, t.related_account_id, coalesce(t.status, '') AS status
@@ -103,13 +116,14 @@ class ServedModels:
 
     def _views(self, warehouse: Store) -> dict[str, Sql]:
         whole_seconds = "timestamp_seconds(unix_seconds(created_at)) AS created_at"
+        stored = {entity.name: _stored_rows(warehouse, entity) for entity in ENTITIES}
         staged = {
-            f"stg_{entity.name}": f"""SELECT DISTINCT {_CLEANED[entity.name]}, {whole_seconds}
-                FROM ({_stored_rows(warehouse, entity)})"""
-            for entity in ENTITIES
+            f"stg_{name}": f"SELECT DISTINCT {_CLEANED[name]}, {whole_seconds} FROM ({rows})"
+            for name, rows in stored.items()
         }
+        cleaned = {name: f"SELECT {_CLEANED[name]} FROM ({rows})" for name, rows in stored.items()}
         sizes = {"task_rows": rows_per_task(warehouse.spark), "max_pieces": MAX_PIECES}
-        return staged | {"int_layer": _WIDE_VIEW.format(staging=self.prefix + STAGING, **sizes)}
+        return staged | {"int_layer": _WIDE_VIEW.format(**cleaned, **sizes)}
 
 
 def _stored_rows(warehouse: Store, entity: Entity) -> Sql:

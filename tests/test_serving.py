@@ -17,7 +17,15 @@ from tellerlake.schemas import CUSTOMERS, TRANSACTIONS
 from tellerlake.sources.landing import CatalogedLanding
 from tellerlake.sources.store import Store
 from tellerlake.sources.tables import read_table
-from tests.support import assert_matches_sql, at, frame, stopping_before_commit, tuples
+from tests.support import (
+    assert_matches_sql,
+    at,
+    frame,
+    shuffled,
+    stopping_before_commit,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -78,3 +86,19 @@ def test_views_follow_loads_and_removals_on_top_of_adopted_tables(
     requests = read_table(spark, awkward_dir, "deletion_requests")
     Removal.decide(warehouse.bank(), requests).apply_to(warehouse)
     assert_views_are_current()
+
+
+def test_the_wide_view_shuffles_transactions_once(spark, served, tmp_path):
+    deposits = [(n, 1, "DEPOSIT", Decimal(1), None, "COMPLETED", at(), n) for n in range(5_000)]
+    data_dir = write_tables(
+        tmp_path / "in",
+        bank_customers=[(1, "A", "B", "c", at(), 1)],
+        bank_accounts=[(1, 1, "SAVINGS", Decimal(1), "USD", at(), 1)],
+        bank_transactions=deposits + deposits[:10],
+    )
+    served.publish(spark, data_dir, Store(spark, tmp_path / "marts"))
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with shuffled(spark) as moved:
+        assert reader.table(served.name_of("int_layer")).count() == len(deposits)
+    assert moved["rows"] < 1.5 * len(deposits)
