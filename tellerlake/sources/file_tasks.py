@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate, batched, chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ _READ_ERRORS = (pa.ArrowInvalid, OSError)
 _UNFINISHED_WRITES = "_temporary"
 _BYTES_AT_ONCE = 2**20
 _NAMES_AT_ONCE = 10_000
+_PARTS_AT_ONCE = 500
 
 ENTRY = pa.schema(
     {
@@ -48,6 +50,14 @@ FOOTER = pa.schema(
 COPIED = pa.schema({"object_key": pa.string(), "edited_rows": pa.int64()})
 
 
+class _Part(NamedTuple):
+    """Consecutive rows of one file, from ``row_no`` on."""
+
+    object_key: str
+    row_no: int
+    rows: pa.RecordBatch
+
+
 def list_folders(root: str, recursive: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Pass files through, and replace each folder by what is in it, one folder at a time."""
     files, base = _open(root)
@@ -95,7 +105,8 @@ def read_footers(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
     def footer(key: str) -> dict:
         try:
-            with pq.ParquetFile(f"{base}/{key}", filesystem=files) as file:
+            with files.open_input_file(f"{base}/{key}") as stream:
+                file = pq.ParquetFile(stream)
                 groups = range(file.num_row_groups)
                 sizes = [file.metadata.row_group(group).num_rows for group in groups]
                 columns = [(field.name, str(field.type)) for field in file.schema_arrow]
@@ -119,30 +130,41 @@ def read_row_groups(
     """
     files, base = _open(root)
 
-    def read(object_key: str, row_group: int, row_no: int) -> Iterator[pa.RecordBatch]:
-        path = f"{base}/{object_key}"
-        with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as file:
-            present = [name for name in columns if name in file.schema_arrow.names]
-            for rows in file.iter_batches(row_groups=[row_group], columns=present):
-                values = [
-                    _as_text(rows[name] if name in present else pa.nulls(len(rows)), is_id)
-                    for name, is_id in columns.items()
-                ]
-                yield pa.record_batch(
-                    {
-                        "object_key": pa.repeat(object_key, len(rows)),
-                        "row_no": np.arange(row_no, row_no + len(rows), dtype=np.int64),
-                        "values": pa.StructArray.from_arrays(values, list(columns)),
-                    }
-                )
+    def read(object_key: str, row_group: int, row_no: int) -> Iterator[_Part]:
+        with files.open_input_file(f"{base}/{object_key}") as stream:
+            file = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us")
+            stored = file.schema_arrow.names
+            present = [name for name in columns if name in stored]
+            for rows in file.iter_batches(
+                row_groups=[row_group], columns=present, use_threads=False
+            ):
+                yield _Part(object_key, row_no, rows)
                 row_no += len(rows)
 
-    for part in (part for batch in batches for part in batch.to_pylist()):
-        try:
-            yield from read(**part)
-        except _READ_ERRORS as error:
-            if strict:
-                raise OSError(f"Cannot read {part['object_key']}") from error
+    def parts() -> Iterator[_Part]:
+        for group in (group for batch in batches for group in batch.to_pylist()):
+            try:
+                yield from (part._replace(rows=as_text(part.rows)) for part in read(**group))
+            except _READ_ERRORS as error:
+                if strict:
+                    raise OSError(f"Cannot read {group['object_key']}") from error
+
+    def as_text(rows: pa.RecordBatch) -> pa.RecordBatch:
+        stored = dict(zip(rows.schema.names, rows.columns))
+        absent = pa.nulls(len(rows), pa.string())
+        values = [_as_text(stored.get(name, absent), is_id) for name, is_id in columns.items()]
+        return pa.RecordBatch.from_arrays(values, schema=schema)
+
+    # Landing files are tiny, and handing a batch to Spark costs more than reading one of them.
+    schema, held, size = pa.schema(dict.fromkeys(columns, pa.string())), [], 0
+    for part in parts():
+        held.append(part)
+        size += part.rows.get_total_buffer_size()
+        if size >= _BYTES_AT_ONCE or len(held) >= _PARTS_AT_ONCE:
+            yield _with_origins(held)
+            held, size = [], 0
+    if held:
+        yield _with_origins(held)
 
 
 def copy_files(root: str, target: str, column: str, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -189,6 +211,19 @@ def _write_edited(old: pa.NativeFile, new: pa.NativeFile, name: str, edits: Iter
     return made
 
 
+def _with_origins(parts: list[_Part]) -> pa.RecordBatch:
+    keys, firsts, rows = zip(*parts)
+    sizes = np.array([len(own) for own in rows])
+    owners = np.repeat(np.arange(len(parts)), sizes)
+    shifts = np.array(firsts, np.int64) - (np.cumsum(sizes) - sizes)
+    columns = {
+        "object_key": pa.array(keys, pa.string()).take(owners),
+        "row_no": np.arange(len(owners)) + shifts[owners],
+        "values": pa.concat_batches(rows).to_struct_array(),
+    }
+    return pa.record_batch(columns)
+
+
 def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     return (pa.RecordBatch.from_pylist(part, schema) for part in batched(rows, _NAMES_AT_ONCE))
 
@@ -200,6 +235,8 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
 
 def _as_text(values: pa.Array, is_id: bool) -> pa.Array:
     """A column as text. A float gives its shortest decimal form, and NaN gives null."""
+    if pa.types.is_string(values.type):
+        return values
     if pa.types.is_floating(values.type):
         text = pc.if_else(pc.is_nan(values), None, values.cast(pa.string()))
         if not is_id:
