@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import partial
 
@@ -13,7 +14,7 @@ from tellerlake.operators.frames import union_all
 from tellerlake.operators.skew import SALT, find_hot_keys, spread
 from tellerlake.plans.loading.files import data_files
 from tellerlake.plans.loading.warehouse import LAYOUTS, with_partition
-from tellerlake.runtime import in_parallel, materialize, shuffle_partitions
+from tellerlake.runtime import in_parallel, materialize, rows_per_task, shuffle_partitions
 from tellerlake.schemas import ENTITIES, ROW_ORIGIN, TRANSACTIONS
 from tellerlake.sources.landing import LandingZone
 from tellerlake.sources.tables import replace_partitions
@@ -72,16 +73,20 @@ def compact_transactions(transactions: DataFrame, target: str) -> DataFrame:
     """Rewrite transactions by month without exact repeats; report on each month.
 
     Rows are split among tasks by ranges of the whole sort order. So a large month or a busy
-    account spreads over many files, and the files of a month do not overlap.
+    account spreads over many files, and the files of a month do not overlap. The number of tasks
+    follows the number of rows, so that a task needs no more memory as the table grows.
     """
     name, order = TRANSACTIONS.name, LAYOUTS[TRANSACTIONS.name].sort_by
     dated = with_partition(transactions, name)
     # Counted first, since the target may be where the rows come from.
     before = dated.groupBy("txn_month").agg(F.count("*").alias("rows_before"))
     before = materialize(before, "month-sizes")
-    ranges = dated.repartitionByRange("txn_month", *order, "lsn").distinct()
+    spark, rows = transactions.sparkSession, before.agg(F.sum("rows_before")).first()[0] or 0
+    tasks = max(math.ceil(rows / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+    ranges = dated.repartitionByRange(tasks, "txn_month", *order, "lsn").distinct()
     written = replace_partitions(ranges, target, name, "txn_month", order)
-    after = written.groupBy("txn_month").agg(
+    by_id = written.repartition(tasks, "txn_month", "id")
+    after = by_id.groupBy("txn_month").agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("id").alias("transactions"),
         total("amount").alias("total_amount"),

@@ -11,7 +11,7 @@ from tellerlake.plans.loading import compaction, mending, queries
 from tellerlake.schemas import TRANSACTIONS, Field, Kind
 from tellerlake.sources.landing import CatalogedLanding, FolderLanding
 from tellerlake.sources.tables import read_table
-from tests.support import at, frame, tuples, write_tables
+from tests.support import SMALL_TASK_ROWS, at, frame, tuples, write_tables
 
 
 def landed_transaction(key: str, row_no: int, amount: str | None) -> tuple:
@@ -152,3 +152,12 @@ def test_compacting_transactions_again_removes_nothing(spark, awkward_dir, tmp_p
     for path in tmp_path.glob("transactions/txn_month=*/*.parquet"):
         rows = pq.ParquetFile(path).read(order)
         assert rows == rows.sort_by([(column, "ascending") for column in order])
+
+
+def test_a_larger_table_is_compacted_by_more_tasks(spark, tmp_path, small_tasks):
+    ids = range(40 * SMALL_TASK_ROWS)
+    rows = [(id, 1, "FEE", Decimal(1), None, "FAILED", at(), 1) for id in [*ids, *ids[:5]]]
+    report = compaction.compact_transactions(frame(spark, "bank_transactions", rows), tmp_path)
+    assert tuples(report) == [(202401, len(rows), len(ids), len(ids), len(ids))]
+    files = tmp_path.glob("transactions/txn_month=*/*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in files) <= 2 * SMALL_TASK_ROWS
